@@ -1,0 +1,28 @@
+"""File access from inside tasks, for the jobs that must survive a missing or broken file."""
+
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from strandloom.storage import Storage
+
+
+def open_file_system(path: str) -> tuple[fs.FileSystem, str, str]:
+    """The Arrow file system of a qualified path, the prefix that names it, and the path within it."""
+    scheme, _, rest = path.partition("://")
+    if not rest or scheme == "file":
+        return fs.LocalFileSystem(), "", rest or path.removeprefix("file:")
+    authority, slash, location = rest.partition("/")
+    system, inner = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{slash}{quote(location)}")
+    return system, path.removesuffix(inner), inner
+
+
+def beside(spark: SparkSession, anchor: str, path: str) -> Column:
+    """A column of paths made absolute; relative ones count from the folder of the file ``anchor``."""
+    storage = Storage(spark)
+    folder, root = storage.qualified(anchor).rpartition("/")[0], storage.qualified("/").removesuffix("/")
+    written = F.col(path)
+    prefix = F.when(written.rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), "").when(written.startswith("/"), root).otherwise(f"{folder}/")
+    return F.concat(prefix, written)

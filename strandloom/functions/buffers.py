@@ -27,3 +27,38 @@ def slabs(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
 def list_array(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
     """Deal flat values out to rows that take ``counts`` of them each."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), values)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers, for putting them in an order that looks random."""
+    mixed = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The positions at which any of some equally long arrays takes a new value."""
+    opens = np.ones(len(keys[0]), bool)
+    opens[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(opens)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a stream that is sorted by a numeric column anew, so that no value of it spans two batches."""
+    held = []
+    for batch in filter(len, batches):
+        values = batch[key].to_numpy()
+        last_group = np.searchsorted(values, values[-1])
+        if last_group:
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def split_by(batch: pa.RecordBatch, *keys: str) -> Iterator[tuple[list[pa.Scalar], pa.RecordBatch]]:
+    """Each distinct key of a batch with its rows."""
+    numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+    groups = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "list")])
+    for rows, *key in zip(groups["row_list"], *(groups[name] for name in keys)):
+        yield key, batch.take(rows.values)

@@ -16,6 +16,15 @@ def columns(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def computed_once(expression: Expression) -> Column:
+    """A costly value that later expressions refer to several times, as a top-level column of ``select``.
+
+    The optimiser copies a plain column's definition into every filter on it. It cannot see through
+    a generator, so this wraps the value in one that yields a single row.
+    """
+    return F.explode(F.array(column(expression)))
+
+
 def tab_line(*fields: Expression, missing: str = ".") -> Column:
     """Fields joined by tabs, with a placeholder for each null."""
     return F.array_join(F.array(*(column(field).cast("string") for field in fields)), "\t", missing)

@@ -10,8 +10,8 @@ MISSING_GENOTYPE = "./."
 HIGHEST_GENOTYPE_QUALITY = 99
 
 
-def genotype_gains(depths: str, error: float) -> Column:
-    """Each genotype's Phred-scaled log-likelihood, up to a constant, given the reads per allele.
+def phred_likelihoods(depths: str, error: float) -> Column:
+    """The PL field: how much less likely than the best each genotype is, Phred-scaled, given the reads per allele.
 
     A read shows an allele that a genotype holds c times, out of n alleles, with probability
     ``(1 - error) * c / 2 + error / n``. Measured against c = 0, only a genotype's own one or two
@@ -21,10 +21,10 @@ def genotype_gains(depths: str, error: float) -> Column:
     def per_read(copies: int) -> str:
         return f"10 * log10(1 + {(1 - error) * copies / 2 / error!r}D * size({depths}))"
 
-    return F.expr(
-        f"""flatten(transform({depths}, (high, b) -> transform(slice({depths}, 1, b + 1), (low, a) ->
-                if(a = b, high * {per_read(2)}, (low + high) * {per_read(1)}))))"""
-    )
+    gains = f"""flatten(transform({depths}, (high, b) -> transform(slice({depths}, 1, b + 1), (low, a) ->
+                    if(a = b, high * {per_read(2)}, (low + high) * {per_read(1)}))))"""
+    relative = "zip_with(gains, array_repeat(array_max(gains), size(gains)), (gain, best) -> floor(best - gain + 0.5D))"
+    return F.expr(f"transform(array({gains}), gains -> {relative})[0]")
 
 
 def genotype_name(index: str) -> Column:

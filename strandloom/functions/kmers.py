@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
-from strandloom.functions.buffers import list_array, slabs
+from strandloom.functions.buffers import list_array, scrambled, slabs
 from strandloom.functions.columns import Expression, column
 
 LARGEST_K = 31
 NO_KMER = -1
 SLAB_BASES = 1 << 15
 
+_SIGNATURE_BASES = 15
 _NOT_A_BASE = 4
 _BASE_CODES = np.full(256, _NOT_A_BASE, np.uint8)
 _BASE_CODES[list(b"ACGTacgt")] = [0, 1, 2, 3, 0, 1, 2, 3]
@@ -63,16 +64,33 @@ def _minimizer_positions(kmers: np.ndarray, w: int) -> np.ndarray:
     return np.flatnonzero((_sliding(np.maximum, smallest, w) == kmers) & (kmers != NO_KMER))
 
 
+def _by_row(positions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of some sorted flat positions each row has, and their offsets within their rows."""
+    counts = np.diff(np.searchsorted(positions, bounds))
+    return counts, (positions - np.repeat(bounds[:-1], counts)).astype(np.int32)
+
+
+def _struct_lists(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.ListArray:
+    """One list of structs per row, from each slab's counts per row and flat fields."""
+    counts, *fields = (np.concatenate(values) for values in zip(*parts))
+    return list_array(counts, pa.StructArray.from_arrays(fields, names))
+
+
 def check_k(k: int) -> None:
     """Reject k-mer lengths that do not fit an integer."""
     if not 2 <= k <= LARGEST_K:
         raise InputError(f"k must be between 2 and {LARGEST_K}, not {k}")
 
 
-def batch_kmers(seqs: pa.Array, k: int) -> np.ndarray:
-    """Every canonical k-mer occurrence in a batch of sequences, for use inside a task."""
-    found = [_canonical(data, bounds, k)[0] for data, bounds in slabs(seqs, SLAB_BASES)]
-    return np.concatenate([kmers[kmers != NO_KMER] for kmers in found] or [np.empty(0, np.int64)])
+def batch_kmers(seqs: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every canonical k-mer in a batch of sequences, in order, and whether it is reversed. For use inside a task."""
+    found = [(np.empty(0, np.int64), np.empty(0, bool))]
+    for data, bounds in slabs(seqs, SLAB_BASES):
+        kmers, rev = _canonical(data, bounds, k)
+        whole = np.flatnonzero(kmers != NO_KMER)
+        found.append((kmers[whole], rev[whole]))
+    kmers, rev = zip(*found)
+    return np.concatenate(kmers), np.concatenate(rev)
 
 
 def stranded_kmers(seq: Expression, k: int) -> Column:
@@ -107,10 +125,33 @@ def minimizers(seq: Expression, k: int, w: int) -> Column:
         for data, bounds in slabs(seqs, SLAB_BASES):
             kmers, rev = _canonical(data, bounds, k)
             chosen = _minimizer_positions(kmers, w)
-            per_row = np.diff(np.searchsorted(chosen, bounds))
-            offsets = (chosen - np.repeat(bounds[:-1], per_row)).astype(np.int32)
-            parts.append((per_row, offsets, kmers[chosen], rev[chosen]))
-        counts, *fields = (np.concatenate(values) for values in zip(*parts))
-        return list_array(counts, pa.StructArray.from_arrays(fields, ["offset", "kmer", "rev"]))
+            parts.append((*_by_row(chosen, bounds), kmers[chosen], rev[chosen]))
+        return _struct_lists(parts, ["offset", "kmer", "rev"])
 
     return find_minimizers(column(seq))
+
+
+def kmer_stretches(seq: Expression, k: int) -> Column:
+    """Divide a sequence's k-mers into stretches ``(offset, n, signature)`` of ``n`` successive ones.
+
+    A k-mer's signature is the least hash among its canonical 15-mers. Equal k-mers have equal
+    signatures on either strand, and so do about nine neighbours, so k-mers can be brought together by
+    shuffling whole stretches (Deorowicz et al. 2015).
+    """
+    check_k(k)
+    m = min(k, _SIGNATURE_BASES)
+
+    @F.arrow_udf("array<struct<offset: int, n: int, signature: bigint>>")
+    def find_stretches(seqs: pa.Array) -> pa.Array:
+        parts = []
+        for data, bounds in slabs(seqs, SLAB_BASES):
+            words, _ = _canonical(data, bounds, m)
+            hashes = np.where(words == NO_KMER, NO_KMER, (scrambled(words + 1) >> np.uint64(1)).view(np.int64))
+            signatures = _sliding(np.minimum, np.concatenate(([NO_KMER], hashes, np.full(k - m + 1, NO_KMER))), k - m + 1)
+            changes = np.flatnonzero(signatures[1:] != signatures[:-1])
+            real = signatures[changes[:-1] + 1] != NO_KMER
+            starts, lengths = changes[:-1][real], np.diff(changes)[real].astype(np.int32)
+            parts.append((*_by_row(starts, bounds), lengths, signatures[starts + 1]))
+        return _struct_lists(parts, ["offset", "n", "signature"])
+
+    return find_stretches(column(seq))

@@ -14,9 +14,9 @@ def step_text(node_id: Expression, rev: Expression) -> Column:
     return F.concat(F.when(column(rev), "<").otherwise(">"), column(node_id).cast("string"))
 
 
-def walk_text(walk: Expression) -> Column:
-    """An array of steps as text, such as ``>12<7``."""
-    return F.array_join(F.transform(column(walk), lambda step: step_text(step.node_id, step.rev)), "")
+def walk_text(nodes: str) -> Column:
+    """An array of signed nodes, negative where reversed, as text such as ``>12<7``."""
+    return F.expr(f"replace(concat('>', array_join({nodes}, '>')), '>-', '<')")
 
 
 def walk_steps(text: str) -> Column:

@@ -144,7 +144,7 @@ def _hits(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
 def span_copies(placed: DataFrame, graph: Graph, source: str, rules: TransferRules = DEFAULT_RULES) -> DataFrame:
     """Every copy of every span on the other genomes' paths, and whether it is ``accepted``."""
     runs = ordered.merge_runs(
-        _hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT, rules.continues("previous", "this"), "hit_end - hit_start"
+        _hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT, rules.continues, "hit_end - hit_start"
     )
     return runs.selectExpr(
         *SPAN, "path", "first.reversed", "first.hit_start AS copy_start", "last.hit_end AS copy_end", "total AS shared_bp"
@@ -217,21 +217,14 @@ def feature_differences(placed: DataFrame, graph: Graph, source: str, rules: Tra
     Feature bases beyond either end of a copy are reported as deletions without sequences.
     """
     graph = graph.with_offsets()
-    events = (
-        ordered.with_neighbours(_hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT)
-        .withColumn("this", F.struct(*_HIT))
-        .selectExpr(
-            *SPAN,
-            "path",
-            "step_no",
-            *_HIT,
-            f"({rules.continues('previous', 'this')}) IS NOT TRUE AS opens",
-            f"({rules.continues('this', 'next')}) IS NOT TRUE AS closes",
-            "if(reversed, ref_end, previous.ref_end) AS gap_start",
-            "if(reversed, previous.ref_start, ref_start) AS gap_end",
-            "previous.hit_end AS target_start",
-        )
-        .where("opens OR closes OR gap_start < gap_end OR target_start < hit_start")
+    this = f"struct({', '.join(_HIT)})"
+    opens, closes = (f"({rules.continues(*pair)}) IS NOT TRUE" for pair in (("previous", this), (this, "next")))
+    gap_start, gap_end = "if(reversed, ref_end, previous.ref_end)", "if(reversed, previous.ref_start, ref_start)"
+    notable = f"{opens} OR {closes} OR {gap_start} < {gap_end} OR previous.hit_end < hit_start"
+    events = ordered.with_neighbours(_hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT, notable).selectExpr(
+        *(*SPAN, "path", "step_no", *_HIT),
+        *(f"{opens} AS opens", f"{closes} AS closes"),
+        *(f"{gap_start} AS gap_start", f"{gap_end} AS gap_end", "previous.hit_end AS target_start"),
     )
 
     def number_copies() -> DataFrame:

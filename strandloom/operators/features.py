@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.functions.columns import columns
+from strandloom.functions.columns import columns, computed_once
 from strandloom.functions.gff import attribute, attribute_map
 
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -23,8 +23,7 @@ def filter_gff(lines: DataFrame, chrom: str) -> DataFrame:
 def _records(lines: DataFrame) -> DataFrame:
     """The lines that are neither comments nor blank, with their ``fields`` and ``defect``, if any."""
     records = lines.where(~F.col("line").startswith("#") & F.col("line").rlike(r"\S"))
-    # The generator splits each line once; a plain column would be split again in every filter.
-    return records.selectExpr("*", r"explode(array(split(line, '\t'))) AS fields").withColumn("defect", F.expr(_DEFECT))
+    return records.withColumn("fields", computed_once(F.split("line", "\t"))).withColumn("defect", F.expr(_DEFECT))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ positions, work inside the buckets in parallel, and settle what crosses a border
 that sees at most two rows per bucket.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize
@@ -23,42 +23,39 @@ def _bucketed(rows: DataFrame, position: str) -> DataFrame:
     return rows.withColumn("_bucket", F.expr(f"({position}) div {SPAN}"))
 
 
+def _over(keys: Sequence[str], order: str, frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], position: str, amounts: Mapping[str, str]) -> DataFrame:
     """Add, for each named amount, its sum over the group's rows at lower positions."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_buckets, earlier_rows = _over(keys, "_bucket", earlier), _over([*keys, "_bucket"], position, earlier)
     bucketed = _bucketed(rows, position)
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, "_bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         bucketed.groupBy(*keys, "_bucket")
         .agg(*(F.expr(f"sum({amount}) AS _{name}") for name, amount in amounts.items()))
-        .withColumns({f"_{name}": F.zeroifnull(F.sum(f"_{name}").over(earlier_buckets)) for name in amounts})
-    )
-    totals = {
-        name: F.col(f"_{name}") + F.zeroifnull(F.expr(f"sum({amount})").over(earlier_rows))
-        for name, amount in amounts.items()
-    }
-    return bucketed.join(carried, [*keys, "_bucket"]).withColumns(totals).select(*rows.columns, *amounts)
-
-
-def with_neighbours(rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str]) -> DataFrame:
-    """Add the given fields of the group's ``previous`` and ``next`` row, as structs that are null at the ends."""
-    row = F.struct(*fields)
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(position)
-    across = Window.partitionBy(*keys).orderBy(position)
-    linked = _bucketed(rows, position).withColumns(
-        {
-            "previous": F.lag(row).over(inside),
-            "next": F.lead(row).over(inside),
-            "_at_border": F.lag(position).over(inside).isNull() | F.lead(position).over(inside).isNull(),
-        }
+        .selectExpr(*keys, "_bucket", *(f"coalesce(sum(_{name}) {earlier_buckets}, 0) AS _{name}" for name in amounts))
     )
-    borders = linked.where("_at_border").withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(across)),
-            "next": F.coalesce("next", F.lead(row).over(across)),
-        }
+    totals = (f"_{name} + coalesce(sum({amount}) {earlier_rows}, 0) AS {name}" for name, amount in amounts.items())
+    return bucketed.join(carried, [*keys, "_bucket"], "left").selectExpr(*rows.columns, *totals)
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], where: str = "true") -> DataFrame:
+    """Add the given fields of the group's ``previous`` and ``next`` row, as structs that are null at the ends.
+
+    Only rows that meet the SQL condition ``where`` are returned. Most others go before the second shuffle.
+    """
+    row = f"struct({', '.join(fields)})"
+    inside, across = _over([*keys, "_bucket"], position), _over([*keys, "_lane"], position)
+    at_border = f"lag({position}) {inside} IS NULL OR lead({position}) {inside} IS NULL"
+    return (
+        _bucketed(rows, position)
+        .selectExpr("*", f"lag({row}) {inside} AS previous", f"lead({row}) {inside} AS next", f"if({at_border}, {_BORDER}, _bucket) AS _lane")
+        .where(f"_lane = {_BORDER} OR ({where})")
+        .selectExpr(*rows.columns, f"coalesce(previous, lag({row}) {across}) AS previous", f"coalesce(next, lead({row}) {across}) AS next")
+        .where(where)
     )
-    return linked.where("NOT _at_border").unionByName(borders).drop("_bucket", "_at_border")
 
 
 def nearest_marks(probes: DataFrame, marks: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -69,77 +66,59 @@ def nearest_marks(probes: DataFrame, marks: DataFrame, keys: Sequence[str], posi
     fields = [position, *(name for name in marks.columns if name not in (*keys, position))]
     packed = marks.select(*keys, position, F.struct(*fields).alias("_mark"))
     rows = _bucketed(probes.unionByName(packed, allowMissingColumns=True), position)
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(position, F.isnull("_mark"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
+    inside, across = _over([*keys, "_bucket"], f"{position}, _mark IS NULL"), _over(keys, "_bucket")
     carried = (
         rows.groupBy(*keys, "_bucket")
         .agg(F.min("_mark").alias("_first"), F.max("_mark").alias("_last"))
-        .select(
-            *keys,
-            "_bucket",
-            F.expr("lag(_last) IGNORE NULLS").over(across).alias("_before"),
-            F.expr("lead(_first) IGNORE NULLS").over(across).alias("_after"),
-        )
+        .selectExpr(*keys, "_bucket", f"lag(_last) IGNORE NULLS {across} AS _before", f"lead(_first) IGNORE NULLS {across} AS _after")
     )
     return (
-        rows.join(carried, [*keys, "_bucket"])
-        .withColumns(
-            {
-                "before": F.coalesce(F.expr("lag(_mark) IGNORE NULLS").over(inside), "_before"),
-                "after": F.coalesce(F.expr("lead(_mark) IGNORE NULLS").over(inside), "_after"),
-            }
-        )
+        rows.join(carried, [*keys, "_bucket"], "left")
+        .selectExpr("*", f"coalesce(lag(_mark) IGNORE NULLS {inside}, _before) AS before", f"coalesce(lead(_mark) IGNORE NULLS {inside}, _after) AS after")
         .where("_mark IS NULL")
         .select(*probes.columns, "before", "after")
     )
 
 
 def merge_runs(
-    rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], continues: str, weight: str = "1"
+    rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], continues: Callable[[str, str], str], weight: str = "1"
 ) -> DataFrame:
     """Collapse each group's rows into maximal runs.
 
-    ``continues`` is a SQL condition on the fields of two successive rows, ``previous`` and ``this``.
-    A run has its ``first`` and ``last`` row, as structs, and the ``total`` of its rows' weights.
+    Given the names of two successive rows' structs of ``fields``, ``continues`` returns the SQL
+    condition under which they belong to one run. A run has its ``first`` and ``last`` row, as such
+    structs, and the ``total`` of its rows' weights.
     """
 
-    def collapse(runs: DataFrame, lane: str, adjacent: str) -> DataFrame:
-        window = Window.partitionBy(*keys, lane).orderBy("_position")
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-        opens = f"if(previous IS NOT NULL AND {adjacent} AND ({continues}), NULL, struct(this, _sum - total AS base, _leads))"
+    def collapse(runs: DataFrame, lane: str, first: str, last: str, adjacent: str) -> DataFrame:
+        along = _over([*keys, lane], "_position")
+        so_far = _over([*keys, lane], "_position", "ROWS UNBOUNDED PRECEDING")
+
+        def apart(earlier: str, later: str) -> str:
+            return f"({earlier}._bucket {adjacent} {later}._bucket AND {continues(earlier, later)}) IS NOT TRUE"
+
+        opening = f"struct({first} AS row, _sum - total AS base, _previous IS NULL AS leads)"
         return (
-            runs.withColumns(
-                {
-                    "this": F.col("first"),
-                    "previous": F.lag("last").over(window),
-                    "_previous_bucket": F.lag("_bucket").over(window),
-                    "_sum": F.sum("total").over(so_far),
-                }
-            )
-            .withColumn("_leads", F.isnull("previous"))
-            .withColumn("_opens", F.expr(opens))
-            .withColumns(
-                {
-                    "_opening": F.last("_opens", ignorenulls=True).over(so_far),
-                    "_next_opens": F.lead(F.isnotnull("_opens")).over(window),
-                }
-            )
-            .where("_next_opens IS NOT FALSE")
+            runs.selectExpr("*", f"lag({last}) {along} AS _previous", f"lead({first}) {along} AS _next", f"sum(total) {so_far} AS _sum")
+            .selectExpr("*", f"if({apart('_previous', first)}, {opening}, NULL) AS _opens", f"{apart(last, '_next')} AS _closes")
+            .where("_opens IS NOT NULL OR _closes")
+            .selectExpr("*", f"coalesce(_opens, lag(_opens) {along}) AS _opening")
+            .where("_closes")
             .selectExpr(
                 *keys,
-                "_bucket",
                 "_position",
-                f"if(_opening._leads OR _next_opens IS NULL, {_BORDER}, _bucket) AS _lane",
-                "_opening.this AS first",
-                "last",
+                f"if(_opening.leads OR _next IS NULL, {_BORDER}, {lane}) AS _lane",
+                "_opening.row AS first",
+                f"{last} AS last",
                 "_sum - _opening.base AS total",
             )
         )
 
-    row = f"struct({', '.join(fields)})"
-    singles = rows.selectExpr(*keys, f"{position} AS _position", f"{row} AS first", f"{row} AS last", f"{weight} AS total")
-    within_buckets = collapse(_bucketed(singles, "_position"), "_bucket", "true")
-    return collapse(within_buckets, "_lane", "_previous_bucket < _bucket").select(*keys, "first", "last", "total")
+    singles = _bucketed(rows, position).selectExpr(
+        *keys, "_bucket", f"{position} AS _position", f"struct(_bucket, {', '.join(fields)}) AS _row", f"{weight} AS total"
+    )
+    within_buckets = collapse(singles, "_bucket", "_row", "_row", adjacent="=")
+    return collapse(within_buckets, "_lane", "first", "last", adjacent="<").select(*keys, "first", "last", "total")
 
 
 def joined_text(position: str, text: str) -> Column:

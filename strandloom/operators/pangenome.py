@@ -90,7 +90,7 @@ def nonreference_segments(graph: Graph, reference: str, min_length: int = 50) ->
     )
     fields = ["step_no", "start_pos", "end_pos", "before_node", "after_node"]
     runs = (
-        ordered.merge_runs(novel, ["path"], "step_no", fields, "previous.step_no + 1 = this.step_no")
+        ordered.merge_runs(novel, ["path"], "step_no", fields, lambda a, b: f"{a}.step_no + 1 = {b}.step_no")
         .selectExpr("first.start_pos AS run_start", "last.end_pos AS run_end", "path", "first.before_node", "last.after_node")
         .where(F.col("run_end") - F.col("run_start") >= min_length)
     )

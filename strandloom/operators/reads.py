@@ -8,36 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, spread
-from strandloom.functions.buffers import flat_bytes
+from strandloom.functions.buffers import flat_bytes, scrambled, split_by
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import kmer_text
-from strandloom.functions.kmers import NO_KMER, batch_kmers, check_k, stranded_kmers
+from strandloom.functions.kmers import NO_KMER, batch_kmers, check_k
 
 READ_K = 29
 PHRED_OFFSET = 33
 HIGH_QUALITY = 30
 
-_SKETCH_LOG_SIZE = 15
+_REGISTER_BITS = 14
 _IS_GC = np.isin(np.arange(256), list(b"GCgc"))
 _IS_AMBIGUOUS = ~np.isin(np.arange(256), list(b"ACGTacgt"))
 
 
+def _cycle_counts(reads: pa.RecordBatch) -> dict[str, np.ndarray]:
+    bases, bounds = flat_bytes(reads["seq"])
+    quality = flat_bytes(reads["qual"])[0].astype(np.int16) - PHRED_OFFSET
+    cycles = np.arange(len(bases)) - np.repeat(bounds[:-1], np.diff(bounds))
+    amounts = {"n_bases": None, "quality": quality, "n_q30": quality >= HIGH_QUALITY, "n_gc": _IS_GC[bases], "n_ambiguous": _IS_AMBIGUOUS[bases]}
+    counts = {name: np.bincount(cycles, amount).astype(np.int64) for name, amount in amounts.items()}
+    return {"cycle": np.arange(1, len(counts["n_bases"]) + 1, dtype=np.int32), **counts}
+
+
 def read_quality_profile(reads: DataFrame) -> DataFrame:
     """Quality and base content at each sequencing cycle of each sample's two files."""
 
     def count_cycles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = pa.table(batch).group_by(["sample_id", "mate"], use_threads=False).aggregate([("seq", "list"), ("qual", "list")])
-            for sample_id, mate, seqs, quals in zip(*(files[name] for name in ("sample_id", "mate", "seq_list", "qual_list"))):
-                bases, bounds = flat_bytes(seqs.values)
-                quality = flat_bytes(quals.values)[0].astype(np.int64) - PHRED_OFFSET
-                cycles = np.arange(len(bases)) - np.repeat(bounds[:-1], np.diff(bounds))
-                n_bases = np.bincount(cycles)
-                n = len(n_bases)
-                counts = [np.bincount(cycles[chosen], minlength=n) for chosen in (quality >= HIGH_QUALITY, _IS_GC[bases], _IS_AMBIGUOUS[bases])]
-                keys = [pa.repeat(sample_id, n), pa.repeat(mate, n), np.arange(1, n + 1, dtype=np.int32)]
-                names = ["sample_id", "mate", "cycle", "n_bases", "quality", "n_q30", "n_gc", "n_ambiguous"]
-                yield pa.record_batch([*keys, n_bases, np.bincount(cycles, quality).astype(np.int64), *counts], names)
+            for (sample_id, mate), of_file in split_by(batch, "sample_id", "mate"):
+                counts = _cycle_counts(of_file)
+                n_cycles = len(counts["cycle"])
+                yield pa.record_batch({"sample_id": pa.repeat(sample_id, n_cycles), "mate": pa.repeat(mate, n_cycles), **counts})
 
     partial = "sample_id string, mate int, cycle int, n_bases long, quality long, n_q30 long, n_gc long, n_ambiguous long"
     usable = reads.where("octet_length(seq) = octet_length(qual) AND seq != ''").select("sample_id", "mate", "seq", "qual")
@@ -58,13 +60,33 @@ def read_quality_profile(reads: DataFrame) -> DataFrame:
 
 
 def distinct_kmers(reads: DataFrame, k: int = READ_K) -> DataFrame:
-    """Each sample's k-mer occurrences and, from a HyperLogLog sketch with 0.6% error, its distinct k-mers."""
+    """Each sample's k-mer occurrences, and its distinct k-mers with a standard error of 0.8%.
+
+    K-mers are hashed to a register and a fraction, and each register keeps its least fraction (a
+    one-permutation MinHash). The more distinct k-mers there are, the smaller these minima get.
+    """
+    check_k(k)
+    n_registers = 1 << _REGISTER_BITS
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (sample_id,), of_sample in split_by(batch, "sample_id"):
+                hashes = scrambled(batch_kmers(of_sample["seq"], k)[0] + 1)
+                least = np.ones(n_registers)
+                np.minimum.at(least, (hashes >> 64 - _REGISTER_BITS).view(np.int64), (hashes << _REGISTER_BITS) / 2.0**64)
+                # Register 0 is always sent, to carry the exact count.
+                used = np.flatnonzero((least < 1) | (np.arange(n_registers) == 0))
+                values = {"register": used, "least": least[used], "n_kmers": np.where(used == 0, len(hashes), 0)}
+                yield pa.record_batch({"sample_id": pa.repeat(sample_id, len(used)), **values})
+
+    estimate = f"bigint(round(count_if(least < 1) * {n_registers} / ({n_registers} - sum(1 - least))))"
     return (
         spread(reads.select("sample_id", "seq"))
-        .select("sample_id", F.explode_outer(stranded_kmers("seq", k)).alias("stranded"))
-        .withColumn("kmer", F.expr("if(stranded >= 0, stranded div 2, NULL)"))
+        .mapInArrow(sketch, "sample_id string, register bigint, least double, n_kmers bigint")
+        .groupBy("sample_id", "register")
+        .agg(*columns("min(least) AS least", "sum(n_kmers) AS n_kmers"))
         .groupBy("sample_id")
-        .agg(F.count("kmer").alias("n_kmers"), F.hll_sketch_estimate(F.hll_sketch_agg("kmer", _SKETCH_LOG_SIZE)).alias("n_distinct"))
+        .agg(*columns("sum(n_kmers) AS n_kmers", f"{estimate} AS n_distinct"))
     )
 
 
@@ -79,7 +101,7 @@ def frequent_kmers(reads: DataFrame, k: int = READ_K, one_in: int = 10_000) -> D
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            occurrences = batch_kmers(batch["seq"], k)
+            occurrences, _ = batch_kmers(batch["seq"], k)
             kmers, counts = np.unique(occurrences, return_counts=True)
             heavy = counts * 2 * one_in >= len(occurrences)
             yield pa.record_batch([np.append(kmers[heavy], NO_KMER), np.append(counts[heavy], len(occurrences))], ["kmer", "n"])

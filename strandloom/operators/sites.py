@@ -44,21 +44,19 @@ def backbone(graph: Graph, reference: str) -> DataFrame:
     )
 
 
-def _backbone_hops(steps: DataFrame, spine: DataFrame) -> DataFrame:
-    """Each step on the backbone with the ``next`` such step of its path."""
+def _backbone_hops(steps: DataFrame, spine: DataFrame, wanted: str) -> DataFrame:
+    """Each step on the backbone with the ``next`` such step of its path, if the two meet a SQL condition."""
     anchored = steps.join(spine, "node_id").withColumn("reversed", F.expr("rev != ref_rev"))
     fields = ["step_no", "node_id", "contig", "ref_start", "ref_end", "reversed"]
-    return ordered.with_neighbours(anchored, ["path"], "step_no", fields).where("next IS NOT NULL")
+    return ordered.with_neighbours(anchored, ["path"], "step_no", fields, f"next IS NOT NULL AND {wanted}")
 
 
 def _sites(graph: Graph, reference: str) -> DataFrame:
     """The sites, with the reference's orientation on both boundary nodes."""
     spine = materialize(backbone(graph, reference))
-    excursions = (
-        _backbone_hops(graph.steps.where(~on_genome(reference)), spine)
-        .where(_COLLINEAR)
-        .where("next.step_no > step_no + 1 OR least(ref_end, next.ref_end) < greatest(ref_start, next.ref_start)")
-        .selectExpr("contig", "least(ref_start, next.ref_start) AS lo", "greatest(ref_start, next.ref_start) AS hi", "1 AS weight")
+    steps_between = "next.step_no > step_no + 1 OR least(ref_end, next.ref_end) < greatest(ref_start, next.ref_start)"
+    excursions = _backbone_hops(graph.steps, spine, f"{_COLLINEAR} AND ({steps_between})").selectExpr(
+        "contig", "least(ref_start, next.ref_start) AS lo", "greatest(ref_start, next.ref_start) AS hi", "1 AS weight"
     )
     left = spine.selectExpr("contig", "ref_start AS lo", "ref_end AS start_pos", "node_id AS left_node", "ref_rev AS left_rev")
     right = spine.selectExpr("contig", "ref_start AS hi", "node_id AS right_node", "ref_rev AS right_rev")
@@ -83,8 +81,7 @@ def path_breakpoints(graph: Graph, reference: str) -> DataFrame:
     """The hops between backbone nodes that make no site: translocations, inversions and backward jumps."""
     graph = graph.with_offsets()
     return (
-        _backbone_hops(graph.steps.where(~on_genome(reference)), backbone(graph, reference))
-        .where(f"NOT ({_COLLINEAR})")
+        _backbone_hops(graph.steps.where(~on_genome(reference)), backbone(graph, reference), f"NOT ({_COLLINEAR})")
         .selectExpr(
             "path",
             "step_no",
@@ -114,11 +111,9 @@ def site_crossings(sites: DataFrame, steps: DataFrame, keys: tuple[str, ...] = S
         .join(boundaries, "node_id")
         .selectExpr(*keys, "path", "step_no", "is_left", "rev != site_rev AS mirrored")
     )
-    return (
-        ordered.with_neighbours(visits, [*reversed(keys), "path"], "step_no", ["step_no", "is_left", "mirrored"])
-        .where("is_left != mirrored AND next.is_left = mirrored AND next.mirrored = mirrored")
-        .selectExpr(*keys, "path", "step_no AS after_step", "next.step_no AS before_step", "mirrored")
-    )
+    enters_and_leaves = "is_left != mirrored AND next.is_left = mirrored AND next.mirrored = mirrored"
+    entries = ordered.with_neighbours(visits, [*reversed(keys), "path"], "step_no", ["step_no", "is_left", "mirrored"], enters_and_leaves)
+    return entries.selectExpr(*keys, "path", "step_no AS after_step", "next.step_no AS before_step", "mirrored")
 
 
 def _crossing_walks(crossings: DataFrame, graph: Graph) -> DataFrame:

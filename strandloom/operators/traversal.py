@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, task_slots
+from strandloom.functions.buffers import scrambled
 from strandloom.operators.ordered import number_rows
 
 TASK_EDGES = 1 << 19
@@ -28,8 +29,7 @@ def _local_roots(u: np.ndarray, v: np.ndarray, seed: int) -> pa.RecordBatch:
     The root is the vertex with the least hash, so that tasks which see the same vertices tend to agree.
     """
     vertices, ends = np.unique(np.concatenate((u, v)), return_inverse=True)
-    mixed = (vertices.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
-    by_hash = np.argsort((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
+    by_hash = np.argsort(scrambled(vertices + seed))
     a, b = np.argsort(by_hash)[ends].reshape(2, -1)
     parent = np.arange(len(vertices))
     while len(a):

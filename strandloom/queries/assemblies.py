@@ -34,7 +34,7 @@ def assembly_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anchor_assemblies(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """The 31-mers that are unique both in an assembly and in the reference, with both positions."""
     prepared = _prepared(spark, tables_dir, reference)
-    return prepared.with_names(find_anchors(prepared)).select("genome", "contig", "pos", "ref_contig", "ref_pos", "rev")
+    return assemblies.list_anchors(prepared, find_anchors(prepared))
 
 
 def assign_contigs(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.execution import output_folder
-from strandloom.operators import genotyping, sites
+from strandloom.operators import genotyping, nesting, sites
 from strandloom.operators.annotation import place_features
 from strandloom.operators.features import parse_features
 from strandloom.plans import calling, graphs
@@ -22,6 +22,11 @@ def site_alleles(spark: SparkSession, tables_dir: str, reference: str = REFERENC
     return sites.site_alleles(sites.allele_catalog(read_graph_tables(spark, tables_dir), reference))
 
 
+def nested_sites(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
+    """The tree of bubbles, in which variants inside insertions, deletions and inversions are sites of their own."""
+    return nesting.nested_sites(read_graph_tables(spark, tables_dir), reference)
+
+
 def graph_variants(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE) -> DataFrame:
     """Write ``variants.vcf`` with one haploid genotype per haplotype, and return these genotypes."""
     folder = output_folder(spark, "graph_variants", out_dir)

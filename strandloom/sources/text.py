@@ -62,6 +62,8 @@ def write_files(lines: DataFrame, folder: str, order: Sequence[str | Column], gz
     storage = Storage(lines.sparkSession)
     with storage.staging_folder(folder) as staging:
         writer = lines.orderBy("file", *order).select("file", "line").write.partitionBy("file")
+        # On DNA, the default gzip level is several times slower and gains little.
+        writer = writer.option("zlib.compress.level", "BEST_SPEED")
         writer.text(f"{staging}/parts", compression="gzip" if gzipped else "none")
         written, budget = storage.children(f"{staging}/parts"), MAX_JOINED_BYTES
         for name in written:

@@ -25,7 +25,9 @@ def attribute_map(attributes: Expression) -> Column:
 
     def first_values(items: Column) -> Column:
         keys = F.array_distinct(items["keys"])
-        values = F.transform(keys, lambda key: F.get(items["values"], F.array_position(items["keys"], key).cast("int") - 1))
+        values = F.transform(
+            keys, lambda key: F.get(items["values"], F.array_position(items["keys"], key).cast("int") - 1)
+        )
         return F.map_from_arrays(keys, F.transform(values, lambda value: percent_decode(value)))
 
     item = F.lit(r"(?:\A|;)([^;=]*)=([^;]*)")

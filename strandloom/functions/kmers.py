@@ -147,7 +147,9 @@ def kmer_stretches(seq: Expression, k: int) -> Column:
         for data, bounds in slabs(seqs, SLAB_BASES):
             words, _ = _canonical(data, bounds, m)
             hashes = np.where(words == NO_KMER, NO_KMER, (scrambled(words + 1) >> np.uint64(1)).view(np.int64))
-            signatures = _sliding(np.minimum, np.concatenate(([NO_KMER], hashes, np.full(k - m + 1, NO_KMER))), k - m + 1)
+            signatures = _sliding(
+                np.minimum, np.concatenate(([NO_KMER], hashes, np.full(k - m + 1, NO_KMER))), k - m + 1
+            )
             changes = np.flatnonzero(signatures[1:] != signatures[:-1])
             real = signatures[changes[:-1] + 1] != NO_KMER
             starts, lengths = changes[:-1][real], np.diff(changes)[real].astype(np.int32)

@@ -33,7 +33,9 @@ def signed_to_walk_text(signed: Expression) -> Column:
     return F.translate(prefixed, "+-", "><")
 
 
-def canonical_edge(src: str = "src", src_rev: str = "src_rev", dst: str = "dst", dst_rev: str = "dst_rev") -> list[Column]:
+def canonical_edge(
+    src: str = "src", src_rev: str = "src_rev", dst: str = "dst", dst_rev: str = "dst_rev"
+) -> list[Column]:
     """The four edge columns in the smaller of an edge's two spellings.
 
     Crossing from ``a`` to ``b`` is the same as crossing from flipped ``b`` to flipped ``a``.

@@ -1,6 +1,7 @@
 """Checks and reports on graph alignments: soundness, mapping rates, linear positions and mate distances."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,12 @@ def alignment_status(reads: DataFrame, nodes: DataFrame, edges: DataFrame | None
     """
     kept = [name for name in reads.columns if name != "walk"]
     steps = (
-        reads.selectExpr(*kept, "walk IS NULL AS unmapped", "inline_outer(arrays_zip(walk, slice(walk, 2, size(walk)))) AS (step, next)")
+        reads.selectExpr(
+            *kept,
+            "walk IS NULL AS unmapped",
+            "inline_outer(arrays_zip(walk, slice(walk, 2, size(walk)))) AS (step, next)",
+        )
+        # Unmapped reads get scattered ids that no node has, instead of one null key for all of them.
         .withColumn("node_id", F.coalesce("step.node_id", -F.abs(F.hash(*READ).cast("bigint"))))
         .join(node_lengths(nodes), "node_id", "left")
     )
@@ -101,64 +107,78 @@ def project_alignments(alignments: DataFrame, graph: Graph, reference: str) -> D
     return groups.withColumn("rank", F.row_number().over(largest)).where("rank = 1").drop("rank")
 
 
-def node_distances(pairs: DataFrame, graph: Graph) -> DataFrame:
-    """Add the least ``distance`` between two graph positions along any path, and ``n_paths`` that hold both.
+def _rarer_first(pairs: DataFrame, graph: Graph) -> DataFrame:
+    """Name the two positions ``rare`` and ``common``, by how often paths visit their nodes."""
+    visits = graph.steps.groupBy("node_id").count()
+    counted = pairs
+    for side in ("a", "b"):
+        counted = counted.withColumn("node_id", F.col(f"{side}.node_id")).join(
+            visits.toDF("node_id", f"{side}_visits"), "node_id", "left"
+        )
+    named = counted.selectExpr(
+        *pairs.columns, "if(a_visits <= b_visits, a, b) AS rare", "if(a_visits <= b_visits, b, a) AS common"
+    )
+    return named.selectExpr("*", "rare.node_id AS rare_node", "common.node_id AS common_node")
 
-    A position is a ``struct<node_id, offset, node_len>``, in columns ``a`` and ``b``. Nodes in
-    repeats have many visits, so visits are never paired up. Each visit of the rarer node looks up
-    only the nearest visit of the other on either side, once per distinct pair of nodes.
+
+def _closest_layouts(node_pairs: DataFrame, graph: Graph) -> DataFrame:
+    """For each two nodes: the paths that visit both, and the ``layouts`` in which their visits come closest.
+
+    A layout is the orientations of two visits and the ``shift`` between their starts. Only the least
+    shift to either side matters for each pair of orientations.
     """
-    graph, pairs = together(graph.spark, graph.with_offsets, lambda: materialize(_rarer_first(pairs, graph)))
     visits = graph.steps.select("node_id", "path", "start_pos", "rev")
-    node_pairs = pairs.select("rare_node", "common_node").distinct()
     probes = node_pairs.join(visits.withColumnRenamed("node_id", "rare_node"), "rare_node")
-    marks = visits.withColumnRenamed("node_id", "common_node").join(pairs.select("common_node").distinct(), "common_node", "left_semi")
+    marks = visits.withColumnRenamed("node_id", "common_node").join(node_pairs, "common_node", "left_semi")
+    kinds = {f"gap_{no}": kind for no, kind in enumerate(product((False, True), (False, True), (1, -1)))}
+    gaps = (
+        f"min(abs(shift)) FILTER (WHERE rev = {here} AND other.rev = {there} AND sign(shift) = {side}) AS {gap}"
+        for gap, (here, there, side) in kinds.items()
+    )
     layouts = (
+        f"struct({here} AS here_rev, {there} AS there_rev, {side} * min({gap}) AS shift)"
+        for gap, (here, there, side) in kinds.items()
+    )
+    return (
         nearest_marks(probes, marks, ["common_node", "path"], "start_pos")
-        .selectExpr("*", "explode(array_compact(array(before, after))) AS other")
+        .selectExpr("*", "stack(2, before, after) AS other")
+        .where("other IS NOT NULL")
         .withColumn("shift", F.expr("other.start_pos - start_pos"))
-        .groupBy("rare_node", "common_node", "path")
-        .agg(*columns(*(f"min(abs(shift)) FILTER (WHERE {test}) AS gap_{no}" for no, (test, _) in enumerate(_layouts()))))
-        .groupBy("rare_node", "common_node")
-        .agg(*columns("count(*) AS n_paths", *(f"min(gap_{no}) AS gap_{no}" for no in range(len(_layouts())))))
-    )
-    distances = []
-    for no, (_, distance) in enumerate(_layouts()):
-        distances.append(distance.format(gap=f"gap_{no}", here="rare", there="common"))
-        distances.append(f"if(rare_node = common_node, {distance.format(gap=f'gap_{no}', here='common', there='rare')}, NULL)")
-    kept = [name for name in pairs.columns if name not in ("rare", "common", "rare_node", "common_node")]
-    return pairs.join(layouts, ["rare_node", "common_node"], "left").selectExpr(
-        *kept, f"least({', '.join(distances)}) AS distance", "coalesce(n_paths, 0) AS n_paths"
+        .groupBy(*node_pairs.columns, "path")
+        .agg(*columns(*gaps))
+        .groupBy(*node_pairs.columns)
+        .agg(
+            *columns(
+                "count(*) AS n_paths",
+                f"filter(array({', '.join(layouts)}), layout -> layout.shift IS NOT NULL) AS layouts",
+            )
+        )
     )
 
 
-def _layouts() -> list[tuple[str, str]]:
-    """The eight ways in which two visits can lie: a test for each, and the distance between bases on them."""
+def node_distances(pairs: DataFrame, graph: Graph) -> DataFrame:
+    """Add the least ``distance`` between two graph positions along any path, and ``n_paths`` that hold both.
 
-    def along_path(position: str, rev: bool) -> str:
-        return f"({{{position}}}.node_len - 1 - {{{position}}}.offset)" if rev else f"{{{position}}}.offset"
+    A position is a ``struct<node_id, offset, node_len>``, in columns ``a`` and ``b``. Nodes in
+    repeats have many visits, so visits are never paired up. Each visit of the rarer node looks up
+    only the nearest visit of the other on either side, once per distinct pair of nodes.
+    """
 
-    return [
-        (
-            f"rev = {here_rev} AND other.rev = {there_rev} AND (shift >= 0) = {sign > 0}",
-            f"abs({sign} * {{gap}} + {along_path('there', there_rev)} - {along_path('here', here_rev)})",
-        )
-        for here_rev in (False, True)
-        for there_rev in (False, True)
-        for sign in (1, -1)
-    ]
+    def along_path(position: str, rev: str) -> str:
+        return f"if(layout.{rev}, {position}.node_len - 1 - {position}.offset, {position}.offset)"
 
+    def nearest(here: str, there: str) -> str:
+        apart = f"abs(layout.shift + {along_path(there, 'there_rev')} - {along_path(here, 'here_rev')})"
+        return f"array_min(transform(layouts, layout -> {apart}))"
 
-def _rarer_first(pairs: DataFrame, graph: Graph) -> DataFrame:
-    """Name the two positions ``rare`` and ``common`` by how often paths visit their nodes."""
-    revisited = graph.steps.groupBy("node_id").count()
-    counted = pairs
-    for side in ("a", "b"):
-        counts = revisited.toDF(f"{side}_node", f"{side}_visits")
-        counted = counted.join(counts, F.col(f"{side}.node_id") == F.col(f"{side}_node"), "left")
-    return counted.selectExpr(
-        *pairs.columns, "if(a_visits <= b_visits, a, b) AS rare", "if(a_visits <= b_visits, b, a) AS common"
-    ).selectExpr("*", "rare.node_id AS rare_node", "common.node_id AS common_node")
+    located, named = together(graph.spark, graph.with_offsets, lambda: materialize(_rarer_first(pairs, graph)))
+    nodes = ["rare_node", "common_node"]
+    on_one_node = f"if(rare_node = common_node AND n_paths > 0, least(abs(a.offset - b.offset), {nearest('common', 'rare')}), NULL)"
+    return named.join(_closest_layouts(named.select(*nodes).distinct(), located), nodes, "left").selectExpr(
+        *pairs.columns,
+        f"least({nearest('rare', 'common')}, {on_one_node}) AS distance",
+        "coalesce(n_paths, 0) AS n_paths",
+    )
 
 
 def mate_distances(alignments: DataFrame, graph: Graph) -> DataFrame:
@@ -167,7 +187,11 @@ def mate_distances(alignments: DataFrame, graph: Graph) -> DataFrame:
 
     def position(mate: int) -> str:
         fields = {"node_id": "node_id", "offset": "if(rev, node_end - 1, node_start)", "node_len": "node_len"}
-        return "struct(" + ", ".join(f"max({value}) FILTER (WHERE mate = {mate}) AS {name}" for name, value in fields.items()) + ")"
+        return (
+            "struct("
+            + ", ".join(f"max({value}) FILTER (WHERE mate = {mate}) AS {name}" for name, value in fields.items())
+            + ")"
+        )
 
     pairs = first_bases.groupBy("sample_id", "read_id").agg(*columns(f"{position(1)} AS a", f"{position(2)} AS b"))
     return node_distances(pairs.where("a.node_id IS NOT NULL AND b.node_id IS NOT NULL"), graph).drop("a", "b")
@@ -180,7 +204,9 @@ def fragment_length_quantiles(distances: DataFrame, percentiles: Sequence[int] =
         .groupBy("sample_id")
         .agg(
             F.count("*").alias("n_fragments"),
-            F.percentile_approx(F.col("distance") + 1, [percentile / 100 for percentile in percentiles], 10_000).alias("fragment_len"),
+            F.percentile_approx(F.col("distance") + 1, [percentile / 100 for percentile in percentiles], 10_000).alias(
+                "fragment_len"
+            ),
         )
         .withColumn("percentile", F.lit(list(percentiles)))
     )

@@ -61,7 +61,13 @@ def locate_features(features: DataFrame, graph: Graph, source: str) -> DataFrame
     contigs = path_lengths(graph.only_paths_of(source)).selectExpr("path AS source_path", "length AS _length")
     problem = "CASE WHEN _length IS NULL THEN 'unknown_contig' WHEN span_end > _length THEN 'beyond_contig_end' END"
     return (
-        features.withColumns({"source_path": path_name(F.lit(source), "0", "seqid"), "span_start": F.col("start_pos"), "span_end": F.col("end_pos")})
+        features.withColumns(
+            {
+                "source_path": path_name(F.lit(source), "0", "seqid"),
+                "span_start": F.col("start_pos"),
+                "span_end": F.col("end_pos"),
+            }
+        )
         .join(contigs, "source_path", "left")
         .withColumn("problem", F.expr(problem))
         .drop("_length")
@@ -90,7 +96,9 @@ def span_pieces(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
 
 def _span_extents(pieces: DataFrame) -> DataFrame:
     """Each span's first step, and where the steps that it overlaps begin and end."""
-    return pieces.groupBy(*SPAN).agg(*columns("min(step_no) AS first_step", "min(start_pos) AS walk_from", "max(end_pos) AS walk_to"))
+    return pieces.groupBy(*SPAN).agg(
+        *columns("min(step_no) AS first_step", "min(start_pos) AS walk_from", "max(end_pos) AS walk_to")
+    )
 
 
 def project_features(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
@@ -147,7 +155,12 @@ def span_copies(placed: DataFrame, graph: Graph, source: str, rules: TransferRul
         _hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT, rules.continues, "hit_end - hit_start"
     )
     return runs.selectExpr(
-        *SPAN, "path", "first.reversed", "first.hit_start AS copy_start", "last.hit_end AS copy_end", "total AS shared_bp"
+        *SPAN,
+        "path",
+        "first.reversed",
+        "first.hit_start AS copy_start",
+        "last.hit_end AS copy_end",
+        "total AS shared_bp",
     ).withColumn("accepted", rules.accepts())
 
 
@@ -182,7 +195,11 @@ def pav_matrix(placed: DataFrame, copies: DataFrame, graph: Graph, source: str)
         .select("line_no", "id", F.array_append(F.coalesce("carriers", F.array()), source).alias("carriers"))
     )
     return for_each(genes, genomes(graph)).selectExpr(
-        "line_no", "genome", "id AS gene_id", "int(array_contains(carriers, genome)) AS present", "size(carriers) AS n_present"
+        "line_no",
+        "genome",
+        "id AS gene_id",
+        "int(array_contains(carriers, genome)) AS present",
+        "size(carriers) AS n_present",
     )
 
 
@@ -207,11 +224,21 @@ def transfer_summary(placed: DataFrame, copies: DataFrame, graph: Graph, source:
     return (
         fill_grid(types, genomes(graph).where(F.col("genome") != source), outcomes)
         .fillna(0)
-        .selectExpr("genome", "type", "n_features", "n_transferred", "n_partial", "n_features - n_transferred - n_partial AS n_absent", "n_multi_copy")
+        .selectExpr(
+            "genome",
+            "type",
+            "n_features",
+            "n_transferred",
+            "n_partial",
+            "n_features - n_transferred - n_partial AS n_absent",
+            "n_multi_copy",
+        )
     )
 
 
-def feature_differences(placed: DataFrame, graph: Graph, source: str, rules: TransferRules = DEFAULT_RULES) -> DataFrame:
+def feature_differences(
+    placed: DataFrame, graph: Graph, source: str, rules: TransferRules = DEFAULT_RULES
+) -> DataFrame:
     """The substitutions, insertions and deletions in every copy, accepted or not, read along the source.
 
     Feature bases beyond either end of a copy are reported as deletions without sequences.
@@ -256,7 +283,9 @@ def feature_differences(placed: DataFrame, graph: Graph, source: str, rules: Tra
 
 def _compare_gaps(gaps: DataFrame, tiles: DataFrame) -> DataFrame:
     """The gaps between hits in which source and target differ, with both sequences."""
-    with_source = fetch(gaps, tiles.withColumnRenamed("path", "source_path"), ["source_path"], "gap_start", "gap_end", "source_seq")
+    with_source = fetch(
+        gaps, tiles.withColumnRenamed("path", "source_path"), ["source_path"], "gap_start", "gap_end", "source_seq"
+    )
     kind = "CASE WHEN source_seq = '' THEN 'insertion' WHEN target_seq = '' THEN 'deletion' ELSE 'substitution' END"
     return (
         fetch(with_source, tiles, ["path"], "target_start", "hit_start", "target_seq")
@@ -274,9 +303,15 @@ def gene_haplotypes(genes: DataFrame, copies: DataFrame, graph: Graph) -> tuple[
     stranded = genes.select("line_no", "id", *SPAN, F.expr("strand = '-' AS minus"))
     gene = [*SPAN, "minus"]
     spans = stranded.select(*gene).distinct()
-    own = spans.selectExpr(*gene, "source_path AS path", "span_start AS copy_start", "span_end AS copy_end", "minus AS rev")
-    carried = spans.join(copies.where("accepted"), list(SPAN)).selectExpr(*gene, "path", "copy_start", "copy_end", "minus != reversed AS rev")
-    instances, tiles = together(graph.spark, lambda: materialize(own.unionByName(carried)), lambda: materialize(spell_paths(graph)))
+    own = spans.selectExpr(
+        *gene, "source_path AS path", "span_start AS copy_start", "span_end AS copy_end", "minus AS rev"
+    )
+    carried = spans.join(copies.where("accepted"), list(SPAN)).selectExpr(
+        *gene, "path", "copy_start", "copy_end", "minus != reversed AS rev"
+    )
+    instances, tiles = together(
+        graph.spark, lambda: materialize(own.unionByName(carried)), lambda: materialize(spell_paths(graph))
+    )
 
     def pieces_of(ranges: DataFrame) -> DataFrame:
         return fetch_pieces(ranges, tiles, ["path"], "copy_start", "copy_end", "rev")
@@ -302,15 +337,16 @@ def gene_haplotypes(genes: DataFrame, copies: DataFrame, graph: Graph) -> tuple[
     )
 
 
-def gene_coverage(genes: DataFrame, depth_runs: DataFrame, samples: DataFrame, graph: Graph, source: str, min_covered: int = 80) -> DataFrame:
+def gene_coverage(
+    genes: DataFrame, depth_runs: DataFrame, samples: DataFrame, graph: Graph, source: str, min_covered: int = 80
+) -> DataFrame:
     """How much of each gene each sample's reads cover. It is ``present`` from ``min_covered`` percent."""
     pieces = span_pieces(genes, graph, source).groupBy(*SPAN, "node_id", "node_start", "node_end").count()
     # A node that many genes contain is measured once for each distinct range of it.
     ranges = pieces.select("node_id", "node_start", "node_end").distinct()
     shared = "least(end_pos, node_end) - greatest(start_pos, node_start)"
     per_range = (
-        depth_runs.join(ranges, "node_id")
-        .where("start_pos < node_end AND node_start < end_pos")
+        overlap_join(depth_runs, ranges, ["node_id"], ("start_pos", "end_pos"), ("node_start", "node_end"))
         .groupBy("sample_id", *ranges.columns)
         .agg(*columns(f"sum({shared}) AS covered", f"sum(({shared}) * depth) AS bases"))
     )
@@ -323,7 +359,12 @@ def gene_coverage(genes: DataFrame, depth_runs: DataFrame, samples: DataFrame, g
         fill_grid(genes.selectExpr("line_no", *SPAN, "span_end - span_start AS gene_bp"), samples, per_span)
         .fillna(0)
         .selectExpr(
-            "sample_id", "line_no", "gene_bp", "covered_bp", "bases / gene_bp AS mean_depth", f"100 * covered_bp >= {min_covered} * gene_bp AS present"
+            "sample_id",
+            "line_no",
+            "gene_bp",
+            "covered_bp",
+            "bases / gene_bp AS mean_depth",
+            f"100 * covered_bp >= {min_covered} * gene_bp AS present",
         )
     )
 
@@ -339,6 +380,10 @@ def liftover(positions: DataFrame, graph: Graph, source: str) -> DataFrame:
         "chrom", "pos", "node_id", "rev AS source_rev", "pos - start_pos AS depth"
     )
     lifted = bases.join(steps.where(~on_genome(source)), "node_id").selectExpr(
-        "chrom", "pos", "path", "if(rev = source_rev, start_pos + depth, end_pos + 1 - depth) AS target_pos", "rev != source_rev AS rev"
+        "chrom",
+        "pos",
+        "path",
+        "if(rev = source_rev, start_pos + depth, end_pos + 1 - depth) AS target_pos",
+        "rev != source_rev AS rev",
     )
     return positions.join(lifted, ["chrom", "pos"], "left")

@@ -43,7 +43,9 @@ class CallModel:
 
     def probability(self) -> Column:
         """The chance that a call is true, for rows from ``call_features``."""
-        logit = " + ".join([f"{self.intercept!r}D", *(f"{weight!r}D * {name}" for name, weight in self.weights.items())])
+        logit = " + ".join(
+            [f"{self.intercept!r}D", *(f"{weight!r}D * {name}" for name, weight in self.weights.items())]
+        )
         return F.expr(f"1 / (1 + exp(-({logit})))")
 
 
@@ -74,7 +76,9 @@ def fit_call_model(calls: DataFrame) -> CallModel:
     examples = training.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
     fitted = LogisticRegression(regParam=_REGULARISATION).fit(examples)
     # Rounding hides the order in which tasks happened to be summed.
-    weights = {name: round(float(weight), _WEIGHT_DIGITS) for name, weight in zip(FEATURES, fitted.coefficients.toArray())}
+    weights = {
+        name: round(float(weight), _WEIGHT_DIGITS) for name, weight in zip(FEATURES, fitted.coefficients.toArray())
+    }
     return CallModel(round(fitted.intercept, _WEIGHT_DIGITS), weights)
 
 
@@ -82,7 +86,9 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well ``p_true`` predicts the held-out labels: their counts, the mean squared error and the ROC area."""
     tested = scored.where("held_out AND label IS NOT NULL")
     quality = tested.selectExpr(
-        "count_if(label = 1) AS n_true", "count_if(label = 0) AS n_false", "avg(pow(p_true - label, 2)) AS mean_squared_error"
+        "count_if(label = 1) AS n_true",
+        "count_if(label = 0) AS n_false",
+        "avg(pow(p_true - label, 2)) AS mean_squared_error",
     ).first()
     both_labels = quality.n_true and quality.n_false
     area = BinaryClassificationEvaluator(rawPredictionCol="p_true").evaluate(tested) if both_labels else None

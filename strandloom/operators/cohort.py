@@ -60,7 +60,12 @@ def dosage_rows(records: DataFrame, samples: DataFrame) -> DataFrame:
                 f"collect_list({entry}) FILTER (WHERE dosage IS NULL AND alt_no = 0) AS missing",
             )
         )
-        .select(*VARIANT, F.concat("carriers", F.flatten(F.collect_list("missing").over(Window.partitionBy(*LOCUS)))).alias("entries"))
+        .select(
+            *VARIANT,
+            F.concat(
+                "carriers", F.flatten(F.collect_list("missing").over(Window.partitionBy(*LOCUS)))
+            ).alias("entries"),
+        )
     )
 
 
@@ -70,7 +75,13 @@ def allele_frequencies(records: DataFrame) -> DataFrame:
     return (
         _record_dosages(current_records(records))
         .groupBy(*VARIANT)
-        .agg(*columns("count_if(dosage = 1) AS n_het", "count_if(dosage = 2) AS n_hom", "count_if(dosage IS NULL AND alt_no = 0) AS n_missing"))
+        .agg(
+            *columns(
+                "count_if(dosage = 1) AS n_het",
+                "count_if(dosage = 2) AS n_hom",
+                "count_if(dosage IS NULL AND alt_no = 0) AS n_missing",
+            )
+        )
         .withColumn("n_called", n_samples - F.sum("n_missing").over(Window.partitionBy(*LOCUS)))
         .withColumn("frequency", F.expr("try_divide(n_het + 2 * n_hom, 2 * n_called)"))
         .withColumn("het_ratio", F.expr("try_divide(n_het, 2 * frequency * (1 - frequency) * n_called)"))
@@ -105,7 +116,9 @@ def rerun_concordance(records: DataFrame) -> DataFrame:
     """Compare every file with the same sample's previous one, by the allele sequences that genotypes name."""
     history = Window.partitionBy("sample_id").orderBy("written_at")
     reruns = records.select(*FILE).distinct().withColumn("previous_at", F.lag("written_at").over(history)).dropna()
-    roles = reruns.selectExpr(*FILE, "previous_at", "stack(2, written_at, true, previous_at, false) AS (file_at, newer)")
+    roles = reruns.selectExpr(
+        *FILE, "previous_at", "stack(2, written_at, true, previous_at, false) AS (file_at, newer)"
+    )
     alleles = "array_prepend(split(alt_alleles, ','), ref_allele)"
     named = F.sort_array(F.transform(genotype_entries(), lambda entry: F.get(F.expr(alleles), entry)))
     matches = (
@@ -133,10 +146,17 @@ def merge_cohort(records: DataFrame) -> DataFrame:
     loci = (
         current_records(records)
         .join(samples, "sample_id")
-        .withColumns({"alts": F.split("alt_alleles", ","), "entries": genotype_entries(), "phased": F.col("gt").contains("|")})
+        .withColumns(
+            {"alts": F.split("alt_alleles", ","), "entries": genotype_entries(), "phased": F.col("gt").contains("|")}
+        )
         .groupBy(*LOCUS)
         .agg(F.expr("sort_array(collect_list(struct(member_no, alts, entries, phased))) AS calls"))
-        .withColumn("merged", F.expr("sort_array(transform(array_distinct(flatten(calls.alts)), alt -> named_struct('length', length(alt), 'alt', alt))).alt"))
+        .withColumn(
+            "merged",
+            F.expr(
+                "sort_array(transform(array_distinct(flatten(calls.alts)), alt -> named_struct('length', length(alt), 'alt', alt))).alt"
+            ),
+        )
     )
     renumbered = """array_join(transform(call.entries, entry -> string(if(entry = 0, 0, array_position(merged, get(call.alts, entry - 1))))),
                                if(call.phased, '|', '/'), '.')"""
@@ -145,7 +165,12 @@ def merge_cohort(records: DataFrame) -> DataFrame:
     genotypes = f"""concat(flatten(transform(calls, (call, i) -> array_append({absent.format(until='call.member_no', calls_before='i')}, {renumbered}))),
                            {absent.format(until=n_samples, calls_before='size(calls)')})"""
     return loci.selectExpr(
-        "chrom", "pos", "ref_allele", "array_join(merged, ',') AS alt_alleles", f"{genotypes} AS genotypes", "bigint(size(calls)) AS n_records"
+        "chrom",
+        "pos",
+        "ref_allele",
+        "array_join(merged, ',') AS alt_alleles",
+        f"{genotypes} AS genotypes",
+        "bigint(size(calls)) AS n_records",
     )
 
 
@@ -182,11 +207,24 @@ def gene_variant_burden(records: DataFrame, features: DataFrame) -> DataFrame:
     def touching(ranges: DataFrame) -> DataFrame:
         return overlap_join(places, ranges, ["seqid"], ("call_start", "call_end"), ("lo", "hi"))
 
-    coding = touching(merge_overlaps(clipped.where("type = 'CDS'"), ["seqid"])).selectExpr(*place, "true AS coding").distinct()
+    coding = (
+        touching(merge_overlaps(clipped.where("type = 'CDS'"), ["seqid"]))
+        .selectExpr(*place, "true AS coding")
+        .distinct()
+    )
     totals = (
         calls.join(coding, place, "left")
         .join(touching(genes.drop("line_no").distinct()), place)
         .groupBy("lo", "hi", "seqid", "sample_id")
-        .agg(*columns("count(*) AS n_calls", "count_if(homozygous) AS n_homozygous", "count_if(coding) AS n_coding", "count_if(coding AND shifts) AS n_frameshift"))
+        .agg(
+            *columns(
+                "count(*) AS n_calls",
+                "count_if(homozygous) AS n_homozygous",
+                "count_if(coding) AS n_coding",
+                "count_if(coding AND shifts) AS n_frameshift",
+            )
+        )
+    )
+    return totals.join(genes, ["lo", "hi", "seqid"]).select(
+        "sample_id", "line_no", "n_calls", "n_homozygous", "n_coding", "n_frameshift"
     )
-    return totals.join(genes, ["lo", "hi", "seqid"]).select("sample_id", "line_no", "n_calls", "n_homozygous", "n_coding", "n_frameshift")

@@ -91,7 +91,9 @@ def node_coverage(steps: DataFrame) -> DataFrame:
 
 def edge_coverage(steps: DataFrame) -> DataFrame:
     """How often each sample's reads cross each canonical edge, in either direction."""
-    crossings = steps.where("next_id IS NOT NULL").select("sample_id", *canonical_edge("node_id", "rev", "next_id", "next_rev"))
+    crossings = steps.where("next_id IS NOT NULL").select(
+        "sample_id", *canonical_edge("node_id", "rev", "next_id", "next_rev")
+    )
     return crossings.groupBy("sample_id", *EDGE).agg(F.count("*").alias("n_reads"))
 
 
@@ -131,7 +133,9 @@ def on_backbone(steps: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
-def reference_depth_windows(steps: DataFrame, samples: DataFrame, graph: Graph, reference: str, width: int = 1000) -> DataFrame:
+def reference_depth_windows(
+    steps: DataFrame, samples: DataFrame, graph: Graph, reference: str, width: int = 1000
+) -> DataFrame:
     """Each sample's mean depth on the backbone in windows of the reference, also relative to its overall mean."""
 
     def bases_per_window(ranges: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -145,7 +149,11 @@ def reference_depth_windows(steps: DataFrame, samples: DataFrame, graph: Graph,
     windows = (
         with_bins(path_lengths(source), ("0", "length"), width)
         .selectExpr("contig", f"_bin * {width} AS start_pos")
-        .join(bases_per_window(spine.selectExpr("contig", "ref_start AS lo", "ref_end AS hi"), "backbone_bp"), ["contig", "start_pos"], "left")
+        .join(
+            bases_per_window(spine.selectExpr("contig", "ref_start AS lo", "ref_end AS hi"), "backbone_bp"),
+            ["contig", "start_pos"],
+            "left",
+        )
     )
     depths = materialize(bases_per_window(on_backbone(steps, spine), "depth_sum", "sample_id"))
     overall = depths.groupBy("sample_id").agg(F.expr(f"try_divide(sum(depth_sum), {backbone_total}) AS sample_depth"))
@@ -155,6 +163,12 @@ def reference_depth_windows(steps: DataFrame, samples: DataFrame, graph: Graph,
         .join(overall, "sample_id", "left")
         .withColumn("mean_depth", F.try_divide("depth_sum", "backbone_bp"))
         .selectExpr(
-            "sample_id", "contig", "start_pos", "backbone_bp", "depth_sum", "mean_depth", "try_divide(mean_depth, sample_depth) AS depth_ratio"
+            "sample_id",
+            "contig",
+            "start_pos",
+            "backbone_bp",
+            "depth_sum",
+            "mean_depth",
+            "try_divide(mean_depth, sample_depth) AS depth_ratio",
         )
     )

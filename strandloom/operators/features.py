@@ -68,6 +68,9 @@ def typed_features(features: DataFrame) -> DataFrame:
         "start_pos",
         "end_pos",
         F.when(F.col("score").rlike(_DECIMAL), F.col("score").try_cast("double")).alias("score"),
-        *columns("if(strand IN ('+', '-'), strand, NULL) AS strand", "if(phase IN ('0', '1', '2'), int(phase), NULL) AS phase"),
+        *columns(
+            "if(strand IN ('+', '-'), strand, NULL) AS strand",
+            "if(phase IN ('0', '1', '2'), int(phase), NULL) AS phase",
+        ),
         attribute_map("attributes").alias("attrs"),
     )

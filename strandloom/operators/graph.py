@@ -189,7 +189,11 @@ def validate_graph(graph: Graph) -> DataFrame:
     """
     listed = graph.edges.select(*canonical_edge(), F.lit(True).alias("listed"))
     crossed = path_crossings(graph.steps).select(*EDGE, F.lit(False).alias("listed"))
-    edges = listed.unionByName(crossed).groupBy(*EDGE).agg(*columns("count_if(listed) AS n_rows", "count_if(NOT listed) AS n_crossings"))
+    edges = (
+        listed.unionByName(crossed)
+        .groupBy(*EDGE)
+        .agg(*columns("count_if(listed) AS n_rows", "count_if(NOT listed) AS n_crossings"))
+    )
     for end in ("src", "dst"):
         edges = edges.join(graph.nodes.selectExpr(f"node_id AS {end}", f"true AS {end}_known"), end, "left")
     findings = """stack(4,

@@ -21,7 +21,9 @@ def _inline(rows: Iterable[Sequence], schema: StructType) -> Column:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few known rows as a DataFrame, built in the JVM without starting Python workers."""
-    return spark.range(1, numPartitions=1).select(_inline(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    return spark.range(1, numPartitions=1).select(
+        _inline(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    )
 
 
 def _few(members: DataFrame) -> list | None:
@@ -43,11 +45,11 @@ def for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
     n_blocks = math.ceil(members.count() / MAX_INLINE_MEMBERS)
     n_salts = task_slots(rows.sparkSession)
     blocks = (
-        members.groupBy(F.pmod(F.hash("*"), F.lit(n_blocks)).alias("_block"))
+        members.groupBy(F.pmod(F.hash(*members.columns), F.lit(n_blocks)).alias("_block"))
         .agg(F.collect_list(F.struct(*members.columns)).alias("_members"))
         .selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS _salt")
     )
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(n_salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
     return (
         salted.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _block")
         .join(blocks.hint("merge"), ["_block", "_salt"])

@@ -21,7 +21,9 @@ def feature_hierarchy(features: DataFrame) -> DataFrame:
     links = materialize(named.join(ids.toDF("id", "v"), "id", "left").join(ids.toDF("parent", "u"), "parent", "left"))
 
     # An ID that nothing names as its parent passes nothing on.
-    between_parents = links.select("u", "v").dropna().distinct().join(links.selectExpr("u AS v").distinct(), "v", "left_semi")
+    between_parents = (
+        links.select("u", "v").dropna().distinct().join(links.selectExpr("u AS v").distinct(), "v", "left_semi")
+    )
     blocks = Blocks.of(between_parents)
     roots = links.where("parent IS NULL AND v IS NOT NULL").selectExpr("v AS vertex", "0 AS hops", "line_no AS source")
     nearest = """min(CASE WHEN parent IS NULL THEN struct(0L AS hops, line_no AS source)
@@ -30,6 +32,12 @@ def feature_hierarchy(features: DataFrame) -> DataFrame:
         links.join(nearest_sources(blocks, roots).withColumnRenamed("vertex", "u"), "u", "left")
         .join(edges_on_cycles(blocks).withColumn("circular", F.lit(True)), ["u", "v"], "left")
         .groupBy("line_no")
-        .agg(*columns(f"{nearest} AS root", "max(parent IS NOT NULL AND u IS NULL) AS lost_parent", "max(circular IS NOT NULL) AS in_cycle"))
+        .agg(
+            *columns(
+                f"{nearest} AS root",
+                "max(parent IS NOT NULL AND u IS NULL) AS lost_parent",
+                "max(circular IS NOT NULL) AS in_cycle",
+            )
+        )
         .selectExpr("line_no", "int(root.hops) AS depth", "root.source AS root_line", "lost_parent", "in_cycle")
     )

@@ -22,7 +22,12 @@ def with_bins(rows: DataFrame, bounds: Range, width: int, name: str = "_bin") ->
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_range: Range, right_range: Range, width: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_range: Range,
+    right_range: Range,
+    width: int | None = None,
 ) -> DataFrame:
     """Pair rows that agree in ``keys`` and whose ranges overlap. Other column names must differ.
 
@@ -64,5 +69,7 @@ def merge_overlaps(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     longest = ranges.groupBy(*keys, "lo").agg(*columns("max(hi) AS hi", "sum(weight) AS weight"))
     starts_here = f"lo div {MERGE_WIDTH} = _bin"
     binned = with_bins(longest, ("lo", "hi"), MERGE_WIDTH).withColumn("weight", F.expr(f"if({starts_here}, weight, 0)"))
-    lanes = merge(binned).withColumn("_bin", F.expr(f"if({starts_here} AND (hi - 1) div {MERGE_WIDTH} = _bin, _bin, -1)"))
+    lanes = merge(binned).withColumn(
+        "_bin", F.expr(f"if({starts_here} AND (hi - 1) div {MERGE_WIDTH} = _bin, _bin, -1)")
+    )
     return merge(lanes).drop("_bin")

@@ -72,7 +72,11 @@ def haplotype_mixture(coverage: DataFrame, graph: Graph) -> DataFrame:
     # The sample's own coverage is one more column, after the haplotypes.
     with_sample = (
         coverage.join(design, list(EDGE))
-        .selectExpr("sample_id", "n_reads", f"inline(array_append(entries, struct({n_members} AS member_no, double(n_reads) AS value)))")
+        .selectExpr(
+            "sample_id",
+            "n_reads",
+            f"inline(array_append(entries, struct({n_members} AS member_no, double(n_reads) AS value)))",
+        )
         .groupBy("sample_id", F.col("member_no").alias("a"), F.lit(n_members).alias("b"))
         .agg(F.expr("sum(value * n_reads) AS dot"))
     )

@@ -41,7 +41,9 @@ def running_totals(rows: DataFrame, keys: Sequence[str], position: str, amounts:
     return bucketed.join(carried, [*keys, "_bucket"], "left").selectExpr(*rows.columns, *totals)
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], where: str = "true") -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], where: str = "true"
+) -> DataFrame:
     """Add the given fields of the group's ``previous`` and ``next`` row, as structs that are null at the ends.
 
     Only rows that meet the SQL condition ``where`` are returned. Most others go before the second shuffle.
@@ -51,9 +53,18 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], position: str, fields:
     at_border = f"lag({position}) {inside} IS NULL OR lead({position}) {inside} IS NULL"
     return (
         _bucketed(rows, position)
-        .selectExpr("*", f"lag({row}) {inside} AS previous", f"lead({row}) {inside} AS next", f"if({at_border}, {_BORDER}, _bucket) AS _lane")
+        .selectExpr(
+            "*",
+            f"lag({row}) {inside} AS previous",
+            f"lead({row}) {inside} AS next",
+            f"if({at_border}, {_BORDER}, _bucket) AS _lane",
+        )
         .where(f"_lane = {_BORDER} OR ({where})")
-        .selectExpr(*rows.columns, f"coalesce(previous, lag({row}) {across}) AS previous", f"coalesce(next, lead({row}) {across}) AS next")
+        .selectExpr(
+            *rows.columns,
+            f"coalesce(previous, lag({row}) {across}) AS previous",
+            f"coalesce(next, lead({row}) {across}) AS next",
+        )
         .where(where)
     )
 
@@ -70,18 +81,32 @@ def nearest_marks(probes: DataFrame, marks: DataFrame, keys: Sequence[str], posi
     carried = (
         rows.groupBy(*keys, "_bucket")
         .agg(F.min("_mark").alias("_first"), F.max("_mark").alias("_last"))
-        .selectExpr(*keys, "_bucket", f"lag(_last) IGNORE NULLS {across} AS _before", f"lead(_first) IGNORE NULLS {across} AS _after")
+        .selectExpr(
+            *keys,
+            "_bucket",
+            f"lag(_last) IGNORE NULLS {across} AS _before",
+            f"lead(_first) IGNORE NULLS {across} AS _after",
+        )
     )
     return (
         rows.join(carried, [*keys, "_bucket"], "left")
-        .selectExpr("*", f"coalesce(lag(_mark) IGNORE NULLS {inside}, _before) AS before", f"coalesce(lead(_mark) IGNORE NULLS {inside}, _after) AS after")
+        .selectExpr(
+            "*",
+            f"coalesce(lag(_mark) IGNORE NULLS {inside}, _before) AS before",
+            f"coalesce(lead(_mark) IGNORE NULLS {inside}, _after) AS after",
+        )
         .where("_mark IS NULL")
         .select(*probes.columns, "before", "after")
     )
 
 
 def merge_runs(
-    rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], continues: Callable[[str, str], str], weight: str = "1"
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    fields: Sequence[str],
+    continues: Callable[[str, str], str],
+    weight: str = "1",
 ) -> DataFrame:
     """Collapse each group's rows into maximal runs.
 
@@ -99,8 +124,15 @@ def merge_runs(
 
         opening = f"struct({first} AS row, _sum - total AS base, _previous IS NULL AS leads)"
         return (
-            runs.selectExpr("*", f"lag({last}) {along} AS _previous", f"lead({first}) {along} AS _next", f"sum(total) {so_far} AS _sum")
-            .selectExpr("*", f"if({apart('_previous', first)}, {opening}, NULL) AS _opens", f"{apart(last, '_next')} AS _closes")
+            runs.selectExpr(
+                "*",
+                f"lag({last}) {along} AS _previous",
+                f"lead({first}) {along} AS _next",
+                f"sum(total) {so_far} AS _sum",
+            )
+            .selectExpr(
+                "*", f"if({apart('_previous', first)}, {opening}, NULL) AS _opens", f"{apart(last, '_next')} AS _closes"
+            )
             .where("_opens IS NOT NULL OR _closes")
             .selectExpr("*", f"coalesce(_opens, lag(_opens) {along}) AS _opening")
             .where("_closes")
@@ -115,7 +147,11 @@ def merge_runs(
         )
 
     singles = _bucketed(rows, position).selectExpr(
-        *keys, "_bucket", f"{position} AS _position", f"struct(_bucket, {', '.join(fields)}) AS _row", f"{weight} AS total"
+        *keys,
+        "_bucket",
+        f"{position} AS _position",
+        f"struct(_bucket, {', '.join(fields)}) AS _row",
+        f"{weight} AS total",
     )
     within_buckets = collapse(singles, "_bucket", "_row", "_row", adjacent="=")
     return collapse(within_buckets, "_lane", "first", "last", adjacent="<").select(*keys, "first", "last", "total")
@@ -131,7 +167,11 @@ def concat_in_order(rows: DataFrame, keys: Sequence[str], position: str, texts:
 
     Buckets are joined first, so the last task handles a few long strings instead of every row.
     """
-    buckets = _bucketed(rows, position).groupBy(*keys, "_bucket").agg(*(joined_text(position, text).alias(text) for text in texts))
+    buckets = (
+        _bucketed(rows, position)
+        .groupBy(*keys, "_bucket")
+        .agg(*(joined_text(position, text).alias(text) for text in texts))
+    )
     return buckets.groupBy(*keys).agg(*(joined_text("_bucket", text).alias(text) for text in texts))
 
 

@@ -68,14 +68,20 @@ def genome_similarity(graph: Graph) -> DataFrame:
         .join(node_lengths(graph.nodes), "node_id")
         .groupBy("owners")
         .agg(F.sum("node_len").alias("bp"))
-        .selectExpr("transform(owners, member_no -> named_struct('member_no', member_no, 'value', double(bp))) AS entries")
+        .selectExpr(
+            "transform(owners, member_no -> named_struct('member_no', member_no, 'value', double(bp))) AS entries"
+        )
     )
     measures = {
         "shared": lambda left, right: product(left, right > 0),
         "both_sizes": lambda left, right: left.sum(axis=0)[:, None] + right.sum(axis=0),
     }
     return name_pairs(pair_sums(rows, n_members, measures), members, "genome").selectExpr(
-        "genome_a", "genome_b", "bigint(shared) AS shared_bp", "bigint(both_sizes - shared) AS union_bp", "shared / (both_sizes - shared) AS jaccard"
+        "genome_a",
+        "genome_b",
+        "bigint(shared) AS shared_bp",
+        "bigint(both_sizes - shared) AS union_bp",
+        "shared / (both_sizes - shared) AS jaccard",
     )
 
 
@@ -91,13 +97,19 @@ def nonreference_segments(graph: Graph, reference: str, min_length: int = 50) ->
     fields = ["step_no", "start_pos", "end_pos", "before_node", "after_node"]
     runs = (
         ordered.merge_runs(novel, ["path"], "step_no", fields, lambda a, b: f"{a}.step_no + 1 = {b}.step_no")
-        .selectExpr("first.start_pos AS run_start", "last.end_pos AS run_end", "path", "first.before_node", "last.after_node")
+        .selectExpr(
+            "first.start_pos AS run_start", "last.end_pos AS run_end", "path", "first.before_node", "last.after_node"
+        )
         .where(F.col("run_end") - F.col("run_start") >= min_length)
     )
-    steps = overlap_join(runs, novel.select(*graph.steps.columns), ["path"], ("run_start", "run_end"), ("start_pos", "end_pos"))
+    steps = overlap_join(
+        runs, novel.select(*graph.steps.columns), ["path"], ("run_start", "run_end"), ("start_pos", "end_pos")
+    )
     spelled = steps.join(graph.nodes, "node_id").withColumn("seq", oriented("seq", "rev"))
     segments = materialize(
-        ordered.concat_in_order(spelled, runs.columns, "step_no", ["seq"]).withColumn("content", F.sha2(F.least("seq", reverse_complement("seq")), 256))
+        ordered.concat_in_order(spelled, runs.columns, "step_no", ["seq"]).withColumn(
+            "content", F.sha2(F.least("seq", reverse_complement("seq")), 256)
+        )
     )
     sharing = segments.groupBy("content").agg(F.count_distinct(path_genome()).alias("n_genomes"))
     return segments.join(sharing, "content").selectExpr(

@@ -76,7 +76,9 @@ def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_perce
                 apart, scale = pos[right] - pos[left, None], variance_a * variance_b
                 strong = 100 * covariance**2 >= min_r2_percent * scale * (1 - _NEGLIGIBLE)
                 a, b = np.nonzero((apart > 0) & (apart <= max_distance) & (scale > 0) & strong)
-                found.append(np.stack([pos[left][a], pos[right][b], *(moment[a, b].astype(np.int64) for moment in moments)]))
+                found.append(
+                    np.stack([pos[left][a], pos[right][b], *(moment[a, b].astype(np.int64) for moment in moments)])
+                )
         pairs = np.concatenate(found, axis=1)
         return pa.table([pa.repeat(key[1], pairs.shape[1]), *pairs], ["chrom", *names])
 
@@ -90,8 +92,12 @@ def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_perce
         .selectExpr("chrom", "pos", "entries", f"explode(array({stretch} - 1, {stretch})) AS stretch")
         .groupBy("stretch", "chrom")
         .applyInArrow(compare, ", ".join(["chrom string", *(f"{name} bigint" for name in names)]))
-        .where(f"100 * {exact('covariance')} * {exact('covariance')} >= {min_r2_percent} * {exact('variance_a')} * {exact('variance_b')}")
-        .selectExpr("chrom", "pos_a", "pos_b", "n_samples", "pow(covariance, 2) / (double(variance_a) * variance_b) AS r2")
+        .where(
+            f"100 * {exact('covariance')} * {exact('covariance')} >= {min_r2_percent} * {exact('variance_a')} * {exact('variance_b')}"
+        )
+        .selectExpr(
+            "chrom", "pos_a", "pos_b", "n_samples", "pow(covariance, 2) / (double(variance_a) * variance_b) AS r2"
+        )
     )
 
 
@@ -141,7 +147,11 @@ class SampleProducts:
             total = np.ravel(sum((part(batch) for batch in batches), 0.0))
             yield pa.record_batch([np.arange(len(total)), total], ["cell", "value"])
 
-        cells = self._rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+        cells = (
+            self._rows.mapInArrow(add_up, "cell bigint, value double")
+            .groupBy("cell")
+            .agg(F.sum("value").alias("value"))
+        )
         return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(self.size, -1)
 
     def per_sample(self, values: np.ndarray, *names: str) -> DataFrame:
@@ -231,4 +241,8 @@ def sample_clusters(records: DataFrame, n_clusters: int = 3) -> DataFrame:
         first_members = np.argmax(labels[:, None] == np.arange(n_clusters), axis=0)
         result = np.column_stack([first_members[labels], distances])
     clusters = products.samples.selectExpr("sample_id AS cluster_id", "double(member_no) AS first_member")
-    return products.per_sample(result, "first_member", "sq_distance").join(clusters, "first_member").select("sample_id", "cluster_id", "sq_distance")
+    return (
+        products.per_sample(result, "first_member", "sq_distance")
+        .join(clusters, "first_member")
+        .select("sample_id", "cluster_id", "sq_distance")
+    )

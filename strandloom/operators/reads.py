@@ -26,7 +26,13 @@ def _cycle_counts(reads: pa.RecordBatch) -> dict[str, np.ndarray]:
     bases, bounds = flat_bytes(reads["seq"])
     quality = flat_bytes(reads["qual"])[0].astype(np.int16) - PHRED_OFFSET
     cycles = np.arange(len(bases)) - np.repeat(bounds[:-1], np.diff(bounds))
-    amounts = {"n_bases": None, "quality": quality, "n_q30": quality >= HIGH_QUALITY, "n_gc": _IS_GC[bases], "n_ambiguous": _IS_AMBIGUOUS[bases]}
+    amounts = {
+        "n_bases": None,
+        "quality": quality,
+        "n_q30": quality >= HIGH_QUALITY,
+        "n_gc": _IS_GC[bases],
+        "n_ambiguous": _IS_AMBIGUOUS[bases],
+    }
     counts = {name: np.bincount(cycles, amount).astype(np.int64) for name, amount in amounts.items()}
     return {"cycle": np.arange(1, len(counts["n_bases"]) + 1, dtype=np.int32), **counts}
 
@@ -39,10 +45,14 @@ def read_quality_profile(reads: DataFrame) -> DataFrame:
             for (sample_id, mate), of_file in split_by(batch, "sample_id", "mate"):
                 counts = _cycle_counts(of_file)
                 n_cycles = len(counts["cycle"])
-                yield pa.record_batch({"sample_id": pa.repeat(sample_id, n_cycles), "mate": pa.repeat(mate, n_cycles), **counts})
+                yield pa.record_batch(
+                    {"sample_id": pa.repeat(sample_id, n_cycles), "mate": pa.repeat(mate, n_cycles), **counts}
+                )
 
     partial = "sample_id string, mate int, cycle int, n_bases long, quality long, n_q30 long, n_gc long, n_ambiguous long"
-    usable = reads.where("octet_length(seq) = octet_length(qual) AND seq != ''").select("sample_id", "mate", "seq", "qual")
+    usable = reads.where("octet_length(seq) = octet_length(qual) AND seq != ''").select(
+        "sample_id", "mate", "seq", "qual"
+    )
     return (
         spread(usable)
         .mapInArrow(count_cycles, partial)
@@ -73,7 +83,9 @@ def distinct_kmers(reads: DataFrame, k: int = READ_K) -> DataFrame:
             for (sample_id,), of_sample in split_by(batch, "sample_id"):
                 hashes = scrambled(batch_kmers(of_sample["seq"], k)[0] + 1)
                 least = np.ones(n_registers)
-                np.minimum.at(least, (hashes >> 64 - _REGISTER_BITS).view(np.int64), (hashes << _REGISTER_BITS) / 2.0**64)
+                np.minimum.at(
+                    least, (hashes >> 64 - _REGISTER_BITS).view(np.int64), (hashes << _REGISTER_BITS) / 2.0**64
+                )
                 # Register 0 is always sent, to carry the exact count.
                 used = np.flatnonzero((least < 1) | (np.arange(n_registers) == 0))
                 values = {"register": used, "least": least[used], "n_kmers": np.where(used == 0, len(hashes), 0)}
@@ -104,11 +116,16 @@ def frequent_kmers(reads: DataFrame, k: int = READ_K, one_in: int = 10_000) -> D
             occurrences, _ = batch_kmers(batch["seq"], k)
             kmers, counts = np.unique(occurrences, return_counts=True)
             heavy = counts * 2 * one_in >= len(occurrences)
-            yield pa.record_batch([np.append(kmers[heavy], NO_KMER), np.append(counts[heavy], len(occurrences))], ["kmer", "n"])
+            yield pa.record_batch(
+                [np.append(kmers[heavy], NO_KMER), np.append(counts[heavy], len(occurrences))], ["kmer", "n"]
+            )
 
     # The row of NO_KMER carries the total.
     counts = materialize(
-        spread(reads.select("seq")).mapInArrow(count_batches, "kmer long, n long").groupBy("kmer").agg(F.sum("n").alias("n_estimate"))
+        spread(reads.select("seq"))
+        .mapInArrow(count_batches, "kmer long, n long")
+        .groupBy("kmer")
+        .agg(F.sum("n").alias("n_estimate"))
     )
     total = counts.where(F.col("kmer") == NO_KMER).first()
     n_total = total.n_estimate if total else 0

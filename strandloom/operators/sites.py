@@ -58,13 +58,17 @@ def _sites(graph: Graph, reference: str) -> DataFrame:
     excursions = _backbone_hops(graph.steps, spine, f"{_COLLINEAR} AND ({steps_between})").selectExpr(
         "contig", "least(ref_start, next.ref_start) AS lo", "greatest(ref_start, next.ref_start) AS hi", "1 AS weight"
     )
-    left = spine.selectExpr("contig", "ref_start AS lo", "ref_end AS start_pos", "node_id AS left_node", "ref_rev AS left_rev")
+    left = spine.selectExpr(
+        "contig", "ref_start AS lo", "ref_end AS start_pos", "node_id AS left_node", "ref_rev AS left_rev"
+    )
     right = spine.selectExpr("contig", "ref_start AS hi", "node_id AS right_node", "ref_rev AS right_rev")
     return (
         merge_overlaps(excursions, ["contig"])
         .join(left, ["lo", "contig"])
         .join(right, ["hi", "contig"])
-        .selectExpr(*SITE, "hi AS end_pos", "left_node", "right_node", "weight AS n_excursions", "left_rev", "right_rev")
+        .selectExpr(
+            *SITE, "hi AS end_pos", "left_node", "right_node", "weight AS n_excursions", "left_rev", "right_rev"
+        )
     )
 
 
@@ -112,7 +116,9 @@ def site_crossings(sites: DataFrame, steps: DataFrame, keys: tuple[str, ...] = S
         .selectExpr(*keys, "path", "step_no", "is_left", "rev != site_rev AS mirrored")
     )
     enters_and_leaves = "is_left != mirrored AND next.is_left = mirrored AND next.mirrored = mirrored"
-    entries = ordered.with_neighbours(visits, [*reversed(keys), "path"], "step_no", ["step_no", "is_left", "mirrored"], enters_and_leaves)
+    entries = ordered.with_neighbours(
+        visits, [*reversed(keys), "path"], "step_no", ["step_no", "is_left", "mirrored"], enters_and_leaves
+    )
     return entries.selectExpr(*keys, "path", "step_no AS after_step", "next.step_no AS before_step", "mirrored")
 
 
@@ -121,14 +127,29 @@ def _crossing_walks(crossings: DataFrame, graph: Graph) -> DataFrame:
     # Taking the left boundary's step along gives the base before the site, and a row even for an empty walk.
     stretch = ("after_step + int(mirrored)", "before_step + int(mirrored)")
     steps = (
-        overlap_join(crossings, graph.steps.select("path", "step_no", "node_id", "rev"), ["path"], stretch, ("step_no", "step_no + 1"), width=16)
+        overlap_join(
+            crossings,
+            graph.steps.select("path", "step_no", "node_id", "rev"),
+            ["path"],
+            stretch,
+            ("step_no", "step_no + 1"),
+            width=16,
+        )
         .join(graph.nodes, "node_id", "left")
-        .selectExpr(*_CROSSING, "if(mirrored, before_step - step_no, step_no - after_step) AS place", "node_id", "rev != mirrored AS rev", "seq")
+        .selectExpr(
+            *_CROSSING,
+            "if(mirrored, before_step - step_no, step_no - after_step) AS place",
+            "node_id",
+            "rev != mirrored AS rev",
+            "seq",
+        )
         .select(
             *_CROSSING,
             "place",
             F.when(F.col("place") > 0, step_text("node_id", "rev")).alias("walk"),
-            oriented("CASE WHEN place > 0 THEN seq WHEN rev THEN left(seq, 1) ELSE right(seq, 1) END", "rev").alias("padded"),
+            oriented(
+                "CASE WHEN place > 0 THEN seq WHEN rev THEN left(seq, 1) ELSE right(seq, 1) END", "rev"
+            ).alias("padded"),
         )
     )
     return ordered.concat_in_order(steps, _CROSSING, "place", ["walk", "padded"])
@@ -219,7 +240,9 @@ def graph_variants(catalog: Catalog, graph: Graph, reference: str) -> DataFrame:
 
 def structural_variants(catalog: Catalog, genes: DataFrame, min_change: int = 50) -> DataFrame:
     """Alleles much longer or shorter than the reference's, with their carriers and the genes they touch."""
-    large = catalog.alleles.selectExpr(*SITE, "allele", "end_pos", "octet_length(seq) - (end_pos - start_pos) AS length_change")
+    large = catalog.alleles.selectExpr(
+        *SITE, "allele", "end_pos", "octet_length(seq) - (end_pos - start_pos) AS length_change"
+    )
     large = large.where(F.abs("length_change") >= min_change)
     carriers = (
         catalog.crossings.join(large, [*SITE, "allele"])
@@ -228,7 +251,13 @@ def structural_variants(catalog: Catalog, genes: DataFrame, min_change: int = 50
     )
     gene_ranges = genes.groupBy(*columns("seqid AS contig", "start_pos AS gene_start", "end_pos AS gene_end")).count()
     touched = (
-        overlap_join(large.select(*SITE, "end_pos").distinct(), gene_ranges, ["contig"], ("start_pos", "end_pos"), ("gene_start", "gene_end"))
+        overlap_join(
+            large.select(*SITE, "end_pos").distinct(),
+            gene_ranges,
+            ["contig"],
+            ("start_pos", "end_pos"),
+            ("gene_start", "gene_end"),
+        )
         .groupBy(*SITE)
         .agg(F.sum("count").alias("n_genes"))
     )

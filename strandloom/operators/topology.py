@@ -16,11 +16,22 @@ _JUMPS_PER_PASS = 3
 def graph_components(graph: Graph, reference: str) -> DataFrame:
     """Each node's component, named by its smallest node, with its size and the reference paths in it."""
     labels = connected_components(known_edges(graph).selectExpr("src AS u", "dst AS v")).toDF("node_id", "label")
-    nodes = materialize(node_lengths(graph.nodes).join(labels, "node_id", "left").withColumn("label", F.coalesce("label", "node_id")))
-    sizes = nodes.groupBy("label").agg(*columns("min(node_id) AS component", "count(*) AS n_nodes", "sum(node_len) AS total_bp"))
-    paths = graph.steps.where(on_genome(reference)).join(nodes, "node_id").groupBy("label").agg(F.count_distinct("path").alias("n_ref_paths"))
+    nodes = materialize(
+        node_lengths(graph.nodes).join(labels, "node_id", "left").withColumn("label", F.coalesce("label", "node_id"))
+    )
+    sizes = nodes.groupBy("label").agg(
+        *columns("min(node_id) AS component", "count(*) AS n_nodes", "sum(node_len) AS total_bp")
+    )
+    paths = (
+        graph.steps.where(on_genome(reference))
+        .join(nodes, "node_id")
+        .groupBy("label")
+        .agg(F.count_distinct("path").alias("n_ref_paths"))
+    )
     components = sizes.join(paths, "label", "left").fillna(0)
-    return nodes.join(materialize(components), "label").select("node_id", "component", "n_nodes", "total_bp", "n_ref_paths")
+    return nodes.join(materialize(components), "label").select(
+        "node_id", "component", "n_nodes", "total_bp", "n_ref_paths"
+    )
 
 
 def distance_to_reference(graph: Graph, reference: str) -> DataFrame:
@@ -37,7 +48,11 @@ def distance_to_reference(graph: Graph, reference: str) -> DataFrame:
     # Without its reference nodes, the graph falls apart into many small pieces.
     seeds = inward.where("on_reference").selectExpr("v AS vertex", "1 AS hops", "u AS source")
     nearest = nearest_sources(Blocks.of(inward.where("NOT on_reference")), seeds).withColumnRenamed("vertex", "node_id")
-    return nodes.where("NOT on_reference").join(nearest, "node_id", "left").selectExpr("node_id", "int(hops) AS hops", "source AS nearest_node")
+    return (
+        nodes.where("NOT on_reference")
+        .join(nearest, "node_id", "left")
+        .selectExpr("node_id", "int(hops) AS hops", "source AS nearest_node")
+    )
 
 
 def _mergeable_links(graph: Graph) -> DataFrame:
@@ -53,7 +68,9 @@ def _mergeable_links(graph: Graph) -> DataFrame:
     leaves, enters = signed("src", "src_rev"), f"-{signed('dst', 'dst_rev')}"
     edges = known_edges(graph).unionByName(path_crossings(graph.steps).select(*EDGE))
     step = signed("node_id", "rev")
-    path_ends = graph.steps.groupBy("path").agg(F.expr(f"array(-min_by({step}, step_no), max_by({step}, step_no)) AS ends"))
+    path_ends = graph.steps.groupBy("path").agg(
+        F.expr(f"array(-min_by({step}, step_no), max_by({step}, step_no)) AS ends")
+    )
     lone = (
         edges.selectExpr(f"stack(2, {leaves}, {enters}, {enters}, {leaves}) AS (side, facing)")
         .unionByName(path_ends.selectExpr("explode(ends) AS side", "0L AS facing"))
@@ -61,7 +78,9 @@ def _mergeable_links(graph: Graph) -> DataFrame:
         .agg(*columns("min(facing) AS facing", "max(facing) AS last_facing"))
         .where("facing = last_facing AND facing != 0 AND abs(facing) != abs(side)")
     )
-    mutual = lone.groupBy(*columns("least(side, facing) AS a", "greatest(side, facing) AS b")).count().where("count = 2")
+    mutual = (
+        lone.groupBy(*columns("least(side, facing) AS a", "greatest(side, facing) AS b")).count().where("count = 2")
+    )
     return mutual.selectExpr("stack(2, a, -b, b, -a) AS (here, there)")
 
 
@@ -73,7 +92,11 @@ def _look_ahead(links: DataFrame, lengths: DataFrame) -> DataFrame:
     """
     open_walks = materialize(
         links.join(lengths, F.abs("there") == F.col("node_id")).selectExpr(
-            "here", "there", "bigint(node_len) AS bp", "struct(there AS step, node_len, bigint(node_len) AS bp) AS low", "false AS ring"
+            "here",
+            "there",
+            "bigint(node_len) AS bp",
+            "struct(there AS step, node_len, bigint(node_len) AS bp) AS low",
+            "false AS ring",
         )
     )
     closed = open_walks.limit(0)
@@ -106,10 +129,16 @@ def compact_chains(graph: Graph) -> DataFrame:
     lengths = node_lengths(graph.nodes)
     ahead = _look_ahead(_mergeable_links(graph), lengths)
     return (
-        lengths.join(ahead.where("here > 0").selectExpr("here AS node_id", "struct(bp, low, ring) AS right"), "node_id", "left")
-        .join(ahead.where("here < 0").selectExpr("-here AS node_id", "struct(bp, low, ring) AS left"), "node_id", "left")
+        lengths.join(
+            ahead.where("here > 0").selectExpr("here AS node_id", "struct(bp, low, ring) AS right"), "node_id", "left"
+        )
+        .join(
+            ahead.where("here < 0").selectExpr("-here AS node_id", "struct(bp, low, ring) AS left"), "node_id", "left"
+        )
         .withColumn("chain_id", F.expr("least(node_id, abs(right.low.step), abs(left.low.step))"))
-        .withColumn("rev", F.expr("chain_id != node_id AND (right.low.step <=> -chain_id OR left.low.step <=> chain_id)"))
+        .withColumn(
+            "rev", F.expr("chain_id != node_id AND (right.low.step <=> -chain_id OR left.low.step <=> chain_id)")
+        )
         .selectExpr(
             "node_id",
             "chain_id",

@@ -55,13 +55,19 @@ def _contract(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> Dat
             yield _local_roots(*np.hstack(held), level)
 
     n_tasks = max(math.ceil(2 * n_edges / TASK_EDGES), min_tasks)
-    both_ways = edges.selectExpr("stack(2, u, v, v, u) AS (u, v)").repartitionByRange(n_tasks, "u", "v").sortWithinPartitions("u")
+    both_ways = (
+        edges.selectExpr("stack(2, u, v, v, u) AS (u, v)")
+        .repartitionByRange(n_tasks, "u", "v")
+        .sortWithinPartitions("u")
+    )
     stars = both_ways.mapInArrow(contract_share, "vertex bigint, root bigint")
     if n_tasks == 1:
         return stars.withColumnRenamed("root", "label")
     stars = materialize(stars)
     labels = stars.groupBy("vertex").agg(F.min("root").alias("label"))
-    links = materialize(stars.join(labels, "vertex").where("root != label").selectExpr("label AS u", "root AS v").distinct())
+    links = materialize(
+        stars.join(labels, "vertex").where("root != label").selectExpr("label AS u", "root AS v").distinct()
+    )
     n_links = links.count()
     if not n_links:
         return labels
@@ -104,7 +110,9 @@ class Blocks:
             return cls(labelled.drop("label"), False)
         sliced = number_rows(labelled.join(large, "label", "left_semi"), ["label", "u", "v"], "rank", first=0)
         whole = labelled.join(large, "label", "left_anti").drop("label")
-        return cls(materialize(whole.unionByName(sliced.selectExpr("u", "v", f"-1 - rank div {TASK_EDGES} AS block"))), True)
+        return cls(
+            materialize(whole.unionByName(sliced.selectExpr("u", "v", f"-1 - rank div {TASK_EDGES} AS block"))), True
+        )
 
 
 def _successors(edges: pa.Table, tail: str = "u", head: str = "v") -> defaultdict[int, list[int]]:
@@ -134,14 +142,21 @@ def nearest_sources(blocks: Blocks, seeds: DataFrame, hop: int = 1) -> DataFrame
         return pa.table(list(np.array(list(settled.values()), np.int64).reshape(-1, 3).T), ["vertex", "hops", "source"])
 
     def least(offers: DataFrame, *tie_break: str) -> DataFrame:
-        return offers.groupBy("vertex").agg(F.min(F.struct("hops", "source", *tie_break)).alias("best")).select("vertex", "best.*")
+        return (
+            offers.groupBy("vertex")
+            .agg(F.min(F.struct("hops", "source", *tie_break)).alias("best"))
+            .select("vertex", "best.*")
+        )
 
     best = frontier = least(seeds.selectExpr("vertex", "bigint(hops) AS hops", "source"))
     active = blocks.edges
     while True:
         started = active.join(frontier.selectExpr("vertex AS u", "hops", "source"), "u", "left")
         reached = started.groupBy("block").applyInArrow(search, "vertex bigint, hops bigint, source bigint")
-        best = least(best.withColumn("improved", F.lit(False)).unionByName(reached.withColumn("improved", F.lit(True))), "improved")
+        best = least(
+            best.withColumn("improved", F.lit(False)).unionByName(reached.withColumn("improved", F.lit(True))),
+            "improved",
+        )
         if not blocks.has_split:
             return best.drop("improved")
         best = materialize(best)
@@ -186,10 +201,16 @@ def edges_on_cycles(blocks: Blocks, level: int = 0) -> DataFrame:
     if not blocks.has_split:
         return found
     split = blocks.edges.where("block < 0")
-    seeds = split.selectExpr("explode(array(u, v)) AS vertex").selectExpr("vertex", "0 AS hops", f"xxhash64(vertex, {level}) AS source")
+    seeds = split.selectExpr("explode(array(u, v)) AS vertex").selectExpr(
+        "vertex", "0 AS hops", f"xxhash64(vertex, {level}) AS source"
+    )
     above = nearest_sources(Blocks(split, True), seeds, hop=0).selectExpr("vertex", "source AS above")
-    below = nearest_sources(Blocks(split.selectExpr("v AS u", "u AS v", "block"), True), seeds, hop=0).selectExpr("vertex", "source AS below")
+    below = nearest_sources(Blocks(split.selectExpr("v AS u", "u AS v", "block"), True), seeds, hop=0).selectExpr(
+        "vertex", "source AS below"
+    )
     colours = above.join(below, "vertex")
-    alike = split.join(colours.withColumnRenamed("vertex", "u"), "u").join(colours.toDF("v", "above", "below"), ["v", "above", "below"])
+    alike = split.join(colours.withColumnRenamed("vertex", "u"), "u").join(
+        colours.toDF("v", "above", "below"), ["v", "above", "below"]
+    )
     undecided = edges_on_cycles(Blocks.of(alike.where("above != below")), level + 1)
     return found.unionByName(alike.where("above = below").select("u", "v")).unionByName(undecided)

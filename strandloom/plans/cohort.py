@@ -19,7 +19,11 @@ def merge_delivery(records: DataFrame, store: SampleStore) -> None:
     Older and repeated files change nothing, so deliveries may come in any order and more than once.
     """
     stored = store.samples().withColumnRenamed("written_at", "stored_at")
-    newer = materialize(cohort.latest_files(records).join(stored, "sample_id", "left").where("stored_at IS NULL OR written_at > stored_at"))
+    newer = materialize(
+        cohort.latest_files(records)
+        .join(stored, "sample_id", "left")
+        .where("stored_at IS NULL OR written_at > stored_at")
+    )
     if not newer.isEmpty():
         store.put(newer, records=records.join(newer, list(cohort.FILE), "left_semi").distinct())
 

@@ -22,12 +22,16 @@ def _transfer(spark: SparkSession, tables_dir: str, source: str, which: str = "t
 def filter_gff(spark: SparkSession, tables_dir: str, out_dir: str | None = None, chrom: str = "chr1") -> DataFrame:
     """Write one chromosome's lines and the headers to ``filtered.gff3.gz``, and return them."""
     folder = output_folder(spark, "filter_gff", out_dir)
-    return annotations.filter_gff(spark, read_table(spark, tables_dir, "gff_lines"), chrom, f"{folder}/filtered.gff3.gz")
+    return annotations.filter_gff(
+        spark, read_table(spark, tables_dir, "gff_lines"), chrom, f"{folder}/filtered.gff3.gz"
+    )
 
 
 def load_gff3(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the typed features, set malformed lines aside, and return each feature with its note."""
-    stored = annotations.load_gff3(spark, read_table(spark, tables_dir, "gff_lines"), output_folder(spark, "load_gff3", out_dir))
+    stored = annotations.load_gff3(
+        spark, read_table(spark, tables_dir, "gff_lines"), output_folder(spark, "load_gff3", out_dir)
+    )
     return stored.selectExpr("* EXCEPT (attrs)", "size(attrs) AS n_attrs", "try_element_at(attrs, 'Note') AS note")
 
 
@@ -39,16 +43,24 @@ def feature_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_features(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:
     """The nodes, and the ranges within them, that each feature covers."""
     graph = read_graph_tables(spark, tables_dir)
-    return annotation.project_features(annotation.place_features(_features(spark, tables_dir), graph, source), graph, source)
+    return annotation.project_features(
+        annotation.place_features(_features(spark, tables_dir), graph, source), graph, source
+    )
 
 
-def annotate_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE) -> DataFrame:
+def annotate_graph(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE
+) -> DataFrame:
     """Write each feature as a walk through the graph to a GAF file, and return the walks."""
     folder = output_folder(spark, "annotate_graph", out_dir)
-    return annotations.annotate_graph(read_graph_tables(spark, tables_dir), _features(spark, tables_dir), source, folder)
+    return annotations.annotate_graph(
+        read_graph_tables(spark, tables_dir), _features(spark, tables_dir), source, folder
+    )
 
 
-def transfer_annotation(spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE) -> DataFrame:
+def transfer_annotation(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE
+) -> DataFrame:
     """Carry the features to every other genome, write one GFF3 each, and return the copies."""
     return _transfer(spark, tables_dir, source).write_annotations(output_folder(spark, "transfer_annotation", out_dir))
 
@@ -59,13 +71,17 @@ def pav_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     return _transfer(spark, tables_dir, source, "type = 'gene'").write_pav_matrix(f"{folder}/pav_matrix.tsv")
 
 
-def transfer_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE) -> DataFrame:
+def transfer_summary(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE
+) -> DataFrame:
     """Write and return how many features of each type reached each genome."""
     folder = output_folder(spark, "transfer_summary", out_dir)
     return _transfer(spark, tables_dir, source).write_summary(f"{folder}/transfer_summary.tsv")
 
 
-def gene_haplotypes(spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE) -> DataFrame:
+def gene_haplotypes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE
+) -> DataFrame:
     """Write the distinct sequences of every gene to ``genes.fa``, and return them with their carriers."""
     folder = output_folder(spark, "gene_haplotypes", out_dir)
     return _transfer(spark, tables_dir, source, "type = 'gene'").write_gene_sequences(f"{folder}/genes.fa")
@@ -74,4 +90,6 @@ def gene_haplotypes(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def feature_differences(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:
     """The substitutions, insertions and deletions inside every copy of a feature."""
     graph = read_graph_tables(spark, tables_dir).with_offsets()
-    return annotation.feature_differences(annotation.place_features(_features(spark, tables_dir), graph, source), graph, source)
+    return annotation.feature_differences(
+        annotation.place_features(_features(spark, tables_dir), graph, source), graph, source
+    )

@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, output_folder
 from strandloom.operators import assemblies
-from strandloom.operators.assemblies import Assemblies, find_anchors, manifest_entries
+from strandloom.operators.assemblies import Assemblies, find_anchors
 from strandloom.operators.graph import path_fingerprints
 from strandloom.plans import graphs
 from strandloom.queries import REFERENCE
-from strandloom.sources.tables import read_graph_tables, read_table
+from strandloom.sources.tables import read_assembly_tables, read_graph_tables, read_table
 
 
 def _prepared(spark: SparkSession, tables_dir: str, reference: str) -> Assemblies:
     return Assemblies.prepare(read_table(spark, tables_dir, "assembly_chunks"), reference)
 
 
-def manifest_and_sequences(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The manifest's entries and the assemblies' sequences."""
-    return manifest_entries(read_table(spark, tables_dir, "genome_manifest")), read_table(spark, tables_dir, "assembly_chunks")
-
-
 def assembly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The size, contiguity and base content of each assembly."""
     return assemblies.assembly_stats(read_table(spark, tables_dir, "assembly_chunks"))
@@ -52,19 +47,32 @@ def chain_anchors(spark: SparkSession, tables_dir: str, reference: str = REFEREN
 def assembly_differences(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """Each assembly's substitutions, insertions, deletions, breakpoints and unaligned ends."""
     prepared = _prepared(spark, tables_dir, reference)
-    return assemblies.assembly_differences(prepared, materialize(assemblies.chain_anchors(prepared, find_anchors(prepared))))
+    return assemblies.assembly_differences(
+        prepared, materialize(assemblies.chain_anchors(prepared, find_anchors(prepared)))
+    )
 
 
-def build_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE) -> DataFrame:
+def build_graph(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
     """Build the manifest's graph, write it as tables, GFA and VCF, and describe what each stored path spells."""
-    graph = graphs.build_graph(*manifest_and_sequences(spark, tables_dir), reference, output_folder(spark, "build_graph", out_dir))
+    graph = graphs.build_graph(
+        *read_assembly_tables(spark, tables_dir), reference, output_folder(spark, "build_graph", out_dir)
+    )
     return path_fingerprints(graph, reference)
 
 
-def add_genomes_to_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE) -> DataFrame:
+def add_genomes_to_graph(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
     """Merge the manifest's new genomes into the graph, and describe what each old and ``added`` path spells."""
     old = read_graph_tables(spark, tables_dir)
     folder = output_folder(spark, "add_genomes_to_graph", out_dir)
-    merged = graphs.add_genomes(old, *manifest_and_sequences(spark, tables_dir), reference, f"{folder}/graph")
+    merged = graphs.add_genomes(old, *read_assembly_tables(spark, tables_dir), reference, f"{folder}/graph")
     old_paths = old.steps.select("path", F.lit(False).alias("added")).distinct()
-    return path_fingerprints(merged, reference).join(old_paths, "path", "left").fillna(True).select("path", "added", "length", "seq_md5", "shared_bp")
+    return (
+        path_fingerprints(merged, reference)
+        .join(old_paths, "path", "left")
+        .fillna(True)
+        .select("path", "added", "length", "seq_md5", "shared_bp")
+    )

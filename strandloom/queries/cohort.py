@@ -16,7 +16,9 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_cohort_vcf(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the samples' files into ``cohort.vcf`` with common allele numbers, and return its records."""
-    return jobs.merge_cohort_vcf(_records(spark, tables_dir), f"{output_folder(spark, 'merge_cohort_vcf', out_dir)}/cohort.vcf")
+    return jobs.merge_cohort_vcf(
+        _records(spark, tables_dir), f"{output_folder(spark, 'merge_cohort_vcf', out_dir)}/cohort.vcf"
+    )
 
 
 def cohort_allele_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def rerun_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gene_variant_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample's variant calls in each gene and in coding sequence."""
-    return cohort.gene_variant_burden(_records(spark, tables_dir), parse_features(read_table(spark, tables_dir, "gff_lines")))
+    return cohort.gene_variant_burden(
+        _records(spark, tables_dir), parse_features(read_table(spark, tables_dir, "gff_lines"))
+    )
 
 
 def liftover_variants(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
@@ -67,7 +71,9 @@ def sample_clusters(spark: SparkSession, tables_dir: str, n_clusters: int = 3) -
 
 def haplotype_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored sample's coverage as a mixture of the graph's haplotypes."""
-    return mixture.haplotype_mixture(read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir))
+    return mixture.haplotype_mixture(
+        read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir)
+    )
 
 
 def call_filter_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

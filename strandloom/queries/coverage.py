@@ -17,7 +17,9 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Graph]:
 
 
 def _aligned_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coverage.aligned_steps(read_table(spark, tables_dir, "alignments"), read_table(spark, tables_dir, "graph_nodes"))
+    return coverage.aligned_steps(
+        read_table(spark, tables_dir, "alignments"), read_table(spark, tables_dir, "graph_nodes")
+    )
 
 
 def validate_alignments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,7 +30,9 @@ def validate_alignments(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def mapping_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mapping rate, quality, error rate and duplication of each sample."""
-    return alignments.mapping_summary(read_table(spark, tables_dir, "alignments"), read_table(spark, tables_dir, "graph_nodes"))
+    return alignments.mapping_summary(
+        read_table(spark, tables_dir, "alignments"), read_table(spark, tables_dir, "graph_nodes")
+    )
 
 
 def project_alignments(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
@@ -49,7 +53,9 @@ def fragment_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def pack_coverage(spark: SparkSession, tables_dir: str, out_dir: str | None = None, min_mapq: int = 0) -> DataFrame:
     """Store each sample's node and edge coverage, and return the stored node coverage."""
     aligned, graph = _inputs(spark, tables_dir)
-    return resequencing.pack_coverage(aligned, graph.nodes, output_folder(spark, "pack_coverage", out_dir), min_mapq).read("nodes")
+    return resequencing.pack_coverage(
+        aligned, graph.nodes, output_folder(spark, "pack_coverage", out_dir), min_mapq
+    ).read("nodes")
 
 
 def edge_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,18 +73,24 @@ def upsert_coverage(spark: SparkSession, tables_dir: str, out_dir: str | None =
     store = coverage_store(spark, f"{output_folder(spark, 'upsert_coverage', out_dir)}/coverage")
     if store.samples().isEmpty():
         resequencing.store_edge_coverage(read_table(spark, tables_dir, "stored_coverage"), store)
-    return resequencing.upsert_coverage(read_table(spark, tables_dir, "alignments"), read_table(spark, tables_dir, "graph_nodes"), store)
+    return resequencing.upsert_coverage(
+        read_table(spark, tables_dir, "alignments"), read_table(spark, tables_dir, "graph_nodes"), store
+    )
 
 
 def reference_depth_windows(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """Each sample's depth in windows along the reference, to spot lost and amplified regions."""
     aligned, graph = _inputs(spark, tables_dir)
-    return coverage.reference_depth_windows(coverage.aligned_steps(aligned, graph.nodes), aligned.select("sample_id").distinct(), graph, reference)
+    return coverage.reference_depth_windows(
+        coverage.aligned_steps(aligned, graph.nodes), aligned.select("sample_id").distinct(), graph, reference
+    )
 
 
 def gene_coverage(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:
     """How well each sample's reads cover each gene: presence and absence without an assembly."""
     aligned, graph = _inputs(spark, tables_dir)
-    genes = annotation.place_features(parse_features(read_table(spark, tables_dir, "gff_lines")).where("type = 'gene'"), graph, source)
+    genes = annotation.place_features(
+        parse_features(read_table(spark, tables_dir, "gff_lines")).where("type = 'gene'"), graph, source
+    )
     depth_runs = coverage.base_coverage(coverage.aligned_steps(aligned, graph.nodes))
     return annotation.gene_coverage(genes, depth_runs, aligned.select("sample_id").distinct(), graph, source)

@@ -56,11 +56,17 @@ def export_gfa(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def extract_genome_subgraph(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE, targets: Sequence[str] = ("aldra", "dorsk")
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str = REFERENCE,
+    targets: Sequence[str] = ("aldra", "dorsk"),
 ) -> DataFrame:
     """Store the part of the graph that a source and its targets use, and describe each of its nodes."""
     folder = output_folder(spark, "extract_genome_subgraph", out_dir)
-    return graph.node_usage(graphs.extract_subgraph(read_graph_tables(spark, tables_dir), source, targets, f"{folder}/graph"))
+    return graph.node_usage(
+        graphs.extract_subgraph(read_graph_tables(spark, tables_dir), source, targets, f"{folder}/graph")
+    )
 
 
 def graph_components(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:

@@ -27,7 +27,9 @@ def nested_sites(spark: SparkSession, tables_dir: str, reference: str = REFERENC
     return nesting.nested_sites(read_graph_tables(spark, tables_dir), reference)
 
 
-def graph_variants(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE) -> DataFrame:
+def graph_variants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
     """Write ``variants.vcf`` with one haploid genotype per haplotype, and return these genotypes."""
     folder = output_folder(spark, "graph_variants", out_dir)
     return graphs.export_variants(read_graph_tables(spark, tables_dir), reference, f"{folder}/variants.vcf")
@@ -53,7 +55,9 @@ def genotype_all_sites(spark: SparkSession, tables_dir: str, reference: str = RE
     return calls.select("sample_id", *SITE, "ad", "dp", "pl", "gt", "gq")
 
 
-def call_variants(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE) -> DataFrame:
+def call_variants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
     """Genotype every sample that has stored coverage, write one VCF each, and return their records."""
     coverage, graph = read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir)
     return calling.call_variants(coverage, graph, reference, output_folder(spark, "call_variants", out_dir)).records

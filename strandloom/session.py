@@ -9,7 +9,9 @@ RECOMMENDED_SETTINGS = {
     # Repeats and read pile-ups make hot join keys. Split them even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression slows planning several times over.
+    # Jobs have many short stages, and iterative ones repeat them: keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

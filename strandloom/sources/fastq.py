@@ -24,8 +24,19 @@ SPLIT_BYTES = 256 << 20
 BLOCK_BYTES = 4 << 20
 
 _OWNER = [("sample_id", pa.string()), ("mate", pa.int32())]
-_SPLIT = pa.schema([*_OWNER, ("split_no", pa.int32()), ("path", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("last", pa.bool_())])
-_READ = pa.schema([*_OWNER, ("read_id", pa.int64()), *((name, pa.string()) for name in ("read_name", "seq", "qual", "file_error"))])
+_SPLIT = pa.schema(
+    [
+        *_OWNER,
+        ("split_no", pa.int32()),
+        ("path", pa.string()),
+        ("start", pa.int64()),
+        ("end", pa.int64()),
+        ("last", pa.bool_()),
+    ]
+)
+_READ = pa.schema(
+    [*_OWNER, ("read_id", pa.int64()), *((name, pa.string()) for name in ("read_name", "seq", "qual", "file_error"))]
+)
 _DAMAGE = (OSError, pa.ArrowException)
 
 
@@ -37,7 +48,10 @@ def _splits(path: str) -> list[tuple[str, int, int]]:
         entries = system.get_file_info(fs.FileSelector(inner)) if entry.type == fs.FileType.Directory else []
     except _DAMAGE:
         return [(path, 0, 0)]
-    parts = sorted((part for part in entries if not part.base_name.startswith(("_", "."))), key=lambda part: (len(part.path), part.path))
+    parts = sorted(
+        (part for part in entries if not part.base_name.startswith(("_", "."))),
+        key=lambda part: (len(part.path), part.path),
+    )
     ranges = []
     for part in parts or [entry]:
         size = part.size or 0
@@ -91,7 +105,12 @@ def _records(path: str, start: int, first_line: int, n_lines: int | None) -> Ite
         name, seq, plus, qual = (held.take(np.arange(line, 4 * count, 4)).cast(pa.string()) for line in range(4))
         framed = pc.and_(pc.starts_with(name, "@"), pc.starts_with(plus, "+"))
         ids = np.arange(done + 1, done + count + 1)
-        yield {"read_id": ids, "read_name": pc.utf8_slice_codeunits(name, 1), "seq": seq, "qual": pc.if_else(framed, qual, None)}
+        yield {
+            "read_id": ids,
+            "read_name": pc.utf8_slice_codeunits(name, 1),
+            "seq": seq,
+            "qual": pc.if_else(framed, qual, None),
+        }
         held, done = held[4 * count :], done + count
         if done == stop:
             return
@@ -101,7 +120,11 @@ def _records(path: str, start: int, first_line: int, n_lines: int | None) -> Ite
 
 def _read_split(split: dict) -> Iterator[pa.RecordBatch]:
     def batch(values: dict, count: int) -> pa.RecordBatch:
-        constant = {field.name: pa.repeat(pa.scalar(split.get(field.name), field.type), count) for field in _READ if field.name not in values}
+        constant = {
+            field.name: pa.repeat(pa.scalar(split.get(field.name), field.type), count)
+            for field in _READ
+            if field.name not in values
+        }
         return pa.RecordBatch.from_pydict(values | constant, _READ)
 
     try:
@@ -120,7 +143,10 @@ def read_fastq(samples: DataFrame) -> DataFrame:
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
             ranges = _splits(file["path"])
-            rows = [dict(zip(_SPLIT.names, (file["sample_id"], file["mate"], no, *bounds, no == len(ranges)))) for no, bounds in enumerate(ranges, 1)]
+            rows = [
+                dict(zip(_SPLIT.names, (file["sample_id"], file["mate"], no, *bounds, no == len(ranges))))
+                for no, bounds in enumerate(ranges, 1)
+            ]
             yield pa.RecordBatch.from_pylist(rows, _SPLIT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +159,9 @@ def read_fastq(samples: DataFrame) -> DataFrame:
 
     files = samples.selectExpr("sample_id", "stack(2, 1, r1, 2, r2) AS (mate, path)").where("path IS NOT NULL")
     splits = materialize(files.mapInArrow(plan, from_arrow_schema(_SPLIT)))
-    n_splits, n_inner, size = splits.selectExpr("count(*)", "count_if(NOT last)", "coalesce(sum(end - start), 0)").first()
+    n_splits, n_inner, size = splits.selectExpr(
+        "count(*)", "count_if(NOT last)", "coalesce(sum(end - start), 0)"
+    ).first()
     n_tasks = max(min(n_splits, math.ceil(4 * size / SPLIT_BYTES)), task_slots(samples.sparkSession))
     if n_inner:
         earlier = Window.partitionBy("sample_id", "mate").orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,13 @@ from strandloom.storage import Storage
 FOLDERS_PER_VISIT = 64
 
 _ENTRY = pa.schema(
-    [("path", pa.string()), ("is_dir", pa.bool_()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC")), ("pending", pa.bool_())]
+    [
+        ("path", pa.string()),
+        ("is_dir", pa.bool_()),
+        ("size_bytes", pa.int64()),
+        ("modified_at", pa.timestamp("us", "UTC")),
+        ("pending", pa.bool_()),
+    ]
 )
 
 
@@ -36,7 +42,15 @@ def _visit(start: str) -> Iterator[pa.RecordBatch]:
         rows = []
         for entry in system.get_file_info(fs.FileSelector(folders.popleft(), allow_not_found=True)):
             is_dir = entry.type == fs.FileType.Directory
-            rows.append({"path": prefix + entry.path, "is_dir": is_dir, "size_bytes": entry.size, "modified_at": entry.mtime, "pending": False})
+            rows.append(
+                {
+                    "path": prefix + entry.path,
+                    "is_dir": is_dir,
+                    "size_bytes": entry.size,
+                    "modified_at": entry.mtime,
+                    "pending": False,
+                }
+            )
             if is_dir:
                 folders.append(entry.path)
         yield pa.RecordBatch.from_pylist(rows, _ENTRY)
@@ -54,8 +68,16 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             for folder in batch["path"].to_pylist():
                 yield from _visit(folder)
 
-    listing, pending = literal_table(spark, [], schemas.FILES), literal_table(spark, [(storage.qualified(root),)], "path string")
+    listing, pending = (
+        literal_table(spark, [], schemas.FILES),
+        literal_table(spark, [(storage.qualified(root),)], "path string"),
+    )
     while not pending.isEmpty():
-        found = materialize(pending.repartition(task_slots(spark)).mapInArrow(visit_all, f"{schemas.FILES}, pending boolean"))
-        listing, pending = listing.unionByName(found.where("NOT pending").drop("pending")), found.where("pending").select("path")
+        found = materialize(
+            pending.repartition(task_slots(spark)).mapInArrow(visit_all, f"{schemas.FILES}, pending boolean")
+        )
+        listing, pending = (
+            listing.unionByName(found.where("NOT pending").drop("pending")),
+            found.where("pending").select("path"),
+        )
     return listing

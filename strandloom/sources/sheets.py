@@ -42,7 +42,12 @@ def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
     names = [SHEET_HEADER.get(name, name or f"column_{no}") for no, name in enumerate(header, 1)]
     cells = reader.schema(", ".join(f"cell_{no} string" for no in range(len(names)))).csv(parts)
     scanned = cells.selectExpr("*", "_metadata.file_path AS part", "monotonically_increasing_id() AS id")
-    rows = number_rows(scanned, ["part", "id"], "line_no").where("line_no > 1").select("line_no", *cells.columns).toDF("line_no", *names)
+    rows = (
+        number_rows(scanned, ["part", "id"], "line_no")
+        .where("line_no > 1")
+        .select("line_no", *cells.columns)
+        .toDF("line_no", *names)
+    )
     return rows if "r2" in names else rows.withColumn("r2", F.lit(None).cast("string"))
 
 

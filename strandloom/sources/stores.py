@@ -45,7 +45,9 @@ class Versions:
         self._storage = Storage(spark)
 
     def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self._storage.children(self.folder) if name[0] == "v" and name[1:].isdigit())
+        return sorted(
+            int(name[1:]) for name in self._storage.children(self.folder) if name[0] == "v" and name[1:].isdigit()
+        )
 
     def finished(self) -> list[str]:
         """The finished folders, oldest first."""
@@ -90,7 +92,11 @@ class SampleStore:
 
         with self._versions.new() as folder:
             writes = [partial(write_by_sample, name, folder) for name in tables]
-            together(self.spark, *writes, lambda: summary.to(self._empty(self._summary).schema).write.parquet(f"{folder}/summary"))
+            together(
+                self.spark,
+                *writes,
+                lambda: summary.to(self._empty(self._summary).schema).write.parquet(f"{folder}/summary"),
+            )
 
     def read(self, table: str, skip_damaged: bool = False) -> DataFrame:
         """The current rows of a table. Replaced rows are not even scanned."""
@@ -109,7 +115,12 @@ class SampleStore:
         if len(versions) < 2:
             return rows
         version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/summary/[^/]+$", 1).cast("int")
-        return rows.select("sample_id", F.struct(*rows.columns).alias("row"), version.alias("version")).groupBy("sample_id").agg(F.max_by("row", "version").alias("row")).select("row.*")
+        return (
+            rows.select("sample_id", F.struct(*rows.columns).alias("row"), version.alias("version"))
+            .groupBy("sample_id")
+            .agg(F.max_by("row", "version").alias("row"))
+            .select("row.*")
+        )
 
     def _empty(self, schema: str) -> DataFrame:
         return read_folders(self.spark, [], schema)
@@ -122,7 +133,9 @@ def read_store(spark: SparkSession, folder: str) -> SampleStore:
 
 def alignment_store(spark: SparkSession, folder: str) -> SampleStore:
     """Alignments, by sample."""
-    return SampleStore(spark, folder, {"alignments": schemas.ALIGNMENTS}, "sample_id string, n_reads bigint, n_mapped bigint")
+    return SampleStore(
+        spark, folder, {"alignments": schemas.ALIGNMENTS}, "sample_id string, n_reads bigint, n_mapped bigint"
+    )
 
 
 def coverage_store(spark: SparkSession, folder: str) -> SampleStore:
@@ -145,7 +158,10 @@ def save_graph(graph: Graph, folder: str) -> Graph:
         return steps
 
     stored = together(
-        graph.spark, partial(write_table, graph.nodes, f"{folder}/nodes"), partial(write_table, graph.edges, f"{folder}/edges"), write_steps_and_paths
+        graph.spark,
+        partial(write_table, graph.nodes, f"{folder}/nodes"),
+        partial(write_table, graph.edges, f"{folder}/edges"),
+        write_steps_and_paths,
     )
     Storage(graph.spark).create(f"{folder}/{FINISHED}")
     return Graph(*stored)
@@ -174,4 +190,7 @@ def load_index(spark: SparkSession, folder: str) -> GraphIndex:
     """An index that ``save_index`` stored, with the settings it was built with."""
     _require_finished(spark, folder, "index")
     settings = IndexSettings(**json.loads(Storage(spark).read_small(f"{folder}/settings.json")))
-    return GraphIndex(settings, *(spark.read.parquet(literal_path(f"{folder}/{name}")) for name in ("haplotypes", "minimizers", "postings")))
+    return GraphIndex(
+        settings,
+        *(spark.read.parquet(literal_path(f"{folder}/{name}")) for name in ("haplotypes", "minimizers", "postings")),
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import schemas
+from strandloom.operators.assemblies import manifest_entries
 from strandloom.operators.graph import Graph
 from strandloom.storage import literal_path
 
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
+def read_assembly_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest's entries and the assemblies' sequences."""
+    return manifest_entries(read_table(spark, folder, "genome_manifest")), read_table(spark, folder, "assembly_chunks")
+
+
 def read_graph_tables(spark: SparkSession, folder: str) -> Graph:
     """The graph that the node, edge and step tables describe."""
     return Graph(*(read_table(spark, folder, f"graph_{part}") for part in ("nodes", "edges", "steps")))

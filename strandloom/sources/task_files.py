@@ -15,7 +15,9 @@ def open_file_system(path: str) -> tuple[fs.FileSystem, str, str]:
     if not rest or scheme == "file":
         return fs.LocalFileSystem(), "", rest or path.removeprefix("file:")
     authority, slash, location = rest.partition("/")
-    system, inner = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{slash}{quote(location)}")
+    system, inner = fs.FileSystem.from_uri(
+        f"{'s3' if scheme == 's3a' else scheme}://{authority}{slash}{quote(location)}"
+    )
     return system, path.removesuffix(inner), inner
 
 
@@ -24,5 +26,9 @@ def beside(spark: SparkSession, anchor: str, path: str) -> Column:
     storage = Storage(spark)
     folder, root = storage.qualified(anchor).rpartition("/")[0], storage.qualified("/").removesuffix("/")
     written = F.col(path)
-    prefix = F.when(written.rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), "").when(written.startswith("/"), root).otherwise(f"{folder}/")
+    prefix = (
+        F.when(written.rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), "")
+        .when(written.startswith("/"), root)
+        .otherwise(f"{folder}/")
+    )
     return F.concat(prefix, written)

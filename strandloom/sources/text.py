@@ -35,7 +35,10 @@ def read_many(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     # Ids rise by one within a split. Storing them keeps them the same if a task is ever run again.
     scanned = materialize(
         spark.read.text(sorted({literal_path(part) for _, _, part in parts})).selectExpr(
-            "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS id", "value AS line"
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            "value AS line",
         )
     )
     earlier = Window.partitionBy("source").orderBy("part_no", "split").rowsBetween(Window.unboundedPreceding, -1)
@@ -44,7 +47,12 @@ def read_many(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         .agg(*columns("min(id) AS first_id", "count(*) AS n_lines"))
         .withColumn("file", F.expr("regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:/+', 'file:/')"))
         .join(literal_table(spark, parts, "source string, part_no int, file string"), "file")
-        .select("uri", "split", "source", (F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_id")).alias("shift"))
+        .select(
+            "uri",
+            "split",
+            "source",
+            (F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_id")).alias("shift"),
+        )
     )
     return scanned.join(splits, ["uri", "split"], "left").selectExpr("source", "id + shift AS line_no", "line")
 

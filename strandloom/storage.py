@@ -45,7 +45,9 @@ class Storage:
         """The qualified path of a file, or those of a folder's parts in order."""
         fs, location = self._resolve(path)
         whole = self.qualified(path)
-        return [f"{whole}/{name}" for name in self.children(path)] if fs.getFileStatus(location).isDirectory() else [whole]
+        return (
+            [f"{whole}/{name}" for name in self.children(path)] if fs.getFileStatus(location).isDirectory() else [whole]
+        )
 
     def read_small(self, path: str) -> str:
         """The text of a small file, such as stored settings."""

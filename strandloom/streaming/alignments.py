@@ -32,7 +32,12 @@ class MappingProgress:
     def start(self, alignments: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Update the hours that each batch of a stream touches."""
         hours = (
-            alignments.selectExpr(*READ, "mapq", f"{_MAPPED} AS mapped", "timestamp_seconds(floor(unix_seconds(aligned_at) / 3600) * 3600) AS hour_start")
+            alignments.selectExpr(
+                *READ,
+                "mapq",
+                f"{_MAPPED} AS mapped",
+                "timestamp_seconds(floor(unix_seconds(aligned_at) / 3600) * 3600) AS hour_start",
+            )
             .dropDuplicates(list(READ))
             .groupBy("sample_id", "hour_start")
             .agg(
@@ -44,7 +49,9 @@ class MappingProgress:
                 )
             )
         )
-        return start(self._spark, hours.writeStream.outputMode("update").foreachBatch(self._table.apply), self._work_dir, pace)
+        return start(
+            self._spark, hours.writeStream.outputMode("update").foreachBatch(self._table.apply), self._work_dir, pace
+        )
 
     def read(self) -> DataFrame:
         """The stored progress table."""
@@ -63,7 +70,9 @@ class MatePairs:
         """Append each pair of a stream exactly once, when its second mate arrives."""
         mate = f"struct(int({_MAPPED}) AS mapped, bigint(score) AS score, coalesce(mapq, 0) AS mapq, aligned_at)"
         first, second = (
-            alignments.where(F.col("mate") == no).selectExpr("sample_id", "read_id", f"{mate} AS {name}").dropDuplicates(["sample_id", "read_id"])
+            alignments.where(F.col("mate") == no)
+            .selectExpr("sample_id", "read_id", f"{mate} AS {name}")
+            .dropDuplicates(["sample_id", "read_id"])
             for no, name in ((1, "a"), (2, "b"))
         )
         pairs = first.join(second, ["sample_id", "read_id"]).selectExpr(
@@ -100,14 +109,18 @@ class LiveGenotypes:
             # The batch is read once, and from then on in the caller's session, which plans adaptively.
             landed = scratch_path(self._spark)
             batch.write.parquet(landed)
-            added = materialize(edge_coverage(aligned_steps(read_folders(self._spark, [landed], schemas.ALIGNMENTS), graph.nodes)))
+            added = materialize(
+                edge_coverage(aligned_steps(read_folders(self._spark, [landed], schemas.ALIGNMENTS), graph.nodes))
+            )
             touched = added.join(edges, list(EDGE)).select("sample_id", *SITE).distinct()
 
             def totals(wanted: DataFrame) -> DataFrame:
                 earlier = self._coverage.read(before=batch_id, matching=wanted.select("sample_id", *EDGE))
                 return earlier.unionByName(added).groupBy("sample_id", *EDGE).agg(F.sum("n_reads").alias("n_reads"))
 
-            support = allele_support(totals(touched.join(edges, list(SITE))), edges).join(touched, touched.columns, "left_semi")
+            support = allele_support(totals(touched.join(edges, list(SITE))), edges).join(
+                touched, touched.columns, "left_semi"
+            )
             together(
                 self._spark,
                 lambda: self._coverage.apply(totals(added), batch_id),

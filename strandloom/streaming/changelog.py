@@ -30,10 +30,17 @@ class ChangeLog:
         """The rows of the last snapshot and all later batches, and how many folders these are."""
         names = [name for batch_id, name in self._batches() if before is None or batch_id < before]
         first = max((no for no, name in enumerate(names) if name.startswith("snapshot")), default=0)
-        return read_folders(self._spark, [f"{self._folder}/{name}" for name in names[first:]], self._schema), len(names) - first
+        return (
+            read_folders(self._spark, [f"{self._folder}/{name}" for name in names[first:]], self._schema),
+            len(names) - first,
+        )
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*self._keys).agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("row")).select("row.*")
+        return (
+            changes.groupBy(*self._keys)
+            .agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("row"))
+            .select("row.*")
+        )
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` some batch; optionally only the rows ``matching`` some values."""

@@ -22,7 +22,12 @@ class LiveSheet:
     def __init__(self, spark: SparkSession, work_dir: str):
         self._spark, self._work_dir = spark, work_dir
         self._listing = ChangeLog(spark, f"{work_dir}/listing", f"{schemas.FILES}, family string", ["path"])
-        self._sheet = ChangeLog(spark, f"{work_dir}/sheet", "sample_id string, r1 string, r2 string, ready_at timestamp, family string", ["sample_id"])
+        self._sheet = ChangeLog(
+            spark,
+            f"{work_dir}/sheet",
+            "sample_id string, r1 string, r2 string, ready_at timestamp, family string",
+            ["sample_id"],
+        )
 
     def start(self, files: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Insert, update and delete rows of the stored sheet after each batch of a stream of listing entries."""
@@ -37,7 +42,9 @@ class LiveSheet:
         arrived = newest.select("path", "entry.*", name_family(file_name("path")).alias("family"))
         families = batch.select(name_family(file_name("path")).alias("family")).distinct()
         known = self._listing.read(before=batch_id, matching=families).join(batch, "path", "left_anti")
-        files, _ = together(self._spark, lambda: materialize(known.unionByName(arrived)), lambda: self._listing.apply(arrived, batch_id))
+        files, _ = together(
+            self._spark, lambda: materialize(known.unionByName(arrived)), lambda: self._listing.apply(arrived, batch_id)
+        )
 
         samples = discover_samples(files)
         for cell in ("r1", "r2"):

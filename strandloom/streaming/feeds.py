@@ -39,7 +39,9 @@ def read_deliveries(spark: SparkSession, folder: str, schema: str, files_per_bat
 
 def start(spark: SparkSession, writer: DataStreamWriter, work_dir: str, pace: Pace) -> StreamingQuery:
     """Start a query that saves its progress under ``work_dir``. The session's settings are left as they were."""
-    settings = _STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(pace.state_partitions)} if pace.state_partitions else {})
+    settings = _STATE_SETTINGS | (
+        {"spark.sql.shuffle.partitions": str(pace.state_partitions)} if pace.state_partitions else {}
+    )
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:

@@ -10,7 +10,7 @@ def rows_of(result):
 
 
 def _sort_key(row):
-    return repr([value for value in row if not isinstance(value, float)])
+    return repr([str(value) for value in row if not isinstance(value, float)])
 
 
 def _same(a, b):

@@ -24,11 +24,19 @@ def features(data):
     found = []
     for line_no, line in data.gff_lines:
         fields = tuple(line.split("\t"))
-        if line.startswith("#") or len(fields) != 9 or not all(re.fullmatch("[0-9]{1,18}", field) for field in fields[3:5]):
+        if (
+            line.startswith("#")
+            or len(fields) != 9
+            or not all(re.fullmatch("[0-9]{1,18}", field) for field in fields[3:5])
+        ):
             continue
         start, end = int(fields[3]), int(fields[4])
         if 1 <= start <= end:
-            found.append(Feature(line_no, fields[0], fields[2], start - 1, end, fields[6], attributes(fields[8]).get("ID"), fields))
+            found.append(
+                Feature(
+                    line_no, fields[0], fields[2], start - 1, end, fields[6], attributes(fields[8]).get("ID"), fields
+                )
+            )
     return found
 
 
@@ -43,7 +51,9 @@ def genes(data):
 
 
 def overlapping(steps, start, end):
-    return steps[bisect_right(steps, start, key=lambda step: step.end) : bisect_left(steps, end, key=lambda step: step.start)]
+    return steps[
+        bisect_right(steps, start, key=lambda step: step.end) : bisect_left(steps, end, key=lambda step: step.start)
+    ]
 
 
 def pieces(data, feature):
@@ -66,7 +76,9 @@ def copies(data, feature):
         runs = []
         for hit in sorted(on_path):
             last = runs[-1][-1] if runs else None
-            advances = last and (hit.piece.start < last.piece.start if hit.reversed else hit.piece.start > last.piece.start)
+            advances = (
+                last and (hit.piece.start < last.piece.start if hit.reversed else hit.piece.start > last.piece.start)
+            )
             if advances and hit.reversed == last.reversed and hit.start - last.end <= 10_000:
                 runs[-1].append(hit)
             else:
@@ -91,7 +103,9 @@ def load_gff3(data):
         attrs = attributes(text)
         yield (
             feature.line_no,
-            feature.id if feature.id is not None and uses[feature.id] == 1 else f"{feature.id or ''}@{seqid}:{start}-{end}",
+            feature.id
+            if feature.id is not None and uses[feature.id] == 1
+            else f"{feature.id or ''}@{seqid}:{start}-{end}",
             *(seqid, source, kind, feature.start, feature.end),
             float(score) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", score, re.ASCII) else None,
             strand if strand in ("+", "-") else None,
@@ -114,7 +128,12 @@ def feature_hierarchy(data):
             level = {parent for other in level for item in items(other) for parent in by_id[item]} - ancestors
             ancestors |= level
             depth += 1
-        yield feature.line_no, *(root or (None, None)), any(not by_id[item] for item in items(feature)), feature in ancestors
+        yield (
+            feature.line_no,
+            *(root or (None, None)),
+            any(not by_id[item] for item in items(feature)),
+            feature in ancestors,
+        )
 
 
 def project_features(data):
@@ -127,7 +146,15 @@ def annotate_graph(data):
     for feature in placed(data):
         steps = [piece.step for piece in pieces(data, feature)]
         origin = steps[0].start
-        yield feature.line_no, feature.id, feature.strand, walk_text(walk_of(steps)), steps[-1].end - origin, feature.start - origin, feature.end - origin
+        yield (
+            feature.line_no,
+            feature.id,
+            feature.strand,
+            walk_text(walk_of(steps)),
+            steps[-1].end - origin,
+            feature.start - origin,
+            feature.end - origin,
+        )
 
 
 def transfer_annotation(data):
@@ -135,7 +162,16 @@ def transfer_annotation(data):
         for copy in copies(data, feature):
             strand = {"+": "-", "-": "+"}.get(feature.strand, feature.strand) if copy.reversed else feature.strand
             if copy.accepted:
-                yield feature.line_no, copy.path, copy.no, genome_of(copy.path), copy.start + 1, copy.end, strand, copy.shared
+                yield (
+                    feature.line_no,
+                    copy.path,
+                    copy.no,
+                    genome_of(copy.path),
+                    copy.start + 1,
+                    copy.end,
+                    strand,
+                    copy.shared,
+                )
 
 
 def pav_matrix(data):
@@ -164,7 +200,10 @@ def gene_haplotypes(data):
         for path, start, end, rev in ranges:
             seq = data.spelled[path][start:end]
             carriers[revcomp(seq) if rev != (gene.strand == "-") else seq].append(genome_of(path))
-        yield from ((gene.line_no, md5(seq), len(seq), len(found), sorted(set(found)), "ref" in found) for seq, found in carriers.items())
+        yield from (
+            (gene.line_no, md5(seq), len(seq), len(found), sorted(set(found)), "ref" in found)
+            for seq, found in carriers.items()
+        )
 
 
 def feature_differences(data):
@@ -173,9 +212,23 @@ def feature_differences(data):
             key = feature.line_no, copy.path, copy.no
             for a, b in pairwise(copy.hits):
                 left, right = sorted([a.piece, b.piece])
-                source, target = data.spelled[left.step.path][left.end : right.start], data.spelled[copy.path][a.end : b.start]
+                source, target = (
+                    data.spelled[left.step.path][left.end : right.start],
+                    data.spelled[copy.path][a.end : b.start],
+                )
                 target = revcomp(target) if copy.reversed else target
                 if source != target:
-                    yield *key, left.end, right.start, "insertion" if not source else "substitution" if target else "deletion", source, target
+                    yield (
+                        *key,
+                        left.end,
+                        right.start,
+                        "insertion" if not source else "substitution" if target else "deletion",
+                        source,
+                        target,
+                    )
             lowest, highest = min(hit.piece.start for hit in copy.hits), max(hit.piece.end for hit in copy.hits)
-            yield from ((*key, start, end, "deletion", None, None) for start, end in ((feature.start, lowest), (highest, feature.end)) if start < end)
+            yield from (
+                (*key, start, end, "deletion", None, None)
+                for start, end in ((feature.start, lowest), (highest, feature.end))
+                if start < end
+            )

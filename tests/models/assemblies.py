@@ -14,17 +14,25 @@ Block = namedtuple("Block", "start end ref_contig ref_start ref_end rev")
 
 def manifest(data):
     """Each named genome's path, from its first entry."""
-    lines = (re.split("[ \t]+", line.strip(" \t"), maxsplit=1) for _, line in sorted(data.genome_manifest, reverse=True))
+    lines = (
+        re.split("[ \t]+", line.strip(" \t"), maxsplit=1) for _, line in sorted(data.genome_manifest, reverse=True)
+    )
     return dict(fields for fields in lines if len(fields) == 2 and not fields[0].startswith("#"))
 
 
 @cache
 def genomes(data):
-    return {genome: {name[1]: data.contigs[name] for name in names} for genome, names in grouped(data.contigs, lambda name: name[0]).items()}
+    return {
+        genome: {name[1]: data.contigs[name] for name in names}
+        for genome, names in grouped(data.contigs, lambda name: name[0]).items()
+    }
 
 
 def _unique_kmers(contigs):
-    places = grouped(((kmer, name, pos, rev) for name, seq in contigs.items() for pos, kmer, rev in kmers(seq, K)), lambda place: place[0])
+    places = grouped(
+        ((kmer, name, pos, rev) for name, seq in contigs.items() for pos, kmer, rev in kmers(seq, K)),
+        lambda place: place[0],
+    )
     return {kmer: found[0][1:] for kmer, found in places.items() if len(found) == 1}
 
 
@@ -38,7 +46,12 @@ def _anchors(contigs, in_reference):
 @cache
 def anchor_assemblies(data):
     in_reference = _unique_kmers(genomes(data).get("ref", {}))
-    return sorted((genome, *anchor) for genome, contigs in genomes(data).items() if genome != "ref" for anchor in _anchors(contigs, in_reference))
+    return sorted(
+        (genome, *anchor)
+        for genome, contigs in genomes(data).items()
+        if genome != "ref"
+        for anchor in _anchors(contigs, in_reference)
+    )
 
 
 def _anchors_by_contig(data):
@@ -51,11 +64,23 @@ def assembly_stats(data):
         lengths, letters = sorted(map(len, contigs.values()), reverse=True), Counter("".join(contigs.values()))
         l50 = next(no for no, total in enumerate(accumulate(lengths), 1) if 2 * total >= sum(lengths))
         known = sum(letters[base] for base in "ACGT")
-        yield genome, len(lengths), sum(lengths), lengths[0], lengths[l50 - 1], l50, sum(lengths) - known, ratio(letters["G"] + letters["C"], known)
+        yield (
+            genome,
+            len(lengths),
+            sum(lengths),
+            lengths[0],
+            lengths[l50 - 1],
+            l50,
+            sum(lengths) - known,
+            ratio(letters["G"] + letters["C"], known),
+        )
 
 
 def check_assembly_similarity(data, rows):
-    sets = {genome: {kmer for seq in contigs.values() for _, kmer, _ in kmers(seq, K)} for genome, contigs in genomes(data).items()}
+    sets = {
+        genome: {kmer for seq in contigs.values() for _, kmer, _ in kmers(seq, K)}
+        for genome, contigs in genomes(data).items()
+    }
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(sets), 2))
     for a, b, jaccard in rows:
         exact = ratio(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
@@ -76,12 +101,20 @@ def _blocks(anchors):
             runs[-1].append((pos, ref_contig, ref_pos, rev))
         else:
             runs.append([(pos, ref_contig, ref_pos, rev)])
-    whole = [Block(run[0][0], run[-1][0] + K, run[0][1], min(run[0][2], run[-1][2]), max(run[0][2], run[-1][2]) + K, run[0][3]) for run in runs]
+    whole = [
+        Block(
+            run[0][0], run[-1][0] + K, run[0][1], min(run[0][2], run[-1][2]), max(run[0][2], run[-1][2]) + K, run[0][3]
+        )
+        for run in runs
+    ]
     trimmed = whole[:1]
     for before, block in pairwise(whole):
         trim = max(before.end - block.start, 0)
         on_reference = block.ref_end - before.ref_start if block.rev else before.ref_end - block.ref_start
-        if (before.ref_contig, before.rev) == (block.ref_contig, block.rev) and trim < on_reference < block.end - block.start:
+        if (
+            (before.ref_contig, before.rev) == (block.ref_contig, block.rev)
+            and trim < on_reference < block.end - block.start
+        ):
             trim = on_reference
         moved = {"ref_end": block.ref_end - trim} if block.rev else {"ref_start": block.ref_start + trim}
         trimmed.append(block._replace(start=block.start + trim, **moved))
@@ -96,7 +129,9 @@ def assembly_differences(data):
     for name, anchors in _anchors_by_contig(data).items():
         seq, blocks = data.contigs[name], _blocks(anchors)
         ends = [(0, blocks[0].start), (blocks[-1].end, len(seq))] if blocks else [(0, len(seq))]
-        yield from ((*name, start, end, "unaligned", seq[start:end], None, None, None) for start, end in ends if start < end)
+        yield from (
+            (*name, start, end, "unaligned", seq[start:end], None, None, None) for start, end in ends if start < end
+        )
         for a, b in pairwise(blocks):
             bases = seq[a.end : b.start]
             start, end = (b.ref_end, a.ref_start) if a.rev else (a.ref_end, b.ref_start)
@@ -104,12 +139,25 @@ def assembly_differences(data):
             if (a.ref_contig, a.rev) != (b.ref_contig, b.rev) or start > end:
                 yield *name, a.end, b.start, "breakpoint", bases, None, None, None
             elif bases != (revcomp(opposite) if a.rev else opposite):
-                yield *name, a.end, b.start, "insertion" if not opposite else "substitution" if bases else "deletion", bases, a.ref_contig, start, end
+                yield (
+                    *name,
+                    a.end,
+                    b.start,
+                    "insertion" if not opposite else "substitution" if bases else "deletion",
+                    bases,
+                    a.ref_contig,
+                    start,
+                    end,
+                )
 
 
 def _check_new_paths(data, names, reference, rows):
     """``rows`` of ``(path, length, seq_md5, shared_bp)`` must spell the named genomes and share their anchored bases."""
-    expected = {(f"{genome}#0#{contig}", len(seq), md5(seq)) for (genome, contig), seq in data.contigs.items() if genome in names}
+    expected = {
+        (f"{genome}#0#{contig}", len(seq), md5(seq))
+        for (genome, contig), seq in data.contigs.items()
+        if genome in names
+    }
     assert sorted(row[:3] for row in rows) == sorted(expected)
     in_reference = _unique_kmers(reference)
     for genome, paths in grouped(rows, lambda row: genome_of(row[0])).items():
@@ -119,15 +167,28 @@ def _check_new_paths(data, names, reference, rows):
 
 
 def check_build_graph(data, rows):
-    _check_new_paths(data, manifest(data), genomes(data)["ref"], [(path, length, digest, shared) for path, length, digest, _, shared in rows])
+    _check_new_paths(
+        data,
+        manifest(data),
+        genomes(data)["ref"],
+        [(path, length, digest, shared) for path, length, digest, _, shared in rows],
+    )
     assert all(length <= 1024 * n_steps and n_steps <= length for _, length, _, n_steps, _ in rows)
 
 
 def check_add_genomes_to_graph(data, rows):
     old = [
-        (path, False, steps[-1].end, md5(data.spelled[path]), sum(step.end - step.start for step in steps if step.node in data.ref_visits))
+        (
+            path,
+            False,
+            steps[-1].end,
+            md5(data.spelled[path]),
+            sum(step.end - step.start for step in steps if step.node in data.ref_visits),
+        )
         for path, steps in data.paths.items()
     ]
     assert sorted(row for row in rows if not row[1]) == sorted(old)
     reference = {path: seq for path, seq in data.spelled.items() if genome_of(path) == "ref"}
-    _check_new_paths(data, set(manifest(data)) - set(data.genomes), reference, [(row[0], *row[2:]) for row in rows if row[1]])
+    _check_new_paths(
+        data, set(manifest(data)) - set(data.genomes), reference, [(row[0], *row[2:]) for row in rows if row[1]]
+    )

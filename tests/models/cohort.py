@@ -52,7 +52,10 @@ def _dosages(data):
         return _entries(record) and sum(_alleles(record)[entry] == alt for entry in _entries(record) if entry)
 
     variants = sorted({(*_locus(record), alt) for record in current(data) for alt in _alleles(record)[1:]})
-    return {variant: [dosage(records.get(variant[:3]), variant[3]) for records in _cohort(data).values()] for variant in variants}
+    return {
+        variant: [dosage(records.get(variant[:3]), variant[3]) for records in _cohort(data).values()]
+        for variant in variants
+    }
 
 
 def merge_cohort_vcf(data):
@@ -95,14 +98,24 @@ def rerun_concordance(data):
         if sample == other:
             matches = [(named(old[locus]), named(new[locus])) for locus in old.keys() & new.keys()]
             agree = [a == b for a, b in matches if a and b]
-            counts = len(new) - len(matches), len(old) - len(matches), len(matches) - len(agree), sum(agree), len(agree) - sum(agree)
+            counts = (
+                len(new) - len(matches),
+                len(old) - len(matches),
+                len(matches) - len(agree),
+                sum(agree),
+                len(agree) - sum(agree),
+            )
             yield sample, after, before, *counts, ratio(sum(agree), len(agree))
 
 
 def gene_variant_burden(data):
     @cache
     def touched(chrom, pos, ref):
-        return [feature for feature in features(data) if feature.seqid == chrom and feature.start < pos + len(ref) - 1 and pos <= feature.end]
+        return [
+            feature
+            for feature in features(data)
+            if feature.seqid == chrom and feature.start < pos + len(ref) - 1 and pos <= feature.end
+        ]
 
     totals = defaultdict(lambda: np.zeros(4, int))
     for record in _variant_calls(data):
@@ -120,7 +133,10 @@ def liftover_variants(data):
         for source in overlapping(data.paths.get(f"ref#0#{chrom}", []), pos - 1, pos):
             offset = source.end - pos if source.rev else pos - 1 - source.start
             others = (step for step in data.visits[source.node] if genome_of(step.path) != "ref")
-            places += [(step.path, step.end - offset if step.rev else step.start + offset + 1, step.rev != source.rev) for step in others]
+            places += [
+                (step.path, step.end - offset if step.rev else step.start + offset + 1, step.rev != source.rev)
+                for step in others
+            ]
         yield from ((chrom, pos, *place) for place in places or [(None, None, None)])
 
 
@@ -140,7 +156,10 @@ def linked_variants(data):
                 break
             pairs = [pair for pair in zip(_dosages(data)[a], _dosages(data)[b]) if None not in pair]
             sums = [sum(pair[side] for pair in pairs) for side in (0, 1)]
-            xy, xx, yy = (len(pairs) * sum(pair[i] * pair[j] for pair in pairs) - sums[i] * sums[j] for i, j in ((0, 1), (0, 0), (1, 1)))
+            xy, xx, yy = (
+                len(pairs) * sum(pair[i] * pair[j] for pair in pairs) - sums[i] * sums[j]
+                for i, j in ((0, 1), (0, 0), (1, 1))
+            )
             if xx * yy and 5 * xy**2 >= 4 * xx * yy:
                 yield a[0], a[1], b[1], len(pairs), xy**2 / (xx * yy)
 
@@ -161,7 +180,9 @@ def sample_pca(data):
 
 
 def _split_cost(gram, labels):
-    return np.trace(gram) - sum(gram[np.ix_(labels == no, labels == no)].sum() / (labels == no).sum() for no in set(labels))
+    return np.trace(gram) - sum(
+        gram[np.ix_(labels == no, labels == no)].sum() / (labels == no).sum() for no in set(labels)
+    )
 
 
 def _best_split_cost(gram):
@@ -171,7 +192,9 @@ def _best_split_cost(gram):
     costs = []
     for labels in np.random.default_rng(1).integers(3, size=(10, len(gram))):
         for sample in [*range(len(gram))] * 4:
-            labels[sample] = np.argmin([_split_cost(gram, np.where(np.arange(len(gram)) == sample, no, labels)) for no in range(3)])
+            labels[sample] = np.argmin(
+                [_split_cost(gram, np.where(np.arange(len(gram)) == sample, no, labels)) for no in range(3)]
+            )
         costs.append(_split_cost(gram, labels))
     return min(costs)
 
@@ -181,7 +204,9 @@ def check_sample_clusters(data, rows):
     assert list(samples) == list(_cohort(data))
     assert len(set(labels)) == min(3, len(np.unique(matrix.round(9), axis=0)))
     assert all(samples[labels.index(label)] == label for label in labels)
-    to_means = {label: ((matrix - matrix[np.array(labels) == label].mean(axis=0)) ** 2).sum(axis=1) for label in set(labels)}
+    to_means = {
+        label: ((matrix - matrix[np.array(labels) == label].mean(axis=0)) ** 2).sum(axis=1) for label in set(labels)
+    }
     assert list(distances) == approx([to_means[label][no] for no, label in enumerate(labels)], abs=1e-7)
     assert list(distances) == approx(np.min(list(to_means.values()), axis=0), abs=1e-7)
     assert sum(distances) <= 1.1 * _best_split_cost(matrix @ matrix.T) + 1e-7
@@ -189,10 +214,14 @@ def check_sample_clusters(data, rows):
 
 def check_haplotype_mixture(data, rows):
     haplotypes, edges = sorted(set(map(haplotype_of, data.paths))), list(data.crossed_edges)
-    crossed = Counter((edge, haplotype_of(path)) for path, steps in data.paths.items() for edge in edges_of(walk_of(steps)))
+    crossed = Counter(
+        (edge, haplotype_of(path)) for path, steps in data.paths.items() for edge in edges_of(walk_of(steps))
+    )
     design = np.array([[crossed[edge, haplotype] for haplotype in haplotypes] for edge in edges], float)
     coverage = Counter({(row[0], row[1:5]): row[5] for row in data.stored_coverage})
-    assert sorted(row[:3] for row in rows) == sorted({(sample, *haplotype) for sample, _ in coverage for haplotype in haplotypes})
+    assert sorted(row[:3] for row in rows) == sorted(
+        {(sample, *haplotype) for sample, _ in coverage for haplotype in haplotypes}
+    )
     for sample, fitted in grouped(sorted(rows), lambda row: row[0]).items():
         weights = np.array([row[3] for row in fitted])
         residual = np.array([coverage[sample, edge] for edge in edges]) - design @ weights
@@ -209,7 +238,9 @@ def _area_under_roc(scores, labels):
 
 def check_call_filter_model(data, rows):
     calls, scores = _variant_calls(data), {row[:3]: row[4] for row in rows}
-    assert sorted(row[:4] for row in rows) == sorted((call.sample_id, call.chrom, call.pos, call.pos % 3 == 0) for call in calls)
+    assert sorted(row[:4] for row in rows) == sorted(
+        (call.sample_id, call.chrom, call.pos, call.pos % 3 == 0) for call in calls
+    )
     assert all(0 <= score <= 1 for score in scores.values())
     tested = [call for call in calls if call.pos % 3 == 0 and call.confirmed is not None]
     labels = np.array([call.confirmed for call in tested], bool)

@@ -10,7 +10,12 @@ from tests.models.dataset import contig_of, edges_of, genome_of, grouped, ratio
 @cache
 def distinct(data):
     rows = {row[:3]: row for row in data.alignments}.values()
-    return [row._replace(walk=row.walk and tuple((step["node_id"], step["rev"]) if step else (None, None) for step in row.walk)) for row in rows]
+    return [
+        row._replace(
+            walk=row.walk and tuple((step["node_id"], step["rev"]) if step else (None, None) for step in row.walk)
+        )
+        for row in rows
+    ]
 
 
 def _status(data, row):
@@ -70,9 +75,18 @@ def project_alignments(data):
         groups = defaultdict(list)
         for node, offset, rev in _bases(data, row):
             if step := data.backbone.get(node):
-                groups[contig_of(step.path), rev != step.rev].append(step.end - 1 - offset if step.rev else step.start + offset)
+                groups[contig_of(step.path), rev != step.rev].append(
+                    step.end - 1 - offset if step.rev else step.start + offset
+                )
         best = min(groups, key=lambda key: (-len(groups[key]), key), default=None)
-        yield *row[:3], *((*best, min(groups[best]), max(groups[best]) + 1, len(groups[best])) if best else (None, None, None, None, 0))
+        yield (
+            *row[:3],
+            *(
+                (*best, min(groups[best]), max(groups[best]) + 1, len(groups[best]))
+                if best
+                else (None, None, None, None, 0)
+            ),
+        )
 
 
 def mate_distances(data):
@@ -89,13 +103,18 @@ def mate_distances(data):
 
 def check_fragment_length_quantiles(data, rows):
     fragments = grouped((row for row in mate_distances(data) if row[2] is not None), lambda row: row[0])
-    assert sorted(row[:2] for row in rows) == sorted((sample, percentile) for sample in fragments for percentile in (5, 25, 50, 75, 95))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (sample, percentile) for sample in fragments for percentile in (5, 25, 50, 75, 95)
+    )
     for sample, reported in grouped(sorted(rows), lambda row: row[0]).items():
         lengths = sorted(row[2] + 1 for row in fragments[sample])
         assert [row[3] for row in reported] == sorted(row[3] for row in reported)
         for _, percentile, n, value in reported:
             assert n == len(lengths)
-            assert any(length == value and abs(rank - n * percentile / 100) <= n / 100 + 1 for rank, length in enumerate(lengths, 1))
+            assert any(
+                length == value and abs(rank - n * percentile / 100) <= n / 100 + 1
+                for rank, length in enumerate(lengths, 1)
+            )
 
 
 def pack_coverage(data):
@@ -108,7 +127,10 @@ def pack_coverage(data):
 
 
 def edge_coverage(data):
-    return [(*key, n) for key, n in Counter((row.sample_id, *edge) for row in sound(data) for edge in edges_of(row.walk)).items()]
+    return [
+        (*key, n)
+        for key, n in Counter((row.sample_id, *edge) for row in sound(data) for edge in edges_of(row.walk)).items()
+    ]
 
 
 def base_coverage(data):
@@ -128,13 +150,23 @@ def upsert_coverage(data):
 
 
 def reference_depth_windows(data):
-    windows = {(contig_of(path), at): [] for path, seq in data.spelled.items() if genome_of(path) == "ref" for at in range(0, len(seq), 1000)}
+    windows = {
+        (contig_of(path), at): []
+        for path, seq in data.spelled.items()
+        if genome_of(path) == "ref"
+        for at in range(0, len(seq), 1000)
+    }
     for node, step in data.backbone.items():
         for pos in range(step.start, step.end):
-            windows[contig_of(step.path), pos - pos % 1000].append((node, step.end - 1 - pos if step.rev else pos - step.start))
+            windows[contig_of(step.path), pos - pos % 1000].append(
+                (node, step.end - 1 - pos if step.rev else pos - step.start)
+            )
     depths = _depths(data)
     for sample in _samples(data):
-        sums = {window: sum(depths.get((sample, node), {}).get(offset, 0) for node, offset in bases) for window, bases in windows.items()}
+        sums = {
+            window: sum(depths.get((sample, node), {}).get(offset, 0) for node, offset in bases)
+            for window, bases in windows.items()
+        }
         overall = ratio(sum(sums.values()), sum(map(len, windows.values())))
         for window, bases in windows.items():
             mean = ratio(sums[window], len(bases))
@@ -144,7 +176,11 @@ def reference_depth_windows(data):
 def gene_coverage(data):
     depths, samples = _depths(data), _samples(data)
     for gene in genes(data):
-        bases = [(piece.step.node, offset) for piece in pieces(data, gene) for offset in range(piece.node_start, piece.node_end)]
+        bases = [
+            (piece.step.node, offset)
+            for piece in pieces(data, gene)
+            for offset in range(piece.node_start, piece.node_end)
+        ]
         for sample in samples:
             along = [depths.get((sample, node), {}).get(offset, 0) for node, offset in bases]
             covered = len(along) - along.count(0)

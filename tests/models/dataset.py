@@ -156,6 +156,8 @@ class Dataset:
         bases, at = [], 0
         for node, rev in walk:
             length = len(self.nodes[node])
-            bases += [(node, length - 1 - i if rev else i, rev) for i in range(max(start - at, 0), min(end - at, length))]
+            bases += [
+                (node, length - 1 - i if rev else i, rev) for i in range(max(start - at, 0), min(end - at, length))
+            ]
             at += length
         return bases

@@ -9,7 +9,16 @@ from tests.models.dataset import contig_of, edges_of, genome_of, grouped, haplot
 
 def describe_graph(data):
     loops = sum(edge[0] == edge[2] for edge in data.edges)
-    return [(len(data.nodes), len(data.edges), loops, sum(map(len, data.nodes.values())), len(data.paths), len(data.genomes))]
+    return [
+        (
+            len(data.nodes),
+            len(data.edges),
+            loops,
+            sum(map(len, data.nodes.values())),
+            len(data.paths),
+            len(data.genomes),
+        )
+    ]
 
 
 def list_paths(data):
@@ -49,7 +58,9 @@ def validate_graph(data):
 
 
 def verify_paths(data):
-    spelled = {(genome_of(path), contig_of(path)): seq for path, seq in data.spelled.items() if haplotype_of(path)[1] == 0}
+    spelled = {
+        (genome_of(path), contig_of(path)): seq for path, seq in data.spelled.items() if haplotype_of(path)[1] == 0
+    }
     for name in spelled | data.contigs:
         a, b = spelled.get(name), data.contigs.get(name)
         if a and b:
@@ -63,12 +74,16 @@ def export_gfa(data):
     lines = [["H", "VN:Z:1.1"]]
     lines += [["S", node, seq] for node, seq in data.nodes.items()]
     lines += [["L", src, "+-"[src_rev], dst, "+-"[dst_rev], "0M"] for src, src_rev, dst, dst_rev in data.edges]
-    lines += [["W", *path.split("#"), 0, steps[-1].end, walk_text(walk_of(steps))] for path, steps in data.paths.items()]
+    lines += [
+        ["W", *path.split("#"), 0, steps[-1].end, walk_text(walk_of(steps))] for path, steps in data.paths.items()
+    ]
     return [(fields[0], "\t".join(map(str, fields))) for fields in lines]
 
 
 def extract_genome_subgraph(data):
-    kept = grouped((step for step in data.steps if genome_of(step.path) in ("ref", "aldra", "dorsk")), lambda step: step.node)
+    kept = grouped(
+        (step for step in data.steps if genome_of(step.path) in ("ref", "aldra", "dorsk")), lambda step: step.node
+    )
     degrees = Counter(node for src, _, dst, _ in data.edges if src in kept and dst in kept for node in {src, dst})
     for node, steps in kept.items():
         yield node, len(data.nodes[node]), len(steps), len({genome_of(step.path) for step in steps}), degrees[node]
@@ -132,11 +147,17 @@ def compact_chains(data):
         while (step := following.get((chain[0][0], not chain[0][1]))) and step[0] not in seen:
             chain.insert(0, (step[0], not step[1]))
             seen.add(step[0])
-        yield from ((node, first, rev, len(data.spell(chain[:no])), len(data.spell(chain))) for no, (node, rev) in enumerate(chain))
+        yield from (
+            (node, first, rev, len(data.spell(chain[:no])), len(data.spell(chain)))
+            for no, (node, rev) in enumerate(chain)
+        )
 
 
 def _node_sets(data):
-    return {genome: {step.node for step in steps} for genome, steps in grouped(data.steps, lambda step: genome_of(step.path)).items()}
+    return {
+        genome: {step.node for step in steps}
+        for genome, steps in grouped(data.steps, lambda step: genome_of(step.path)).items()
+    }
 
 
 def _bases(data, nodes):
@@ -154,7 +175,13 @@ def core_and_private_sequence(data):
 def growth_curve(data):
     for n in range(1, len(data.genomes) + 1):
         choices = list(combinations(_node_sets(data).values(), n))
-        yield n, *(float(mean(_bases(data, combine(*sets)) for sets in choices)) for combine in (set.union, set.intersection))
+        yield (
+            n,
+            *(
+                float(mean(_bases(data, combine(*sets)) for sets in choices))
+                for combine in (set.union, set.intersection)
+            ),
+        )
 
 
 def genome_similarity(data):

@@ -42,7 +42,11 @@ def prefix_match(read, target, limit, slack=5):
     """``(edits, length)`` of a read's match at the start of a target, or None."""
     if len(target) >= len(read) and (count := mismatches(read, target[: len(read)])) <= limit:
         return count, len(read)
-    options = [(edits, length) for length, edits in enumerate(prefix_distances(read, target)) if abs(length - len(read)) <= slack]
+    options = [
+        (edits, length)
+        for length, edits in enumerate(prefix_distances(read, target))
+        if abs(length - len(read)) <= slack
+    ]
     return min((option for option in options if option[0] <= limit), default=None)
 
 
@@ -60,7 +64,9 @@ def index_graph(data):
 @cache
 def _index(data):
     hits = grouped(index_graph(data), lambda hit: hit[2])
-    repetitive = {kmer for kmer, found in hits.items() if max(Counter(haplotype_of(hit[0]) for hit in found).values()) > 500}
+    repetitive = {
+        kmer for kmer, found in hits.items() if max(Counter(haplotype_of(hit[0]) for hit in found).values()) > 500
+    }
     return hits, repetitive
 
 
@@ -74,7 +80,13 @@ def _seeds(data, read):
 def seed_reads(data):
     for read in data.fastq_reads:
         own, seeds = minimizers(read.seq), list(_seeds(data, read))
-        yield *read[:3], len(own), sum(kmer in _index(data)[1] for _, kmer, _ in own), len(seeds), len({seed[0] for seed in seeds})
+        yield (
+            *read[:3],
+            len(own),
+            sum(kmer in _index(data)[1] for _, kmer, _ in own),
+            len(seeds),
+            len({seed[0] for seed in seeds}),
+        )
 
 
 @cache
@@ -95,14 +107,23 @@ def _placements(data, read):
     found = []
     for path, _, rev, start, _ in _candidates(data, read):
         seq = revcomp(read.seq.upper()) if rev else read.seq.upper()
-        if start >= 0 and (match := prefix_match(seq, data.spelled[path][start : start + len(seq) + 5], len(seq) // 10)):
+        if (
+            start >= 0
+            and (match := prefix_match(seq, data.spelled[path][start : start + len(seq) + 5], len(seq) // 10))
+        ):
             edits, end = match[0], start + match[1]
-            found.append(Placement(path, rev, start, end, edits, len(seq) - 5 * edits, *spot(data, path, start, end, rev)))
+            found.append(
+                Placement(path, rev, start, end, edits, len(seq) - 5 * edits, *spot(data, path, start, end, rev))
+            )
     return found
 
 
 def score_candidates(data):
-    return [(*read[:3], *placed[:6], walk_text(placed.walk)) for read in data.fastq_reads for placed in _placements(data, read)]
+    return [
+        (*read[:3], *placed[:6], walk_text(placed.walk))
+        for read in data.fastq_reads
+        for placed in _placements(data, read)
+    ]
 
 
 def _proper_pairs(data, mates):
@@ -110,12 +131,18 @@ def _proper_pairs(data, mates):
     for first, second in (mates, mates[::-1]) if len(mates) == 2 else ():
         on_path = grouped(_placements(data, second), lambda placed: placed.path)
         for a in _placements(data, first):
-            yield from ((first, a, second, b) for b in on_path[a.path] if not a.rev and b.rev and a.start <= b.start and b.end - a.start <= 1000)
+            yield from (
+                (first, a, second, b)
+                for b in on_path[a.path]
+                if not a.rev and b.rev and a.start <= b.start and b.end - a.start <= 1000
+            )
 
 
 def pair_mates(data):
     for key, mates in grouped(data.fastq_reads, lambda read: read[:2]).items():
-        pairs = sorted((-a.score - b.score, b.end - a.start, a.path, a.start) for _, a, _, b in _proper_pairs(data, mates))
+        pairs = sorted(
+            (-a.score - b.score, b.end - a.start, a.path, a.start) for _, a, _, b in _proper_pairs(data, mates)
+        )
         if pairs:
             cost, length, path, start = pairs[0]
             yield *key, len(pairs), path, start, length, -cost
@@ -132,12 +159,21 @@ def best_alignments(data):
         proper = {end for pair in _proper_pairs(data, mates) for end in (pair[:2], pair[2:])}
         for read in mates:
             paired = [placed for placed in _placements(data, read) if (read, placed) in proper]
-            ranked = sorted({(-p.score, walk_text(p.walk), p.walk_start, p.end - p.start, p.walk) for p in paired or _placements(data, read)})
+            ranked = sorted(
+                {
+                    (-p.score, walk_text(p.walk), p.walk_start, p.end - p.start, p.walk)
+                    for p in paired or _placements(data, read)
+                }
+            )
             if not ranked:
                 yield *read[:3], None, None, None, None, False, 0
                 continue
             cost, text, start, length, walk = ranked[0]
-            leads = [6 * (other[0] - cost) for other in ranked if not bases(walk, start, length) & bases(other[4], other[2], other[3])]
+            leads = [
+                6 * (other[0] - cost)
+                for other in ranked
+                if not bases(walk, start, length) & bases(other[4], other[2], other[3])
+            ]
             yield *read[:3], text, start, start + length, -cost, bool(paired), min([60, *leads])
         bases.cache_clear()
 
@@ -157,7 +193,11 @@ def best_spots(data, seq):
     spots = defaultdict(set)
     for rev, text in ((False, seq.upper()), (True, revcomp(seq.upper()))):
         # Two mismatches leave one of three words intact.
-        starts = {(path, at - offset) for offset in (0, 20, 40) for path, at in _word_places(data).get(text[offset : offset + 20], ())}
+        starts = {
+            (path, at - offset)
+            for offset in (0, 20, 40)
+            for path, at in _word_places(data).get(text[offset : offset + 20], ())
+        }
         for path, start in starts:
             target = data.spelled[path][max(start, 0) : start + len(text)]
             if len(target) == len(text) and (count := mismatches(text, target)) <= 2:
@@ -167,7 +207,11 @@ def best_spots(data, seq):
 
 def mapping_accuracy(data, rows):
     """The shares of mappable reads that are found, of unique ones that are confident and of ambiguous ones that are not."""
-    results, mates, outcomes = {row[:3]: row for row in rows}, Counter(read[:2] for read in data.fastq_reads), defaultdict(list)
+    results, mates, outcomes = (
+        {row[:3]: row for row in rows},
+        Counter(read[:2] for read in data.fastq_reads),
+        defaultdict(list),
+    )
     for read in data.fastq_reads:
         fewest, spots = best_spots(data, read.seq) if 60 <= len(read.seq or "") <= 250 else (None, set())
         *_, edits, _, mapq = results[read[:3]]
@@ -192,7 +236,11 @@ def check_map_reads(data, rows):
         assert all(edge in data.edges or edge in data.crossed_edges for edge in edges_of(walk))
         assert 0 <= start < len(data.spell(walk[:1])) and len(data.spell(walk[:-1])) < end <= len(data.spell(walk))
         target = data.spell(walk)[start:end]
-        assert (len(target) == len(seq) and mismatches(seq, target) <= edits) or prefix_distances(seq, target)[-1] <= edits
+        assert (
+            (len(target) == len(seq) and mismatches(seq, target) <= edits) or prefix_distances(seq, target)[-1] <= edits
+        )
         assert 10 * edits <= len(seq) and score == len(seq) - 5 * edits and 0 <= mapq <= 60
     shares = mapping_accuracy(data, rows)
-    assert shares.get("found", 1) >= 0.9 and shares.get("confident", 1) >= 0.85 and shares.get("doubtful", 1) >= 0.85, shares
+    assert (
+        shares.get("found", 1) >= 0.9 and shares.get("confident", 1) >= 0.85 and shares.get("doubtful", 1) >= 0.85
+    ), shares

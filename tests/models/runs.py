@@ -18,7 +18,9 @@ def check_resequence_samples(data, rows):
         else:
             mappable = [read for read in reads if 60 <= len(read.seq) <= 250 and mapping.best_spots(data, read.seq)[1]]
             assert 0.85 * len(mappable) <= n_mapped <= n_reads
-            assert 0.85 * sum(len(read.seq) for read in mappable) <= covered_bp <= sum(len(read.seq) + 5 for read in reads)
+            assert (
+                0.85 * sum(len(read.seq) for read in mappable) <= covered_bp <= sum(len(read.seq) + 5 for read in reads)
+            )
 
 
 def check_reads_to_genotypes(data, rows):
@@ -39,14 +41,25 @@ def check_reads_to_genotypes(data, rows):
 
 
 def check_run_all_stages(data, rows):
-    genomes = {genome: contigs for genome, contigs in assemblies.genomes(data).items() if genome in assemblies.manifest(data)}
+    genomes = {
+        genome: contigs for genome, contigs in assemblies.genomes(data).items() if genome in assemblies.manifest(data)
+    }
     samples, report = sheet_samples(data), {row[:2]: row[2:] for row in rows}
     subjects = {"build": genomes, "index": genomes, "annotate": genomes, "map": samples, "call": samples}
-    assert sorted(row[:2] for row in rows) == sorted((stage, name) for stage, names in subjects.items() for name in names)
-    n_genes = sum(gene.type == "gene" and gene.end <= len(genomes["ref"].get(gene.seqid, "")) for gene in annotation.features(data))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (stage, name) for stage, names in subjects.items() for name in names
+    )
+    n_genes = sum(
+        gene.type == "gene" and gene.end <= len(genomes["ref"].get(gene.seqid, ""))
+        for gene in annotation.features(data)
+    )
     for genome, contigs in genomes.items():
         assert report["build", genome][::2] == (sum(map(len, contigs.values())), "SUCCESS")
-        assert report["index", genome] == (len(contigs), sum(len(mapping.minimizers(seq)) for seq in contigs.values()), "SUCCESS")
+        assert report["index", genome] == (
+            len(contigs),
+            sum(len(mapping.minimizers(seq)) for seq in contigs.values()),
+            "SUCCESS",
+        )
         assert report["annotate", genome][::2] == (n_genes, "SUCCESS") and report["annotate", genome][1] <= n_genes
     assert report["annotate", "ref"][1] == n_genes
     for sample, (_, reads, _, _, fault) in samples.items():

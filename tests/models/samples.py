@@ -41,7 +41,10 @@ def audit_fastq_files(data):
 
 
 def cleaned_sheet(data):
-    return [(line_no, *(cell.lstrip(" ") if cell and cell.strip() else None for cell in cells)) for line_no, *cells in sorted(data.sample_sheet)]
+    return [
+        (line_no, *(cell.lstrip(" ") if cell and cell.strip() else None for cell in cells))
+        for line_no, *cells in sorted(data.sample_sheet)
+    ]
 
 
 @cache

@@ -31,7 +31,9 @@ def _hops(data):
 @cache
 def sites(data):
     excursions = sorted(
-        sorted([ref_a, ref_b]) for a, b, ref_a, ref_b, kind in _hops(data) if kind == "collinear" and (b.no - a.no > 1 or abs(ref_a.no - ref_b.no) > 1)
+        sorted([ref_a, ref_b])
+        for a, b, ref_a, ref_b, kind in _hops(data)
+        if kind == "collinear" and (b.no - a.no > 1 or abs(ref_a.no - ref_b.no) > 1)
     )
     merged = []
     for left, right in excursions:
@@ -39,7 +41,10 @@ def sites(data):
             merged[-1] = merged[-1][0], max(merged[-1][1], right), merged[-1][2] + 1
         else:
             merged.append((left, right, 1))
-    return [Site(contig_of(left.path), left.end, right.start, (left.node, left.rev), (right.node, right.rev), n) for left, right, n in merged]
+    return [
+        Site(contig_of(left.path), left.end, right.start, (left.node, left.rev), (right.node, right.rev), n)
+        for left, right, n in merged
+    ]
 
 
 def crossings(data, left, right):
@@ -62,7 +67,9 @@ def catalog(data):
             for walk, paths in crossings(data, site.left, site.right).items()
         ]
         if len(alleles) > 1:
-            result[site] = sorted(alleles, key=lambda a: ("ref" not in map(genome_of, a.paths), len(a.seq), a.seq, a.walk))
+            result[site] = sorted(
+                alleles, key=lambda a: ("ref" not in map(genome_of, a.paths), len(a.seq), a.seq, a.walk)
+            )
     return result
 
 
@@ -79,7 +86,10 @@ def genotype(ad):
     if not sum(ad):
         return None, "./.", None
     pairs = [(a, b) for b in range(len(ad)) for a in range(b + 1)]
-    costs = [-10 * sum(depth * math.log10(0.49 * pair.count(no) + 0.02 / len(ad)) for no, depth in enumerate(ad)) for pair in pairs]
+    costs = [
+        -10 * sum(depth * math.log10(0.49 * pair.count(no) + 0.02 / len(ad)) for no, depth in enumerate(ad))
+        for pair in pairs
+    ]
     pl = [math.floor(cost - min(costs) + 0.5) for cost in costs]
     best = pl.index(0)
     return pl, "{}/{}".format(*pairs[best]), min(99, *pl[:best], *pl[best + 1 :])
@@ -100,7 +110,15 @@ def find_sites(data):
 def site_alleles(data):
     for site, alleles in catalog(data).items():
         for no, allele in enumerate(alleles):
-            yield site.contig, site.start, no, allele.walk, allele.seq, len(allele.paths), len(set(map(haplotype_of, allele.paths)))
+            yield (
+                site.contig,
+                site.start,
+                no,
+                allele.walk,
+                allele.seq,
+                len(allele.paths),
+                len(set(map(haplotype_of, allele.paths))),
+            )
 
 
 def _guides(data):
@@ -170,9 +188,21 @@ def structural_variants(data):
         for no, allele in enumerate(alleles):
             change = len(allele.seq) - len(alleles[0].seq)
             if abs(change) >= 50:
-                touched = sum(gene.seqid == site.contig and gene.start < site.end and gene.end > site.start for gene in genes(data))
+                touched = sum(
+                    gene.seqid == site.contig and gene.start < site.end and gene.end > site.start
+                    for gene in genes(data)
+                )
                 kind = "insertion" if change > 0 else "deletion"
-                yield site.contig, site.start, no, site.end, kind, change, sorted(set(map(genome_of, allele.paths))), touched
+                yield (
+                    site.contig,
+                    site.start,
+                    no,
+                    site.end,
+                    kind,
+                    change,
+                    sorted(set(map(genome_of, allele.paths))),
+                    touched,
+                )
 
 
 def path_breakpoints(data):
@@ -182,7 +212,10 @@ def path_breakpoints(data):
 
 
 def genotype_all_sites(data):
-    return [(sample, site.contig, site.start, ad, sum(ad), *genotype(ad)) for sample, site, ad in site_depths(data, data.stored_coverage)]
+    return [
+        (sample, site.contig, site.start, ad, sum(ad), *genotype(ad))
+        for sample, site, ad in site_depths(data, data.stored_coverage)
+    ]
 
 
 def variant_records(data, coverage):

@@ -75,7 +75,7 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     slots = task_slots(spark)
     files = rows.inputFiles()
-    if len(files) >= 4 * slots:
+    if len(files) >= slots:
         return rows
     storage = Storage(spark)
     if sum(storage.size(unquote(file)) for file in files) >= slots * SCAN_SPLIT_BYTES:

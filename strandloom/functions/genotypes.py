@@ -35,8 +35,8 @@ def genotype_name(index: str) -> Column:
 
 def genotype_entries(gt: str = "gt") -> Column:
     """The two allele numbers of a genotype, phased or not; null for a dot."""
-    unphased = f"replace({gt}, '|', '/')"
-    return F.expr(f"array(try_cast(substring_index({unphased}, '/', 1) AS int), try_cast(substring_index({unphased}, '/', -1) AS int))")
+    first, second = (f"try_cast(substring_index(replace({gt}, '|', '/'), '/', {side}) AS int)" for side in (1, -1))
+    return F.expr(f"array({first}, {second})")
 
 
 def is_missing(gt: str = "gt") -> Column:

@@ -43,9 +43,10 @@ def alignment_status(reads: DataFrame, nodes: DataFrame, edges: DataFrame | None
         pair = canonical_edge("node_id", "step.rev", "next.node_id", "next.rev")
         steps = steps.select("*", *pair).join(listed, list(EDGE), "left")
         off_graph = "max(next IS NOT NULL AND listed IS NULL)"
+    within_walk = "0 <= walk_start AND walk_start < walk_end AND walk_end <= sum(node_len)"
     status = f"""CASE WHEN max(unmapped) THEN 'unmapped'
                       WHEN max(node_len IS NULL OR step.rev IS NULL) THEN 'bad_walk'
-                      WHEN (0 <= walk_start AND walk_start < walk_end AND walk_end <= sum(node_len)) IS NOT TRUE THEN 'bad_range'
+                      WHEN ({within_walk}) IS NOT TRUE THEN 'bad_range'
                       WHEN {off_graph} THEN 'off_graph'
                       ELSE 'ok' END AS status"""
     return steps.groupBy(*kept).agg(F.expr(status))
@@ -173,7 +174,9 @@ def node_distances(pairs: DataFrame, graph: Graph) -> DataFrame:
 
     located, named = together(graph.spark, graph.with_offsets, lambda: materialize(_rarer_first(pairs, graph)))
     nodes = ["rare_node", "common_node"]
-    on_one_node = f"if(rare_node = common_node AND n_paths > 0, least(abs(a.offset - b.offset), {nearest('common', 'rare')}), NULL)"
+    # Two positions on one node may share a visit, and either of them may be on the earlier of two visits.
+    on_one_node = f"""CASE WHEN rare_node = common_node AND n_paths > 0
+                           THEN least(abs(a.offset - b.offset), {nearest("common", "rare")}) END"""
     return named.join(_closest_layouts(named.select(*nodes).distinct(), located), nodes, "left").selectExpr(
         *pairs.columns,
         f"least({nearest('rare', 'common')}, {on_one_node}) AS distance",

@@ -1,60 +1,23 @@
-"""Features on the graph: placing them on the source genome and carrying them to the others.
+"""Features on the graph: where the source genome's gene models lie among its nodes.
 
 Genes, transcripts and exons often cover exactly the same bases. All work is therefore done once per
-distinct *span* (a range of a source path) and joined back to the features at the end.
-
-A *piece* is a span's overlap with one step of its path. A *hit* is a piece's bases on a step of a
-target path. A *copy* is a run of hits that keep the span's order on one strand.
+distinct *span* (a range of a source path) and joined back to the features at the end. A *piece* is
+a span's overlap with one step of its path.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize, together
+from strandloom.execution import materialize
 from strandloom.functions.columns import columns
-from strandloom.functions.dna import oriented
-from strandloom.functions.walks import on_genome, path_genome, path_hap, path_name, step_text
+from strandloom.functions.walks import path_name, step_text
 from strandloom.operators import ordered
-from strandloom.operators.graph import Graph, genomes, path_lengths, spell_paths, step_offsets
-from strandloom.operators.grids import fill_grid, for_each
+from strandloom.operators.graph import Graph, path_lengths, step_offsets
+from strandloom.operators.grids import fill_grid
 from strandloom.operators.intervals import overlap_join
-from strandloom.operators.sequences import digest_in_order, fetch, fetch_pieces
 
 SPAN = ("span_start", "span_end", "source_path")
 
-_HIT = ("reversed", "ref_start", "ref_end", "hit_start", "hit_end")
-
-
-@dataclass(frozen=True)
-class TransferRules:
-    """When a copy counts as the feature. The shares are percentages of shared bases.
-
-    ``min_coverage`` is measured against the feature's length and ``min_identity`` against the
-    copy's. More than ``max_gap`` target bases between two hits end a copy.
-    """
-
-    min_coverage: int = 80
-    min_identity: int = 80
-    max_gap: int = 10_000
-
-    def continues(self, earlier: str, later: str) -> str:
-        """The SQL condition under which one hit carries on the copy of the hit before it."""
-        return f"""{earlier}.reversed = {later}.reversed
-            AND if({later}.reversed, {later}.ref_start < {earlier}.ref_start, {later}.ref_start > {earlier}.ref_start)
-            AND {later}.hit_start - {earlier}.hit_end <= {self.max_gap}"""
-
-    def accepts(self) -> Column:
-        """Whether a copy is conserved well enough."""
-        return F.expr(
-            f"""100 * shared_bp >= {self.min_coverage} * (span_end - span_start)
-                AND 100 * shared_bp >= {self.min_identity} * (copy_end - copy_start)"""
-        )
-
-
-DEFAULT_RULES = TransferRules()
-
 
 def locate_features(features: DataFrame, graph: Graph, source: str) -> DataFrame:
     """Give features their span, and a ``problem`` if their contig is unknown or ends before they do."""
@@ -127,216 +90,6 @@ def feature_walks(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
     )
 
 
-def _hits(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
-    """The hits of every span. A node that a span covers twice says nothing about order and is left out."""
-    fields = ("rev", "ref_start", "ref_end", "node_start", "node_end")
-    pieces = (
-        span_pieces(placed, graph, source)
-        .groupBy("node_id", *SPAN)
-        .agg(F.count("*").alias("n_pieces"), *(F.min(name).alias(name) for name in fields))
-        .where("n_pieces = 1")
-        .withColumnRenamed("rev", "source_rev")
-    )
-    return pieces.join(step_offsets(graph).where(~on_genome(source)), "node_id").selectExpr(
-        *SPAN,
-        "path",
-        "step_no",
-        "rev != source_rev AS reversed",
-        "ref_start",
-        "ref_end",
-        "if(rev, end_pos - node_end, start_pos + node_start) AS hit_start",
-        "if(rev, end_pos - node_start, start_pos + node_end) AS hit_end",
-    )
-
-
-def span_copies(placed: DataFrame, graph: Graph, source: str, rules: TransferRules = DEFAULT_RULES) -> DataFrame:
-    """Every copy of every span on the other genomes' paths, and whether it is ``accepted``."""
-    runs = ordered.merge_runs(
-        _hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT, rules.continues, "hit_end - hit_start"
-    )
-    return runs.selectExpr(
-        *SPAN,
-        "path",
-        "first.reversed",
-        "first.hit_start AS copy_start",
-        "last.hit_end AS copy_end",
-        "total AS shared_bp",
-    ).withColumn("accepted", rules.accepts())
-
-
-def transfer_features(placed: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each accepted copy as a feature of its target, in GFF3 coordinates. Rejected copies keep their numbers."""
-    numbered = ordered.running_totals(copies, [*SPAN, "path"], "copy_start", {"earlier": "1"}).where("accepted")
-    return placed.join(numbered, list(SPAN)).select(
-        "line_no",
-        "path",
-        F.expr("int(earlier + 1) AS copy_no"),
-        path_genome(),
-        *columns(
-            "copy_start + 1 AS gff_start",
-            "copy_end AS gff_end",
-            "if(reversed AND strand IN ('+', '-'), translate(strand, '+-', '-+'), strand) AS strand",
-        ),
-        "shared_bp",
-        "source",
-        "type",
-        "score",
-        "phase",
-        "attributes",
-    )
-
-
-def pav_matrix(placed: DataFrame, copies: DataFrame, graph: Graph, source: str) -> DataFrame:
-    """For each gene and genome, whether it is ``present``, and in how many genomes the gene is."""
-    carriers = copies.where("accepted").groupBy(*SPAN).agg(F.collect_set(path_genome()).alias("carriers"))
-    genes = (
-        placed.where("type = 'gene'")
-        .join(carriers, list(SPAN), "left")
-        .select("line_no", "id", F.array_append(F.coalesce("carriers", F.array()), source).alias("carriers"))
-    )
-    return for_each(genes, genomes(graph)).selectExpr(
-        "line_no",
-        "genome",
-        "id AS gene_id",
-        "int(array_contains(carriers, genome)) AS present",
-        "size(carriers) AS n_present",
-    )
-
-
-def transfer_summary(placed: DataFrame, copies: DataFrame, graph: Graph, source: str) -> DataFrame:
-    """Per target genome and feature type: how many features arrived whole, in part, not at all, or several times."""
-    outcomes = (
-        copies.groupBy(*SPAN, path_genome(), path_hap())
-        .agg(F.count_if("accepted").alias("n_copies"))
-        .groupBy(*SPAN, "genome")
-        .agg(F.max("n_copies").alias("n_copies"))
-        .join(placed.groupBy(*SPAN, "type").count(), list(SPAN))
-        .groupBy("genome", "type")
-        .agg(
-            *columns(
-                "sum(if(n_copies > 0, count, 0)) AS n_transferred",
-                "sum(if(n_copies = 0, count, 0)) AS n_partial",
-                "sum(if(n_copies > 1, count, 0)) AS n_multi_copy",
-            )
-        )
-    )
-    types = placed.groupBy("type").agg(F.count("*").alias("n_features"))
-    return (
-        fill_grid(types, genomes(graph).where(F.col("genome") != source), outcomes)
-        .fillna(0)
-        .selectExpr(
-            "genome",
-            "type",
-            "n_features",
-            "n_transferred",
-            "n_partial",
-            "n_features - n_transferred - n_partial AS n_absent",
-            "n_multi_copy",
-        )
-    )
-
-
-def feature_differences(
-    placed: DataFrame, graph: Graph, source: str, rules: TransferRules = DEFAULT_RULES
-) -> DataFrame:
-    """The substitutions, insertions and deletions in every copy, accepted or not, read along the source.
-
-    Feature bases beyond either end of a copy are reported as deletions without sequences.
-    """
-    graph = graph.with_offsets()
-    this = f"struct({', '.join(_HIT)})"
-    opens, closes = (f"({rules.continues(*pair)}) IS NOT TRUE" for pair in (("previous", this), (this, "next")))
-    gap_start, gap_end = "if(reversed, ref_end, previous.ref_end)", "if(reversed, previous.ref_start, ref_start)"
-    notable = f"{opens} OR {closes} OR {gap_start} < {gap_end} OR previous.hit_end < hit_start"
-    events = ordered.with_neighbours(_hits(placed, graph, source), [*SPAN, "path"], "step_no", _HIT, notable).selectExpr(
-        *(*SPAN, "path", "step_no", *_HIT),
-        *(f"{opens} AS opens", f"{closes} AS closes"),
-        *(f"{gap_start} AS gap_start", f"{gap_end} AS gap_end", "previous.hit_end AS target_start"),
-    )
-
-    def number_copies() -> DataFrame:
-        counted = ordered.running_totals(materialize(events), [*SPAN, "path"], "step_no", {"earlier": "int(opens)"})
-        return materialize(counted.withColumn("copy_no", F.expr("int(earlier + int(opens))")))
-
-    numbered, tiles = together(graph.spark, number_copies, lambda: materialize(spell_paths(graph)))
-    copy = (*SPAN, "path", "copy_no")
-    lost_ends = (
-        numbered.selectExpr(
-            *copy,
-            """stack(2, if(reversed, closes, opens), span_start, ref_start,
-                        if(reversed, opens, closes), ref_end, span_end) AS (outermost, lost_start, lost_end)""",
-        )
-        .where("outermost AND lost_start < lost_end")
-        .selectExpr(*copy, "lost_start AS ref_start", "lost_end AS ref_end", "'deletion' AS kind")
-    )
-    gaps = numbered.where("NOT opens AND (gap_start < gap_end OR target_start < hit_start)")
-    gap = ["gap_start", "gap_end", "source_path", "path", "target_start", "hit_start", "reversed"]
-    changes = gaps.join(_compare_gaps(gaps.select(*gap).distinct(), tiles), gap).selectExpr(
-        *copy, "gap_start AS ref_start", "gap_end AS ref_end", "kind", "source_seq", "target_seq"
-    )
-    return (
-        changes.unionByName(lost_ends, allowMissingColumns=True)
-        .join(placed.select("line_no", *SPAN), list(SPAN))
-        .select("line_no", "path", "copy_no", "ref_start", "ref_end", "kind", "source_seq", "target_seq")
-    )
-
-
-def _compare_gaps(gaps: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The gaps between hits in which source and target differ, with both sequences."""
-    with_source = fetch(
-        gaps, tiles.withColumnRenamed("path", "source_path"), ["source_path"], "gap_start", "gap_end", "source_seq"
-    )
-    kind = "CASE WHEN source_seq = '' THEN 'insertion' WHEN target_seq = '' THEN 'deletion' ELSE 'substitution' END"
-    return (
-        fetch(with_source, tiles, ["path"], "target_start", "hit_start", "target_seq")
-        .withColumn("target_seq", oriented("target_seq", "reversed"))
-        .where("source_seq != target_seq")
-        .withColumn("kind", F.expr(kind))
-    )
-
-
-def gene_haplotypes(genes: DataFrame, copies: DataFrame, graph: Graph) -> tuple[DataFrame, DataFrame]:
-    """The distinct sequences of each gene, on its own strand, over the source and all accepted copies.
-
-    Returns one row per gene and sequence with its carriers, and those sequences as pieces.
-    """
-    stranded = genes.select("line_no", "id", *SPAN, F.expr("strand = '-' AS minus"))
-    gene = [*SPAN, "minus"]
-    spans = stranded.select(*gene).distinct()
-    own = spans.selectExpr(
-        *gene, "source_path AS path", "span_start AS copy_start", "span_end AS copy_end", "minus AS rev"
-    )
-    carried = spans.join(copies.where("accepted"), list(SPAN)).selectExpr(
-        *gene, "path", "copy_start", "copy_end", "minus != reversed AS rev"
-    )
-    instances, tiles = together(
-        graph.spark, lambda: materialize(own.unionByName(carried)), lambda: materialize(spell_paths(graph))
-    )
-
-    def pieces_of(ranges: DataFrame) -> DataFrame:
-        return fetch_pieces(ranges, tiles, ["path"], "copy_start", "copy_end", "rev")
-
-    variants = materialize(
-        digest_in_order(pieces_of(instances), instances.columns, "start_pos", "seq", "seq_md5")
-        .groupBy(*gene, "seq_md5")
-        .agg(
-            F.sort_array(F.collect_set(path_genome())).alias("genomes"),
-            *columns(
-                "max(copy_end - copy_start) AS length",
-                "count(*) AS n_instances",
-                "max(path = source_path) AS is_reference",
-                "min(struct(path, copy_start, copy_end, rev)) AS example",
-            ),
-        )
-        .join(stranded, gene)
-    )
-    sequences = pieces_of(variants.select("line_no", "id", "seq_md5", "example.*"))
-    return (
-        variants.select("line_no", "seq_md5", "length", "n_instances", "genomes", "is_reference"),
-        sequences.select("line_no", "id", "seq_md5", "start_pos", "seq"),
-    )
-
-
 def gene_coverage(
     genes: DataFrame, depth_runs: DataFrame, samples: DataFrame, graph: Graph, source: str, min_covered: int = 80
 ) -> DataFrame:
@@ -367,23 +120,3 @@ def gene_coverage(
             f"100 * covered_bp >= {min_covered} * gene_bp AS present",
         )
     )
-
-
-def liftover(positions: DataFrame, graph: Graph, source: str) -> DataFrame:
-    """Where the base at each 1-based ``(chrom, pos)`` of the source lies on the other genomes' paths.
-
-    A position that no other path shares gives one row with nulls.
-    """
-    steps = graph.with_offsets().steps
-    points = positions.where("pos > 0").select("chrom", "pos", path_name(F.lit(source), "0", "chrom"))
-    bases = overlap_join(points, steps.where(on_genome(source)), ["path"], ("pos - 1", "pos"), ("start_pos", "end_pos")).selectExpr(
-        "chrom", "pos", "node_id", "rev AS source_rev", "pos - start_pos AS depth"
-    )
-    lifted = bases.join(steps.where(~on_genome(source)), "node_id").selectExpr(
-        "chrom",
-        "pos",
-        "path",
-        "if(rev = source_rev, start_pos + depth, end_pos + 1 - depth) AS target_pos",
-        "rev != source_rev AS rev",
-    )
-    return positions.join(lifted, ["chrom", "pos"], "left")

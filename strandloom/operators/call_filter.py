@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.functions.genotypes import genotype_entries, is_variant_call
-from strandloom.operators.cohort import current_records
+from strandloom.operators.cohort import TRANSITIONS, current_records
 
 # What the model may know about a call. A feature that cannot be computed is 0.
 FEATURES = {
@@ -20,14 +20,13 @@ FEATURES = {
     "no_gq": "gq IS NULL",
     "log_depth": "ln(1D + greatest(dp, 0))",
     "no_depth": "dp IS NULL",
-    "log_alt_depth": "ln(1D + greatest(get(ad, array_max(entries)), 0))",
+    "log_alt_depth": "ln(1D + greatest(alt_reads, 0))",
     "no_allele_depths": "ad IS NULL",
-    "imbalance": """abs(if(entries[0] = entries[1], 1D, 0.5D)
-                        - try_divide(get(ad, array_max(entries)), aggregate(ad, 0D, (total, n) -> total + coalesce(n, 0))))""",
+    "imbalance": "abs(if(entries[0] = entries[1], 1D, 0.5D) - try_divide(alt_reads, all_reads))",
     "heterozygous": "entries[0] != entries[1]",
     "log_length_change": "ln(1D + abs(length(allele) - length(ref_allele)))",
     "indel": "length(allele) != length(ref_allele)",
-    "transition": "concat(ref_allele, allele) IN ('AG', 'GA', 'CT', 'TC')",
+    "transition": f"concat(ref_allele, allele) IN {TRANSITIONS}",
 }
 
 _REGULARISATION = 0.01
@@ -55,7 +54,12 @@ def call_features(records: DataFrame) -> DataFrame:
         current_records(records, "qual", "gq", "dp", "ad", "confirmed")
         .where(is_variant_call())
         .withColumn("entries", genotype_entries())
-        .withColumn("allele", F.expr("get(split(alt_alleles, ','), array_max(entries) - 1)"))
+        .selectExpr(
+            "*",
+            "get(split(alt_alleles, ','), array_max(entries) - 1) AS allele",
+            "get(ad, array_max(entries)) AS alt_reads",
+            "aggregate(ad, 0D, (total, n) -> total + coalesce(n, 0)) AS all_reads",
+        )
         .selectExpr(
             "sample_id",
             "chrom",

@@ -20,6 +20,10 @@ LOCUS = ("pos", "chrom", "ref_allele")
 VARIANT = (*LOCUS, "alt_allele")
 CALL = (*FILE, "chrom", "pos", "ref_allele", "alt_alleles", "gt")
 
+# Changes of a single base, as the old base followed by the new one.
+TRANSITIONS = ("AG", "CT", "GA", "TC")
+TRANSVERSIONS = ("AC", "AT", "CA", "CG", "GC", "GT", "TA", "TG")
+
 
 def cohort_samples(records: DataFrame) -> DataFrame:
     """The distinct ``sample_id`` of the records."""
@@ -60,12 +64,8 @@ def dosage_rows(records: DataFrame, samples: DataFrame) -> DataFrame:
                 f"collect_list({entry}) FILTER (WHERE dosage IS NULL AND alt_no = 0) AS missing",
             )
         )
-        .select(
-            *VARIANT,
-            F.concat(
-                "carriers", F.flatten(F.collect_list("missing").over(Window.partitionBy(*LOCUS)))
-            ).alias("entries"),
-        )
+        .withColumn("missing", F.flatten(F.collect_list("missing").over(Window.partitionBy(*LOCUS))))
+        .selectExpr(*VARIANT, "concat(carriers, missing) AS entries")
     )
 
 
@@ -91,8 +91,7 @@ def allele_frequencies(records: DataFrame) -> DataFrame:
 
 def sample_variant_qc(records: DataFrame) -> DataFrame:
     """Per sample: missing, heterozygous and homozygous calls, depth, and the kinds of variant it carries."""
-    dosages = _record_dosages(current_records(records, "dp"))
-    single_bases = "concat(ref_allele, alt_allele)"
+    dosages = _record_dosages(current_records(records, "dp")).withColumn("change", F.concat("ref_allele", "alt_allele"))
     return (
         dosages.withColumn("n_carriers", F.count_if(F.col("dosage") > 0).over(Window.partitionBy(*VARIANT)))
         .groupBy("sample_id")
@@ -104,8 +103,8 @@ def sample_variant_qc(records: DataFrame) -> DataFrame:
                 "count_if(alt_no = 0 AND entries[0] = entries[1] AND entries[0] > 0) AS n_hom",
                 "avg(dp) FILTER (WHERE alt_no = 0) AS mean_dp",
                 "count_if(dosage > 0 AND length(ref_allele) != length(alt_allele)) AS n_indels",
-                f"count_if(dosage > 0 AND {single_bases} IN ('AG', 'GA', 'CT', 'TC')) AS n_transitions",
-                f"count_if(dosage > 0 AND {single_bases} IN ('AC', 'CA', 'AT', 'TA', 'CG', 'GC', 'GT', 'TG')) AS n_transversions",
+                f"count_if(dosage > 0 AND change IN {TRANSITIONS}) AS n_transitions",
+                f"count_if(dosage > 0 AND change IN {TRANSVERSIONS}) AS n_transversions",
                 "count_if(dosage > 0 AND n_carriers = 1) AS n_private",
             )
         )
@@ -143,27 +142,32 @@ def rerun_concordance(records: DataFrame) -> DataFrame:
 def merge_cohort(records: DataFrame) -> DataFrame:
     """One row per locus with common allele numbers, and the ``genotypes`` of all samples in order of id."""
     samples, n_samples = roster(cohort_samples(records))
+    call = F.struct(
+        "member_no",
+        F.split("alt_alleles", ",").alias("alts"),
+        genotype_entries().alias("entries"),
+        F.expr("if(contains(gt, '|'), '|', '/') AS separator"),
+    )
+    by_length = "transform(array_distinct(flatten(calls.alts)), alt -> named_struct('length', length(alt), 'alt', alt))"
     loci = (
         current_records(records)
         .join(samples, "sample_id")
-        .withColumns(
-            {"alts": F.split("alt_alleles", ","), "entries": genotype_entries(), "phased": F.col("gt").contains("|")}
-        )
+        .repartition(*LOCUS)
         .groupBy(*LOCUS)
-        .agg(F.expr("sort_array(collect_list(struct(member_no, alts, entries, phased))) AS calls"))
-        .withColumn(
-            "merged",
-            F.expr(
-                "sort_array(transform(array_distinct(flatten(calls.alts)), alt -> named_struct('length', length(alt), 'alt', alt))).alt"
-            ),
-        )
+        .agg(F.sort_array(F.collect_list(call)).alias("calls"))
+        .withColumn("merged", F.expr(f"sort_array({by_length}).alt"))
     )
-    renumbered = """array_join(transform(call.entries, entry -> string(if(entry = 0, 0, array_position(merged, get(call.alts, entry - 1))))),
-                               if(call.phased, '|', '/'), '.')"""
-    # Each call brings the placeholders of the absent samples before it, which keeps the work linear.
-    absent = f"array_repeat('{MISSING_GENOTYPE}', {{until}} - coalesce(get(calls, {{calls_before}} - 1).member_no, -1) - 1)"
-    genotypes = f"""concat(flatten(transform(calls, (call, i) -> array_append({absent.format(until='call.member_no', calls_before='i')}, {renumbered}))),
-                           {absent.format(until=n_samples, calls_before='size(calls)')})"""
+
+    def absent_samples(n_calls: str, next_member: str) -> str:
+        """Placeholders from the last of some calls up to a sample. Filling gaps keeps the work linear."""
+        last_member = f"coalesce(get(calls, {n_calls} - 1).member_no, -1)"
+        return f"array_repeat('{MISSING_GENOTYPE}', {next_member} - {last_member} - 1)"
+
+    number = "if(entry = 0, 0, array_position(merged, get(call.alts, entry - 1)))"
+    renumbered = f"array_join(transform(call.entries, entry -> string({number})), call.separator, '.')"
+    through_each_call = f"(call, no) -> array_append({absent_samples('no', 'call.member_no')}, {renumbered})"
+    after_last_call = absent_samples("size(calls)", str(n_samples))
+    genotypes = f"concat(flatten(transform(calls, {through_each_call})), {after_last_call})"
     return loci.selectExpr(
         "chrom",
         "pos",
@@ -179,7 +183,8 @@ def gene_variant_burden(records: DataFrame, features: DataFrame) -> DataFrame:
 
     Overlaps are found once per distinct range of the calls and of the genes, not once per sample.
     """
-    shifts = "exists(entries, entry -> entry > 0 AND (length(get(split(alt_alleles, ','), entry - 1)) - length(ref_allele)) % 3 != 0)"
+    length_change = "length(get(split(alt_alleles, ','), entry - 1)) - length(ref_allele)"
+    shifts = f"exists(entries, entry -> entry > 0 AND ({length_change}) % 3 != 0)"
     calls = materialize(
         current_records(records)
         .where(is_variant_call())

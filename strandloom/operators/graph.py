@@ -65,6 +65,12 @@ def step_offsets(graph: Graph) -> DataFrame:
     return located.selectExpr("path", "step_no", "node_id", "rev", "start_pos", "start_pos + node_len AS end_pos")
 
 
+def number_steps(steps: DataFrame) -> DataFrame:
+    """The steps of a new graph, from rows that know their offsets but not their ``step_no``."""
+    numbered = ordered.running_totals(materialize(steps), ["path"], "start_pos", {"step_no": "1"})
+    return materialize(numbered.select("path", "step_no", "node_id", "rev", "start_pos", "end_pos"))
+
+
 def genomes(graph: Graph) -> DataFrame:
     """The distinct genomes that have a path."""
     return graph.steps.select(path_genome()).distinct()
@@ -112,9 +118,9 @@ def visited_nodes(graph: Graph) -> DataFrame:
 
 def path_crossings(steps: DataFrame) -> DataFrame:
     """The path and canonical edge of every two successive steps."""
-    bucket = f"step_no div {ordered.SPAN}"
+    bucket = f"step_no div {ordered.BUCKET_WIDTH}"
     # A bucket's first step also closes the bucket before it, so that one window finds every pair.
-    buckets = f"if(step_no % {ordered.SPAN} = 0, array({bucket} - 1, {bucket}), array({bucket}))"
+    buckets = f"if(step_no % {ordered.BUCKET_WIDTH} = 0, array({bucket} - 1, {bucket}), array({bucket}))"
     along = Window.partitionBy("path", "bucket").orderBy("step_no")
     return (
         steps.selectExpr("path", "step_no", "node_id", "rev", f"explode({buckets}) AS bucket")
@@ -241,7 +247,7 @@ def walk_fingerprints(graph: Graph) -> DataFrame:
     """Each path's steps, length, the MD5 of its walk text and how many of its step pairs no edge joins."""
     texts = (
         graph.steps.withColumn("text", step_text("node_id", "rev"))
-        .groupBy("path", F.expr(f"step_no div {ordered.SPAN} AS bucket"))
+        .groupBy("path", F.expr(f"step_no div {ordered.BUCKET_WIDTH} AS bucket"))
         .agg(ordered.joined_text("step_no", "text").alias("text"))
     )
     unlinked = (
@@ -264,11 +270,11 @@ def verify_paths(graph: Graph, sequences: DataFrame) -> DataFrame:
     primary = replace(graph, steps=graph.steps.where(path_hap() == 0))
     spelled = retile(spelled_steps(primary).select(*path_parts(), "start_pos", "seq"), contig)
     assembled = retile(sequences.withColumn("seq", F.upper("seq")), contig)
-    differing = "if(spelled != assembled, zip_with(split(spelled, ''), split(assembled, ''), (a, b) -> a != b), array())"
+    letter_by_letter = "zip_with(split(spelled, ''), split(assembled, ''), (a, b) -> a != b)"
     totals = (
         spelled.withColumnRenamed("seq", "spelled")
         .join(assembled.withColumnRenamed("seq", "assembled"), ["start_pos", *contig], "full")
-        .withColumn("differing", F.expr(differing))
+        .withColumn("differing", F.expr(f"if(spelled != assembled, {letter_by_letter}, array())"))
         .groupBy(*contig)
         .agg(
             *columns(

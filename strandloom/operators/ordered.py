@@ -1,6 +1,6 @@
 """Order-dependent operators for groups too long for one task, such as the steps of a chromosome.
 
-A plain window sends a whole group to one task. These cut each group into buckets of ``SPAN``
+A plain window sends a whole group to one task. These cut each group into buckets of ``BUCKET_WIDTH``
 positions, work inside the buckets in parallel, and settle what crosses a border in a second window
 that sees at most two rows per bucket.
 """
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from strandloom.execution import materialize
 
-SPAN = 1 << 14
+BUCKET_WIDTH = 1 << 14
 
 _BORDER = -1
 _ROW_ID_BITS = 33
 
 
 def _bucketed(rows: DataFrame, position: str) -> DataFrame:
-    return rows.withColumn("_bucket", F.expr(f"({position}) div {SPAN}"))
+    return rows.withColumn("_bucket", F.expr(f"({position}) div {BUCKET_WIDTH}"))
 
 
 def _over(keys: Sequence[str], order: str, frame: str = "") -> str:

@@ -27,7 +27,8 @@ def _node_owners(graph: Graph) -> DataFrame:
 
 def core_and_private_sequence(graph: Graph) -> DataFrame:
     """Each genome's nodes and bases by how many genomes share them: ``private``, ``shell`` or ``core``."""
-    category = f"CASE n_sharing WHEN {genomes(graph).count()} THEN 'core' WHEN 1 THEN 'private' ELSE 'shell' END AS category"
+    n_genomes = genomes(graph).count()
+    category = f"CASE n_sharing WHEN {n_genomes} THEN 'core' WHEN 1 THEN 'private' ELSE 'shell' END AS category"
     return (
         _node_owners(graph)
         .selectExpr("node_len", "size(owners) AS n_sharing", "inline(owners)")

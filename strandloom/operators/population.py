@@ -83,7 +83,8 @@ def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_perce
         return pa.table([pa.repeat(key[1], pairs.shape[1]), *pairs], ["chrom", *names])
 
     stretch = f"floor(pos / {max_distance})"
-    exact = "CAST({} AS decimal(16, 0))".format
+    # Tasks test the threshold in floating point with a margin; decimals settle it exactly.
+    xy, xx, yy = (F.col(name).cast("decimal(16, 0)") for name in ("covariance", "variance_a", "variance_b"))
     return (
         dosage_rows(records, samples)
         .groupBy("pos", "chrom")
@@ -92,9 +93,7 @@ def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_perce
         .selectExpr("chrom", "pos", "entries", f"explode(array({stretch} - 1, {stretch})) AS stretch")
         .groupBy("stretch", "chrom")
         .applyInArrow(compare, ", ".join(["chrom string", *(f"{name} bigint" for name in names)]))
-        .where(
-            f"100 * {exact('covariance')} * {exact('covariance')} >= {min_r2_percent} * {exact('variance_a')} * {exact('variance_b')}"
-        )
+        .where(100 * xy * xy >= min_r2_percent * xx * yy)
         .selectExpr(
             "chrom", "pos_a", "pos_b", "n_samples", "pow(covariance, 2) / (double(variance_a) * variance_b) AS r2"
         )
@@ -112,7 +111,8 @@ class SampleProducts:
         self.spark = records.sparkSession
         self.samples, self.size = roster(cohort_samples(records))
         known = "array_compact(entries.value)"
-        mean = f"try_divide(aggregate({known}, 0D, (total, dosage) -> total + dosage), {self.size} - size(entries) + size({known}))"
+        n_called = f"{self.size} - size(entries) + size({known})"
+        mean = f"try_divide(aggregate({known}, 0D, (total, dosage) -> total + dosage), {n_called})"
         rows = dosage_rows(records, self.samples).selectExpr("entries", f"{mean} AS mean")
         if self.size <= MAX_LOCAL_SAMPLES:
             self.local = local_matrix(pair_sums(rows, self.size, {"dot": product}), self.size, "dot")
@@ -233,7 +233,7 @@ def _k_means(products: SampleProducts, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sample_clusters(records: DataFrame, n_clusters: int = 3) -> DataFrame:
-    """Group samples by k-means. A cluster is named after its first sample; missing dosages take their variant's mean."""
+    """Group samples by k-means, naming a cluster after its first sample. Missing dosages take the variant's mean."""
     products = SampleProducts(records)
     result = np.empty((0, 2))
     if products.size:

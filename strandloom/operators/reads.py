@@ -49,7 +49,10 @@ def read_quality_profile(reads: DataFrame) -> DataFrame:
                     {"sample_id": pa.repeat(sample_id, n_cycles), "mate": pa.repeat(mate, n_cycles), **counts}
                 )
 
-    partial = "sample_id string, mate int, cycle int, n_bases long, quality long, n_q30 long, n_gc long, n_ambiguous long"
+    partial = (
+        "sample_id string, mate int, cycle int, "
+        "n_bases bigint, quality bigint, n_q30 bigint, n_gc bigint, n_ambiguous bigint"
+    )
     usable = reads.where("octet_length(seq) = octet_length(qual) AND seq != ''").select(
         "sample_id", "mate", "seq", "qual"
     )

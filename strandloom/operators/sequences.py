@@ -20,8 +20,8 @@ def cut_at_tiles(pieces: DataFrame, size: int) -> DataFrame:
     """Cut pieces wherever they cross a multiple of ``size``. Other columns are repeated."""
     head = f"int({size} - start_pos % {size})"
     # One regular expression cuts in linear time; each substr would scan from the start again.
-    parts = f"""if(octet_length(seq) <= {head}, array(seq),
-                   array_prepend(regexp_extract_all(substr(seq, {head} + 1), '(?s).{{1,{size}}}', 0), left(seq, {head})))"""
+    rest = f"regexp_extract_all(substr(seq, {head} + 1), '(?s).{{1,{size}}}', 0)"
+    parts = f"if(octet_length(seq) <= {head}, array(seq), array_prepend({rest}, left(seq, {head})))"
     others = [name for name in pieces.columns if name not in ("start_pos", "seq")]
     return pieces.selectExpr(*others, "start_pos", f"posexplode({parts}) AS (_part, seq)").selectExpr(
         *others, f"greatest(start_pos, (start_pos div {size} + _part) * {size}) AS start_pos", "seq"

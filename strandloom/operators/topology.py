@@ -5,8 +5,19 @@ from pyspark.sql import functions as F
 
 from strandloom.execution import materialize
 from strandloom.functions.columns import columns
-from strandloom.functions.walks import on_genome
-from strandloom.operators.graph import Graph, known_edges, node_lengths, path_crossings, visited_nodes
+from strandloom.functions.dna import oriented
+from strandloom.functions.walks import canonical_edge, on_genome
+from strandloom.operators.graph import (
+    Graph,
+    known_edges,
+    node_lengths,
+    number_steps,
+    path_crossings,
+    step_offsets,
+    visited_nodes,
+)
+from strandloom.operators.ordered import joined_text
+from strandloom.operators.sequences import TILE
 from strandloom.operators.traversal import Blocks, connected_components, nearest_sources
 from strandloom.schemas import EDGE
 
@@ -100,6 +111,7 @@ def _look_ahead(links: DataFrame, lengths: DataFrame) -> DataFrame:
         )
     )
     closed = open_walks.limit(0)
+    far_low = "struct(far.low.step, far.low.node_len, bp + far.low.bp AS bp)"
     while not open_walks.isEmpty():
         onward = open_walks.unionByName(closed).selectExpr("here AS via", "struct(there, bp, low) AS far")
         for _ in range(_JUMPS_PER_PASS):
@@ -112,7 +124,7 @@ def _look_ahead(links: DataFrame, lengths: DataFrame) -> DataFrame:
                     "here",
                     "if(far.low.step = low.step, NULL, far.there) AS there",
                     "bp + coalesce(far.bp, 0) AS bp",
-                    "if(abs(far.low.step) < abs(low.step), struct(far.low.step, far.low.node_len, bp + far.low.bp AS bp), low) AS low",
+                    f"if(abs(far.low.step) < abs(low.step), {far_low}, low) AS low",
                     "ring OR far.low.step <=> low.step AS ring",
                 )
             )
@@ -151,3 +163,46 @@ def compact_chains(graph: Graph) -> DataFrame:
                     ELSE coalesce(left.bp, 0) + node_len + coalesce(right.bp, 0) END AS chain_bp""",
         )
     )
+
+
+def compact_graph(graph: Graph) -> Graph:
+    """Merge unbranched chains into longer nodes. Every path spells what it did, in fewer steps.
+
+    The nodes that start within the same ``TILE`` bases of a chain become one, under their smallest id.
+    """
+    per_node = f"OVER (PARTITION BY chain_id, start_pos div {TILE})"
+    members = materialize(
+        compact_chains(graph).selectExpr(
+            "node_id",
+            "start_pos AS place",
+            f"""struct(min(node_id) {per_node} AS id, rev,
+                       start_pos = min(start_pos) {per_node} AS is_first,
+                       start_pos = max(start_pos) {per_node} AS is_last) AS merged""",
+        )
+    )
+
+    def enters(merged: str, rev: str) -> str:
+        return f"if(({rev}) = {merged}.rev, {merged}.is_first, {merged}.is_last)"
+
+    nodes = (
+        graph.nodes.join(members, "node_id")
+        .withColumn("seq", oriented("seq", "merged.rev"))
+        .groupBy(F.col("merged.id").alias("node_id"))
+        .agg(joined_text("place", "seq").alias("seq"))
+    )
+    edges = (
+        graph.edges.join(members.selectExpr("node_id AS src", "merged AS a"), "src")
+        .join(members.selectExpr("node_id AS dst", "merged AS b"), "dst")
+        .where(f"{enters('a', 'NOT src_rev')} AND {enters('b', 'dst_rev')}")
+        .select(*canonical_edge("a.id", "(src_rev != a.rev)", "b.id", "(dst_rev != b.rev)"))
+        .distinct()
+    )
+    steps = (
+        step_offsets(graph)
+        .join(members, "node_id")
+        .where(enters("merged", "rev"))
+        .selectExpr("path", "merged.id AS node_id", "rev != merged.rev AS rev", "start_pos")
+        .join(node_lengths(nodes), "node_id")
+        .withColumn("end_pos", F.expr("start_pos + node_len"))
+    )
+    return Graph(nodes, edges, number_steps(steps))

@@ -9,7 +9,7 @@ from strandloom.execution import materialize
 from strandloom.operators import cohort
 from strandloom.operators.call_filter import CallModel, call_features, fit_call_model, held_out_quality
 from strandloom.sources.stores import SampleStore
-from strandloom.sources.vcf import write_vcf
+from strandloom.sources.vcf import read_vcfs, write_vcf
 from strandloom.storage import Storage
 
 
@@ -28,6 +28,12 @@ def merge_delivery(records: DataFrame, store: SampleStore) -> None:
         store.put(newer, records=records.join(newer, list(cohort.FILE), "left_semi").distinct())
 
 
+def load_vcf_files(folder: str, store: SampleStore) -> DataFrame:
+    """Merge the VCF files below a folder, such as a calling job's, into a cohort's store, and return its records."""
+    merge_delivery(materialize(read_vcfs(store.spark, folder)), store)
+    return store.read("records")
+
+
 def merge_cohort_vcf(records: DataFrame, vcf_path: str) -> DataFrame:
     """Write the samples' current records as one VCF with a column per sample, and return its records."""
     merged = materialize(cohort.merge_cohort(records))

@@ -10,7 +10,7 @@ from strandloom.operators import samples
 from strandloom.sources.fastq import read_fastq
 from strandloom.sources.listing import list_files
 from strandloom.sources.sheets import read_sample_sheet, write_sample_sheet
-from strandloom.sources.stores import read_store
+from strandloom.sources.stores import fastq_store
 from strandloom.sources.task_files import beside
 
 log = logging.getLogger(__name__)
@@ -56,5 +56,5 @@ def load_reads(spark: SparkSession, sheet_path: str, store_dir: str) -> DataFram
         .withColumn("fault", F.expr("coalesce(fault, if(file_error IS NULL, NULL, 'malformed'))"))
     )
     sound = report.where("fault IS NULL")
-    read_store(spark, store_dir).put(sound, reads=samples.sample_reads(reads, sound))
+    fastq_store(spark, store_dir).put(sound, reads=samples.sample_reads(reads, sound))
     return report

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.execution import output_folder
-from strandloom.operators import annotation, hierarchy
+from strandloom.operators import annotation, hierarchy, transfer
 from strandloom.operators.features import parse_features
 from strandloom.plans import annotations
 from strandloom.plans.annotations import Transfer
@@ -71,6 +71,11 @@ def pav_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     return _transfer(spark, tables_dir, source, "type = 'gene'").write_pav_matrix(f"{folder}/pav_matrix.tsv")
 
 
+def explain_absent_genes(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:
+    """Why each absent gene is absent, which tells a real loss from a break between two contigs."""
+    return _transfer(spark, tables_dir, source, "type = 'gene'").absent_genes()
+
+
 def transfer_summary(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE
 ) -> DataFrame:
@@ -90,6 +95,6 @@ def gene_haplotypes(
 def feature_differences(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:
     """The substitutions, insertions and deletions inside every copy of a feature."""
     graph = read_graph_tables(spark, tables_dir).with_offsets()
-    return annotation.feature_differences(
+    return transfer.feature_differences(
         annotation.place_features(_features(spark, tables_dir), graph, source), graph, source
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.execution import materialize, output_folder
-from strandloom.operators import annotation, cohort, mixture, population
+from strandloom.operators import cohort, mixture, population, transfer
 from strandloom.operators.features import parse_features
 from strandloom.plans import cohort as jobs
 from strandloom.queries import REFERENCE
@@ -46,7 +46,7 @@ def gene_variant_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
 def liftover_variants(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """The cohort's variant positions on every other genome of the graph."""
     positions = cohort.current_records(_records(spark, tables_dir)).select("chrom", "pos").distinct()
-    return annotation.liftover(materialize(positions), read_graph_tables(spark, tables_dir), reference)
+    return transfer.liftover(materialize(positions), read_graph_tables(spark, tables_dir), reference)
 
 
 def sample_relatedness(spark: SparkSession, tables_dir: str) -> DataFrame:

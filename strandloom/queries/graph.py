@@ -9,6 +9,7 @@ from strandloom.operators import graph, pangenome, topology
 from strandloom.plans import graphs
 from strandloom.queries import REFERENCE
 from strandloom.sources.gfa import write_gfa
+from strandloom.sources.stores import save_graph
 from strandloom.sources.tables import read_graph_tables, read_table
 from strandloom.storage import literal_path
 
@@ -84,6 +85,15 @@ def compact_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topology.compact_chains(read_graph_tables(spark, tables_dir))
 
 
+def compact_graph(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
+    """Store the graph with its chains merged, which shrinks every later job, and describe what its paths spell."""
+    folder = output_folder(spark, "compact_graph", out_dir)
+    stored = save_graph(topology.compact_graph(read_graph_tables(spark, tables_dir)), f"{folder}/graph")
+    return graph.path_fingerprints(stored, reference)
+
+
 def core_and_private_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each genome's sequence by how many genomes share it."""
     return pangenome.core_and_private_sequence(read_graph_tables(spark, tables_dir))

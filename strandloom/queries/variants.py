@@ -32,7 +32,7 @@ def graph_variants(
 ) -> DataFrame:
     """Write ``variants.vcf`` with one haploid genotype per haplotype, and return these genotypes."""
     folder = output_folder(spark, "graph_variants", out_dir)
-    return graphs.export_variants(read_graph_tables(spark, tables_dir), reference, f"{folder}/variants.vcf")
+    return graphs.export_variants(read_graph_tables(spark, tables_dir), reference, folder)
 
 
 def structural_variants(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:

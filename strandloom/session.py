@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs have many short stages, and iterative ones repeat them: keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs add no classes at run time, and looking for some slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

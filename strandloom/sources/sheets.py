@@ -52,7 +52,7 @@ def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_genome_manifest(entries: DataFrame, path: str) -> None:
-    """Write each genome's name, a tab and its absolute ``fasta_path``. Relative paths count from the manifest's folder."""
+    """Write each genome's name, a tab and its ``fasta_path``, made absolute from the manifest's folder."""
     absolute = F.regexp_replace(beside(entries.sparkSession, path, "fasta_path"), "^file:/+", "/")
     write_file(entries.select("genome", tab_line("genome", absolute).alias("line")), path, ["genome"])
 

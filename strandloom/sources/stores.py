@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strandloom import schemas
 from strandloom.errors import MissingOutputError
@@ -86,7 +87,7 @@ class SampleStore:
         """Store the samples of ``summary``. Each must have a row in some table, and no other sample may."""
 
         def write_by_sample(name: str, folder: str) -> None:
-            rows = tables[name].to(self._empty(self._tables[name]).schema).withColumn("sample", safe_name("sample_id"))
+            rows = tables[name].to(StructType.fromDDL(self._tables[name])).withColumn("sample", safe_name("sample_id"))
             # Rebalancing gathers small samples into few files and still splits a large one.
             rows.hint("rebalance", "sample").write.partitionBy("sample").parquet(f"{folder}/{name}")
 
@@ -95,7 +96,7 @@ class SampleStore:
             together(
                 self.spark,
                 *writes,
-                lambda: summary.to(self._empty(self._summary).schema).write.parquet(f"{folder}/summary"),
+                lambda: summary.to(StructType.fromDDL(self._summary)).write.parquet(f"{folder}/summary"),
             )
 
     def read(self, table: str, skip_damaged: bool = False) -> DataFrame:
@@ -122,11 +123,8 @@ class SampleStore:
             .select("row.*")
         )
 
-    def _empty(self, schema: str) -> DataFrame:
-        return read_folders(self.spark, [], schema)
 
-
-def read_store(spark: SparkSession, folder: str) -> SampleStore:
+def fastq_store(spark: SparkSession, folder: str) -> SampleStore:
     """Loaded reads, by sample."""
     return SampleStore(spark, folder, {"reads": schemas.READS}, "sample_id string, paired boolean, n_reads bigint")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strandloom import schemas
-from strandloom.execution import materialize, scratch_path, together
+from strandloom.execution import materialize, together, write_table
 from strandloom.functions.columns import columns
 from strandloom.operators.alignments import CONFIDENT_MAPQ
 from strandloom.operators.coverage import aligned_steps, edge_coverage
@@ -24,10 +24,13 @@ _MAPPED = "(array_size(walk) > 0) IS TRUE"
 class MappingProgress:
     """Reads, mapping rate and mapping quality per sample and UTC hour."""
 
+    SCHEMA = (
+        "sample_id string, hour_start timestamp, n_reads bigint, n_mapped bigint, n_mapq30 bigint, mean_mapq double"
+    )
+
     def __init__(self, spark: SparkSession, work_dir: str):
         self._spark, self._work_dir = spark, work_dir
-        schema = "sample_id string, hour_start timestamp, n_reads bigint, n_mapped bigint, n_mapq30 bigint, mean_mapq double"
-        self._table = ChangeLog(spark, f"{work_dir}/progress", schema, ["sample_id", "hour_start"])
+        self._table = ChangeLog(spark, f"{work_dir}/progress", self.SCHEMA, ["sample_id", "hour_start"])
 
     def start(self, alignments: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Update the hours that each batch of a stream touches."""
@@ -106,26 +109,12 @@ class LiveGenotypes:
         sites = alleles.where("allele = 0").select(*SITE, "n_alleles")
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            # The batch is read once, and from then on in the caller's session, which plans adaptively.
-            landed = scratch_path(self._spark)
-            batch.write.parquet(landed)
-            added = materialize(
-                edge_coverage(aligned_steps(read_folders(self._spark, [landed], schemas.ALIGNMENTS), graph.nodes))
-            )
-            touched = added.join(edges, list(EDGE)).select("sample_id", *SITE).distinct()
-
-            def totals(wanted: DataFrame) -> DataFrame:
-                earlier = self._coverage.read(before=batch_id, matching=wanted.select("sample_id", *EDGE))
-                return earlier.unionByName(added).groupBy("sample_id", *EDGE).agg(F.sum("n_reads").alias("n_reads"))
-
-            support = allele_support(totals(touched.join(edges, list(SITE))), edges).join(
-                touched, touched.columns, "left_semi"
-            )
-            together(
-                self._spark,
-                lambda: self._coverage.apply(totals(added), batch_id),
-                lambda: self._genotypes.apply(genotype(support.join(sites, list(SITE))), batch_id),
-            )
+            with Storage(self._spark).staging_folder(self._work_dir) as scratch:
+                # The batch is read once, and from then on in the caller's session, which plans adaptively.
+                batch.write.parquet(f"{scratch}/alignments")
+                landed = read_folders(self._spark, [f"{scratch}/alignments"], schemas.ALIGNMENTS)
+                added = write_table(edge_coverage(aligned_steps(landed, graph.nodes)), f"{scratch}/edges")
+                self._add(added, edges, sites, batch_id)
 
         fresh = alignments.select(*READ, "walk", "walk_start", "walk_end").dropDuplicates(list(READ))
         return start(self._spark, fresh.writeStream.foreachBatch(update), self._work_dir, pace)
@@ -137,3 +126,18 @@ class LiveGenotypes:
     def read_coverage(self) -> DataFrame:
         """The stored edge coverage."""
         return self._coverage.read()
+
+    def _add(self, added: DataFrame, edges: DataFrame, sites: DataFrame, batch_id: int) -> None:
+        def totals(wanted: DataFrame) -> DataFrame:
+            """Starting from the table as it was before this batch makes a replay give the same sums."""
+            earlier = self._coverage.read(before=batch_id, matching=wanted.select("sample_id", *EDGE))
+            return earlier.unionByName(added).groupBy("sample_id", *EDGE).agg(F.sum("n_reads").alias("n_reads"))
+
+        touched = added.join(edges, list(EDGE)).select("sample_id", *SITE).distinct()
+        support = allele_support(totals(touched.join(edges, list(SITE))), edges)
+        calls = genotype(support.join(touched, touched.columns, "left_semi").join(sites, list(SITE)))
+        together(
+            self._spark,
+            lambda: self._coverage.apply(totals(added), batch_id),
+            lambda: self._genotypes.apply(calls, batch_id),
+        )

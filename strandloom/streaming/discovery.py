@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strandloom import schemas
-from strandloom.execution import materialize, together
+from strandloom.execution import write_table
 from strandloom.functions.filenames import file_name, name_family
 from strandloom.operators.samples import discover_samples
+from strandloom.storage import Storage
 from strandloom.streaming.changelog import ChangeLog
 from strandloom.streaming.feeds import CATCH_UP, Pace, start
 
@@ -38,19 +39,21 @@ class LiveSheet:
         return self._sheet.read().drop("family")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        family = name_family(file_name("path")).alias("family")
         newest = batch.groupBy("path").agg(F.max(F.struct("modified_at", "is_dir", "size_bytes")).alias("entry"))
-        arrived = newest.select("path", "entry.*", name_family(file_name("path")).alias("family"))
-        families = batch.select(name_family(file_name("path")).alias("family")).distinct()
-        known = self._listing.read(before=batch_id, matching=families).join(batch, "path", "left_anti")
-        files, _ = together(
-            self._spark, lambda: materialize(known.unionByName(arrived)), lambda: self._listing.apply(arrived, batch_id)
-        )
-
-        samples = discover_samples(files)
-        for cell in ("r1", "r2"):
-            samples = samples.join(files.selectExpr(f"path AS {cell}", f"modified_at AS {cell}_at"), cell, "left")
-        listed = self._sheet.read(before=batch_id, matching=families).select("sample_id")
-        changes = samples.join(listed, "sample_id", "full").withColumns(
-            {"ready_at": F.greatest("r1_at", "r2_at"), "family": name_family("sample_id"), "deleted": F.isnull("r1")}
-        )
-        self._sheet.apply(changes, batch_id)
+        self._listing.apply(newest.select("path", "entry.*", family), batch_id)
+        families = batch.select(family).distinct()
+        with Storage(self._spark).staging_folder(self._work_dir) as scratch:
+            files = write_table(self._listing.read(matching=families), f"{scratch}/files")
+            listed = self._sheet.read(before=batch_id, matching=families)
+            self._sheet.apply(_sheet_changes(files, listed), batch_id)
+
+
+def _sheet_changes(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The samples that some files give, and a deletion for each sample that was ``listed`` and is gone."""
+    samples = discover_samples(files)
+    for cell in ("r1", "r2"):
+        samples = samples.join(files.selectExpr(f"path AS {cell}", f"modified_at AS {cell}_at"), cell, "left")
+    return samples.join(listed.select("sample_id"), "sample_id", "full").withColumns(
+        {"ready_at": F.greatest("r1_at", "r2_at"), "family": name_family("sample_id"), "deleted": F.isnull("r1")}
+    )

@@ -9,7 +9,7 @@ from tests.worlds import World, arrow_table, write_tables
 
 # Sizes at which a few hundred rows cross every border that real data crosses at scale.
 SMALL_LIMITS = [
-    (ordered, "SPAN", 8),
+    (ordered, "BUCKET_WIDTH", 8),
     (intervals, "BIN_WIDTH", 32),
     (intervals, "MERGE_WIDTH", 128),
     (assemblies, "BUCKET_KMERS", 400),
@@ -30,8 +30,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Thousands of tiny jobs: spend little time on compiling and on allocating memory.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -180,6 +180,27 @@ def pav_matrix(data):
         yield from ((gene.line_no, genome, gene.id, int(genome in carriers), len(carriers)) for genome in data.genomes)
 
 
+def explain_absent_genes(data):
+    for gene in genes(data):
+        length = gene.end - gene.start
+        for genome in set(data.genomes) - {"ref"}:
+            there = [copy for copy in copies(data, gene) if genome_of(copy.path) == genome]
+            if not there:
+                yield gene.line_no, genome, gene.id, "missing", length, 0, None, None, None
+            elif not any(copy.accepted for copy in there):
+                best = min(there, key=lambda copy: (-copy.shared, copy.path, copy.start))
+                by_haplotype = grouped(there, lambda copy: haplotype_of(copy.path)).values()
+                total = max(sum(copy.shared for copy in found) for found in by_haplotype)
+                reason = (
+                    "interrupted"
+                    if 5 * best.shared >= 4 * length
+                    else "split"
+                    if 5 * total >= 4 * length
+                    else "partial"
+                )
+                yield gene.line_no, genome, gene.id, reason, length, best.shared, best.path, best.start, best.end
+
+
 def transfer_summary(data):
     for genome in set(data.genomes) - {"ref"}:
         for kind, group in grouped(placed(data), lambda feature: feature.type).items():

@@ -152,7 +152,7 @@ def assembly_differences(data):
 
 
 def _check_new_paths(data, names, reference, rows):
-    """``rows`` of ``(path, length, seq_md5, shared_bp)`` must spell the named genomes and share their anchored bases."""
+    """Rows ``(path, length, seq_md5, shared_bp)`` must spell the named genomes and share their anchored bases."""
     expected = {
         (f"{genome}#0#{contig}", len(seq), md5(seq))
         for (genome, contig), seq in data.contigs.items()

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, groupby
 from statistics import mean
 
-from tests.models.dataset import contig_of, edges_of, genome_of, grouped, haplotype_of, revcomp, walk_of, walk_text
+from tests.models.dataset import contig_of, edges_of, genome_of, grouped, haplotype_of, md5, revcomp, walk_of, walk_text
 
 
 def describe_graph(data):
@@ -153,6 +153,14 @@ def compact_chains(data):
         )
 
 
+def compact_graph(data):
+    merged = grouped(compact_chains(data), lambda row: (row[1], row[3] // 1024))
+    kept = {min(members)[0] for members in merged.values()}
+    for path, steps in data.paths.items():
+        shared = sum(step.end - step.start for step in steps if step.node in data.ref_visits)
+        yield path, steps[-1].end, md5(data.spelled[path]), sum(step.node in kept for step in steps), shared
+
+
 def _node_sets(data):
     return {
         genome: {step.node for step in steps}

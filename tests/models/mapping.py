@@ -189,7 +189,7 @@ def _word_places(data):
 
 @cache
 def best_spots(data, seq):
-    """The fewest mismatches, up to two, with which any path or its mirror spells a read, and all spots that have them."""
+    """The fewest mismatches, up to two, with which a path or its mirror spells a read, and all such spots."""
     spots = defaultdict(set)
     for rev, text in ((False, seq.upper()), (True, revcomp(seq.upper()))):
         # Two mismatches leave one of three words intact.
@@ -206,7 +206,7 @@ def best_spots(data, seq):
 
 
 def mapping_accuracy(data, rows):
-    """The shares of mappable reads that are found, of unique ones that are confident and of ambiguous ones that are not."""
+    """The shares of mappable reads found, of unique ones that are confident and of ambiguous ones that are not."""
     results, mates, outcomes = (
         {row[:3]: row for row in rows},
         Counter(read[:2] for read in data.fastq_reads),

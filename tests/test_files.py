@@ -8,7 +8,7 @@ import pytest
 from strandloom.errors import InputError
 from strandloom.plans import graphs, samples
 from strandloom.sources import fasta, fastq, listing, sheets, text
-from strandloom.sources.stores import read_store
+from strandloom.sources.stores import fastq_store
 from tests.comparing import assert_same_rows, rows_of
 from tests.models.dataset import md5
 
@@ -131,7 +131,7 @@ def test_a_broken_fastq_file_fails_only_its_own_sample(spark, tmp_path):
     assert_same_rows(report.select("sample_id", "fault"), [(row.partition(",")[0], fault) for row, fault in cases])
     assert_same_rows(report.where("file_error IS NOT NULL").select("sample_id"), [("absent",), ("cut",), ("short",)])
     assert_same_rows(
-        read_store(spark, f"{tmp_path}/store").read("reads").groupBy("sample_id").count(),
+        fastq_store(spark, f"{tmp_path}/store").read("reads").groupBy("sample_id").count(),
         [("paired", 6), ("single", 3)],
     )
 
@@ -141,7 +141,7 @@ def test_a_broken_fastq_file_fails_only_its_own_sample(spark, tmp_path):
     [
         ("SampleID, R1, R2\r\n001, a.fq, b.fq\r\n1,a.fq,  \r\n", [(2, "001", "a.fq", "b.fq"), (3, "1", "a.fq", None)]),
         (
-            '﻿R1,a.note,SampleID\n"x,""y"".fq","two\nlines",s \nshort.fq\n',
+            '\ufeffR1,a.note,SampleID\n"x,""y"".fq","two\nlines",s \nshort.fq\n',
             [(2, "s ", 'x,"y".fq', None), (3, None, "short.fq", None)],
         ),
     ],
@@ -169,8 +169,9 @@ def test_samples_are_discovered_in_a_folder_with_hidden_and_empty_files(spark, t
         and not (tmp_path / "none.csv").exists()
     )
 
-    names = "a/A_1_clean.fq.gz a/A_2_clean.fq.gz b/A.fastq.gz a/B_1_clean.fq.gz b/B_2_clean.fq.gz a/D.clean.fq.gz a/E.clean.fq".split()
-    names += "a/F_1_clean.fq.gz a/F_2_clean.fq.gz b/F_1_clean.fq.gz a/G.fastq a-b/G.fq a/notes.txt a/H.FQ _x/.y/z/.h,1.fq".split()
+    names = """a/A_1_clean.fq.gz a/A_2_clean.fq.gz b/A.fastq.gz a/B_1_clean.fq.gz b/B_2_clean.fq.gz
+        a/D.clean.fq.gz a/E.clean.fq a/F_1_clean.fq.gz a/F_2_clean.fq.gz b/F_1_clean.fq.gz
+        a/G.fastq a-b/G.fq a/notes.txt a/H.FQ _x/.y/z/.h,1.fq""".split()
     for name in names:
         (archive / name).parent.mkdir(parents=True, exist_ok=True)
         (archive / name).touch()

@@ -8,6 +8,7 @@ import pytest
 from strandloom import schemas
 from strandloom.errors import InputError, MissingOutputError
 from strandloom.operators.nesting import nested_sites
+from strandloom.operators.topology import compact_graph
 from strandloom.plans import graphs
 from strandloom.sources import gfa
 from strandloom.sources.stores import load_graph, load_index
@@ -45,10 +46,10 @@ def test_statistics_and_path_list_are_written(table, tmp_path):
 
 
 def test_variants_between_genomes_are_written_with_padding_for_indels(table, tmp_path):
-    graphs.export_variants(make_graph(table), "ref", tmp_path / "out.vcf")
-    assert (tmp_path / "out.vcf").read_text().startswith("##fileformat=VCF")
-    assert "##contig=<ID=chr1,length=29>\n" in (tmp_path / "out.vcf").read_text()
-    assert vcf_rows(tmp_path / "out.vcf") == [
+    graphs.export_variants(make_graph(table), "ref", tmp_path)
+    assert (tmp_path / "variants.vcf").read_text().startswith("##fileformat=VCF")
+    assert "##contig=<ID=chr1,length=29>\n" in (tmp_path / "variants.vcf").read_text()
+    assert vcf_rows(tmp_path / "variants.vcf") == [
         "#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT gA#0 gB#0",
         "chr1 7 . G T . . . GT 1 0",
         "chr1 13 . ACCGG A . . . GT 1 0",
@@ -133,13 +134,21 @@ def test_adding_genomes_keeps_old_sequence_and_edges(spark, world_dir, tmp_path)
     assert off_paths(merged) == off_paths(old)
 
 
+def test_a_chain_with_a_flipped_node_is_merged_and_keeps_its_outer_edges(table):
+    nodes = {5: "AA", 3: "CG", 4: "GGT", 1: "C", 2: "T", 6: "A"}
+    merged = in_memory(compact_graph(make_graph(table, nodes, {"a#0#c": ">5<3>4>1>6", "b#0#c": "<6<2<4>3<5"})))
+    assert merged.nodes == {3: "ACCCGTT", 1: "C", 2: "T", 6: "A"}
+    assert merged.spelled == {"a#0#c": "AACGGGTCA", "b#0#c": "TAACCCGTT"}
+    assert sorted(merged.graph_edges) == sorted(merged.crossed_edges)
+
+
 def test_jobs_fail_clearly_without_their_reference_or_stored_input(spark, table, tmp_path):
     sequences = table([("a", "c", 0, "ACGT"), ("b", "c", 0, "ACGT")], schemas.SEQUENCES)
     for reference in ("ref", "b"):
         with pytest.raises(InputError, match=reference):
             graphs.build_graph(table([("ref", "x"), ("a", "y")], ENTRIES), sequences, reference, tmp_path)
     with pytest.raises(InputError, match="REF"):
-        graphs.export_variants(make_graph(table), "REF", tmp_path / "out.vcf")
+        graphs.export_variants(make_graph(table), "REF", tmp_path)
     with pytest.raises(InputError, match="gC"):
         graphs.extract_subgraph(make_graph(table), "ref", ["gC"], tmp_path)
     for load in (load_graph, load_index):

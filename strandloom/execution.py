@@ -62,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped by some key for a join with rows in which that key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle of their own. Left as it
+    is, the table would keep its partitions, and every row with the hot key would go to one task.
+    """
+    return table.hint("rebalance")
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -18,13 +18,21 @@ def phred_likelihoods(depths: str, error: float) -> Column:
     alleles matter, so the work per genotype does not grow with the number of alleles.
     """
 
-    def per_read(copies: int) -> str:
-        return f"10 * log10(1 + {(1 - error) * copies / 2 / error!r}D * size({depths}))"
+    def per_read(copies: int, n_alleles: str = f"size({depths})") -> str:
+        return f"10 * log10(1 + {(1 - error) * copies / 2 / error!r}D * {n_alleles})"
 
     gains = f"""flatten(transform({depths}, (high, b) -> transform(slice({depths}, 1, b + 1), (low, a) ->
                     if(a = b, high * {per_read(2)}, (low + high) * {per_read(1)}))))"""
     relative = "zip_with(gains, array_repeat(array_max(gains), size(gains)), (gain, best) -> floor(best - gain + 0.5D))"
-    return F.expr(f"transform(array({gains}), gains -> {relative})[0]")
+    # Most sites have two alleles. Spelled out, their case is compiled, whereas lambdas are interpreted.
+    ref, alt = f"{depths}[0]", f"{depths}[1]"
+    three_gains = (
+        f"{ref} * {per_read(2, '2')}",
+        f"({ref} + {alt}) * {per_read(1, '2')}",
+        f"{alt} * {per_read(2, '2')}",
+    )
+    of_two = ", ".join(f"floor(greatest({', '.join(three_gains)}) - {gain} + 0.5D)" for gain in three_gains)
+    return F.expr(f"if(size({depths}) = 2, array({of_two}), transform(array({gains}), gains -> {relative})[0])")
 
 
 def genotype_name(index: str) -> Column:

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize, together
+from strandloom.execution import materialize, splittable, together
 from strandloom.functions.columns import columns
 from strandloom.functions.walks import canonical_edge
 from strandloom.operators.coverage import aligned_steps, distinct_alignments
@@ -94,7 +94,7 @@ def project_alignments(alignments: DataFrame, graph: Graph, reference: str) -> D
     covers = "node_start < node_end"
     groups = (
         aligned_steps(alignments, graph.nodes)
-        .join(backbone(graph, reference), "node_id", "left")
+        .join(splittable(backbone(graph, reference)), "node_id", "left")
         .groupBy(*READ, *columns(f"if({covers}, contig, NULL) AS contig", f"if({covers}, rev != ref_rev, NULL) AS rev"))
         .agg(
             *columns(
@@ -110,7 +110,7 @@ def project_alignments(alignments: DataFrame, graph: Graph, reference: str) -> D
 
 def _rarer_first(pairs: DataFrame, graph: Graph) -> DataFrame:
     """Name the two positions ``rare`` and ``common``, by how often paths visit their nodes."""
-    visits = graph.steps.groupBy("node_id").count()
+    visits = splittable(graph.steps.groupBy("node_id").count())
     counted = pairs
     for side in ("a", "b"):
         counted = counted.withColumn("node_id", F.col(f"{side}.node_id")).join(
@@ -177,7 +177,8 @@ def node_distances(pairs: DataFrame, graph: Graph) -> DataFrame:
     # Two positions on one node may share a visit, and either of them may be on the earlier of two visits.
     on_one_node = f"""CASE WHEN rare_node = common_node AND n_paths > 0
                            THEN least(abs(a.offset - b.offset), {nearest("common", "rare")}) END"""
-    return named.join(_closest_layouts(named.select(*nodes).distinct(), located), nodes, "left").selectExpr(
+    layouts = _closest_layouts(named.select(*nodes).distinct(), located)
+    return named.join(splittable(layouts), nodes, "left").selectExpr(
         *pairs.columns,
         f"least({nearest('rare', 'common')}, {on_one_node}) AS distance",
         "coalesce(n_paths, 0) AS n_paths",

@@ -8,7 +8,7 @@ a span's overlap with one step of its path.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.walks import path_name, step_text
 from strandloom.operators import ordered
@@ -67,19 +67,17 @@ def _span_extents(pieces: DataFrame) -> DataFrame:
 def project_features(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
     """The nodes, and the ranges on them, that each feature covers, numbered in path order."""
     pieces = materialize(span_pieces(placed, graph, source))
-    return (
-        placed.select("line_no", *SPAN)
-        .join(_span_extents(pieces), list(SPAN))
-        .join(pieces, list(SPAN))
-        .selectExpr("line_no", "int(step_no - first_step + 1) AS piece_no", "node_id", "rev", "node_start", "node_end")
+    numbered = pieces.join(splittable(_span_extents(pieces)), list(SPAN)).selectExpr(
+        *SPAN, "int(step_no - first_step + 1) AS piece_no", "node_id", "rev", "node_start", "node_end"
     )
+    return placed.select("line_no", *SPAN).join(splittable(numbered), list(SPAN)).drop(*SPAN)
 
 
 def feature_walks(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
     """Each feature as a walk through the graph and a range on what that walk spells."""
     pieces = materialize(span_pieces(placed, graph, source))
     walks = ordered.concat_in_order(pieces.withColumn("walk", step_text("node_id", "rev")), SPAN, "step_no", ["walk"])
-    return placed.join(walks.join(_span_extents(pieces), list(SPAN)), list(SPAN)).selectExpr(
+    return placed.join(splittable(walks.join(_span_extents(pieces), list(SPAN))), list(SPAN)).selectExpr(
         "line_no",
         "id AS feature_id",
         "strand",

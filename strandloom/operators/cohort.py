@@ -9,7 +9,7 @@ and missing if its genotype has a dot. Only non-zero dosages are ever held in ro
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.genotypes import MISSING_GENOTYPE, genotype_entries, is_missing, is_variant_call
 from strandloom.operators.grids import roster
@@ -24,6 +24,8 @@ CALL = (*FILE, "chrom", "pos", "ref_allele", "alt_alleles", "gt")
 TRANSITIONS = ("AG", "CT", "GA", "TC")
 TRANSVERSIONS = ("AC", "AT", "CA", "CG", "GC", "GT", "TA", "TG")
 
+_REGION_WIDTH = 1 << 26
+
 
 def cohort_samples(records: DataFrame) -> DataFrame:
     """The distinct ``sample_id`` of the records."""
@@ -178,58 +180,56 @@ def merge_cohort(records: DataFrame) -> DataFrame:
     )
 
 
-def gene_variant_burden(records: DataFrame, features: DataFrame) -> DataFrame:
-    """Each sample's variant calls in each gene: all, homozygous, coding and frame-shifting ones.
-
-    Overlaps are found once per distinct range of the calls and of the genes, not once per sample.
-    """
+def _call_ranges(records: DataFrame) -> DataFrame:
+    """The current variant calls with their half-open range, and whether they are homozygous or shift a frame."""
     length_change = "length(get(split(alt_alleles, ','), entry - 1)) - length(ref_allele)"
-    shifts = f"exists(entries, entry -> entry > 0 AND ({length_change}) % 3 != 0)"
-    calls = materialize(
+    return (
         current_records(records)
         .where(is_variant_call())
         .withColumn("entries", genotype_entries())
         .selectExpr(
             "sample_id",
             "chrom AS seqid",
+            f"pos div {_REGION_WIDTH} AS region",
             "greatest(pos - 1, 0) AS call_start",
             "pos - 1 + length(ref_allele) AS call_end",
             "entries[0] = entries[1] AS homozygous",
-            f"{shifts} AS shifts",
+            f"exists(entries, entry -> entry > 0 AND ({length_change}) % 3 != 0) AS shifts",
         )
     )
-    place = ["call_start", "call_end", "seqid"]
-    places = calls.select(*place).distinct()
-    # Features may name any coordinates. Clipping them to the calls' reach keeps their bins few.
+
+
+def gene_variant_burden(records: DataFrame, features: DataFrame) -> DataFrame:
+    """Each sample's variant calls in each gene: all, homozygous, coding and frame-shifting ones.
+
+    Overlaps are found once per distinct range of the calls and of the genes, not once per sample.
+    """
+    calls, region = materialize(_call_ranges(records)), ["seqid", "region"]
+    place, gene = ["call_start", "call_end", *region], ["start_pos", "end_pos", "seqid"]
+    # Features may name any coordinates. Clipping them to where calls lie keeps their bins few.
+    extents = calls.groupBy(*region).agg(*columns("min(call_start) AS lo", "max(call_end) AS hi"))
     clipped = (
-        features.where("type IN ('gene', 'CDS')")
-        .join(calls.groupBy("seqid").agg(F.max("call_end").alias("reach")), "seqid")
-        .selectExpr("line_no", "type", "seqid", "start_pos AS lo", "least(end_pos, reach) AS hi", "1 AS weight")
+        features.select("type", *gene)
+        .distinct()
+        .join(extents, "seqid")
+        .withColumns({"lo": F.greatest("start_pos", "lo"), "hi": F.least("end_pos", "hi"), "weight": F.lit(1)})
         .where("lo < hi")
     )
-    genes = clipped.where("type = 'gene'").select("line_no", "seqid", "lo", "hi")
 
     def touching(ranges: DataFrame) -> DataFrame:
-        return overlap_join(places, ranges, ["seqid"], ("call_start", "call_end"), ("lo", "hi"))
-
-    coding = (
-        touching(merge_overlaps(clipped.where("type = 'CDS'"), ["seqid"]))
-        .selectExpr(*place, "true AS coding")
-        .distinct()
-    )
+        return overlap_join(calls.select(*place).distinct(), ranges, region, ("call_start", "call_end"), ("lo", "hi"))
+
+    coding = touching(merge_overlaps(clipped.where("type = 'CDS'"), region)).selectExpr(*place, "true AS coding")
+    counts = {
+        "n_calls": "count(*)",
+        "n_homozygous": "count_if(homozygous)",
+        "n_coding": "count_if(coding)",
+        "n_frameshift": "count_if(coding AND shifts)",
+    }
     totals = (
-        calls.join(coding, place, "left")
-        .join(touching(genes.drop("line_no").distinct()), place)
-        .groupBy("lo", "hi", "seqid", "sample_id")
-        .agg(
-            *columns(
-                "count(*) AS n_calls",
-                "count_if(homozygous) AS n_homozygous",
-                "count_if(coding) AS n_coding",
-                "count_if(coding AND shifts) AS n_frameshift",
-            )
-        )
-    )
-    return totals.join(genes, ["lo", "hi", "seqid"]).select(
-        "sample_id", "line_no", "n_calls", "n_homozygous", "n_coding", "n_frameshift"
+        calls.join(coding.distinct(), place, "left")
+        .join(touching(clipped.where("type = 'gene'")), place)
+        .groupBy(*gene, "sample_id")
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     )
+    return totals.join(features.where("type = 'gene'"), gene).select("sample_id", "line_no", *counts)

@@ -7,7 +7,7 @@ All counting starts from *aligned steps*: one row per step of a sound alignment,
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.walks import canonical_edge
 from strandloom.operators.graph import Graph, node_lengths, path_lengths
@@ -124,7 +124,7 @@ def on_backbone(steps: DataFrame, spine: DataFrame) -> DataFrame:
     """The aligned steps that cover backbone bases, with the reference range ``lo`` to ``hi`` of these bases."""
     return (
         steps.where("node_start < node_end")
-        .join(spine, "node_id")
+        .join(splittable(spine), "node_id")
         .selectExpr(
             "*",
             "if(ref_rev, ref_end - node_end, ref_start + node_start) AS lo",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.execution import splittable
 from strandloom.functions.columns import columns, computed_once
 from strandloom.functions.gff import attribute, attribute_map
 
@@ -59,7 +60,7 @@ def typed_features(features: DataFrame) -> DataFrame:
     ``feature_id`` is the ID where that names one feature, and otherwise has the location appended.
     """
     shared = features.where("id IS NOT NULL").groupBy("id").count().where("count > 1")
-    return features.join(shared, "id", "left").select(
+    return features.join(splittable(shared), "id", "left").select(
         "line_no",
         F.expr("if(id IS NULL OR count > 1, concat_ws('', id, '@', locus), id) AS feature_id"),
         "seqid",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import oriented
 from strandloom.functions.walks import canonical_edge, on_genome, path_genome, path_hap, path_parts, step_text
@@ -235,7 +235,7 @@ def path_fingerprints(graph: Graph, reference: str) -> DataFrame:
     on_reference = visited_nodes(graph.only_paths_of(reference)).withColumn("shared", F.lit(True))
     totals = (
         sized_steps(graph)
-        .join(on_reference, "node_id", "left")
+        .join(splittable(on_reference), "node_id", "left")
         .groupBy("path")
         .agg(*columns("sum(node_len) AS length", "count(*) AS n_steps", "sum(if(shared, node_len, 0)) AS shared_bp"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from strandloom.execution import materialize, task_slots
+from strandloom.execution import materialize, splittable, task_slots
 from strandloom.operators.ordered import number_rows
 
 MAX_INLINE_MEMBERS = 4096
@@ -60,7 +60,7 @@ def for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
 def fill_grid(rows: DataFrame, members: DataFrame, values: DataFrame) -> DataFrame:
     """Every row with every member, and the ``values`` that share their columns, null where there are none."""
     grid = for_each(rows, members)
-    return grid.join(values, [name for name in grid.columns if name in values.columns], "left")
+    return grid.join(splittable(values), [name for name in grid.columns if name in values.columns], "left")
 
 
 def roster(members: DataFrame) -> tuple[DataFrame, int]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.gff import attribute
 from strandloom.operators.traversal import Blocks, edges_on_cycles, nearest_sources
@@ -17,7 +17,7 @@ def feature_hierarchy(features: DataFrame) -> DataFrame:
     """
     parents = F.array_remove(F.split(attribute("attributes", "Parent"), ","), "")
     named = materialize(features.select("line_no", "id", F.explode_outer(parents).alias("parent")))
-    ids = named.where("id IS NOT NULL").groupBy("id").agg(F.min("line_no"))
+    ids = splittable(named.where("id IS NOT NULL").groupBy("id").agg(F.min("line_no")))
     links = materialize(named.join(ids.toDF("id", "v"), "id", "left").join(ids.toDF("parent", "u"), "parent", "left"))
 
     # An ID that nothing names as its parent passes nothing on.
@@ -29,7 +29,7 @@ def feature_hierarchy(features: DataFrame) -> DataFrame:
     nearest = """min(CASE WHEN parent IS NULL THEN struct(0L AS hops, line_no AS source)
                           WHEN hops IS NOT NULL THEN struct(hops + 1 AS hops, source) END)"""
     return (
-        links.join(nearest_sources(blocks, roots).withColumnRenamed("vertex", "u"), "u", "left")
+        links.join(splittable(nearest_sources(blocks, roots)).withColumnRenamed("vertex", "u"), "u", "left")
         .join(edges_on_cycles(blocks).withColumn("circular", F.lit(True)), ["u", "v"], "left")
         .groupBy("line_no")
         .agg(

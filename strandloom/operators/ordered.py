@@ -167,12 +167,16 @@ def concat_in_order(rows: DataFrame, keys: Sequence[str], position: str, texts:
 
     Buckets are joined first, so the last task handles a few long strings instead of every row.
     """
-    buckets = (
-        _bucketed(rows, position)
-        .groupBy(*keys, "_bucket")
-        .agg(*(joined_text(position, text).alias(text) for text in texts))
-    )
-    return buckets.groupBy(*keys).agg(*(joined_text("_bucket", text).alias(text) for text in texts))
+
+    def join(pieces: DataFrame, order: str, *group: str) -> DataFrame:
+        in_order = F.expr(f"sort_array(collect_list(struct({order}, {', '.join(texts)}))) AS _pieces")
+        return (
+            pieces.groupBy(*group)
+            .agg(in_order)
+            .selectExpr(*group, *(f"array_join(_pieces.{text}, '') AS {text}" for text in texts))
+        )
+
+    return join(join(_bucketed(rows, position), position, *keys, "_bucket"), "_bucket", *keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, first: int = 1) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import oriented, reverse_complement
 from strandloom.functions.walks import on_genome, path_genome
@@ -92,7 +92,7 @@ def nonreference_segments(graph: Graph, reference: str, min_length: int = 50) ->
     on_reference = visited_nodes(graph.only_paths_of(reference))
     novel = materialize(
         ordered.with_neighbours(graph.steps.where(~on_genome(reference)), ["path"], "step_no", ["node_id"])
-        .join(on_reference, "node_id", "left_anti")
+        .join(splittable(on_reference), "node_id", "left_anti")
         .selectExpr(*graph.steps.columns, "previous.node_id AS before_node", "next.node_id AS after_node")
     )
     fields = ["step_no", "start_pos", "end_pos", "before_node", "after_node"]
@@ -113,6 +113,6 @@ def nonreference_segments(graph: Graph, reference: str, min_length: int = 50) ->
         )
     )
     sharing = segments.groupBy("content").agg(F.count_distinct(path_genome()).alias("n_genomes"))
-    return segments.join(sharing, "content").selectExpr(
+    return segments.join(splittable(sharing), "content").selectExpr(
         "path", "run_start AS start_pos", "run_end AS end_pos", "seq", "before_node", "after_node", "n_genomes"
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import oriented
 from strandloom.functions.walks import canonical_edge, on_genome, path_contig, path_genome, path_hap, step_text
@@ -39,7 +39,7 @@ def backbone(graph: Graph, reference: str) -> DataFrame:
     """Each backbone node with its reference ``contig``, range and orientation."""
     steps = step_offsets(graph.only_paths_of(reference))
     revisited = graph.steps.where(on_genome(reference)).groupBy("node_id").count().where("count > 1")
-    return steps.join(revisited, "node_id", "left_anti").select(
+    return steps.join(splittable(revisited), "node_id", "left_anti").select(
         "node_id", path_contig(), *columns("start_pos AS ref_start", "end_pos AS ref_end", "rev AS ref_rev")
     )
 
@@ -85,7 +85,9 @@ def path_breakpoints(graph: Graph, reference: str) -> DataFrame:
     """The hops between backbone nodes that make no site: translocations, inversions and backward jumps."""
     graph = graph.with_offsets()
     return (
-        _backbone_hops(graph.steps.where(~on_genome(reference)), backbone(graph, reference), f"NOT ({_COLLINEAR})")
+        _backbone_hops(
+            graph.steps.where(~on_genome(reference)), splittable(backbone(graph, reference)), f"NOT ({_COLLINEAR})"
+        )
         .selectExpr(
             "path",
             "step_no",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import oriented
 from strandloom.functions.walks import canonical_edge, on_genome
@@ -48,7 +48,7 @@ def graph_components(graph: Graph, reference: str) -> DataFrame:
 def distance_to_reference(graph: Graph, reference: str) -> DataFrame:
     """For each node off the reference: the fewest edges to a reference node, and the smallest such node."""
     on_reference = visited_nodes(graph.only_paths_of(reference)).withColumn("on_reference", F.lit(True))
-    nodes = graph.nodes.select("node_id").join(on_reference, "node_id", "left").fillna(False)
+    nodes = splittable(graph.nodes.select("node_id").join(on_reference, "node_id", "left").fillna(False))
     inward = materialize(
         graph.edges.where("src != dst")
         .selectExpr("stack(2, src, dst, dst, src) AS (u, v)")
@@ -184,7 +184,7 @@ def compact_graph(graph: Graph) -> Graph:
     def enters(merged: str, rev: str) -> str:
         return f"if(({rev}) = {merged}.rev, {merged}.is_first, {merged}.is_last)"
 
-    nodes = (
+    nodes = materialize(
         graph.nodes.join(members, "node_id")
         .withColumn("seq", oriented("seq", "merged.rev"))
         .groupBy(F.col("merged.id").alias("node_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize, task_slots
+from strandloom.execution import materialize, splittable, task_slots
 from strandloom.functions.buffers import scrambled
 from strandloom.operators.ordered import number_rows
 
@@ -72,7 +72,7 @@ def _contract(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> Dat
     if not n_links:
         return labels
     merged = _contract(links, n_links, 1, level + 1).toDF("label", "merged")
-    return labels.join(merged, "label", "left").selectExpr("vertex", "coalesce(merged, label) AS label")
+    return labels.join(splittable(merged), "label", "left").selectExpr("vertex", "coalesce(merged, label) AS label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ class Blocks:
         """Deal out distinct edges."""
         edges = materialize(edges.select("u", "v"))
         n_edges, slots = edges.count(), task_slots(edges.sparkSession)
-        labelled = edges.join(_contract(edges, n_edges, slots, 0).toDF("u", "label"), "u")
+        labelled = edges.join(splittable(_contract(edges, n_edges, slots, 0)).toDF("u", "label"), "u")
         block = F.pmod(F.xxhash64("label"), F.lit(max(math.ceil(2 * n_edges / TASK_EDGES), slots))).alias("block")
         labelled = materialize(labelled.select("u", "v", "label", block))
         large = labelled.groupBy("label").count().where(F.col("count") > TASK_EDGES)

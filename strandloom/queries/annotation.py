@@ -1,5 +1,7 @@
 """Gene models, their place in the graph and their copies in other genomes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.execution import output_folder
@@ -15,23 +17,25 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_features(read_table(spark, tables_dir, "gff_lines"))
 
 
-def _transfer(spark: SparkSession, tables_dir: str, source: str, which: str = "true") -> Transfer:
-    return Transfer.run(read_graph_tables(spark, tables_dir), _features(spark, tables_dir).where(which), source)
+def _gene_transfer(spark: SparkSession, tables_dir: str, source: str) -> Transfer:
+    genes = _features(spark, tables_dir).where("type = 'gene'")
+    return Transfer.run(read_graph_tables(spark, tables_dir), genes, source)
 
 
-def filter_gff(spark: SparkSession, tables_dir: str, out_dir: str | None = None, chrom: str = "chr1") -> DataFrame:
-    """Write one chromosome's lines and the headers to ``filtered.gff3.gz``, and return them."""
-    folder = output_folder(spark, "filter_gff", out_dir)
-    return annotations.filter_gff(
-        spark, read_table(spark, tables_dir, "gff_lines"), chrom, f"{folder}/filtered.gff3.gz"
-    )
+def filter_gff(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, chrom: str = "chr1", gff_path: str | None = None
+) -> DataFrame:
+    """Write one chromosome's lines and the headers, from the table or a GFF3 file, to ``filtered.gff3.gz``."""
+    gff, folder = gff_path or read_table(spark, tables_dir, "gff_lines"), output_folder(spark, "filter_gff", out_dir)
+    return annotations.filter_gff(spark, gff, chrom, f"{folder}/filtered.gff3.gz")
 
 
-def load_gff3(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the typed features, set malformed lines aside, and return each feature with its note."""
-    stored = annotations.load_gff3(
-        spark, read_table(spark, tables_dir, "gff_lines"), output_folder(spark, "load_gff3", out_dir)
-    )
+def load_gff3(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, gff_path: str | None = None
+) -> DataFrame:
+    """Store the typed features of the table or a GFF3 file, set malformed lines aside, and return the features."""
+    gff = gff_path or read_table(spark, tables_dir, "gff_lines")
+    stored = annotations.load_gff3(spark, gff, output_folder(spark, "load_gff3", out_dir))
     return stored.selectExpr("* EXCEPT (attrs)", "size(attrs) AS n_attrs", "try_element_at(attrs, 'Note') AS note")
 
 
@@ -59,21 +63,26 @@ def annotate_graph(
 
 
 def transfer_annotation(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    source: str = REFERENCE,
+    targets: Sequence[str] = (),
 ) -> DataFrame:
-    """Carry the features to every other genome, write one GFF3 each, and return the copies."""
-    return _transfer(spark, tables_dir, source).write_annotations(output_folder(spark, "transfer_annotation", out_dir))
+    """Carry the features to the targets, by default all other genomes, write one GFF3 each, and return the copies."""
+    carried = Transfer.run(read_graph_tables(spark, tables_dir), _features(spark, tables_dir), source, targets)
+    return carried.write_annotations(output_folder(spark, "transfer_annotation", out_dir))
 
 
 def pav_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str = REFERENCE) -> DataFrame:
     """Write which genes are present in which genomes to ``pav_matrix.tsv``, and return one row per cell."""
     folder = output_folder(spark, "pav_matrix", out_dir)
-    return _transfer(spark, tables_dir, source, "type = 'gene'").write_pav_matrix(f"{folder}/pav_matrix.tsv")
+    return _gene_transfer(spark, tables_dir, source).write_pav_matrix(f"{folder}/pav_matrix.tsv")
 
 
 def explain_absent_genes(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:
     """Why each absent gene is absent, which tells a real loss from a break between two contigs."""
-    return _transfer(spark, tables_dir, source, "type = 'gene'").absent_genes()
+    return _gene_transfer(spark, tables_dir, source).absent_genes()
 
 
 def transfer_summary(
@@ -81,7 +90,8 @@ def transfer_summary(
 ) -> DataFrame:
     """Write and return how many features of each type reached each genome."""
     folder = output_folder(spark, "transfer_summary", out_dir)
-    return _transfer(spark, tables_dir, source).write_summary(f"{folder}/transfer_summary.tsv")
+    carried = Transfer.run(read_graph_tables(spark, tables_dir), _features(spark, tables_dir), source)
+    return carried.write_summary(f"{folder}/transfer_summary.tsv")
 
 
 def gene_haplotypes(
@@ -89,7 +99,7 @@ def gene_haplotypes(
 ) -> DataFrame:
     """Write the distinct sequences of every gene to ``genes.fa``, and return them with their carriers."""
     folder = output_folder(spark, "gene_haplotypes", out_dir)
-    return _transfer(spark, tables_dir, source, "type = 'gene'").write_gene_sequences(f"{folder}/genes.fa")
+    return _gene_transfer(spark, tables_dir, source).write_gene_sequences(f"{folder}/genes.fa")
 
 
 def feature_differences(spark: SparkSession, tables_dir: str, source: str = REFERENCE) -> DataFrame:

@@ -8,10 +8,12 @@ from strandloom.plans import samples as jobs
 from strandloom.sources.tables import read_table
 
 
-def discover_samples(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pair the mate files of the archive listing and write the sample sheet, ``samples.csv``."""
-    folder = output_folder(spark, "discover_samples", out_dir)
-    return jobs.discover_samples(spark, read_table(spark, tables_dir, "fastq_files"), f"{folder}/samples.csv")
+def discover_samples(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Pair the mate files of the archive listing, or of the folder ``archive_dir``, and write ``samples.csv``."""
+    archive = archive_dir or read_table(spark, tables_dir, "fastq_files")
+    return jobs.discover_samples(spark, archive, f"{output_folder(spark, 'discover_samples', out_dir)}/samples.csv")
 
 
 def audit_fastq_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ EDGES = "src bigint, src_rev boolean, dst bigint, dst_rev boolean"
 STEPS = "path string, step_no bigint, node_id bigint, rev boolean"
 LOCATED_STEPS = f"{STEPS}, start_pos bigint, end_pos bigint"
 
+HAPLOTYPE_TILES = "path string, start_pos bigint, seq string, nodes array<bigint>, bounds array<bigint>"
+MINIMIZERS = "path string, pos bigint, kmer bigint, rev boolean"
+POSTINGS = "kmer bigint, repetitive boolean, paths array<bigint>, places array<bigint>"
+
 FILES = "path string, is_dir boolean, size_bytes bigint, modified_at timestamp"
 SAMPLE_SHEET = "line_no bigint, sample_id string, r1 string, r2 string"
 READS = "sample_id string, read_id bigint, mate int, read_name string, seq string, qual string"

@@ -188,7 +188,6 @@ def load_index(spark: SparkSession, folder: str) -> GraphIndex:
     """An index that ``save_index`` stored, with the settings it was built with."""
     _require_finished(spark, folder, "index")
     settings = IndexSettings(**json.loads(Storage(spark).read_small(f"{folder}/settings.json")))
-    return GraphIndex(
-        settings,
-        *(spark.read.parquet(literal_path(f"{folder}/{name}")) for name in ("haplotypes", "minimizers", "postings")),
-    )
+    layouts = {"haplotypes": schemas.HAPLOTYPE_TILES, "minimizers": schemas.MINIMIZERS, "postings": schemas.POSTINGS}
+    tables = (read_folders(spark, [f"{folder}/{name}"], schema) for name, schema in layouts.items())
+    return GraphIndex(settings, *tables)

@@ -384,7 +384,7 @@ class World:
             ("chr10", 5),
             ("chr10", 10_005),
             ("chr10", 10_006),
-            ("chrX", 1),
+            ("chr10", 10**15), ("chrX", 1),
             ("chr1", 0),
         ]
         shapes = {

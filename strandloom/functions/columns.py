@@ -17,10 +17,10 @@ def columns(*expressions: str) -> list[Column]:
 
 
 def computed_once(expression: Expression) -> Column:
-    """A costly value that later expressions refer to several times, as a top-level column of ``select``.
+    """A value that has to be computed once and right here, as a top-level column of ``select``.
 
-    The optimiser copies a plain column's definition into every filter on it. It cannot see through
-    a generator, so this wraps the value in one that yields a single row.
+    The optimiser moves a plain column's definition to where it is used, and copies it into every
+    filter on it. It cannot see through a generator, so this wraps the value in one that yields one row.
     """
     return F.explode(F.array(column(expression)))
 

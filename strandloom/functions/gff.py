@@ -17,6 +17,8 @@ def attribute(attributes: Expression, key: str) -> Column:
 def percent_decode(text: Expression) -> Column:
     """Decode ``%XX`` escapes once, as UTF-8. Unlike in a URL, ``+`` and a stray ``%`` stay."""
     escaped = F.regexp_replace(column(text), "%(?![0-9A-Fa-f]{2})", "%25")
+    # Java would give one U+FFFD for the three bytes of an encoded surrogate; Unicode asks for one each.
+    escaped = F.regexp_replace(escaped, "(?i)%ED(?=%[AB])", "%FF")
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 

@@ -1,5 +1,6 @@
 """Quality control of reads before mapping. Each task reduces its bases to a small summary before any shuffle."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ PHRED_OFFSET = 33
 HIGH_QUALITY = 30
 
 _REGISTER_BITS = 14
+_SKETCHES_PER_TASK = 256
 _IS_GC = np.isin(np.arange(256), list(b"GCgc"))
 _IS_AMBIGUOUS = ~np.isin(np.arange(256), list(b"ACGTacgt"))
 
@@ -72,27 +74,41 @@ def read_quality_profile(reads: DataFrame) -> DataFrame:
     )
 
 
+class _MinimumSketch:
+    """A one-permutation MinHash: each k-mer hashes to a register and a fraction, and a register keeps its least."""
+
+    def __init__(self):
+        self.least, self.n_kmers = np.ones(1 << _REGISTER_BITS), 0
+
+    def add(self, kmers: np.ndarray) -> None:
+        hashes = scrambled(kmers + 1)
+        np.minimum.at(self.least, (hashes >> 64 - _REGISTER_BITS).view(np.int64), (hashes << _REGISTER_BITS) / 2.0**64)
+        self.n_kmers += len(kmers)
+
+    def rows(self, sample_id: str) -> pa.RecordBatch:
+        """The registers in use. Register 0 is always among them, to carry the exact count."""
+        used = np.union1d(np.flatnonzero(self.least < 1), [0])
+        values = {"register": used, "least": self.least[used], "n_kmers": np.where(used == 0, self.n_kmers, 0)}
+        return pa.record_batch({"sample_id": pa.repeat(sample_id, len(used)), **values})
+
+
 def distinct_kmers(reads: DataFrame, k: int = READ_K) -> DataFrame:
     """Each sample's k-mer occurrences, and its distinct k-mers with a standard error of 0.8%.
 
-    K-mers are hashed to a register and a fraction, and each register keeps its least fraction (a
-    one-permutation MinHash). The more distinct k-mers there are, the smaller these minima get.
+    The more distinct k-mers a sample has, the smaller the minima in its sketch get.
     """
     check_k(k)
     n_registers = 1 << _REGISTER_BITS
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = defaultdict(_MinimumSketch)
         for batch in batches:
             for (sample_id,), of_sample in split_by(batch, "sample_id"):
-                hashes = scrambled(batch_kmers(of_sample["seq"], k)[0] + 1)
-                least = np.ones(n_registers)
-                np.minimum.at(
-                    least, (hashes >> 64 - _REGISTER_BITS).view(np.int64), (hashes << _REGISTER_BITS) / 2.0**64
-                )
-                # Register 0 is always sent, to carry the exact count.
-                used = np.flatnonzero((least < 1) | (np.arange(n_registers) == 0))
-                values = {"register": used, "least": least[used], "n_kmers": np.where(used == 0, len(hashes), 0)}
-                yield pa.record_batch({"sample_id": pa.repeat(sample_id, len(used)), **values})
+                sketches[sample_id.as_py()].add(batch_kmers(of_sample["seq"], k)[0])
+                if len(sketches) > _SKETCHES_PER_TASK:
+                    oldest = next(iter(sketches))
+                    yield sketches.pop(oldest).rows(oldest)
+        yield from (held.rows(sample_id) for sample_id, held in sketches.items())
 
     estimate = f"bigint(round(count_if(least < 1) * {n_registers} / ({n_registers} - sum(1 - least))))"
     return (

@@ -16,8 +16,9 @@ from strandloom.operators import ordered
 from strandloom.operators.graph import Graph, haplotypes, step_offsets
 from strandloom.operators.grids import fill_grid
 from strandloom.operators.intervals import merge_overlaps, overlap_join
-from strandloom.schemas import EDGE, SITE
+from strandloom.schemas import SITE
 
+_STEPS_PER_BIN = 16
 _CROSSING = ("start_pos", "contig", "path", "after_step")
 _COLLINEAR = """contig = next.contig AND reversed = next.reversed
                 AND if(reversed, next.ref_start < ref_start, next.ref_start > ref_start)"""
@@ -84,22 +85,18 @@ def find_sites(graph: Graph, reference: str) -> DataFrame:
 def path_breakpoints(graph: Graph, reference: str) -> DataFrame:
     """The hops between backbone nodes that make no site: translocations, inversions and backward jumps."""
     graph = graph.with_offsets()
-    return (
-        _backbone_hops(
-            graph.steps.where(~on_genome(reference)), splittable(backbone(graph, reference)), f"NOT ({_COLLINEAR})"
-        )
-        .selectExpr(
-            "path",
-            "step_no",
-            "end_pos AS pos",
-            """CASE WHEN contig != next.contig THEN 'translocation'
-                    WHEN reversed != next.reversed THEN 'inversion'
-                    ELSE 'back_jump' END AS kind""",
-            "node_id AS from_node",
-            "next.node_id AS to_node",
-            "contig AS from_contig",
-            "next.contig AS to_contig",
-        )
+    others, spine = graph.steps.where(~on_genome(reference)), splittable(backbone(graph, reference))
+    return _backbone_hops(others, spine, f"NOT ({_COLLINEAR})").selectExpr(
+        "path",
+        "step_no",
+        "end_pos AS pos",
+        """CASE WHEN contig != next.contig THEN 'translocation'
+                WHEN reversed != next.reversed THEN 'inversion'
+                ELSE 'back_jump' END AS kind""",
+        "node_id AS from_node",
+        "next.node_id AS to_node",
+        "contig AS from_contig",
+        "next.contig AS to_contig",
     )
 
 
@@ -124,35 +121,25 @@ def site_crossings(sites: DataFrame, steps: DataFrame, keys: tuple[str, ...] = S
     return entries.selectExpr(*keys, "path", "step_no AS after_step", "next.step_no AS before_step", "mirrored")
 
 
-def _crossing_walks(crossings: DataFrame, graph: Graph) -> DataFrame:
-    """Each crossing's ``walk`` and ``seq`` in the reference's direction, and the base before it."""
-    # Taking the left boundary's step along gives the base before the site, and a row even for an empty walk.
+def crossing_steps(crossings: DataFrame, steps: DataFrame) -> DataFrame:
+    """The steps of each crossing, read from the site's left boundary, with their ``place`` along it.
+
+    The left boundary's own step has place 0, so that even a crossing without inner steps has a row.
+    """
     stretch = ("after_step + int(mirrored)", "before_step + int(mirrored)")
+    inside = overlap_join(crossings, steps, ["path"], stretch, ("step_no", "step_no + 1"), _STEPS_PER_BIN)
+    place = F.expr("if(mirrored, before_step - step_no, step_no - after_step)")
+    return inside.withColumns({"place": place, "rev": F.expr("rev != mirrored")})
+
+
+def _crossing_walks(crossings: DataFrame, graph: Graph) -> DataFrame:
+    """Each crossing's ``walk``, and what it spells ``padded`` with the base before the site."""
+    bases = "CASE WHEN place > 0 THEN seq WHEN rev THEN left(seq, 1) ELSE right(seq, 1) END"
     steps = (
-        overlap_join(
-            crossings,
-            graph.steps.select("path", "step_no", "node_id", "rev"),
-            ["path"],
-            stretch,
-            ("step_no", "step_no + 1"),
-            width=16,
-        )
+        crossing_steps(crossings, graph.steps.select("path", "step_no", "node_id", "rev"))
         .join(graph.nodes, "node_id", "left")
-        .selectExpr(
-            *_CROSSING,
-            "if(mirrored, before_step - step_no, step_no - after_step) AS place",
-            "node_id",
-            "rev != mirrored AS rev",
-            "seq",
-        )
-        .select(
-            *_CROSSING,
-            "place",
-            F.when(F.col("place") > 0, step_text("node_id", "rev")).alias("walk"),
-            oriented(
-                "CASE WHEN place > 0 THEN seq WHEN rev THEN left(seq, 1) ELSE right(seq, 1) END", "rev"
-            ).alias("padded"),
-        )
+        .withColumn("walk", F.when(F.col("place") > 0, step_text("node_id", "rev")))
+        .withColumn("padded", oriented(bases, "rev"))
     )
     return ordered.concat_in_order(steps, _CROSSING, "place", ["walk", "padded"])
 
@@ -193,21 +180,12 @@ def site_alleles(catalog: Catalog) -> DataFrame:
 def allele_edges(alleles: DataFrame) -> DataFrame:
     """The canonical edges along each allele, those to both boundary nodes included, and their number."""
     bounded = F.concat(step_text("left_node", "left_rev"), "walk", step_text("right_node", "right_rev"))
+    edge = canonical_edge("bigint(substr(a, 2))", "startswith(a, '<')", "bigint(substr(b, 2))", "startswith(b, '<')")
     return (
         alleles.select(*SITE, "allele", F.regexp_extract_all(bounded, F.lit("[<>][0-9]+"), 0).alias("steps"))
-        .selectExpr(
-            *SITE,
-            "allele",
-            "size(steps) - 1 AS n_edges",
-            "inline(arrays_zip(slice(steps, 1, size(steps) - 1), slice(steps, 2, size(steps) - 1))) AS (a, b)",
-        )
-        .select(
-            *SITE,
-            "allele",
-            "n_edges",
-            *canonical_edge("bigint(substr(a, 2))", "startswith(a, '<')", "bigint(substr(b, 2))", "startswith(b, '<')"),
-        )
-        .select(*EDGE, *SITE, "allele", "n_edges")
+        .withColumn("n_edges", F.size("steps") - 1)
+        .selectExpr("*", "inline(arrays_zip(slice(steps, 1, n_edges), slice(steps, 2, n_edges))) AS (a, b)")
+        .select(*edge, *SITE, "allele", "n_edges")
     )
 
 

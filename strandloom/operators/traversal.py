@@ -41,10 +41,10 @@ def _local_roots(u: np.ndarray, v: np.ndarray, seed: int) -> pa.RecordBatch:
     return pa.record_batch([vertices[by_hash], vertices[by_hash][parent]], ["vertex", "root"])
 
 
-def _contract(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> DataFrame:
+def _shrink(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> DataFrame:
     capacity = 2 * TASK_EDGES
 
-    def contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(np.stack([batch["u"].to_numpy(), batch["v"].to_numpy()]))
@@ -60,7 +60,7 @@ def _contract(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> Dat
         .repartitionByRange(n_tasks, "u", "v")
         .sortWithinPartitions("u")
     )
-    stars = both_ways.mapInArrow(contract_share, "vertex bigint, root bigint")
+    stars = both_ways.mapInArrow(merge_share, "vertex bigint, root bigint")
     if n_tasks == 1:
         return stars.withColumnRenamed("root", "label")
     stars = materialize(stars)
@@ -71,19 +71,19 @@ def _contract(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> Dat
     n_links = links.count()
     if not n_links:
         return labels
-    merged = _contract(links, n_links, 1, level + 1).toDF("label", "merged")
+    merged = _shrink(links, n_links, 1, level + 1).toDF("label", "merged")
     return labels.join(splittable(merged), "label", "left").selectExpr("vertex", "coalesce(merged, label) AS label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` that has an edge, with a ``label``: some vertex of its component, the same for all.
 
-    Tasks contract the components of their share of the edges, and the links between their roots form
+    Tasks merge the components of their share of the edges, and the links between their roots form
     the next, smaller graph. Ids that follow the genome shrink it at once; random ids by a constant
     factor per level. A hub's edges are shared out like any others.
     """
     edges = materialize(edges.select("u", "v"))
-    return _contract(edges, edges.count(), task_slots(edges.sparkSession), 0)
+    return _shrink(edges, edges.count(), task_slots(edges.sparkSession), 0)
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class Blocks:
         """Deal out distinct edges."""
         edges = materialize(edges.select("u", "v"))
         n_edges, slots = edges.count(), task_slots(edges.sparkSession)
-        labelled = edges.join(splittable(_contract(edges, n_edges, slots, 0)).toDF("u", "label"), "u")
+        labelled = edges.join(splittable(_shrink(edges, n_edges, slots, 0)).toDF("u", "label"), "u")
         block = F.pmod(F.xxhash64("label"), F.lit(max(math.ceil(2 * n_edges / TASK_EDGES), slots))).alias("block")
         labelled = materialize(labelled.select("u", "v", "label", block))
         large = labelled.groupBy("label").count().where(F.col("count") > TASK_EDGES)

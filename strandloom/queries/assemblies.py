@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, output_folder
-from strandloom.operators import assemblies
-from strandloom.operators.assemblies import Assemblies, find_anchors
+from strandloom.operators import anchors, assemblies
+from strandloom.operators.anchors import Assemblies, find_anchors
 from strandloom.operators.graph import path_fingerprints
 from strandloom.plans import graphs
 from strandloom.queries import REFERENCE
@@ -29,26 +29,26 @@ def assembly_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anchor_assemblies(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """The 31-mers that are unique both in an assembly and in the reference, with both positions."""
     prepared = _prepared(spark, tables_dir, reference)
-    return assemblies.list_anchors(prepared, find_anchors(prepared))
+    return anchors.list_anchors(prepared, find_anchors(prepared))
 
 
 def assign_contigs(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """The reference chromosome and strand of each assembly contig."""
     prepared = _prepared(spark, tables_dir, reference)
-    return assemblies.assign_contigs(prepared, find_anchors(prepared))
+    return anchors.assign_contigs(prepared, find_anchors(prepared))
 
 
 def chain_anchors(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """The non-overlapping blocks in which each assembly matches the reference exactly."""
     prepared = _prepared(spark, tables_dir, reference)
-    return assemblies.chain_anchors(prepared, find_anchors(prepared))
+    return anchors.chain_anchors(prepared, find_anchors(prepared))
 
 
 def assembly_differences(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """Each assembly's substitutions, insertions, deletions, breakpoints and unaligned ends."""
     prepared = _prepared(spark, tables_dir, reference)
-    return assemblies.assembly_differences(
-        prepared, materialize(assemblies.chain_anchors(prepared, find_anchors(prepared)))
+    return anchors.assembly_differences(
+        prepared, materialize(anchors.chain_anchors(prepared, find_anchors(prepared)))
     )
 
 

@@ -83,6 +83,14 @@ def _count_lines(path: str, start: int, end: int) -> int:
     return n_lines - (last_byte == b"\n")
 
 
+def _lines_before_next(split: dict) -> int | None:
+    """The lines of a split that another follows. Damage is reported later, when the split is parsed."""
+    try:
+        return None if split["last"] else _count_lines(split["path"], split["start"], split["end"])
+    except _DAMAGE:
+        return None
+
+
 def _lines(path: str, start: int) -> Iterator[pa.Array]:
     """Runs of lines. The very first is the tail of whatever line was under way before ``start``."""
     rest = b""
@@ -173,14 +181,6 @@ def read_fastq(samples: DataFrame) -> DataFrame:
     return reads.select("sample_id", "read_id", "mate", "read_name", "seq", "qual", "file_error")
 
 
-def _lines_before_next(split: dict) -> int | None:
-    """The lines of a split that another follows. Damage is reported later, when the split is parsed."""
-    try:
-        return None if split["last"] else _count_lines(split["path"], split["start"], split["end"])
-    except _DAMAGE:
-        return None
-
-
 def write_fastq_files(reads: DataFrame, folder: str) -> None:
     """Write reads that each name their ``file`` within a folder, in order of ``read_id``. A null is an empty line."""
     record = r"array_join(array(concat('@', read_name), seq, '+', qual), '\n', '') AS line"

@@ -6,6 +6,7 @@ are the file, gzipped or not. All readers here accept either form.
 
 import gzip
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -110,10 +111,7 @@ def write_file(lines: DataFrame, path: str, order: Sequence[str | Column]) -> No
 def in_sections(*sections: DataFrame) -> DataFrame:
     """The union of a file's sections, numbered in a column ``section`` to sort by."""
     numbered = [rows.withColumn("section", F.lit(no)) for no, rows in enumerate(sections)]
-    result = numbered[0]
-    for rows in numbered[1:]:
-        result = result.unionByName(rows, allowMissingColumns=True)
-    return result
+    return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), numbered)
 
 
 def fixed_lines(spark: SparkSession, *lines: str) -> DataFrame:
@@ -121,8 +119,7 @@ def fixed_lines(spark: SparkSession, *lines: str) -> DataFrame:
     return literal_table(spark, [("\n".join(lines),)], "line string")
 
 
-def write_report(rows: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
-    """Write rows as tab-separated text under their column names. By default they are sorted by all columns."""
-    order = rows.columns if order is None else order
-    body = rows.select(F.struct(*order).alias("rank"), tab_line(*map(F.col, rows.columns)).alias("line"))
+def write_report(rows: DataFrame, path: str) -> None:
+    """Write rows, sorted by all columns, as tab-separated text under their column names."""
+    body = rows.select(F.struct(*rows.columns).alias("rank"), tab_line(*map(F.col, rows.columns)).alias("line"))
     write_file(in_sections(fixed_lines(rows.sparkSession, "\t".join(rows.columns)), body), path, ["section", "rank"])

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from strandloom.operators import assemblies, grids, intervals, matrices, ordered, population
+from strandloom.operators import anchors, grids, intervals, matrices, ordered, population
 from strandloom.session import build_session
 from tests.worlds import World, arrow_table, write_tables
 
@@ -12,7 +12,7 @@ SMALL_LIMITS = [
     (ordered, "BUCKET_WIDTH", 8),
     (intervals, "BIN_WIDTH", 32),
     (intervals, "MERGE_WIDTH", 128),
-    (assemblies, "BUCKET_KMERS", 400),
+    (anchors, "BUCKET_KMERS", 400),
     (grids, "MAX_INLINE_MEMBERS", 2),
     (matrices, "BLOCK_MEMBERS", 3),
     (population, "MAX_LOCAL_SAMPLES", 2),

@@ -14,7 +14,7 @@ from strandloom.streaming.changelog import ChangeLog
 from strandloom.streaming.discovery import LiveSheet
 from strandloom.streaming.feeds import read_deliveries
 from tests.comparing import assert_same_rows
-from tests.models import streams
+from tests.models import coverage, streams
 from tests.models.dataset import Dataset
 from tests.worlds import START, arrow_table
 
@@ -70,6 +70,7 @@ def test_a_replayed_batch_is_not_added_to_the_coverage_twice(spark, data, tmp_pa
     crash_after_writing(monkeypatch, lambda: LiveGenotypes(spark, tmp_path).start(inbox.stream, graph, "ref"))
     LiveGenotypes(spark, tmp_path).start(inbox.stream, graph, "ref").awaitTermination()
     assert_same_rows(LiveGenotypes(spark, tmp_path).read(), streams.stream_genotypes(data))
+    assert_same_rows(LiveGenotypes(spark, tmp_path).read_coverage(), coverage.edge_coverage(data))
 
 
 def test_mates_meet_across_a_restart_and_each_pair_is_stored_once(spark, data, tmp_path):

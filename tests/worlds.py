@@ -207,7 +207,7 @@ class World:
         notes = [
             "",
             ";Note=a+b%20c%2",
-            ";Note=%E2%82%AC%FF%2541;Note=later",
+            ";Note=%E2%82%AC%FF%2541%ed%A0%80%E2%82é%F0%9F%98%80%C0%80;Note=later",
             ";note=x;Note=",
             ";=1;flag;Note=é=1;",
             "; ID=no",

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
 from strandloom.plans.samples import discover_samples
@@ -13,13 +14,14 @@ from strandloom.session import build_session
 
 
 def _discover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return discover_samples(spark, options.folder, options.sheet)
+    return discover_samples(spark, options.folder, options.sheet).orderBy("sample_id")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     files = InputFiles(options.manifest, options.gfa, options.gff3, options.sheet)
     settings = Settings(options.reference, options.source, options.targets, options.min_mapq, options.all_sites)
-    return run_from_files(spark, files, settings, options.work_dir, options.stages)
+    report = run_from_files(spark, files, settings, options.work_dir, options.stages)
+    return report.orderBy("status", F.array_position(F.lit(list(STAGES)), F.col("stage")), "subject")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of its report."""
+    """Run one command and show the start of its report, failures first."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -145,12 +145,16 @@ def _crossing_walks(crossings: DataFrame, graph: Graph) -> DataFrame:
 
 
 def allele_catalog(graph: Graph, reference: str) -> Catalog:
-    """Find the sites and the distinct walks through each.
+    """The top-level sites and the distinct walks through each."""
+    return catalog_of(materialize(_sites(graph, reference)), graph, reference)
+
+
+def catalog_of(sites: DataFrame, graph: Graph, reference: str) -> Catalog:
+    """The distinct walks through some sites that are bounded by backbone nodes.
 
     After the reference's, alleles are numbered by length, sequence and walk. Different walks that
     spell the same bases stay apart, because reads support them through different edges.
     """
-    sites = materialize(_sites(graph, reference))
     walks = materialize(_crossing_walks(site_crossings(sites, graph.steps), graph))
     per_haplotype = walks.groupBy(*SITE, "walk", "padded", path_genome(), path_hap()).count()
     site = Window.partitionBy("start_pos", "contig")

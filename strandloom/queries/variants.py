@@ -61,3 +61,12 @@ def call_variants(
     """Genotype every sample that has stored coverage, write one VCF each, and return their records."""
     coverage, graph = read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir)
     return calling.call_variants(coverage, graph, reference, output_folder(spark, "call_variants", out_dir)).records
+
+
+def call_nested_variants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
+    """Call the sites inside deletions and inversions too, which one long top-level site would otherwise hide."""
+    coverage, graph = read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir)
+    folder = output_folder(spark, "call_nested_variants", out_dir)
+    return calling.call_variants(coverage, graph, reference, folder, nested=True).records

@@ -59,9 +59,9 @@ def crossings(data, left, right):
 
 
 @cache
-def catalog(data):
+def catalog(data, find=sites):
     result = {}
-    for site in sites(data):
+    for site in find(data):
         alleles = [
             Allele(walk_text(walk), data.spell(walk), paths, edges_of((site.left, *walk, site.right)))
             for walk, paths in crossings(data, site.left, site.right).items()
@@ -73,8 +73,8 @@ def catalog(data):
     return result
 
 
-def vcf_fields(data, site):
-    seqs = [allele.seq for allele in catalog(data)[site]]
+def vcf_fields(data, site, find=sites):
+    seqs = [allele.seq for allele in catalog(data, find)[site]]
     if len(set(map(len, seqs))) == 1:
         return site.contig, site.start + 1, seqs[0], ",".join(seqs[1:])
     before = data.spelled[f"ref#0#{site.contig}"][site.start - 1]
@@ -95,11 +95,11 @@ def genotype(ad):
     return pl, "{}/{}".format(*pairs[best]), min(99, *pl[:best], *pl[best + 1 :])
 
 
-def site_depths(data, coverage):
+def site_depths(data, coverage, find=sites):
     """``(sample, site, ad)`` for every sample of some edge coverage rows and every site."""
     for sample, rows in grouped(coverage, lambda row: row[0]).items():
         reads = Counter({tuple(row[1:5]): row[5] for row in rows})
-        for site, alleles in catalog(data).items():
+        for site, alleles in catalog(data, find).items():
             yield sample, site, [min(reads[edge] for edge in allele.edges) for allele in alleles]
 
 
@@ -218,12 +218,22 @@ def genotype_all_sites(data):
     ]
 
 
-def variant_records(data, coverage):
-    for sample, site, ad in site_depths(data, coverage):
+def variant_records(data, coverage, find=sites):
+    for sample, site, ad in site_depths(data, coverage, find):
         pl, gt, gq = genotype(ad)
         if gt not in ("./.", "0/0"):
-            yield sample, *vcf_fields(data, site), gt, sum(ad), ad, gq, pl[0]
+            yield sample, *vcf_fields(data, site, find), gt, sum(ad), ad, gq, pl[0]
 
 
 def call_variants(data):
     return variant_records(data, data.stored_coverage)
+
+
+def _nested_on_backbone(data):
+    for left, right, _, _, path, start, end, *_ in nested_sites(data):
+        if left in data.backbone and right in data.backbone:
+            yield Site(contig_of(path), start, end, *walk_of([data.backbone[left], data.backbone[right]]), None)
+
+
+def call_nested_variants(data):
+    return variant_records(data, data.stored_coverage, _nested_on_backbone)

@@ -57,7 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a shared table that lasts as long as the application.
 
     Besides cutting the lineage, this gives the optimiser the true size of the rows, so that its
-    choice of join rests on a measurement instead of an estimate.
+    choice of join rests on a measurement instead of an estimate. Without it, Spark would shuffle a
+    large table before finding out that the summary which it is joined to has only a few rows.
     """
     return write_table(rows, scratch_path(rows.sparkSession))
 

@@ -39,7 +39,7 @@ def latest_files(records: DataFrame) -> DataFrame:
 
 def current_records(records: DataFrame, *fields: str) -> DataFrame:
     """The distinct records of each sample's newest file, with the named fields besides the call itself."""
-    return records.select(*CALL, *fields).join(latest_files(records), list(FILE), "left_semi").distinct()
+    return records.select(*CALL, *fields).join(materialize(latest_files(records)), list(FILE), "left_semi").distinct()
 
 
 def _record_dosages(current: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A plain window sends a whole group to one task. These cut each group into buckets of ``BUCKET_WIDTH``
 positions, work inside the buckets in parallel, and settle what crosses a border in a second window
-that sees at most two rows per bucket.
+that sees at most two rows per bucket. For that window, a bucket's first and last row move to their
+group's border *lane*, while the rows between them stay in a lane of their own.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +19,8 @@ BUCKET_WIDTH = 1 << 14
 _BORDER = -1
 _ROW_ID_BITS = 33
 
+Condition = Callable[[str, str], str]
+
 
 def _bucketed(rows: DataFrame, position: str) -> DataFrame:
     return rows.withColumn("_bucket", F.expr(f"({position}) div {BUCKET_WIDTH}"))
@@ -100,13 +103,44 @@ def nearest_marks(probes: DataFrame, marks: DataFrame, keys: Sequence[str], posi
     )
 
 
+def _collapse(runs: DataFrame, keys: Sequence[str], ends: tuple[str, str], continues: Condition) -> DataFrame:
+    """Merge successive runs within each ``_lane``. ``ends`` names the columns with a run's first and last row.
+
+    Only the runs that open or close a merged one are kept, and each closing one then finds its opening
+    in itself or just before it. The outermost results of a lane move to the border lane.
+    """
+    first, last = ends
+    along = _over([*keys, "_lane"], "_position")
+    so_far = _over([*keys, "_lane"], "_position", "ROWS UNBOUNDED PRECEDING")
+    opening = f"struct({first} AS row, _sum - total AS base, _previous IS NULL AS leads)"
+    return (
+        runs.selectExpr(
+            "*",
+            f"lag({last}) {along} AS _previous",
+            f"lead({first}) {along} AS _next",
+            f"sum(total) {so_far} AS _sum",
+        )
+        .selectExpr(
+            "*",
+            f"if({continues('_previous', first)}, NULL, {opening}) AS _opens",
+            f"({continues(last, '_next')}) IS NOT TRUE AS _closes",
+        )
+        .where("_opens IS NOT NULL OR _closes")
+        .selectExpr("*", f"coalesce(_opens, lag(_opens) {along}) AS _opening")
+        .where("_closes")
+        .selectExpr(
+            *keys,
+            "_position",
+            f"if(_opening.leads OR _next IS NULL, {_BORDER}, _lane) AS _lane",
+            "_opening.row AS first",
+            f"{last} AS last",
+            "_sum - _opening.base AS total",
+        )
+    )
+
+
 def merge_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    fields: Sequence[str],
-    continues: Callable[[str, str], str],
-    weight: str = "1",
+    rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str], continues: Condition, weight: str = "1"
 ) -> DataFrame:
     """Collapse each group's rows into maximal runs.
 
@@ -114,47 +148,21 @@ def merge_runs(
     condition under which they belong to one run. A run has its ``first`` and ``last`` row, as such
     structs, and the ``total`` of its rows' weights.
     """
-
-    def collapse(runs: DataFrame, lane: str, first: str, last: str, adjacent: str) -> DataFrame:
-        along = _over([*keys, lane], "_position")
-        so_far = _over([*keys, lane], "_position", "ROWS UNBOUNDED PRECEDING")
-
-        def apart(earlier: str, later: str) -> str:
-            return f"({earlier}._bucket {adjacent} {later}._bucket AND {continues(earlier, later)}) IS NOT TRUE"
-
-        opening = f"struct({first} AS row, _sum - total AS base, _previous IS NULL AS leads)"
-        return (
-            runs.selectExpr(
-                "*",
-                f"lag({last}) {along} AS _previous",
-                f"lead({first}) {along} AS _next",
-                f"sum(total) {so_far} AS _sum",
-            )
-            .selectExpr(
-                "*", f"if({apart('_previous', first)}, {opening}, NULL) AS _opens", f"{apart(last, '_next')} AS _closes"
-            )
-            .where("_opens IS NOT NULL OR _closes")
-            .selectExpr("*", f"coalesce(_opens, lag(_opens) {along}) AS _opening")
-            .where("_closes")
-            .selectExpr(
-                *keys,
-                "_position",
-                f"if(_opening.leads OR _next IS NULL, {_BORDER}, {lane}) AS _lane",
-                "_opening.row AS first",
-                f"{last} AS last",
-                "_sum - _opening.base AS total",
-            )
-        )
-
     singles = _bucketed(rows, position).selectExpr(
         *keys,
-        "_bucket",
+        "_bucket AS _lane",
         f"{position} AS _position",
         f"struct(_bucket, {', '.join(fields)}) AS _row",
         f"{weight} AS total",
     )
-    within_buckets = collapse(singles, "_bucket", "_row", "_row", adjacent="=")
-    return collapse(within_buckets, "_lane", "first", "last", adjacent="<").select(*keys, "first", "last", "total")
+    within = _collapse(
+        singles, keys, ("_row", "_row"), lambda a, b: f"{a}._bucket = {b}._bucket AND ({continues(a, b)})"
+    )
+    # The two border runs of one bucket are known to be apart, even if they look as if they continued.
+    across = _collapse(
+        within, keys, ("first", "last"), lambda a, b: f"{a}._bucket < {b}._bucket AND ({continues(a, b)})"
+    )
+    return across.select(*keys, "first", "last", "total")
 
 
 def joined_text(position: str, text: str) -> Column:

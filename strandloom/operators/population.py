@@ -19,6 +19,7 @@ from strandloom.operators.matrices import column_blocks, dense_block, local_matr
 MAX_LOCAL_SAMPLES = 2048
 
 _LINKAGE_BLOCK = 512
+_LINK = ("pos_a", "pos_b", "n_samples", "covariance", "variance_a", "variance_b")
 _RESTARTS = 64
 _MAX_ITERATIONS = 200
 _NEGLIGIBLE = 1e-10
@@ -52,6 +53,23 @@ def _dosage_moments(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
     return n, n * (a @ b.T) - sum_a * sum_b, n * (a**2 @ called_b.T) - sum_a**2, n * (called_a @ (b**2).T) - sum_b**2
 
 
+def _linked_pairs(variants: pa.RecordBatch, n_own: int, n_samples: int, max_distance: int, min_r2: float) -> np.ndarray:
+    """The ``_LINK`` columns of the linked pairs that start among the first ``n_own`` of some sorted variants."""
+    pos, found = variants["pos"].to_numpy(), [np.empty((len(_LINK), 0), np.int64)]
+    for first in range(0, n_own, _LINKAGE_BLOCK):
+        left = slice(first, min(first + _LINKAGE_BLOCK, n_own))
+        left_dosages = dense_block(variants[left], 0, n_samples)
+        for other in range(first, int(np.searchsorted(pos, pos[left][-1] + max_distance, "right")), _LINKAGE_BLOCK):
+            right = slice(other, other + _LINKAGE_BLOCK)
+            moments = _dosage_moments(left_dosages, dense_block(variants[right], 0, n_samples))
+            _, covariance, variance_a, variance_b = moments
+            apart, scale = pos[right] - pos[left, None], variance_a * variance_b
+            strong = (scale > 0) & (covariance**2 >= (min_r2 - _NEGLIGIBLE) * scale)
+            a, b = np.nonzero((apart > 0) & (apart <= max_distance) & strong)
+            found.append(np.stack([pos[left][a], pos[right][b], *(sums[a, b].astype(np.int64) for sums in moments)]))
+    return np.concatenate(found, axis=1)
+
+
 def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_percent: int = 80) -> DataFrame:
     """Pairs of nearby single-variant positions whose dosages are strongly correlated.
 
@@ -59,30 +77,15 @@ def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_perce
     variants, and compares them by matrix products. Only linked pairs ever become rows.
     """
     samples, n_samples = roster(cohort_samples(records))
-    names = ["pos_a", "pos_b", "n_samples", "covariance", "variance_a", "variance_b"]
 
     def compare(key: tuple[pa.Scalar, ...], variants: pa.Table) -> pa.Table:
-        batch = variants.sort_by("pos").combine_chunks().to_batches()[0]
-        pos = batch["pos"].to_numpy()
-        n_own = int(np.searchsorted(pos, (key[0].as_py() + 1) * max_distance))
-        found = [np.empty((len(names), 0), np.int64)]
-        for first in range(0, n_own, _LINKAGE_BLOCK):
-            left = slice(first, min(first + _LINKAGE_BLOCK, n_own))
-            for other in range(first, int(np.searchsorted(pos, pos[left][-1] + max_distance, "right")), _LINKAGE_BLOCK):
-                right = slice(other, other + _LINKAGE_BLOCK)
-                moments = _, covariance, variance_a, variance_b = _dosage_moments(
-                    dense_block(batch[left], 0, n_samples), dense_block(batch[right], 0, n_samples)
-                )
-                apart, scale = pos[right] - pos[left, None], variance_a * variance_b
-                strong = 100 * covariance**2 >= min_r2_percent * scale * (1 - _NEGLIGIBLE)
-                a, b = np.nonzero((apart > 0) & (apart <= max_distance) & (scale > 0) & strong)
-                found.append(
-                    np.stack([pos[left][a], pos[right][b], *(moment[a, b].astype(np.int64) for moment in moments)])
-                )
-        pairs = np.concatenate(found, axis=1)
-        return pa.table([pa.repeat(key[1], pairs.shape[1]), *pairs], ["chrom", *names])
-
-    stretch = f"floor(pos / {max_distance})"
+        stretch, chrom = key
+        in_order = variants.sort_by("pos").combine_chunks().to_batches()[0]
+        n_own = int(np.searchsorted(in_order["pos"], (stretch.as_py() + 1) * max_distance))
+        pairs = _linked_pairs(in_order, n_own, n_samples, max_distance, min_r2_percent / 100)
+        return pa.table([pa.repeat(chrom, pairs.shape[1]), *pairs], ["chrom", *_LINK])
+
+    own = f"floor(pos / {max_distance})"
     # Tasks test the threshold in floating point with a margin; decimals settle it exactly.
     xy, xx, yy = (F.col(name).cast("decimal(16, 0)") for name in ("covariance", "variance_a", "variance_b"))
     return (
@@ -90,9 +93,9 @@ def linked_variants(records: DataFrame, max_distance: int = 10_000, min_r2_perce
         .groupBy("pos", "chrom")
         .agg(F.count("*").alias("n_variants"), F.first("entries").alias("entries"))
         .where("n_variants = 1")
-        .selectExpr("chrom", "pos", "entries", f"explode(array({stretch} - 1, {stretch})) AS stretch")
+        .selectExpr("chrom", "pos", "entries", f"explode(array({own} - 1, {own})) AS stretch")
         .groupBy("stretch", "chrom")
-        .applyInArrow(compare, ", ".join(["chrom string", *(f"{name} bigint" for name in names)]))
+        .applyInArrow(compare, ", ".join(["chrom string", *(f"{name} bigint" for name in _LINK)]))
         .where(100 * xy * xy >= min_r2_percent * xx * yy)
         .selectExpr(
             "chrom", "pos_a", "pos_b", "n_samples", "pow(covariance, 2) / (double(variance_a) * variance_b) AS r2"

@@ -44,7 +44,7 @@ def load_reads(spark: SparkSession, sheet_path: str, store_dir: str) -> DataFram
 
     A sample with a missing or damaged file gets a fault and its ``file_error``; the others go on.
     """
-    wanted = materialize(samples.valid_samples(read_sample_sheet(spark, sheet_path)))
+    wanted = samples.valid_samples(read_sample_sheet(spark, sheet_path))
     loaded = materialize(
         read_fastq(wanted.withColumns({cell: beside(spark, sheet_path, cell) for cell in ("r1", "r2")}))
     )

@@ -43,7 +43,7 @@ def read_many(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         )
     )
     earlier = Window.partitionBy("source").orderBy("part_no", "split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    splits = materialize(
         scanned.groupBy("uri", "split")
         .agg(*columns("min(id) AS first_id", "count(*) AS n_lines"))
         .withColumn("file", F.expr("regexp_replace(url_decode(replace(uri, '+', '%2B')), '^file:/+', 'file:/')"))

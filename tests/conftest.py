@@ -3,18 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from strandloom.operators import anchors, grids, intervals, matrices, ordered, population
+from strandloom.operators import anchors, grids, index, intervals, matrices, ordered, population
 from strandloom.session import build_session
 from tests.worlds import World, arrow_table, write_tables
 
 # Sizes at which a few hundred rows cross every border that real data crosses at scale.
 SMALL_LIMITS = [
+    (index, "MAX_BROADCAST_BASES", 0),
     (ordered, "BUCKET_WIDTH", 8),
     (intervals, "BIN_WIDTH", 32),
     (intervals, "MERGE_WIDTH", 128),
     (anchors, "BUCKET_KMERS", 400),
     (grids, "MAX_INLINE_MEMBERS", 2),
     (matrices, "BLOCK_MEMBERS", 3),
+    (population, "_LINKAGE_BLOCK", 4),
     (population, "MAX_LOCAL_SAMPLES", 2),
 ]
 

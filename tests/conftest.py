@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Half an hour off UTC, so that anything which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.ui.showConsoleProgress": "false",

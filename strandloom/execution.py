@@ -5,9 +5,14 @@ never loses a finished step.
 """
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+import warnings
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from urllib.parse import unquote
@@ -20,6 +25,21 @@ from strandloom.storage import Storage, literal_path
 
 SCAN_SPLIT_BYTES = 128 << 20
 
+# Repeats and pile-ups make hot join keys. Split them even if that costs a shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+
+
+def suggest_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session those of some run-time settings that its owner has not chosen."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -39,12 +59,54 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 @cache
 def _scratch_folder(spark: SparkSession, root: str) -> str:
-    return Storage(spark).scratch_folder(f"{root}/strandloom")
+    storage = Storage(spark)
+    if storage.qualified(root).startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        warnings.warn(f"spark.checkpoint.dir is the local path {root}; every machine has to mount it", stacklevel=2)
+    suggest_settings(spark, SKEW_SETTINGS)
+    return storage.scratch_folder(f"{root}/strandloom")
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage for something that is needed only while the application runs."""
-    return f"{_scratch_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block of work makes, as soon as the block ends.
+
+    Whatever is to be read afterwards has to be written elsewhere inside the block.
+    """
+    paths: list[str] = []
+    token = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        Storage(spark).discard_scratch(paths)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files when the job ends, instead of at some later garbage collection.
+
+    This suits a chain of large jobs that each store their result. A choice of the session's owner stands.
+    """
+    with _cleanup_lock:
+        ours = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= ours
+            if ours and not _cleanup_users[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -54,7 +116,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a shared table that lasts as long as the application.
+    """Compute rows once, into a shared table that lasts as long as its ``scratch_scope`` or the application.
 
     Besides cutting the lineage, this gives the optimiser the true size of the rows, so that its
     choice of join rests on a measurement instead of an estimate. Without it, Spark would shuffle a
@@ -63,6 +125,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``compute`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return write_table(compute(), path)
+
+
 def splittable(table: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped by some key for a join with rows in which that key may be hot.
 
@@ -96,5 +165,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

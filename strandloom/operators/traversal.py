@@ -23,7 +23,7 @@ from strandloom.operators.ordered import number_rows
 TASK_EDGES = 1 << 19
 
 
-def _local_roots(u: np.ndarray, v: np.ndarray, seed: int) -> pa.RecordBatch:
+def local_components(u: np.ndarray, v: np.ndarray, seed: int = 0) -> pa.RecordBatch:
     """Each vertex of some edges with the root of its component.
 
     The root is the vertex with the least hash, so that tasks which see the same vertices tend to agree.
@@ -49,10 +49,10 @@ def _shrink(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> DataF
         for batch in batches:
             held.append(np.stack([batch["u"].to_numpy(), batch["v"].to_numpy()]))
             if sum(part.shape[1] for part in held) > capacity:
-                yield _local_roots(*np.hstack(held), level)
+                yield local_components(*np.hstack(held), level)
                 held = []
         if held:
-            yield _local_roots(*np.hstack(held), level)
+            yield local_components(*np.hstack(held), level)
 
     n_tasks = max(math.ceil(2 * n_edges / TASK_EDGES), min_tasks)
     both_ways = (

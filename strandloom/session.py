@@ -2,13 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+from strandloom.execution import SKEW_SETTINGS
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Repeats and read pile-ups make hot join keys. Split them even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Jobs have many short stages, and iterative ones repeat them: keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The jobs add no classes at run time, and looking for some slows every compilation.

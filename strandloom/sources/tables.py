@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import schemas
+from strandloom.execution import SKEW_SETTINGS, suggest_settings
 from strandloom.operators.assemblies import manifest_entries
 from strandloom.operators.graph import Graph
 from strandloom.storage import literal_path
@@ -25,6 +26,7 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables, with its declared schema."""
+    suggest_settings(spark, SKEW_SETTINGS)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(f"{folder}/{name}.parquet"))
 
 

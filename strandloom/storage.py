@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_own_scratch_folders: set[str] = set()
+
 
 class Storage:
     """The Hadoop file system calls that the DataFrame API does not offer."""
@@ -96,8 +98,17 @@ class Storage:
         fs, location = self._resolve(path)
         fs.mkdirs(location)
         fs.deleteOnExit(location)
+        _own_scratch_folders.add(path)
         return path
 
+    def discard_scratch(self, paths: list[str]) -> None:
+        """Remove tables that this application wrote into its ``scratch_folder``. Any other path is refused."""
+        for path in paths:
+            if path.rpartition("/")[0] not in _own_scratch_folders:
+                raise ValueError(f"{path} is not a scratch table of this application")
+            fs, location = self._resolve(path)
+            fs.delete(location, True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new, hidden folder in which output is put together. It is removed afterwards."""

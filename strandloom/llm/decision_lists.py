@@ -71,16 +71,16 @@ def _histograms(rows: DataFrame, features: Sequence[str]) -> dict[str, dict[int,
     return histograms
 
 
-def _splits(feature: str, histogram: dict[int, Counter]) -> Iterator[tuple[Condition, Counter]]:
-    """Each condition that divides a histogram, with the rows that meet it. Thresholds lie midway in the gaps."""
+def _splits(feature: str, histogram: dict[int, Counter]) -> Iterator[tuple[Condition, Counter, float]]:
+    """Each condition that divides a histogram midway in a gap, the rows that meet it, and the gap's relative width."""
     total, below = sum(histogram.values(), Counter()), Counter()
     values = sorted(histogram)
     for value, following in zip(values, values[1:]):
         below = below + histogram[value]
         middle = (value + following + 1) // 2
         threshold = min(middle + -middle % 10 ** max(len(str(middle)) - 2, 0), following)
-        yield Condition(feature, "<", threshold), below
-        yield Condition(feature, ">=", threshold), total - below
+        yield Condition(feature, "<", threshold), below, 1 - value / following
+        yield Condition(feature, ">=", threshold), total - below, 1 - value / following
 
 
 def _gain(before: Counter, after: Counter) -> float:
@@ -96,7 +96,9 @@ def _grow(rows: DataFrame, features: Sequence[str]) -> Rule:
         histograms = _histograms(rows.where(_sql(rule)), features)
         before = sum(histograms[features[0]].values(), Counter())
         splits = (split for feature in features for split in _splits(feature, histograms[feature]))
-        condition, after = max(splits, key=lambda split: _gain(before, split[1]), default=(None, Counter()))
+        condition, after, _ = max(
+            splits, key=lambda split: (_gain(before, split[1]), split[2]), default=(None, Counter(), 0)
+        )
         if _gain(before, after) <= 0:
             break
         rule += (condition,)
@@ -120,8 +122,8 @@ def learn_decision_list(examples: DataFrame, features: Sequence[str], seed: int
 
     ``features`` name columns of whole numbers from 0 up. ``doc_id`` decides whether a row serves for
     growing or pruning. Rows with a null label or feature are left out, and repeated rows count each
-    time. Of equally good conditions, the earlier feature and lower threshold win. Without bad examples,
-    the list is empty and keeps everything.
+    time. Of equally good conditions, the one in the widest gap wins, and then the earlier feature.
+    Without bad examples, the list is empty and keeps everything.
     """
     rules: list[Rule] = []
     growing = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(3)) > 0

@@ -15,7 +15,7 @@ from strandloom.sources.task_files import beside
 
 log = logging.getLogger(__name__)
 
-# Mates have the same first word in their headers, apart from a closing /1 or /2.
+# Mates mostly have the same first word in their headers, apart from a closing /1 or /2.
 _FRAGMENT_NAME = r"regexp_replace(read_name, r'(?s)(/[12])?(\s.*)?\z', '')"
 
 
@@ -39,22 +39,22 @@ def load_sample_sheet(spark: SparkSession, sheet_path: str, files: DataFrame) ->
     return samples.check_sheet_files(samples.review_sheet(sheet), files)
 
 
-def load_reads(spark: SparkSession, sheet_path: str, store_dir: str) -> DataFrame:
-    """Load the FASTQ files of a sheet's samples, store the reads of the sound ones, and report on each.
+def load_reads(spark: SparkSession, sheet_path: str, store_dir: str, require_names: bool = False) -> DataFrame:
+    """Load the FASTQ files of a sheet's samples, publish the reads of the sound ones in a store, and report on each.
 
-    A sample with a missing or damaged file gets a fault and its ``file_error``; the others go on.
+    Mates pair by their record numbers. Their names serve to find lost or shuffled mates, unless the two
+    files share no name at all, which is then accepted; ``require_names`` makes it a fault. A sample with a
+    missing or damaged file gets a fault and its ``file_error``; the others go on.
     """
     wanted = samples.valid_samples(read_sample_sheet(spark, sheet_path))
-    loaded = materialize(
-        read_fastq(wanted.withColumns({cell: beside(spark, sheet_path, cell) for cell in ("r1", "r2")}))
-    )
-    reads = loaded.where("file_error IS NULL").drop("file_error")
-    errors = loaded.where("file_error IS NOT NULL").groupBy("sample_id").agg(F.min("file_error").alias("file_error"))
-    report = materialize(
-        samples.check_reads(reads, wanted, _FRAGMENT_NAME)
-        .join(errors, "sample_id", "left")
-        .withColumn("fault", F.expr("coalesce(fault, if(file_error IS NULL, NULL, 'malformed'))"))
-    )
-    sound = report.where("fault IS NULL")
-    fastq_store(spark, store_dir).put(sound, reads=samples.sample_reads(reads, sound))
+    located = wanted.withColumns({cell: beside(spark, sheet_path, cell) for cell in ("r1", "r2")})
+    with fastq_store(spark, store_dir).update() as update:
+        loaded = update.write("reads", read_fastq(located), "file_error")
+        errors = loaded.dropna(subset="file_error").groupBy("sample_id").agg(F.min("file_error").alias("file_error"))
+        report = materialize(
+            samples.check_reads(loaded.where("file_error IS NULL"), wanted, _FRAGMENT_NAME, require_names)
+            .join(errors, "sample_id", "left")
+            .withColumn("fault", F.expr("coalesce(fault, if(file_error IS NULL, NULL, 'malformed'))"))
+        )
+        update.publish(report.where("fault IS NULL"))
     return report

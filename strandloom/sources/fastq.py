@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandloom.execution import materialize, task_slots
 from strandloom.sources.task_files import open_file_system
-from strandloom.sources.text import write_files_by_ending
+from strandloom.sources.text import write_files
 
 SPLIT_BYTES = 256 << 20
 BLOCK_BYTES = 4 << 20
@@ -184,4 +184,4 @@ def read_fastq(samples: DataFrame) -> DataFrame:
 def write_fastq_files(reads: DataFrame, folder: str) -> None:
     """Write reads that each name their ``file`` within a folder, in order of ``read_id``. A null is an empty line."""
     record = r"array_join(array(concat('@', read_name), seq, '+', qual), '\n', '') AS line"
-    write_files_by_ending(reads.selectExpr("file", "read_id", record), folder, ["read_id"])
+    write_files(reads.selectExpr("file", "read_id", record), folder, ["read_id"])

@@ -1,24 +1,25 @@
 """Text files whose line order matters, read and written in parallel.
 
-A large file is kept as a folder of its name that holds numbered parts; joined in order, the parts
-are the file, gzipped or not. All readers here accept either form.
+Text is written as one file, whatever its size, unless the caller asks for parts. The name is then a folder
+of numbered parts which, joined in order, are the file, gzipped or not. All readers here accept either form.
 """
 
 import gzip
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize, together
+from strandloom.execution import materialize, task_slots
 from strandloom.functions.columns import columns, tab_line
 from strandloom.operators.grids import literal_table
+from strandloom.sources.text_parts import publish_file, write_parts
 from strandloom.storage import Storage, literal_path
 
-# One export joins parts into single files only up to this many bytes, since one machine copies them.
-MAX_JOINED_BYTES = 256 << 20
+# The session setting that makes every job write parts, which spares very large files their copy by one task.
+AS_PARTS = "spark.strandloom.textAsParts"
 
 
 def plain_or_gzipped(spark: SparkSession, path: str) -> str:
@@ -63,49 +64,53 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_many(spark, {"": plain_or_gzipped(spark, path)}).drop("source")
 
 
-def write_files(lines: DataFrame, folder: str, order: Sequence[str | Column], gzipped: bool = False) -> int:
-    """Write each ``line`` to its ``file``, a new path relative to ``folder``, and return the number of files.
+def _write_sorted(lines: DataFrame, folder: str, as_parts: bool | None, n_joiners: int) -> None:
+    spark, storage = lines.sparkSession, Storage(lines.sparkSession)
+    if as_parts is None:
+        as_parts = spark.conf.get(AS_PARTS, "false").lower() == "true"
+    line_end = r"if(continued, '', '\n')" if "continued" in lines.columns else r"'\n'"
+    with storage.staging_folder(storage.qualified(folder)) as staging:
+
+        def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                if not publish_file(staging, row["file"], row["parts"], as_parts):
+                    yield pa.record_batch({"file": [row["file"]]})
+
+        taken = (
+            lines.selectExpr("file", f"concat_ws('', line, {line_end}) AS text")
+            .mapInArrow(partial(write_parts, staging=staging), "file string, part_no bigint, part string")
+            .repartition(n_joiners, "file")
+            .groupBy("file")
+            .agg(F.expr("sort_array(collect_list(struct(part_no, part))).part AS parts"))
+            .mapInArrow(publish, "file string")
+            .collect()
+        )
+    if taken:
+        raise FileExistsError(f"{folder}/{taken[0].file} exists already; choose a new output folder")
+
+
+def write_files(lines: DataFrame, folder: str, order: Sequence[str | Column], as_parts: bool | None = None) -> None:
+    """Write each ``line`` to its ``file``, a new path within ``folder`` that is gzipped if it ends in ``.gz``.
 
-    Lines are sorted by range over the whole cluster, so a large file is written by many tasks.
+    Lines are sorted by range over the whole cluster and written by many tasks. Other tasks then join each
+    file's bytes, or leave it ``as_parts``. A long line may come in several rows, all but the last of which
+    have a column ``continued`` set to true.
     """
-    storage = Storage(lines.sparkSession)
-    with storage.staging_folder(folder) as staging:
-        writer = lines.orderBy("file", *order).select("file", "line").write.partitionBy("file")
-        # On DNA, the default gzip level is several times slower and gains little.
-        writer = writer.option("zlib.compress.level", "BEST_SPEED")
-        writer.text(f"{staging}/parts", compression="gzip" if gzipped else "none")
-        written, budget = storage.children(f"{staging}/parts"), MAX_JOINED_BYTES
-        for name in written:
-            source, target = f"{staging}/parts/{name}", f"{folder}/{unquote(name.removeprefix('file='))}"
-            parts = storage.parts(source)
-            if len(parts) == 1:
-                storage.move(parts[0], target)
-            elif (size := sum(map(storage.size, parts))) <= budget:
-                storage.concatenate(parts, f"{source}/_joined")
-                storage.move(f"{source}/_joined", target)
-                budget -= size
-            else:
-                storage.move(source, target)
-    return len(written)
-
-
-def write_files_by_ending(lines: DataFrame, folder: str, order: Sequence[str | Column]) -> None:
-    """``write_files``, gzipping the files whose names end in ``.gz``."""
-    zipped = F.col("file").endswith(".gz")
-    together(
-        lines.sparkSession,
-        lambda: write_files(lines.where(zipped), folder, order, gzipped=True),
-        lambda: write_files(lines.where(~zipped), folder, order),
-    )
+    _write_sorted(lines.orderBy("file", *order), folder, as_parts, task_slots(lines.sparkSession))
 
 
-def write_file(lines: DataFrame, path: str, order: Sequence[str | Column]) -> None:
-    """Write the column ``line`` in some order to a new file, gzipped if its name ends in ``.gz``."""
-    storage = Storage(lines.sparkSession)
+def _write_one(in_order: DataFrame, path: str, as_parts: bool | None) -> None:
+    storage = Storage(in_order.sparkSession)
     folder, _, name = storage.qualified(path).rpartition("/")
-    gzipped = name.endswith(".gz")
-    if not write_files(lines.withColumn("file", F.lit(name)), folder, order, gzipped):
-        storage.create(path, gzip.compress(b"") if gzipped else b"")
+    storage.require_free(path)
+    _write_sorted(in_order.withColumn("file", F.lit(name)), folder, as_parts, 1)
+    if not storage.exists(path):
+        storage.create(path, gzip.compress(b"") if name.endswith(".gz") else b"")
+
+
+def write_file(lines: DataFrame, path: str, order: Sequence[str | Column], as_parts: bool | None = None) -> None:
+    """``write_files`` for one new file. No lines give an empty file."""
+    _write_one(lines.orderBy(*order), path, as_parts)
 
 
 def in_sections(*sections: DataFrame) -> DataFrame:
@@ -119,7 +124,16 @@ def fixed_lines(spark: SparkSession, *lines: str) -> DataFrame:
     return literal_table(spark, [("\n".join(lines),)], "line string")
 
 
-def write_report(rows: DataFrame, path: str) -> None:
-    """Write rows, sorted by all columns, as tab-separated text under their column names."""
+def _report_lines(rows: DataFrame) -> DataFrame:
     body = rows.select(F.struct(*rows.columns).alias("rank"), tab_line(*map(F.col, rows.columns)).alias("line"))
-    write_file(in_sections(fixed_lines(rows.sparkSession, "\t".join(rows.columns)), body), path, ["section", "rank"])
+    return in_sections(fixed_lines(rows.sparkSession, "\t".join(rows.columns)), body)
+
+
+def write_report(rows: DataFrame, path: str) -> None:
+    """Write any number of rows, sorted by all columns, as tab-separated text under their column names."""
+    write_file(_report_lines(rows), path, ["section", "rank"])
+
+
+def write_summary(rows: DataFrame, path: str) -> None:
+    """``write_report`` for a few rows per sample or genome. One task sorts them, and they always make one file."""
+    _write_one(_report_lines(rows).repartition(1).sortWithinPartitions("section", "rank"), path, as_parts=False)

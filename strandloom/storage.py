@@ -63,7 +63,7 @@ class Storage:
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a small new file. An existing file is never replaced."""
         fs, location = self._resolve(path)
-        self._require_free(path)
+        self.require_free(path)
         stream = fs.create(location, False)
         try:
             stream.write(content)
@@ -73,25 +73,11 @@ class Storage:
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         fs, location = self._resolve(target)
-        self._require_free(target)
+        self.require_free(target)
         fs.mkdirs(location.getParent())
         if not fs.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def concatenate(self, parts: list[str], target: str) -> None:
-        """Stream the bytes of some files, in order, into a new file."""
-        fs, location = self._resolve(target)
-        output = fs.create(location, False)
-        try:
-            for part in parts:
-                stream = fs.open(self._path(part))
-                try:
-                    self._hadoop.io.IOUtils.copyBytes(stream, output, self._conf, False)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
-
     def scratch_folder(self, parent: str) -> str:
         """A new folder that goes away with the application."""
         path = f"{parent}/scratch-{uuid.uuid4().hex}"
@@ -120,7 +106,8 @@ class Storage:
         finally:
             fs.delete(location, True)
 
-    def _require_free(self, path: str) -> None:
+    def require_free(self, path: str) -> None:
+        """Fail if a name is taken."""
         if self.exists(path):
             raise FileExistsError(f"{path} exists already; choose a new output folder")
 

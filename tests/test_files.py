@@ -7,7 +7,7 @@ import pytest
 
 from strandloom.errors import InputError
 from strandloom.plans import graphs, samples
-from strandloom.sources import fasta, fastq, listing, sheets, text
+from strandloom.sources import fasta, fastq, listing, sheets, text, text_parts
 from strandloom.sources.stores import fastq_store
 from tests.comparing import assert_same_rows, rows_of
 from tests.models.dataset import md5
@@ -31,19 +31,35 @@ def fastq_text(reads, line_end="\n"):
 
 @pytest.mark.parametrize("name", ["a+b %41 [1].txt", "out.txt.gz"])
 @pytest.mark.parametrize("as_parts", [False, True])
-def test_lines_keep_their_order_as_one_file_and_as_parts(
-    spark, table, many_splits, tmp_path, monkeypatch, name, as_parts
-):
-    if as_parts:
-        monkeypatch.setattr(text, "MAX_JOINED_BYTES", 10)
+def test_lines_keep_their_order_as_one_file_and_as_parts(spark, table, many_splits, tmp_path, name, as_parts):
     path = tmp_path / name
-    text.write_file(table(reversed(list(enumerate(LINES))), "no int, line string"), path, ["no"])
+    text.write_file(table(reversed(list(enumerate(LINES))), "no int, line string"), path, ["no"], as_parts)
     content = b"".join(part.read_bytes() for part in sorted(path.glob("part-*"))) if as_parts else path.read_bytes()
     assert (gzip.decompress(content) if name.endswith(".gz") else content).decode().split("\n") == [*LINES, ""]
     assert_same_rows(text.read_lines(spark, path), enumerate(LINES, 1))
     assert [child.name for child in tmp_path.iterdir() if child.suffix != ".crc"] == [name]
 
 
+def test_every_file_of_an_export_has_the_chosen_form_and_long_lines_come_in_pieces(table, many_splits, tmp_path):
+    rows = [(f"{name}/f", no, str(no % 10), no % 100 < 99) for name in "abc" for no in range(300)]
+    lines = table([*rows, ("d", 0, "x", False)], "file string, no int, line string, continued boolean")
+    text.write_files(lines, tmp_path / "whole", ["no"])
+    text.write_files(lines, tmp_path / "parts", ["no"], as_parts=True)
+    assert {(tmp_path / f"whole/{name}/f").read_text() for name in "abc"} == {("0123456789" * 10 + "\n") * 3}
+    assert all((tmp_path / "parts" / name).is_dir() for name in ("a/f", "b/f", "c/f", "d"))
+    with pytest.raises(FileExistsError):
+        text.write_files(lines.replace("x", "y"), tmp_path / "whole", ["no"])
+    assert (tmp_path / "whole/d").read_text() == "x\n"
+
+
+@pytest.mark.parametrize("as_parts", [False, True])
+def test_a_task_that_publishes_a_file_may_run_again(tmp_path, as_parts):
+    (tmp_path / "staging").mkdir()
+    (tmp_path / "staging/one").write_text("1")
+    assert all(text_parts.publish_file(f"{tmp_path}/staging", "out", ["one"], as_parts) for _ in range(2))
+    assert (tmp_path / ("out/part-000000" if as_parts else "out")).read_text() == "1"
+
+
 def test_an_existing_file_is_never_replaced_and_no_lines_give_an_empty_file(table, tmp_path):
     (tmp_path / "kept").write_text("mine")
     with pytest.raises(FileExistsError):
@@ -113,12 +129,15 @@ def test_a_broken_fastq_file_fails_only_its_own_sample(spark, tmp_path):
         "unframed.fq": fastq_text(first).replace(b"+", b"-", 1),
         "fewer.fq": fastq_text(second[1:]),
         "mixed.fq": fastq_text(second[::-1]),
+        **{f"run{mate}.fq": fastq_text([(f"RUN1.{no}.{mate}", "ACGT", "IIII") for no in (1, 2)]) for mate in (1, 2)},
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     cases = [
         ("paired,1.fq,2.fq.gz", None),
         ("single,1.fq,", None),
+        ("archived,run1.fq,run2.fq", None),
+        ("unlike,1.fq,run2.fq", "unpaired"),
         ("absent,none.fq,", "no_reads"),
         ("cut,1.fq,cut.fq.gz", "unpaired"),
         ("short,short.fq,", "malformed"),
@@ -132,7 +151,7 @@ def test_a_broken_fastq_file_fails_only_its_own_sample(spark, tmp_path):
     assert_same_rows(report.where("file_error IS NOT NULL").select("sample_id"), [("absent",), ("cut",), ("short",)])
     assert_same_rows(
         fastq_store(spark, f"{tmp_path}/store").read("reads").groupBy("sample_id").count(),
-        [("paired", 6), ("single", 3)],
+        [("paired", 6), ("single", 3), ("archived", 4)],
     )
 
 

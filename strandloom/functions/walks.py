@@ -19,20 +19,19 @@ def walk_text(nodes: str) -> Column:
     return F.expr(f"replace(concat('>', array_join({nodes}, '>')), '>-', '<')")
 
 
+def steps_text(walk: str) -> Column:
+    """An array of steps as text such as ``>12<7``."""
+    return F.array_join(F.transform(walk, lambda step: step_text(step["node_id"], step["rev"])), "")
+
+
 def walk_steps(text: str) -> Column:
-    """The array of steps that a column of walk text stands for."""
+    """The array of steps that a column of walk text stands for. A name that is no number gives a null node."""
     return F.expr(
         f"""transform(regexp_extract_all({text}, '[<>][^<>]+', 0), step ->
                 named_struct('node_id', try_cast(substr(step, 2) AS bigint), 'rev', startswith(step, '<')))"""
     )
 
 
-def signed_to_walk_text(signed: Expression) -> Column:
-    """``1+,2-`` as ``>1<2``."""
-    prefixed = F.regexp_replace(column(signed), "([^,]+)([+-])(?:,|$)", "$2$1")
-    return F.translate(prefixed, "+-", "><")
-
-
 def canonical_edge(
     src: str = "src", src_rev: str = "src_rev", dst: str = "dst", dst_rev: str = "dst_rev"
 ) -> list[Column]:
@@ -65,8 +64,8 @@ def path_hap(path: str = "path") -> Column:
 
 
 def path_contig(path: str = "path") -> Column:
-    """The contig in a path name."""
-    return F.expr(f"substring_index({path}, '#', -1)").alias("contig")
+    """The contig in a path name. A fourth field, which tells the pieces of a contig apart, is left out."""
+    return F.expr(f"substring_index(substring_index({path}, '#', 3), '#', -1)").alias("contig")
 
 
 def path_parts(path: str = "path") -> list[Column]:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
-from strandloom.functions.walks import path_name, step_text
+from strandloom.functions.walks import step_text
 from strandloom.operators import ordered
-from strandloom.operators.graph import Graph, path_lengths, step_offsets
+from strandloom.operators.graph import Graph, path_ranges, step_offsets, with_segment_names
 from strandloom.operators.grids import fill_grid
 from strandloom.operators.intervals import overlap_join
 
@@ -20,20 +20,23 @@ SPAN = ("span_start", "span_end", "source_path")
 
 
 def locate_features(features: DataFrame, graph: Graph, source: str) -> DataFrame:
-    """Give features their span, and a ``problem`` if their contig is unknown or ends before they do."""
-    contigs = path_lengths(graph.only_paths_of(source)).selectExpr("path AS source_path", "length AS _length")
-    problem = "CASE WHEN _length IS NULL THEN 'unknown_contig' WHEN span_end > _length THEN 'beyond_contig_end' END"
+    """Give features their span, and a ``problem`` if their contig is unknown or no path spells all of their range."""
+    pieces = F.expr("collect_list(struct(path, path_start, path_end)) AS _pieces")
+    contigs = (
+        path_ranges(graph.only_paths_of(source))
+        .where(F.col("path").startswith(f"{source}#0#"))
+        .groupBy(F.col("contig").alias("seqid"))
+        .agg(pieces)
+    )
+    holder = "array_min(filter(_pieces, piece -> piece.path_start <= start_pos AND end_pos <= piece.path_end).path)"
+    problem = """CASE WHEN _pieces IS NULL THEN 'unknown_contig'
+                      WHEN span_end > array_max(_pieces.path_end) THEN 'beyond_contig_end'
+                      WHEN source_path IS NULL THEN 'outside_walks' END"""
     return (
-        features.withColumns(
-            {
-                "source_path": path_name(F.lit(source), "0", "seqid"),
-                "span_start": F.col("start_pos"),
-                "span_end": F.col("end_pos"),
-            }
-        )
-        .join(contigs, "source_path", "left")
+        features.join(splittable(contigs), "seqid", "left")
+        .withColumns({"source_path": F.expr(holder), "span_start": F.col("start_pos"), "span_end": F.col("end_pos")})
         .withColumn("problem", F.expr(problem))
-        .drop("_length")
+        .drop("_pieces")
     )
 
 
@@ -76,7 +79,8 @@ def project_features(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
 def feature_walks(placed: DataFrame, graph: Graph, source: str) -> DataFrame:
     """Each feature as a walk through the graph and a range on what that walk spells."""
     pieces = materialize(span_pieces(placed, graph, source))
-    walks = ordered.concat_in_order(pieces.withColumn("walk", step_text("node_id", "rev")), SPAN, "step_no", ["walk"])
+    steps = with_segment_names(pieces, graph).withColumn("walk", step_text("segment", "rev"))
+    walks = ordered.concat_in_order(steps, SPAN, "step_no", ["walk"])
     return placed.join(splittable(walks.join(_span_extents(pieces), list(SPAN))), list(SPAN)).selectExpr(
         "line_no",
         "id AS feature_id",

@@ -10,7 +10,15 @@ from strandloom.errors import InputError
 from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import oriented
-from strandloom.functions.walks import canonical_edge, on_genome, path_genome, path_hap, path_parts, step_text
+from strandloom.functions.walks import (
+    canonical_edge,
+    on_genome,
+    path_contig,
+    path_genome,
+    path_hap,
+    path_parts,
+    step_text,
+)
 from strandloom.operators import ordered
 from strandloom.operators.sequences import TILE, digest_in_order, retile, sequence_digests
 from strandloom.schemas import EDGE
@@ -21,12 +29,15 @@ class Graph:
     """A bidirected graph: ``nodes`` hold sequence, ``edges`` join them and ``steps`` spell the contigs.
 
     Steps may carry their offsets, ``start_pos`` and ``end_pos``. Stored graphs always do; for other
-    graphs, operators work them out when they need them.
+    graphs, operators work them out when they need them. Offsets count from the start of the contig, so those
+    of a path that covers only a piece of it need not begin at 0. A graph from a file whose segments are not
+    simply numbered keeps each node's ``segment`` name in ``names``.
     """
 
     nodes: DataFrame
     edges: DataFrame
     steps: DataFrame
+    names: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -151,6 +162,26 @@ def path_lengths(graph: Graph) -> DataFrame:
     return totals.select("path", *path_parts(), "n_steps", "length")
 
 
+def path_ranges(graph: Graph) -> DataFrame:
+    """One row per path, with its ``contig`` and the range of it that the path spells."""
+    if not graph.has_offsets:
+        return path_lengths(graph).selectExpr("path", "contig", "0L AS path_start", "length AS path_end")
+    ranges = graph.steps.groupBy("path").agg(*columns("min(start_pos) AS path_start", "max(end_pos) AS path_end"))
+    return ranges.select("path", path_contig(), "path_start", "path_end")
+
+
+def genome_contigs(graph: Graph, genome: str) -> DataFrame:
+    """Each ``contig`` of a genome, with the ``length`` up to which its paths reach."""
+    return path_ranges(graph.only_paths_of(genome)).groupBy("contig").agg(F.max("path_end").alias("length"))
+
+
+def with_segment_names(rows: DataFrame, graph: Graph, node: str = "node_id", name: str = "segment") -> DataFrame:
+    """Add the name that each row's node has in the graph's file."""
+    if graph.names is None:
+        return rows.withColumn(name, F.col(node).cast("string"))
+    return rows.join(graph.names.toDF(node, name), node, "left")
+
+
 def list_paths(graph: Graph) -> DataFrame:
     """``path_lengths`` with each path's reverse steps and distinct nodes."""
     per_node = sized_steps(graph).groupBy("path", "node_id")
@@ -225,9 +256,16 @@ def spelled_steps(graph: Graph) -> DataFrame:
     return step_offsets(graph).join(graph.nodes, "node_id", "left").withColumn("seq", oriented("seq", "rev"))
 
 
+def from_tile_start(spelled: DataFrame, size: int) -> DataFrame:
+    """Fill in N before the first of some spelled steps where their path starts inside a tile."""
+    lead = f"if(step_no = 0, int(start_pos % {size}), 0)"
+    seq = F.expr(f"if({lead} = 0, seq, concat(repeat('N', {lead}), seq))")
+    return spelled.withColumns({"seq": seq, "start_pos": F.expr(f"start_pos - {lead}")})
+
+
 def spell_paths(graph: Graph, size: int = TILE, overlap: int = 0) -> DataFrame:
     """What each path spells, as tiles ``(path, start_pos, seq)`` that ignore node borders."""
-    return retile(spelled_steps(graph), ["path"], size, overlap)
+    return retile(from_tile_start(spelled_steps(graph), size), ["path"], size, overlap)
 
 
 def path_fingerprints(graph: Graph, reference: str) -> DataFrame:

@@ -11,10 +11,11 @@ NODES = "node_id bigint, seq string"
 EDGES = "src bigint, src_rev boolean, dst bigint, dst_rev boolean"
 STEPS = "path string, step_no bigint, node_id bigint, rev boolean"
 LOCATED_STEPS = f"{STEPS}, start_pos bigint, end_pos bigint"
+SEGMENT_NAMES = "node_id bigint, segment string"
 
-HAPLOTYPE_TILES = "path string, start_pos bigint, seq string, nodes array<bigint>, bounds array<bigint>"
-MINIMIZERS = "path string, pos bigint, kmer bigint, rev boolean"
-POSTINGS = "kmer bigint, repetitive boolean, paths array<bigint>, places array<bigint>"
+HAPLOTYPE_TILES = "path string, path_no int, start_pos bigint, seq string, nodes array<bigint>, bounds array<bigint>"
+MINIMIZERS = "path string, path_no int, pos bigint, kmer bigint, rev boolean"
+POSTINGS = "kmer bigint, repetitive boolean, n_hits bigint, paths array<int>, places array<bigint>"
 
 FILES = "path string, is_dir boolean, size_bytes bigint, modified_at timestamp"
 SAMPLE_SHEET = "line_no bigint, sample_id string, r1 string, r2 string"
@@ -23,6 +24,7 @@ ALIGNMENTS = (
     "sample_id string, read_id bigint, mate int, walk array<struct<node_id: bigint, rev: boolean>>, "
     "walk_start int, walk_end int, edits int, score int, mapq int"
 )
+GAF_LINES = "line_no bigint, sample_id string, line string"
 TIMED_ALIGNMENTS = f"{ALIGNMENTS}, aligned_at timestamp"
 
 NODE_COVERAGE = "sample_id string, node_id bigint, bases bigint, bases_q20 bigint, mean_depth double"
@@ -38,3 +40,6 @@ VCF_RECORDS = (
 EDGE = ("src", "src_rev", "dst", "dst_rev")
 READ = ("sample_id", "read_id", "mate")
 SITE = ("contig", "start_pos")
+
+# The place of a nested site in the tree of bubbles.
+NESTING = ("site_id", "parent", "depth")

@@ -5,10 +5,12 @@ last, so a job that dies leaves the store as it was, and readers never see half
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,13 @@ from strandloom.execution import together, write_table
 from strandloom.functions.filenames import safe_name
 from strandloom.operators.graph import Graph, path_lengths, step_offsets
 from strandloom.operators.grids import literal_table
-from strandloom.operators.index import GraphIndex, IndexSettings, haplotype_tiles, posting_lists, tile_minimizers
+from strandloom.operators.index import GraphIndex, IndexSettings, index_graph
 from strandloom.storage import Storage, literal_path
 
 FINISHED = "_FINISHED"
 
 
-def read_folders(spark: SparkSession, folders: list[str], schema: str, **options: bool) -> DataFrame:
+def read_folders(spark: SparkSession, folders: list[str], schema: str | StructType, **options: bool) -> DataFrame:
     """The Parquet rows in any number of folders."""
     if not folders:
         return literal_table(spark, [], schema).limit(0)
@@ -71,11 +73,33 @@ class Versions:
         self._storage.create(f"{folder}/{FINISHED}")
 
 
+@dataclass(frozen=True)
+class Update:
+    """A version of a ``SampleStore`` while it is being written."""
+
+    folder: str
+    tables: Mapping[str, str]
+    summary: str
+
+    def write(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
+        """Write a table by sample, and return it as written. ``extra`` columns are seen only through this result."""
+        schema = StructType([*StructType.fromDDL(self.tables[table]), *(rows.schema[name] for name in extra)])
+        named = rows.to(schema).withColumn("sample", safe_name("sample_id"))
+        # Rebalancing gathers small samples into few files and still splits a large one.
+        named.hint("rebalance", "sample").write.partitionBy("sample").parquet(f"{self.folder}/{table}")
+        return read_folders(rows.sparkSession, [f"{self.folder}/{table}"], schema, recursiveFileLookup=True)
+
+    def publish(self, summary: DataFrame) -> None:
+        """Name the samples that this version replaces. One without rows becomes empty; rows of others never count."""
+        summary.to(StructType.fromDDL(self.summary)).write.parquet(f"{self.folder}/summary")
+
+
 class SampleStore:
     """Tables partitioned by sample, in which storing a sample replaces all its earlier rows at once.
 
-    Beside the tables, each version has one ``summary`` row per sample. Sample ids are kept in the rows
-    as well as in folder names, so they always read back as the same text.
+    Beside the tables, each version has one ``summary`` row per sample, and the newest of these says where
+    the sample's rows lie. Sample ids are kept in the rows as well as in folder names, so they always read
+    back as the same text.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, str], summary: str):
@@ -83,45 +107,42 @@ class SampleStore:
         self._versions = Versions(spark, folder)
         self._tables, self._summary = tables, summary
 
-    def put(self, summary: DataFrame, **tables: DataFrame) -> None:
-        """Store the samples of ``summary``. Each must have a row in some table, and no other sample may."""
+    @contextmanager
+    def update(self) -> Iterator[Update]:
+        """Start a new version, which takes effect if the block ends without an error."""
+        with self._versions.new() as folder:
+            yield Update(folder, self._tables, self._summary)
 
-        def write_by_sample(name: str, folder: str) -> None:
-            rows = tables[name].to(StructType.fromDDL(self._tables[name])).withColumn("sample", safe_name("sample_id"))
-            # Rebalancing gathers small samples into few files and still splits a large one.
-            rows.hint("rebalance", "sample").write.partitionBy("sample").parquet(f"{folder}/{name}")
+    def put(self, summary: DataFrame, **tables: DataFrame) -> None:
+        """Replace the samples of ``summary`` by their rows in some tables, which may be none."""
+        with self.update() as update:
+            writes = (partial(update.write, name, rows) for name, rows in tables.items())
+            together(self.spark, *writes, partial(update.publish, summary))
 
-        with self._versions.new() as folder:
-            writes = [partial(write_by_sample, name, folder) for name in tables]
-            together(
-                self.spark,
-                *writes,
-                lambda: summary.to(StructType.fromDDL(self._summary)).write.parquet(f"{folder}/summary"),
-            )
+    def _current(self) -> DataFrame:
+        """Each sample's newest summary row, and its ``version``."""
+        versions = self._versions.finished()
+        rows = read_folders(self.spark, [f"{version}/summary" for version in versions], self._summary)
+        if not versions:
+            return rows.withColumn("version", F.lit(0))
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/summary/[^/]+$", 1).cast("int")
+        numbered = rows.withColumn("version", version)
+        if len(versions) == 1:
+            return numbered
+        return numbered.groupBy("sample_id").agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
 
     def read(self, table: str, skip_damaged: bool = False) -> DataFrame:
-        """The current rows of a table. Replaced rows are not even scanned."""
-        storage, current = Storage(self.spark), {}
-        for version in self._versions.finished():
-            present = {name: storage.children(f"{version}/{name}") for name in self._tables}
-            current |= {sample: None for samples in present.values() for sample in samples}
-            current |= {sample: f"{version}/{table}/{sample}" for sample in present[table]}
-        folders = [folder for folder in current.values() if folder]
+        """The current rows of a table. Replaced rows are neither listed nor scanned."""
+        storage, folders, current = Storage(self.spark), [], defaultdict(set)
+        for version, sample in self._current().select("version", safe_name("sample_id")).collect():
+            current[f"{self._versions.folder}/v{version}/{table}"].add(f"sample={sample}")
+        for folder, samples in current.items():
+            folders += [f"{folder}/{name}" for name in storage.children(folder) if unquote(name) in samples]
         return read_folders(self.spark, folders, self._tables[table], ignoreCorruptFiles=skip_damaged)
 
     def samples(self) -> DataFrame:
         """The current summary row of every stored sample."""
-        versions = self._versions.finished()
-        rows = read_folders(self.spark, [f"{version}/summary" for version in versions], self._summary)
-        if len(versions) < 2:
-            return rows
-        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/summary/[^/]+$", 1).cast("int")
-        return (
-            rows.select("sample_id", F.struct(*rows.columns).alias("row"), version.alias("version"))
-            .groupBy("sample_id")
-            .agg(F.max_by("row", "version").alias("row"))
-            .select("row.*")
-        )
+        return self._current().drop("version")
 
 
 def fastq_store(spark: SparkSession, folder: str) -> SampleStore:
@@ -160,6 +181,7 @@ def save_graph(graph: Graph, folder: str) -> Graph:
         partial(write_table, graph.nodes, f"{folder}/nodes"),
         partial(write_table, graph.edges, f"{folder}/edges"),
         write_steps_and_paths,
+        lambda: graph.names and write_table(graph.names, f"{folder}/names"),
     )
     Storage(graph.spark).create(f"{folder}/{FINISHED}")
     return Graph(*stored)
@@ -169,19 +191,19 @@ def load_graph(spark: SparkSession, folder: str) -> Graph:
     """A graph that ``save_graph`` stored."""
     _require_finished(spark, folder, "graph")
     layouts = {"nodes": schemas.NODES, "edges": schemas.EDGES, "steps": schemas.LOCATED_STEPS}
+    if Storage(spark).exists(f"{folder}/names"):
+        layouts["names"] = schemas.SEGMENT_NAMES
     return Graph(*(read_folders(spark, [f"{folder}/{name}"], schema) for name, schema in layouts.items()))
 
 
 def save_index(graph: Graph, settings: IndexSettings, folder: str) -> GraphIndex:
     """Build a graph's mapping index straight into a new folder, with the step offsets for distance lookups."""
     located = Graph(graph.nodes, graph.edges, write_table(step_offsets(graph), f"{folder}/step_offsets"))
-    tiles = write_table(haplotype_tiles(located, settings), f"{folder}/haplotypes")
-    hits = write_table(tile_minimizers(tiles, settings), f"{folder}/minimizers")
-    postings = write_table(posting_lists(hits, settings), f"{folder}/postings")
+    index = index_graph(located, settings, lambda rows, name: write_table(rows, f"{folder}/{name}"))
     storage = Storage(graph.spark)
     storage.create(f"{folder}/settings.json", json.dumps(asdict(settings)).encode())
     storage.create(f"{folder}/{FINISHED}")
-    return GraphIndex(settings, tiles, hits, postings)
+    return index
 
 
 def load_index(spark: SparkSession, folder: str) -> GraphIndex:

@@ -17,9 +17,9 @@ def check_resequence_samples(data, rows):
             assert n_mapped == covered_bp == 0
         else:
             mappable = [read for read in reads if 60 <= len(read.seq) <= 250 and mapping.best_spots(data, read.seq)[1]]
-            assert 0.85 * len(mappable) <= n_mapped <= n_reads
+            assert 0.9 * len(mappable) <= n_mapped <= n_reads
             assert (
-                0.85 * sum(len(read.seq) for read in mappable) <= covered_bp <= sum(len(read.seq) + 5 for read in reads)
+                0.9 * sum(len(read.seq) for read in mappable) <= covered_bp <= sum(len(read.seq) + 5 for read in reads)
             )
 
 

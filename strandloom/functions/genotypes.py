@@ -35,6 +35,12 @@ def phred_likelihoods(depths: str, error: float) -> Column:
     return F.expr(f"if(size({depths}) = 2, array({of_two}), transform(array({gains}), gains -> {relative})[0])")
 
 
+def haploid_likelihoods(depths: str, error: float) -> Column:
+    """The PL field of a single chromosome, which has one genotype for each allele."""
+    per_read = f"10 * log10(1 + {(1 - error) / error!r}D * size({depths}))"
+    return F.expr(f"transform({depths}, depth -> floor((array_max({depths}) - depth) * {per_read} + 0.5D))")
+
+
 def genotype_name(index: str) -> Column:
     """The genotype at a 0-based place in VCF order, such as ``0/2`` for 3."""
     high = f"int((sqrt(8 * {index} + 1) - 1) / 2)"

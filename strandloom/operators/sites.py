@@ -5,7 +5,7 @@ The *backbone* is the set of nodes that the reference visits exactly once, so ea
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, splittable
@@ -16,10 +16,10 @@ from strandloom.operators import ordered
 from strandloom.operators.graph import Graph, haplotypes, step_offsets
 from strandloom.operators.grids import fill_grid
 from strandloom.operators.intervals import merge_overlaps, overlap_join
-from strandloom.schemas import SITE
+from strandloom.schemas import NESTING, SITE
 
 _STEPS_PER_BIN = 16
-_CROSSING = ("start_pos", "contig", "path", "after_step")
+_CROSSING = ("path", "after_step", "before_step", "mirrored")
 _COLLINEAR = """contig = next.contig AND reversed = next.reversed
                 AND if(reversed, next.ref_start < ref_start, next.ref_start > ref_start)"""
 
@@ -28,11 +28,13 @@ _COLLINEAR = """contig = next.contig AND reversed = next.reversed
 class Catalog:
     """The alleles of all sites that have more than one. A site is named by ``(contig, start_pos)``.
 
-    ``alleles`` has one row per allele with its walk and sequence; allele 0 is the reference's.
-    ``crossings`` has one row for each time that a path passes through a site, with its allele.
+    ``alleles`` has one row per allele with its walk, its sequence and one crossing that takes it; allele 0
+    is the reference's. ``edges`` has the edges along each allele. ``crossings`` has one row for each time
+    that a path passes through a site, with its allele.
     """
 
     alleles: DataFrame
+    edges: DataFrame
     crossings: DataFrame
 
 
@@ -132,16 +134,21 @@ def crossing_steps(crossings: DataFrame, steps: DataFrame) -> DataFrame:
     return inside.withColumns({"place": place, "rev": F.expr("rev != mirrored")})
 
 
-def _crossing_walks(crossings: DataFrame, graph: Graph) -> DataFrame:
-    """Each crossing's ``walk``, and what it spells ``padded`` with the base before the site."""
+def walk_key() -> Column:
+    """An aggregate over ``crossing_steps``: 128 bits that name a crossing's walk, however long it is."""
+    return F.expr("struct(bit_xor(xxhash64(place, node_id, rev)), bit_xor(xxhash64(rev, node_id, place))) AS walk_key")
+
+
+def _spelled(alleles: DataFrame, steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``walk`` of each row's crossing, and what it spells ``padded`` with the base before the site."""
     bases = "CASE WHEN place > 0 THEN seq WHEN rev THEN left(seq, 1) ELSE right(seq, 1) END"
-    steps = (
-        crossing_steps(crossings, graph.steps.select("path", "step_no", "node_id", "rev"))
-        .join(graph.nodes, "node_id", "left")
+    pieces = (
+        crossing_steps(alleles, steps)
+        .join(nodes, "node_id", "left")
         .withColumn("walk", F.when(F.col("place") > 0, step_text("node_id", "rev")))
         .withColumn("padded", oriented(bases, "rev"))
     )
-    return ordered.concat_in_order(steps, _CROSSING, "place", ["walk", "padded"])
+    return ordered.concat_in_order(pieces, alleles.columns, "place", ["walk", "padded"])
 
 
 def allele_catalog(graph: Graph, reference: str) -> Catalog:
@@ -153,27 +160,43 @@ def catalog_of(sites: DataFrame, graph: Graph, reference: str) -> Catalog:
     """The distinct walks through some sites that are bounded by backbone nodes.
 
     After the reference's, alleles are numbered by length, sequence and walk. Different walks that
-    spell the same bases stay apart, because reads support them through different edges.
+    spell the same bases stay apart, because reads support them through different edges. Crossings are
+    grouped by fingerprint and only one of each allele is spelled, so no walk is ever a key.
     """
-    walks = materialize(_crossing_walks(site_crossings(sites, graph.steps), graph))
-    per_haplotype = walks.groupBy(*SITE, "walk", "padded", path_genome(), path_hap()).count()
+    steps = graph.steps.select("path", "step_no", "node_id", "rev")
+    walks = materialize(
+        crossing_steps(site_crossings(sites, steps), steps).groupBy(*reversed(SITE), *_CROSSING).agg(walk_key())
+    )
+    distinct = (
+        walks.groupBy(*reversed(SITE), "walk_key")
+        .agg(
+            F.count("*").alias("n_crossings"),
+            F.size(F.collect_set(F.struct(path_genome(), path_hap()))).cast("bigint").alias("n_haplotypes"),
+            F.max(on_genome(reference)).alias("is_reference"),
+            F.min(F.struct(*_CROSSING)).alias("example"),
+        )
+        .select("*", "example.*")
+        .drop("example")
+    )
     site = Window.partitionBy("start_pos", "contig")
     numbering = site.orderBy(F.desc("is_reference"), F.octet_length("seq"), "seq", "walk")
+    whole_site = numbering.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     alleles = materialize(
-        per_haplotype.groupBy(*SITE, "walk", "padded")
-        .agg(
-            F.sum("count").alias("n_crossings"),
-            F.count("*").alias("n_haplotypes"),
-            F.max(F.col("genome") == reference).alias("is_reference"),
-        )
+        _spelled(distinct, steps, graph.nodes)
         .withColumns({"base_before": F.expr("left(padded, 1)"), "seq": F.expr("substr(padded, 2)")})
-        .withColumns({"allele": F.row_number().over(numbering) - 1, "n_alleles": F.count("*").over(site).cast("int")})
-        .where("n_alleles > 1")
+        .withColumns(
+            {
+                "allele": F.row_number().over(numbering) - 1,
+                "n_alleles": F.count("*").over(whole_site).cast("int"),
+                "has_reference": F.max("is_reference").over(whole_site),
+            }
+        )
+        .where("n_alleles > 1 AND has_reference")
         .join(sites.drop("n_excursions"), list(SITE))
-        .drop("padded", "is_reference")
+        .drop("padded", "is_reference", "has_reference")
     )
-    crossings = walks.join(alleles.select(*SITE, "walk", "allele"), [*SITE, "walk"])
-    return Catalog(alleles, crossings.select(*SITE, "path", "allele"))
+    crossings = walks.join(alleles.select(*SITE, "walk_key", "allele"), [*SITE, "walk_key"])
+    return Catalog(alleles, allele_edges(alleles, steps), crossings.select(*SITE, "path", "allele"))
 
 
 def site_alleles(catalog: Catalog) -> DataFrame:
@@ -181,21 +204,32 @@ def site_alleles(catalog: Catalog) -> DataFrame:
     return catalog.alleles.select(*SITE, "allele", "walk", "seq", "n_crossings", "n_haplotypes")
 
 
-def allele_edges(alleles: DataFrame) -> DataFrame:
-    """The canonical edges along each allele, those to both boundary nodes included, and their number."""
-    bounded = F.concat(step_text("left_node", "left_rev"), "walk", step_text("right_node", "right_rev"))
-    edge = canonical_edge("bigint(substr(a, 2))", "startswith(a, '<')", "bigint(substr(b, 2))", "startswith(b, '<')")
+def allele_edges(alleles: DataFrame, steps: DataFrame) -> DataFrame:
+    """The canonical edges along each allele, those to both boundary nodes included, and their number.
+
+    Each step of the allele's crossing is the start of the edge at its place and the end of the one before.
+    """
+    owner = [*reversed(SITE), "allele", "right_node", "right_rev"]
     return (
-        alleles.select(*SITE, "allele", F.regexp_extract_all(bounded, F.lit("[<>][0-9]+"), 0).alias("steps"))
-        .withColumn("n_edges", F.size("steps") - 1)
-        .selectExpr("*", "inline(arrays_zip(slice(steps, 1, n_edges), slice(steps, 2, n_edges))) AS (a, b)")
-        .select(*edge, *SITE, "allele", "n_edges")
+        crossing_steps(alleles.select(*owner, *_CROSSING), steps.select("path", "step_no", "node_id", "rev"))
+        .selectExpr(
+            *owner,
+            "int(before_step - after_step) AS n_edges",
+            "if(rev, -node_id, node_id) AS node",
+            "stack(2, place, true, place - 1, false) AS (edge_no, leaving)",
+        )
+        .where("edge_no >= 0")
+        .groupBy(*owner, "n_edges", "edge_no")
+        .agg(*columns("max(if(leaving, node, NULL)) AS a", "max(if(leaving, NULL, node)) AS b"))
+        .withColumn("b", F.expr("coalesce(b, if(right_rev, -right_node, right_node))"))
+        .select(*canonical_edge("abs(a)", "(a < 0)", "abs(b)", "(b < 0)"), *SITE, "allele", "n_edges")
     )
 
 
 def site_records(alleles: DataFrame) -> DataFrame:
     """Each site as VCF fields. Where allele lengths differ, all alleles take the base before the site."""
-    grouped = alleles.groupBy(*SITE).agg(
+    nesting = [name for name in NESTING if name in alleles.columns]
+    grouped = alleles.groupBy(*SITE, *nesting).agg(
         *columns(
             "sort_array(collect_list(struct(allele, seq))).seq AS seqs",
             "if(min(octet_length(seq)) = max(octet_length(seq)), '', min(base_before)) AS padding",
@@ -203,6 +237,7 @@ def site_records(alleles: DataFrame) -> DataFrame:
     )
     return grouped.selectExpr(
         *SITE,
+        *nesting,
         "size(seqs) AS n_alleles",
         "contig AS chrom",
         "start_pos + 1 - length(padding) AS pos",

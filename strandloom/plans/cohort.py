@@ -1,17 +1,21 @@
 """Jobs on a cohort's calls: keeping them current, merging them into one VCF, and scoring them."""
 
 import json
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.execution import materialize
 from strandloom.operators import cohort
 from strandloom.operators.call_filter import CallModel, call_features, fit_call_model, held_out_quality
 from strandloom.sources.stores import SampleStore
-from strandloom.sources.vcf import read_vcfs, write_vcf
+from strandloom.sources.vcf import VcfFiles, read_vcfs, write_vcf
 from strandloom.storage import Storage
 
+log = logging.getLogger(__name__)
+
 
 def merge_delivery(records: DataFrame, store: SampleStore) -> None:
     """Replace the stored records of the samples for which a delivery has a newer file.
@@ -28,9 +32,49 @@ def merge_delivery(records: DataFrame, store: SampleStore) -> None:
         store.put(newer, records=records.join(newer, list(cohort.FILE), "left_semi").distinct())
 
 
+def _covered_contigs(files: VcfFiles) -> DataFrame:
+    """The ``chrom`` that each file speaks for, for each of its samples. Null stands for all, if it names none."""
+    used = materialize(files.records.select("file", "chrom").distinct())
+    stem = r"replace(regexp_extract(file, r'([^/]*)\.vcf(\.gz)?$'), sample_id, '')"
+    in_name = f"""contains(translate(concat('.', {stem}, '.'), '_-', '..'),
+                           translate(concat('.', chrom, '.'), '_-', '..'))"""
+    mentions = files.samples.join(
+        files.contigs.withColumn("used", F.lit(False)).union(used.withColumn("used", F.lit(True))), "file", "left"
+    ).withColumn("in_name", F.expr(in_name))
+    kinds = mentions.groupBy("file", "sample_id").agg(
+        F.expr("max(in_name) AND NOT max(used AND NOT in_name) AS of_one_contig")
+    )
+    covered = mentions.join(kinds, ["file", "sample_id"]).where("in_name OR of_one_contig IS NOT TRUE")
+    return covered.select("file", *cohort.FILE, "chrom").distinct()
+
+
 def load_vcf_files(folder: str, store: SampleStore) -> DataFrame:
-    """Merge the VCF files below a folder, such as a calling job's, into a cohort's store, and return its records."""
-    merge_delivery(materialize(read_vcfs(store.spark, folder)), store)
+    """Merge the VCF files below a folder, such as a calling job's, into a cohort's store, and return its records.
+
+    On each contig, a sample has the records of its newest file that covers the contig, even if these are none.
+    A file covers the contigs that it declares or uses, or all if it names none. One that is named after the
+    only contig it uses, like ``T.chr1.vcf``, covers just that. Files no newer than a sample's last load are skipped.
+    """
+    files = read_vcfs(store.spark, folder)
+    stored = store.samples().withColumnRenamed("written_at", "stored_at")
+    covers = materialize(
+        _covered_contigs(files).join(stored, "sample_id", "left").where("stored_at IS NULL OR written_at > stored_at")
+    )
+    if covers.isEmpty():
+        log.warning("%s holds no VCF file that is newer than what is stored for its samples", folder)
+        return store.read("records")
+    delivered = cohort.latest_files(covers)
+    newest = covers.groupBy("sample_id", "chrom").agg(F.max(F.struct("written_at", "file")).alias("newest"))
+    earlier = store.read("records").join(delivered, "sample_id", "left_semi").withColumn("file", F.lit(""))
+    current = (
+        files.records.join(covers, ["file", "sample_id"], "left_semi")
+        .unionByName(earlier)
+        .join(newest, ["sample_id", "chrom"], "left")
+        .join(newest.where("chrom IS NULL").selectExpr("sample_id", "newest AS newest_of_all"), "sample_id", "left")
+        .where("(struct(written_at, file) < greatest(newest, newest_of_all)) IS NOT TRUE")
+        .drop("file", "written_at", "newest", "newest_of_all")
+    )
+    store.put(delivered, records=current.distinct().join(delivered, "sample_id"))
     return store.read("records")
 
 

@@ -50,8 +50,9 @@ def path_breakpoints(spark: SparkSession, tables_dir: str, reference: str = REFE
 def genotype_all_sites(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
     """Every stored sample's support, likelihoods and genotype at every site, for joint analysis."""
     coverage = read_table(spark, tables_dir, "stored_coverage")
-    alleles = sites.allele_catalog(read_graph_tables(spark, tables_dir), reference).alleles
-    calls = genotyping.genotype_all_sites(coverage, alleles, coverage.select("sample_id").distinct())
+    catalog = sites.allele_catalog(read_graph_tables(spark, tables_dir), reference)
+    samples = coverage.select("sample_id").distinct()
+    calls = genotyping.genotype_all_sites(coverage, catalog.alleles, catalog.edges, samples)
     return calls.select("sample_id", *SITE, "ad", "dp", "pl", "gt", "gq")
 
 

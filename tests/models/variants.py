@@ -6,7 +6,17 @@ from functools import cache
 from itertools import pairwise
 
 from tests.models.annotation import genes
-from tests.models.dataset import contig_of, edges_of, genome_of, grouped, haplotype_of, mirror, walk_of, walk_text
+from tests.models.dataset import (
+    contig_of,
+    edges_of,
+    genome_of,
+    grouped,
+    haplotype_of,
+    mirror,
+    parse_walk,
+    walk_of,
+    walk_text,
+)
 
 Site = namedtuple("Site", "contig start end left right n_excursions")
 Allele = namedtuple("Allele", "walk seq paths edges")
@@ -121,57 +131,69 @@ def site_alleles(data):
             )
 
 
-def _guides(data):
-    """Each node's home step and guide; and for each guide of new sequence, the step beside it."""
-    homes, beside = {}, {}
-    for path in sorted(data.paths, key=lambda path: (genome_of(path) != "ref", path)):
-        steps, n_borrowed = data.paths[path], 0
-        for step in steps:
-            home, _ = homes.setdefault(step.node, (step, (path, n_borrowed)))
-            if home.path != path and genome_of(path) != "ref":
-                if n_borrowed == 0 and step.no and homes[steps[step.no - 1].node][0].no == step.no - 1:
-                    beside[path, 0] = step.node, not step.rev
-                n_borrowed += 1
-                beside[path, n_borrowed] = step.node, step.rev
-    return homes, beside
-
-
-def nested_sites(data):
-    homes, beside = _guides(data)
-
-    def leaves(node, rev):
-        return homes[node][0].end if rev == homes[node][0].rev else homes[node][0].start
-
-    detours = defaultdict(set)
-    for (_, guide), steps in grouped(data.steps, lambda step: (step.path, homes[step.node][1])).items():
-        for a, b in pairwise(steps):
-            ends = leaves(a.node, a.rev), leaves(b.node, not b.rev)
-            if ends[0] != ends[1] or b.no > a.no + 1 or a.node == b.node:
-                detours[guide].add((min(ends), max(ends)))
-
-    def passing_over(home):
-        return home[1], frozenset(ends for ends in detours[home[1]] if ends[0] <= home[0].start < ends[1])
-
-    bubbles = defaultdict(list)
-    for (guide, _), alike in grouped(homes.values(), passing_over).items():
-        for (a, _), (b, _) in pairwise(alike):
-            if any(a.end <= start <= b.start for start, _ in detours[guide]):
-                bubbles[guide].append((a, b))
-
-    def around(guide, start, end):
-        """The left nodes of the bubbles around a range of a guide, innermost first."""
-        own = [a.node for a, b in sorted(bubbles.get(guide, []), reverse=True) if a.end <= start and end <= b.start]
-        return own + (around(homes[beside[guide][0]][1], *[leaves(*beside[guide])] * 2) if guide in beside else [])
-
-    for guide, found in bubbles.items():
-        for a, b in found:
-            parents, walks = around(guide, a.start, b.end), crossings(data, (a.node, a.rev), (b.node, b.rev))
-            lengths = [len(data.spell(walk)) for walk in walks]
-            yield (
-                *(a.node, b.node, parents[0] if parents else None, len(parents), a.path, a.end, b.start),
-                *(len(walks), len({haplotype_of(path) for paths in walks.values() for path in paths})),
-                *(min(lengths, default=None), max(lengths, default=None)),
-            )
+@cache
+def _facing(data):
+    """The sides that edges join each side to. A side is named like the step that leaves a node by it."""
+    facing = defaultdict(set)
+    for src, src_rev, dst, dst_rev in data.edges | set(data.crossed_edges):
+        facing[src, src_rev].add((dst, not dst_rev))
+        facing[dst, not dst_rev].add((src, src_rev))
+    return facing
+
+
+def enclosed(data, left, right, limit=math.inf):
+    """The nodes that two steps cut off, by a search between them; None if it gets round either or finds too many."""
+    inner_sides = {left, (right[0], not right[1])}
+    inside, pending = set(), list(inner_sides)
+    while pending:
+        for node, rev in _facing(data)[pending.pop()] - inner_sides:
+            if node in (left[0], right[0]) or len(inside) > limit:
+                return None
+            if node not in inside:
+                inside.add(node)
+                pending += [(node, rev), (node, not rev)]
+    return inside
+
+
+@cache
+def _reference_bubbles(data):
+    """Each two first visits of the reference that cut off no other reference node, and are not just a chain."""
+    found = {}
+    for steps in grouped((visits[0] for visits in data.ref_visits.values()), lambda step: step.path).values():
+        for no, a in enumerate(steps):
+            for far, b in enumerate(steps[no + 1 :], no + 1):
+                inside = enclosed(data, *walk_of([a, b]), limit=40 + 8 * (far - no))
+                if inside is not None and inside & data.ref_visits.keys() == {s.node for s in steps[no + 1 : far]}:
+                    sides = [(node, rev) for node in inside for rev in (False, True)]
+                    ends = [*sides, (a.node, a.rev), (b.node, not b.rev)]
+                    if len({frozenset((end, other)) for end in ends for other in _facing(data)[end]}) > len(inside) + 1:
+                        found[Site(contig_of(a.path), a.end, b.start, *walk_of([a, b]), None)] = inside
+                    break
+    return found
+
+
+def _around(bubbles, node):
+    """The left nodes of the bubbles that enclose a node, innermost first."""
+    return sorted((left for left, inside in bubbles.items() if node in inside), key=lambda left: len(bubbles[left]))
+
+
+def check_nested_sites(data, rows):
+    bubbles = {}
+    for left, right, _, _, path, start, end, *counts in rows:
+        a = next(step for step in data.visits[left] if (step.path, step.end) == (path, start))
+        b = next(step for step in data.visits[right] if (step.path, step.start) == (path, end))
+        bubbles[left] = enclosed(data, *walk_of([a, b]))
+        assert bubbles[left] is not None, f"{left} and {right} do not separate the graph"
+        walks = crossings(data, *walk_of([a, b]))
+        lengths = [len(data.spell(walk)) for walk in walks]
+        haplotypes = {haplotype_of(path) for paths in walks.values() for path in paths}
+        assert counts == [len(walks), len(haplotypes), min(lengths, default=None), max(lengths, default=None)]
+    assert len(bubbles) == len(rows)
+    for left, _, parent, depth, *_ in rows:
+        around = _around(bubbles, left)
+        assert (parent, depth) == (around[0] if around else None, len(around))
+    on_reference = {row[:2] for row in rows if genome_of(row[4]) == "ref"}
+    assert on_reference == {(site.left[0], site.right[0]) for site in _reference_bubbles(data)}
 
 
 def graph_variants(data):
@@ -230,10 +252,24 @@ def call_variants(data):
 
 
 def _nested_on_backbone(data):
-    for left, right, _, _, path, start, end, *_ in nested_sites(data):
-        if left in data.backbone and right in data.backbone:
-            yield Site(contig_of(path), start, end, *walk_of([data.backbone[left], data.backbone[right]]), None)
+    return [site for site in _reference_bubbles(data) if {site.left[0], site.right[0]} <= data.backbone.keys()]
 
 
 def call_nested_variants(data):
-    return variant_records(data, data.stored_coverage, _nested_on_backbone)
+    bubbles = {site.left[0]: inside for site, inside in _reference_bubbles(data).items()}
+    depths = site_depths(data, data.stored_coverage, _nested_on_backbone)
+    covered = {(sample, site.left[0]): (site, ad) for sample, site, ad in depths if sum(ad)}
+    for (sample, left), (site, ad) in covered.items():
+        around, past = _around(bubbles, left), (0, 0)
+        for outer, outer_ad in filter(None, (covered.get((sample, other)) for other in around)):
+            called = [int(entry) for entry in genotype(outer_ad)[1].split("/")]
+            walks = [allele.walk for allele in catalog(data, _nested_on_backbone)[outer]]
+            reads = [outer_ad[no] for no in called if left not in dict(parse_walk(walks[no]))]
+            past = max(past, (len(reads), max(reads, default=0)))
+        pl, gt, gq = genotype(ad)
+        if past[0]:
+            pl = [math.floor(10 * (max(ad) - depth) * math.log10(1 + 49 * len(ad)) + 0.5) for depth in ad]
+            gt, gq = str(pl.index(0)), min(sorted(pl)[1], 99)
+        if gt not in ("0", "0/0") and (past[0] < 2 or 2 * sum(ad) >= past[1]):
+            call = gt, sum(ad), ad, gq, pl[0]
+            yield sample, *vcf_fields(data, site, _nested_on_backbone), *call, left, (*around, None)[0], len(around)

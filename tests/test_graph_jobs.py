@@ -2,11 +2,15 @@
 
 import gzip
 import random
+import re
+from dataclasses import replace
 
 import pytest
 
 from strandloom import schemas
 from strandloom.errors import InputError, MissingOutputError
+from strandloom.execution import materialize
+from strandloom.operators import ordered, sites
 from strandloom.operators.nesting import nested_sites
 from strandloom.operators.topology import compact_graph
 from strandloom.plans import graphs
@@ -64,16 +68,38 @@ def test_variants_inside_an_insertion_a_deletion_and_an_inversion_are_child_site
         "b#0#c": ">1>20>22>24>26>23>2>3>40>5>6<9<80<7>10",
         "c#0#c": "<2<23<26<25<22<20<1",
     }
-    sites = nested_sites(make_graph(table, dict.fromkeys(range(1, 99), "AC"), paths), "ref")
+    bubbles = nested_sites(make_graph(table, dict.fromkeys(range(1, 99), "AC"), paths), "ref")
     insertion = [(1, 2, None, 0, "ref#0#c", 4), (20, 23, 1, 1, "a#0#c", 3), (22, 26, 20, 2, "b#0#c", 2)]
     deletion = [(2, 6, None, 0, "ref#0#c", 3), (3, 5, 2, 1, "ref#0#c", 2)]
     inversion = [(6, 10, None, 0, "ref#0#c", 2), (7, 9, 6, 1, "ref#0#c", 2)]
     assert_same_rows(
-        sites.select("left_node", "right_node", "parent", "depth", "path", "n_alleles"),
+        bubbles.select("left_node", "right_node", "parent", "depth", "path", "n_alleles"),
         insertion + deletion + inversion,
     )
 
 
+def test_an_edge_that_no_path_takes_makes_or_breaks_a_bubble(table):
+    paths = {"ref#0#c": ">1>2>3>4>5>6>7>8>9", "a#0#c": ">6>20>8", "ref#0#d": ">30>31"}
+    graph = make_graph(table, dict.fromkeys(range(1, 99), "AC"), paths)
+    unused = [(a, False, b, False) for a, b in [(1, 3), (4, 40), (40, 41), (41, 5), (5, 50), (20, 31), (2, 999)]]
+    bubbles = nested_sites(replace(graph, edges=graph.edges.union(table(unused, schemas.EDGES))), "ref")
+    assert_same_rows(bubbles.select("left_node", "right_node", "n_alleles"), [(1, 3, 1), (4, 5, 1)])
+
+
+def test_a_chromosome_long_allele_is_never_a_shuffle_key(table, capsys, monkeypatch):
+    whole = "".join(f">{node}" for node in range(1, 3001))
+    paths = {"ref#0#c": whole, "a#0#c": whole, "b#0#c": ">1>3000"}
+    graph = make_graph(table, dict.fromkeys(range(1, 3001), "AC"), paths)
+    monkeypatch.setattr(sites, "materialize", lambda rows: rows.explain() or materialize(rows))
+    catalog = sites.allele_catalog(graph, "ref")
+    for rows in (catalog.edges, catalog.crossings):
+        rows.explain()
+    keys = re.findall(r"Exchange \w+\((.*)\)", capsys.readouterr().out)
+    assert keys and not re.search(r"\b(walk|padded|seq)#", " ".join(keys))
+    assert_same_rows(catalog.alleles.selectExpr("allele", "length(seq)", "n_crossings"), [(0, 5996, 2), (1, 0, 1)])
+    assert_same_rows(catalog.edges.groupBy("allele", "n_edges").count(), [(0, 2999, 2999), (1, 1, 1)])
+
+
 def test_a_built_graph_holds_the_planted_variants_once_on_either_strand(spark, table, tmp_path):
     chance = random.Random(8)
     ref, inserted = ("".join(chance.choices("ACGT", k=length)) for length in (3000, 1500))
@@ -171,16 +197,26 @@ def test_gfa_import_takes_any_line_order_and_both_kinds_of_path_line(spark, tmp_
     packed = gzip.compress("\n".join(lines).encode())
     (tmp_path / "in [1].gfa.gz").write_bytes(packed)
     loaded = in_memory(graphs.import_gfa(spark, f"{tmp_path}/in [1].gfa", f"{tmp_path}/graph"))
-    assert loaded.spelled == {"g#1#c": "ACGAACG", "r#0#c": "ACGAT", "plain#0#plain": "T", "g#1#c[50]": "A"}
+    assert loaded.spelled == {"g#1#c": "ACGAACG", "r#0#c": "ACGAT", "plain#0#plain": "T", "g#1#c#50": "A"}
     assert loaded.graph_edges == [(2, False, 100, True)]
     assert (tmp_path / "in [1].gfa.gz").read_bytes() == packed
 
 
+def test_no_row_of_a_gfa_export_holds_a_whole_path(table, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordered, "BUCKET_WIDTH", 10)
+    graph = make_graph(table, {1: "AC"}, {"ref#0#c": ">1" * 500})
+    assert gfa.gfa_lines(graph).selectExpr("max(length(line))").first()[0] == 20
+    gfa.write_gfa(graph, tmp_path / "out.gfa")
+    assert (tmp_path / "out.gfa").read_text().endswith("\nW\tref\t0\tc\t0\t1000\t" + ">1" * 500 + "\n")
+
+
 # Deliberately broken files, made up for this test.
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
-        ("S\ts1\tA", "positive number"),
+        ("S\t1\tACG\nS\t2\tCGT\nL\t1\t+\t2\t+\t2M", "overlap"),
+        ("S\t1\tACG\nS\t2\tCGT\nP\tp\t1+,2+\t2M", "overlap"),
+        ("S\ta\tA\nW\tg\t0\tc\t0\t2\t>a>b", "not define"),
         ("S\t1\t*", "sequence"),
         ("S\t1\tA\nS\t1\tC", "1 twice"),
         ("S\t1\tA\nL\t1\t+", "link"),

@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class MissingOutputError(FileNotFoundError):
     """A job needs what an earlier job stores, and no finished copy of it exists."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iterative fit did not reach its tolerance. No unfinished result is ever returned."""

@@ -5,6 +5,7 @@ samples or haplotypes. Each task multiplies dense blocks of its rows and Spark a
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_MEMBERS = 512
+HELD_BYTES = 512 << 20
 
+Members = tuple[int, int]
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def column_blocks(n_members: int) -> list[tuple[int, int]]:
+def column_blocks(n_members: int) -> list[Members]:
     """Ranges of members that are narrow enough for a batch of rows to be held densely."""
     return [(first, min(first + BLOCK_MEMBERS, n_members)) for first in range(0, n_members, BLOCK_MEMBERS)]
 
@@ -38,24 +41,39 @@ def dense_block(rows: pa.RecordBatch, first: int, last: int) -> np.ndarray:
     return block
 
 
+def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """A task's batches all at once, or in lots of ``HELD_BYTES`` if they are more."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= HELD_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def pair_sums(rows: DataFrame, n_members: int, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per two members ``a <= b``, with each measure summed over all rows.
 
     A measure takes the same rows of two ``dense_block`` and returns a matrix with a row per column of
-    the first and a column per column of the second.
+    the first and a column per column of the second. A task holds its sparse rows and emits each pair once.
     """
     blocks = column_blocks(n_members)
 
+    def sums_of(held: list[pa.RecordBatch], left_range: Members, right_range: Members) -> pa.RecordBatch:
+        a, b = np.mgrid[slice(*left_range), slice(*right_range)].astype(np.int32)
+        sums = np.zeros((len(measures), *a.shape))
+        for batch in held:
+            left = dense_block(batch, *left_range)
+            right = left if right_range == left_range else dense_block(batch, *right_range)
+            sums += [measure(left, right) for measure in measures.values()]
+        return pa.record_batch([a[a <= b], b[a <= b], *sums[:, a <= b]], ["a", "b", *measures])
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block_no, left_range in enumerate(blocks):
-                left = dense_block(batch, *left_range)
-                for right_range in blocks[block_no:]:
-                    right = left if right_range == left_range else dense_block(batch, *right_range)
-                    a, b = np.mgrid[slice(*left_range), slice(*right_range)].astype(np.int32)
-                    upper = a <= b
-                    sums = [measure(left, right)[upper] for measure in measures.values()]
-                    yield pa.record_batch([a[upper], b[upper], *sums], ["a", "b", *measures])
+        for held in _loads(batches):
+            yield from (sums_of(held, *ranges) for ranges in combinations_with_replacement(blocks, 2))
 
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in measures)])
     partial = rows.select(*(name for name in rows.columns if name in ("entries", "mean"))).mapInArrow(multiply, schema)

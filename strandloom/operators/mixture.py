@@ -1,7 +1,7 @@
 """Each sample's edge coverage as a non-negative mixture of the graph's haplotypes.
 
 Spark reduces the edges to the normal equations, whose size depends only on the number of haplotypes.
-Each sample's equations are then solved in a task.
+Samples are then dealt out to tasks, each of which gets the haplotypes' part of the equations once.
 """
 
 from fractions import Fraction
@@ -10,24 +10,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from strandloom.execution import materialize
+from strandloom.errors import ConvergenceError
+from strandloom.execution import materialize, task_slots
+from strandloom.functions.buffers import split_by
 from strandloom.functions.walks import path_genome, path_hap
 from strandloom.operators.graph import Graph, haplotypes, path_crossings
-from strandloom.operators.grids import fill_grid, for_each, roster
+from strandloom.operators.grids import fill_grid, roster
 from strandloom.operators.matrices import pair_sums, product
 from strandloom.schemas import EDGE
 
 _NEGLIGIBLE = 1e-11
+_MAX_STEPS_PER_WEIGHT = 10
+_FITS = pa.schema({"sample_id": pa.string(), "member_no": pa.int32(), "weight": pa.float64(), "rmse": pa.float64()})
 
 
 def nonnegative_least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Minimise ``w·gram·w - 2 w·target`` over ``w >= 0`` by the active-set method of Lawson and Hanson."""
     weights, free = np.zeros(len(target)), np.zeros(len(target), bool)
-    for _ in range(10 * len(target)):
+    for _ in range(_MAX_STEPS_PER_WEIGHT * (len(target) + 1)):
         slopes = np.where(free, 0, target - gram @ weights)
-        if slopes.max() <= _NEGLIGIBLE * max(target.max(), 1):
-            break
+        if slopes.max(initial=0) <= _NEGLIGIBLE * target.max(initial=1):
+            return weights
         free[slopes.argmax()] = True
         while True:
             trial = np.zeros(len(target))
@@ -39,7 +44,7 @@ def nonnegative_least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarra
             weights = np.maximum(weights + shares.min() * (trial - weights), 0)
             free[blocked[shares.argmin()]] = False
         weights = trial
-    return weights
+    raise ConvergenceError(f"the weights of {len(target)} haplotypes did not settle")
 
 
 def haplotype_mixture(coverage: DataFrame, graph: Graph) -> DataFrame:
@@ -56,19 +61,27 @@ def haplotype_mixture(coverage: DataFrame, graph: Graph) -> DataFrame:
     )
     n_edges = design.count()
 
-    def solve(key: tuple[pa.Scalar, ...], sums: pa.Table) -> pa.Table:
+    def with_sums(moments: np.ndarray, sums: pa.Table | pa.RecordBatch) -> np.ndarray:
         a, b, values = (sums[name].to_numpy() for name in ("a", "b", "dot"))
-        moments = np.zeros((n_members + 1, n_members + 1))
-        moments[a, b] = moments[b, a] = values
+        filled = moments.copy()
+        filled[a, b] = filled[b, a] = values
+        return filled
+
+    def solve(sample: pa.Scalar, moments: np.ndarray) -> pa.Table:
         weights = nonnegative_least_squares(moments[:-1, :-1], moments[-1, :-1])
         # Exact arithmetic, because a good fit is a small difference between large sums.
         terms = [(no, Fraction(weight)) for no, weight in enumerate([*weights, -1]) if weight]
         squares = sum(left * right * Fraction(moments[i, j]) for i, left in terms for j, right in terms)
         rmse = np.sqrt(max(float(squares), 0) / n_edges)
         fit = {"member_no": np.arange(n_members, dtype=np.int32), "weight": weights, "rmse": np.full(n_members, rmse)}
-        return pa.table({"sample_id": pa.repeat(key[0], n_members), **fit})
+        return pa.table({"sample_id": pa.repeat(sample, n_members), **fit})
+
+    def solve_lot(of_samples: pa.Table, of_haplotypes: pa.Table) -> pa.Table:
+        gram = with_sums(np.zeros((n_members + 1, n_members + 1)), of_haplotypes)
+        groups = (group for batch in of_samples.combine_chunks().to_batches() for group in split_by(batch, "sample_id"))
+        return pa.concat_tables([_FITS.empty_table(), *(solve(key[0], with_sums(gram, own)) for key, own in groups)])
 
-    samples = coverage.select("sample_id").distinct()
+    samples = materialize(coverage.select("sample_id").distinct())
     # The sample's own coverage is one more column, after the haplotypes.
     with_sample = (
         coverage.join(design, list(EDGE))
@@ -80,10 +93,12 @@ def haplotype_mixture(coverage: DataFrame, graph: Graph) -> DataFrame:
         .groupBy("sample_id", F.col("member_no").alias("a"), F.lit(n_members).alias("b"))
         .agg(F.expr("sum(value * n_reads) AS dot"))
     )
+    n_lots = max(min(task_slots(graph.spark), samples.count()), 1)
+    grams = pair_sums(design, n_members, {"dot": product}).selectExpr("*", f"explode(sequence(0, {n_lots - 1})) AS lot")
     fits = (
-        for_each(pair_sums(design, n_members, {"dot": product}), samples)
-        .unionByName(with_sample)
-        .groupBy("sample_id")
-        .applyInArrow(solve, "sample_id string, member_no int, weight double, rmse double")
+        with_sample.withColumn("lot", F.expr(f"pmod(hash(sample_id), {n_lots})"))
+        .groupBy("lot")
+        .cogroup(grams.groupBy("lot"))
+        .applyInArrow(solve_lot, from_arrow_schema(_FITS))
     )
     return fill_grid(samples, members, fits).fillna(0).select("sample_id", "genome", "hap", "weight", "rmse")

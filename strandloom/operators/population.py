@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.errors import ConvergenceError
 from strandloom.execution import materialize
 from strandloom.operators.cohort import cohort_samples, dosage_rows
 from strandloom.operators.grids import literal_table, roster
@@ -21,7 +22,7 @@ MAX_LOCAL_SAMPLES = 2048
 _LINKAGE_BLOCK = 512
 _LINK = ("pos_a", "pos_b", "n_samples", "covariance", "variance_a", "variance_b")
 _RESTARTS = 64
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 1000
 _NEGLIGIBLE = 1e-10
 
 
@@ -108,6 +109,7 @@ class SampleProducts:
 
     For up to ``MAX_LOCAL_SAMPLES`` samples the product matrix is summed in one pass and held in
     ``local``. A larger one is never formed: each multiplication by it is then a pass over the variants.
+    The fits see only the products, and run alike either way.
     """
 
     def __init__(self, records: DataFrame):
@@ -165,10 +167,9 @@ class SampleProducts:
 
 
 def _leading_axes(products: SampleProducts, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues and their vectors: directly, or else from a growing block Krylov space."""
-    if products.local is not None:
-        values, vectors = np.linalg.eigh(products.local)
-        return values[::-1][:n_axes], vectors[:, ::-1][:, :n_axes]
+    """The largest eigenvalues and their vectors, from a block Krylov space that grows until they are exact enough."""
+    if not products.size:
+        return np.empty(0), np.empty((0, 0))
     basis = images = np.empty((products.size, 0))
     fresh = np.random.default_rng(0).standard_normal((products.size, 4 * n_axes))
     for _ in range(_MAX_ITERATIONS):
@@ -179,8 +180,8 @@ def _leading_axes(products: SampleProducts, n_axes: int) -> tuple[np.ndarray, np
         values, mixes = values[::-1][:n_axes], mixes[:, ::-1][:, :n_axes]
         residual = np.abs(images @ mixes - basis @ mixes * values).max()
         if residual <= _NEGLIGIBLE * values[0] or basis.shape[1] == products.size:
-            break
-    return values, basis @ mixes
+            return values, basis @ mixes
+    raise ConvergenceError(f"the principal axes did not settle in {_MAX_ITERATIONS} passes")
 
 
 def sample_pca(records: DataFrame, n_axes: int = 2) -> DataFrame:
@@ -230,6 +231,8 @@ def _k_means(products: SampleProducts, k: int) -> tuple[np.ndarray, np.ndarray]:
         if not moves.any():
             break
         labels = np.where(moves, distances.argmin(axis=2), labels)
+    else:
+        raise ConvergenceError(f"samples still changed clusters after {_MAX_ITERATIONS} passes")
     n_empty = np.isinf(distances[0]).sum(axis=1)
     best = np.lexsort((own.sum(axis=0), n_empty))[0]
     return labels[:, best], own[:, best]

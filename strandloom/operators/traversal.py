@@ -22,6 +22,10 @@ from strandloom.operators.ordered import number_rows
 
 TASK_EDGES = 1 << 19
 
+# Bypassing a vertex of up to three neighbours never adds edges.
+_THIN_DEGREE = 3
+_EDGES_PER_BYPASS = 64
+
 
 def local_components(u: np.ndarray, v: np.ndarray, seed: int = 0) -> pa.RecordBatch:
     """Each vertex of some edges with the root of its component.
@@ -122,50 +126,87 @@ def _successors(edges: pa.Table, tail: str = "u", head: str = "v") -> defaultdic
     return successors
 
 
+def _search(edges: pa.Table) -> pa.Table:
+    """Dijkstra's search over one block's edges, from the tails that have ``hops`` and a ``source``."""
+    starts = edges.select(["hops", "source", "u"]).drop_null()
+    queue = sorted(set(zip(*(values.to_numpy().tolist() for values in starts.columns))))
+    successors, settled = defaultdict(list), {}
+    for u, *edge in zip(*(edges[name].to_numpy().tolist() for name in ("u", "v", "length"))):
+        successors[u].append(edge)
+    while queue:
+        hops, source, vertex = heapq.heappop(queue)
+        if vertex not in settled:
+            settled[vertex] = vertex, hops, source
+            for following, length in successors[vertex]:
+                heapq.heappush(queue, (hops + length, source, following))
+    return pa.table(list(np.array(list(settled.values()), np.int64).reshape(-1, 3).T), ["vertex", "hops", "source"])
+
+
+def _least(offers: DataFrame, *tie_break: str) -> DataFrame:
+    best = F.min(F.struct("hops", "source", *tie_break)).alias("best")
+    return offers.groupBy("vertex").agg(best).select("vertex", "best.*")
+
+
+def _searched(edges: DataFrame, best: DataFrame) -> DataFrame:
+    """What the ``best`` offers so far lead to within each block."""
+    started = edges.join(best.selectExpr("vertex AS u", "hops", "source"), "u", "left")
+    return started.groupBy("block").applyInArrow(_search, "vertex bigint, hops bigint, source bigint")
+
+
+def _offers(edges: DataFrame, best: DataFrame) -> DataFrame:
+    """The ``best`` offers, and each of them taken one edge further."""
+    moved = edges.join(best.withColumnRenamed("vertex", "u"), "u").selectExpr("v", "hops + length", "source")
+    return best.union(moved)
+
+
+def _thin_vertices(edges: DataFrame, level: int) -> DataFrame:
+    """A random set of vertices that have few neighbours and none of each other."""
+    links = materialize(edges.selectExpr("stack(2, u, v, v, u) AS (vertex, other)").distinct())
+    thin = links.groupBy("vertex").count().where(F.col("count") <= _THIN_DEGREE).select("vertex")
+    outranked = links.where(f"xxhash64(other, {level}) < xxhash64(vertex, {level})").join(thin.toDF("other"), "other")
+    return thin.join(outranked, "vertex", "left_anti")
+
+
+def _relayed(edges: DataFrame, best: DataFrame) -> DataFrame:
+    """Search blocks of a tangle again and again, handing on the distances that improved until none does."""
+    blocks = number_rows(edges, ["u", "v"], "rank", first=0).withColumn("block", F.expr(f"rank div {TASK_EDGES}"))
+    frontier = best
+    while not frontier.isEmpty():
+        touched = blocks.join(frontier.selectExpr("vertex AS u"), "u", "left_semi").select("block").distinct()
+        reached = _searched(blocks.join(touched, "block", "left_semi"), frontier).withColumn("improved", F.lit(True))
+        ranked = materialize(_least(best.withColumn("improved", F.lit(False)).union(reached), "improved"))
+        best, frontier = ranked.drop("improved"), ranked.where("improved")
+    return best
+
+
+def _contracted(edges: DataFrame, best: DataFrame, level: int) -> DataFrame:
+    """Settle edges of any number by bypassing thin vertices, settling the rest, and filling the thin ones back in."""
+    edges = materialize(edges.where("u != v").groupBy("u", "v").agg(F.min("length").alias("length")))
+    n_edges = edges.count()
+    if n_edges <= TASK_EDGES:
+        return _least(best.union(_searched(edges.withColumn("block", F.lit(0)), best)))
+    thin = materialize(_thin_vertices(edges, level))
+    if thin.count() * _EDGES_PER_BYPASS < n_edges:
+        return _relayed(edges, best)
+    into, out_of = (edges.join(thin.toDF(end), end, "left_semi").select(*edges.columns) for end in ("v", "u"))
+    bypasses = into.toDF("u", "via", "before").join(out_of.toDF("via", "v", "length"), "via")
+    others = edges.join(thin.toDF("u"), "u", "left_anti").join(thin.toDF("v"), "v", "left_anti")
+    remaining = others.unionByName(bypasses.selectExpr("u", "v", "before + length AS length"))
+    settled = materialize(_contracted(remaining, materialize(_least(_offers(out_of, best))), level + 1))
+    return _least(_offers(into, settled))
+
+
 def nearest_sources(blocks: Blocks, seeds: DataFrame, hop: int = 1) -> DataFrame:
     """The least ``(hops, source)`` that reaches each ``vertex`` along the edges, starting from ``seeds``.
 
-    Each block is searched to the end in one task. Only split components need further passes, which
-    hand on the distances that improved until none does.
+    A component that fits a block is searched to the end in one task. Larger ones lose a fixed share of their
+    chains and bubbles with each level of contraction, so the levels grow with the logarithm of their length.
+    Only a dense tangle that is still too large is relayed, with a pass for each block that a path enters.
     """
-
-    def search(edges: pa.Table) -> pa.Table:
-        starts = edges.select(["hops", "source", "u"]).drop_null()
-        queue = sorted(set(zip(*(values.to_numpy().tolist() for values in starts.columns))))
-        successors, settled = _successors(edges), {}
-        while queue:
-            hops, source, vertex = heapq.heappop(queue)
-            if vertex not in settled:
-                settled[vertex] = vertex, hops, source
-                for following in successors[vertex]:
-                    heapq.heappush(queue, (hops + hop, source, following))
-        return pa.table(list(np.array(list(settled.values()), np.int64).reshape(-1, 3).T), ["vertex", "hops", "source"])
-
-    def least(offers: DataFrame, *tie_break: str) -> DataFrame:
-        return (
-            offers.groupBy("vertex")
-            .agg(F.min(F.struct("hops", "source", *tie_break)).alias("best"))
-            .select("vertex", "best.*")
-        )
-
-    best = frontier = least(seeds.selectExpr("vertex", "bigint(hops) AS hops", "source"))
-    active = blocks.edges
-    while True:
-        started = active.join(frontier.selectExpr("vertex AS u", "hops", "source"), "u", "left")
-        reached = started.groupBy("block").applyInArrow(search, "vertex bigint, hops bigint, source bigint")
-        best = least(
-            best.withColumn("improved", F.lit(False)).unionByName(reached.withColumn("improved", F.lit(True))),
-            "improved",
-        )
-        if not blocks.has_split:
-            return best.drop("improved")
-        best = materialize(best)
-        frontier = best.where("improved")
-        if frontier.isEmpty():
-            return best.drop("improved")
-        split = blocks.edges.where("block < 0")
-        touched = split.join(frontier.selectExpr("vertex AS u"), "u", "left_semi").select("block").distinct()
-        active = split.join(touched, "block", "left_semi")
+    edges = blocks.edges.withColumn("length", F.lit(hop).cast("bigint"))
+    best = _least(seeds.selectExpr("vertex", "bigint(hops) AS hops", "source"))
+    best = _least(best.union(_searched(edges.where("block >= 0"), best)))
+    return _contracted(edges.where("block < 0"), materialize(best), 0) if blocks.has_split else best
 
 
 def _local_cycles(edges: pa.Table) -> pa.Table:

@@ -11,13 +11,16 @@ from strandloom.operators.alignments import CONFIDENT_MAPQ
 from strandloom.operators.coverage import aligned_steps, edge_coverage
 from strandloom.operators.genotyping import allele_support, genotype
 from strandloom.operators.graph import Graph
-from strandloom.operators.sites import allele_catalog, allele_edges
+from strandloom.operators.sites import allele_catalog
 from strandloom.schemas import EDGE, READ, SITE
 from strandloom.sources.stores import read_folders
 from strandloom.storage import Storage
 from strandloom.streaming.changelog import ChangeLog
 from strandloom.streaming.feeds import CATCH_UP, Pace, start
 
+NODES_PER_BUCKET = 1 << 20
+COVERAGE_BUCKETS = 4096
+
 _MAPPED = "(array_size(walk) > 0) IS TRUE"
 
 
@@ -99,14 +102,18 @@ class LiveGenotypes:
     def __init__(self, spark: SparkSession, work_dir: str):
         self._spark, self._work_dir = spark, work_dir
         schema = "sample_id string, contig string, start_pos bigint, ad array<bigint>, dp bigint, gt string, gq int"
-        self._coverage = ChangeLog(spark, f"{work_dir}/edge_coverage", schemas.EDGE_COVERAGE, [*EDGE, "sample_id"])
+        # A batch holds reads of a few samples, and ids that follow the genome keep a region's edges together.
+        bucket = f"pmod(xxhash64(sample_id, src div {NODES_PER_BUCKET}), {COVERAGE_BUCKETS})"
+        self._coverage = ChangeLog(
+            spark, f"{work_dir}/edge_coverage", schemas.EDGE_COVERAGE, [*EDGE, "sample_id"], bucket
+        )
         self._genotypes = ChangeLog(spark, f"{work_dir}/genotypes", schema, [*reversed(SITE), "sample_id"])
 
     def start(self, alignments: DataFrame, graph: Graph, reference: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Add each batch of a stream to the coverage, and call again only the sites whose edges it crosses."""
-        alleles = allele_catalog(graph, reference).alleles
-        edges = materialize(allele_edges(alleles))
-        sites = alleles.where("allele = 0").select(*SITE, "n_alleles")
+        catalog = allele_catalog(graph, reference)
+        edges = materialize(catalog.edges)
+        sites = catalog.alleles.where("allele = 0").select(*SITE, "n_alleles")
 
         def update(batch: DataFrame, batch_id: int) -> None:
             with Storage(self._spark).staging_folder(self._work_dir) as scratch:

@@ -16,24 +16,26 @@ class ChangeLog:
 
     A batch's folder appears at once and only once, so replaying a batch after a failure changes
     nothing. Now and then a batch writes the whole table, so that readers need not go back further.
+    Each folder is divided by ``bucket``, an SQL expression with a bounded range that is fixed for a key, so a
+    lookup reads only the buckets that it asks for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        self._spark, self._folder, self._keys = spark, str(folder), list(keys)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], bucket: str = "0"):
+        self._spark, self._folder, self._keys, self._bucket = spark, str(folder), list(keys), bucket
         self._schema = f"{schema}, deleted boolean, batch_id bigint"
         self._storage = Storage(spark)
 
     def _batches(self) -> list[tuple[int, str]]:
         return sorted((int(name.partition("-")[2]), name) for name in self._storage.children(self._folder))
 
-    def _changes(self, before: int | None) -> tuple[DataFrame, int]:
-        """The rows of the last snapshot and all later batches, and how many folders these are."""
+    def _changes(self, before: int | None, buckets: set[str] | None = None) -> tuple[DataFrame, int]:
+        """The rows of the last snapshot and all later batches, perhaps of some buckets only, and how many batches."""
         names = [name for batch_id, name in self._batches() if before is None or batch_id < before]
         first = max((no for no, name in enumerate(names) if name.startswith("snapshot")), default=0)
-        return (
-            read_folders(self._spark, [f"{self._folder}/{name}" for name in names[first:]], self._schema),
-            len(names) - first,
-        )
+        folders = [f"{self._folder}/{name}" for name in names[first:]]
+        if buckets is not None:
+            folders = [f"{batch}/{name}" for batch in folders for name in buckets & {*self._storage.children(batch)}]
+        return read_folders(self._spark, folders, self._schema, recursiveFileLookup=True), len(names) - first
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return (
@@ -44,8 +46,11 @@ class ChangeLog:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` some batch; optionally only the rows ``matching`` some values."""
-        changes, n_folders = self._changes(before)
-        if matching is not None:
+        if matching is None:
+            changes, n_folders = self._changes(before)
+        else:
+            touched = {f"bucket={bucket}" for (bucket,) in matching.selectExpr(self._bucket).distinct().collect()}
+            changes, n_folders = self._changes(before, touched)
             changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
         return (self._newest(changes) if n_folders > 1 else changes).where("NOT deleted").drop("deleted", "batch_id")
 
@@ -62,5 +67,6 @@ class ChangeLog:
         if n_folders >= SNAPSHOT_EVERY:
             kind, rows = "snapshot", self._newest(rows.unionByName(earlier)).where("NOT deleted")
         with self._storage.staging_folder(self._folder) as staging:
-            rows.write.parquet(f"{staging}/rows")
+            bucketed = rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
+            bucketed.write.partitionBy("bucket").parquet(f"{staging}/rows")
             self._storage.move(f"{staging}/rows", f"{self._folder}/{kind}-{batch_id}")

@@ -12,6 +12,10 @@ from strandloom.storage import Storage
 from strandloom.streaming.changelog import ChangeLog
 from strandloom.streaming.feeds import CATCH_UP, Pace, start
 
+FAMILY_BUCKETS = 32
+
+_BUCKET = f"pmod(xxhash64(family), {FAMILY_BUCKETS})"
+
 
 class LiveSheet:
     """The sheet that discovery would give for all entries so far, with the time each sample was ``ready_at``.
@@ -22,12 +26,13 @@ class LiveSheet:
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self._spark, self._work_dir = spark, work_dir
-        self._listing = ChangeLog(spark, f"{work_dir}/listing", f"{schemas.FILES}, family string", ["path"])
+        self._listing = ChangeLog(spark, f"{work_dir}/listing", f"{schemas.FILES}, family string", ["path"], _BUCKET)
         self._sheet = ChangeLog(
             spark,
             f"{work_dir}/sheet",
             "sample_id string, r1 string, r2 string, ready_at timestamp, family string",
             ["sample_id"],
+            _BUCKET,
         )
 
     def start(self, files: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:

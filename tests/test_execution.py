@@ -6,10 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from strandloom.errors import InputError
-from strandloom.execution import materialize, shared_root, together
+from strandloom.execution import SKEW_SETTINGS, distil, materialize, shared_root, together
 from strandloom.operators.graph import visited_nodes
 from strandloom.queries import samples
 from strandloom.sources.tables import read_graph_tables
+from strandloom.storage import Storage
 
 
 def session_without_checkpoint_folder(master):
@@ -24,6 +25,30 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_go_once_their_result_is_stored_and_nothing_else_can(spark, tmp_path):
+    interim = []
+
+    def compute():
+        first, second = together(spark, lambda: materialize(spark.range(3)), lambda: materialize(spark.range(4)))
+        interim.extend(first.inputFiles() + second.inputFiles())
+        return first.union(second)
+
+    assert distil(spark, compute).count() == 7
+    assert interim and not any(map(Storage(spark).exists, interim))
+    with pytest.raises(ValueError, match="not a scratch table"):
+        Storage(spark).discard_scratch([str(tmp_path)])
+
+
+def test_any_session_splits_hot_joins_unless_its_owner_says_no(spark, world_dir):
+    ((key, value),) = SKEW_SETTINGS.items()
+    spark.conf.set(key, "false")
+    read_graph_tables(spark, world_dir)
+    chosen = spark.conf.get(key)
+    spark.conf.unset(key)
+    read_graph_tables(spark, world_dir)
+    assert (chosen, spark.conf.get(key)) == ("false", value)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(InputError, match="spark.checkpoint.dir"):

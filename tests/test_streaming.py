@@ -110,3 +110,12 @@ def test_a_change_log_reads_the_same_across_snapshots(spark, table, tmp_path, mo
     assert sorted(folder.name for folder in tmp_path.glob("snapshot-*")) == ["snapshot-3", "snapshot-6"]
     for before, expected in enumerate(history):
         assert_same_rows(log.read(before), expected.items())
+
+
+def test_a_lookup_reads_only_the_buckets_that_it_asks_for(spark, table, tmp_path):
+    log = ChangeLog(spark, tmp_path, "id int, value int", ["id"], "id % 4")
+    for batch_id in range(2):
+        log.apply(table([(key, batch_id) for key in range(8)], "id int, value int"), batch_id)
+    found = log.read(matching=table([(1,)], "id int"))
+    assert_same_rows(found, [(1, 1)])
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {"bucket=1"}

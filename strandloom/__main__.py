@@ -3,14 +3,17 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
+from strandloom.operators.transfer import DEFAULT_RULES, TransferRules
 from strandloom.plans.samples import discover_samples
-from strandloom.plans.stages import STAGES, InputFiles, Settings, run_from_files
+from strandloom.plans.stages import STAGES, InputFiles, Outputs, Settings, run_from_files
 from strandloom.session import build_session
+from strandloom.sources.text import AS_PARTS
 
 
 def _discover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -19,7 +22,18 @@ def _discover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     files = InputFiles(options.manifest, options.gfa, options.gff3, options.sheet)
-    settings = Settings(options.reference, options.source, options.targets, options.min_mapq, options.all_sites)
+    settings = Settings(
+        options.reference,
+        options.source,
+        options.targets,
+        options.min_mapq,
+        options.all_sites,
+        transfer=TransferRules(options.min_coverage, options.min_identity),
+        numbered_haplotypes=options.numbered_haplotypes,
+        outputs=Outputs(**dict.fromkeys(options.also, True) | dict.fromkeys(options.skip, False)),
+    )
+    if options.parts:
+        spark.conf.set(AS_PARTS, "true")
     report = run_from_files(spark, files, settings, options.work_dir, options.stages)
     return report.orderBy("status", F.array_position(F.lit(list(STAGES)), F.col("stage")), "subject")
 
@@ -40,12 +54,20 @@ def _parser() -> argparse.ArgumentParser:
     graph = run.add_mutually_exclusive_group()
     graph.add_argument("--manifest", help="build: a genome name and a FASTA path per line")
     graph.add_argument("--gfa", help="build: a ready graph to use instead")
+    run.add_argument("--numbered-haplotypes", action="store_true", help="build: read duo.2 as haplotype 2 of duo")
     run.add_argument("--gff3", help="annotate: the gene models")
     run.add_argument("--source", help="annotate: the genome of the gene models (default: the reference)")
     run.add_argument("--targets", nargs="+", default=(), help="annotate: the genomes to annotate (default: all)")
+    for name, whole in (("coverage", "feature"), ("identity", "copy")):
+        default, share = getattr(DEFAULT_RULES, f"min_{name}"), f"the least percentage of a {whole} that is shared"
+        run.add_argument(f"--min-{name}", type=int, default=default, help=f"annotate: {share} (default: {default})")
     run.add_argument("--sheet", help="map: a CSV file with the columns SampleID, R1 and optionally R2")
     run.add_argument("--min-mapq", type=int, default=0, help="map: the least mapping quality that counts as coverage")
     run.add_argument("--all-sites", action="store_true", help="call: also write reference and missing calls")
+    outputs = [output.name for output in fields(Outputs)]
+    run.add_argument("--skip", nargs="+", choices=outputs, default=(), help="outputs to switch off")
+    run.add_argument("--also", nargs="+", choices=outputs, default=(), help="outputs to switch on")
+    run.add_argument("--parts", action="store_true", help="write large text outputs as folders of numbered parts")
     run.set_defaults(job=_run)
     return parser
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.columns import Expression, column
 
+# The standard genetic code, for the codons in the order TTT, TTC, TTA, TTG, TCT and so on.
+AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
+
 
 def reverse_complement(seq: Expression) -> Column:
     """The other strand: backwards, with A/T and C/G swapped. Other letters stay."""
@@ -19,3 +22,13 @@ def oriented(seq: Expression, rev: Expression) -> Column:
 def kmer_text(code: Expression, k: int) -> Column:
     """The bases of a k-mer that is packed into an integer, two bits per base."""
     return F.translate(F.lpad(F.conv(column(code).cast("string"), 10, 4), k, "0"), "0123", "ACGT")
+
+
+def translated(seq: Expression) -> Column:
+    """The protein of some whole codons: ``*`` for a stop, and ``X`` for a codon with a letter other than ACGT."""
+
+    def residue(codon: Column) -> Column:
+        number = F.conv(F.translate(codon, "TCAG", "0123"), 4, 10).cast("int")
+        return F.when(codon.rlike("[^ACGT]"), "X").otherwise(F.substr(F.lit(AMINO_ACIDS), number + 1, F.lit(1)))
+
+    return F.array_join(F.transform(F.regexp_extract_all(column(seq), F.lit("(?s)..."), 0), residue), "")

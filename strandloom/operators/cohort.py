@@ -51,6 +51,11 @@ def _record_dosages(current: DataFrame) -> DataFrame:
     )
 
 
+def cohort_variants(records: DataFrame) -> DataFrame:
+    """The distinct variants of the current records, carried or not."""
+    return _record_dosages(current_records(records)).select(*VARIANT).distinct()
+
+
 def dosage_rows(records: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per variant, with the ``entries`` ``(member_no, value)`` of a roster's samples whose dosage is not 0.
 

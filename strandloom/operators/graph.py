@@ -268,6 +268,16 @@ def spell_paths(graph: Graph, size: int = TILE, overlap: int = 0) -> DataFrame:
     return retile(from_tile_start(spelled_steps(graph), size), ["path"], size, overlap)
 
 
+def spell_genome(graph: Graph, genome: str) -> DataFrame:
+    """What a genome with one whole path for each contig spells, as stored tiles ``(contig, start_pos, seq)``."""
+    own = graph.only_paths_of(genome)
+    require_genomes(own, [genome])
+    pieces = path_ranges(own).groupBy("contig").agg(*columns("count(*) AS n_paths", "min(path_start) AS path_start"))
+    if broken := pieces.where("n_paths > 1 OR path_start > 0").first():
+        raise InputError(f"contig {broken.contig} of {genome} is not one whole path")
+    return materialize(spell_paths(own).select(path_contig(), "start_pos", "seq"))
+
+
 def path_fingerprints(graph: Graph, reference: str) -> DataFrame:
     """Each path's length, MD5, steps and bases on reference nodes: the proof that a graph holds its input."""
     on_reference = visited_nodes(graph.only_paths_of(reference)).withColumn("shared", F.lit(True))

@@ -7,9 +7,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
-from strandloom.operators import cohort
+from strandloom.execution import distil, materialize
+from strandloom.functions.filenames import safe_name
+from strandloom.operators import cohort, consensus
 from strandloom.operators.call_filter import CallModel, call_features, fit_call_model, held_out_quality
+from strandloom.operators.graph import Graph, spell_genome
+from strandloom.sources.fasta import write_fasta_files
 from strandloom.sources.stores import SampleStore
 from strandloom.sources.vcf import VcfFiles, read_vcfs, write_vcf
 from strandloom.storage import Storage
@@ -86,6 +89,20 @@ def merge_cohort_vcf(records: DataFrame, vcf_path: str) -> DataFrame:
     return merged
 
 
+def write_consensus_genomes(records: DataFrame, graph: Graph, reference: str, folder: str) -> DataFrame:
+    """Write ``<sample>.<hap>.fa`` for both haplotypes of every sample, and describe each contig in them."""
+
+    def written() -> DataFrame:
+        tiles = spell_genome(graph, reference)
+        edits = materialize(consensus.choose_edits(records, tiles))
+        pieces = materialize(consensus.apply_edits(edits, tiles, records))
+        file = F.concat_ws(".", safe_name("sample_id"), F.col("hap").cast("string"), F.lit("fa"))
+        write_fasta_files(pieces.withColumns({"file": file, "name": F.col("contig")}), folder)
+        return consensus.describe_consensus(pieces, edits)
+
+    return distil(graph.spark, written)
+
+
 def train_call_filter(records: DataFrame, model_dir: str) -> DataFrame:
     """Fit the call filter, store it with a report of its held-out quality, and return every call's ``p_true``."""
     calls = materialize(call_features(records))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.execution import materialize, output_folder
-from strandloom.operators import cohort, mixture, population, transfer
+from strandloom.operators import cohort, consequences, mixture, population, transfer
+from strandloom.operators.annotation import place_features
 from strandloom.operators.features import parse_features
+from strandloom.operators.graph import spell_genome
 from strandloom.plans import cohort as jobs
 from strandloom.queries import REFERENCE
 from strandloom.sources.tables import read_graph_tables, read_table
@@ -79,3 +81,19 @@ def haplotype_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def call_filter_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from confirmed and refuted calls, store the model, and score every call."""
     return jobs.train_call_filter(_records(spark, tables_dir), output_folder(spark, "call_filter_model", out_dir))
+
+
+def consensus_genomes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
+    """Write each sample's two genome sequences as FASTA, and return each contig's length, MD5 and edits."""
+    graph, folder = read_graph_tables(spark, tables_dir), output_folder(spark, "consensus_genomes", out_dir)
+    return jobs.write_consensus_genomes(_records(spark, tables_dir), graph, reference, folder)
+
+
+def variant_consequences(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
+    """What each of the cohort's variants does to the protein of each transcript that it touches."""
+    graph = read_graph_tables(spark, tables_dir).only_paths_of(reference).with_offsets()
+    placed = place_features(parse_features(read_table(spark, tables_dir, "gff_lines")), graph, reference)
+    variants = cohort.cohort_variants(_records(spark, tables_dir))
+    return consequences.variant_consequences(variants, placed, spell_genome(graph, reference))

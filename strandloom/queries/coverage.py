@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.execution import output_folder
-from strandloom.operators import alignments, annotation, coverage
+from strandloom.functions.walks import steps_text
+from strandloom.operators import alignments, annotation, coverage, gaf, pileup
 from strandloom.operators.features import parse_features
 from strandloom.operators.graph import Graph
 from strandloom.plans import resequencing
 from strandloom.queries import REFERENCE
+from strandloom.schemas import READ
 from strandloom.sources.stores import coverage_store
 from strandloom.sources.tables import read_graph_tables, read_table
 
@@ -94,3 +96,19 @@ def gene_coverage(spark: SparkSession, tables_dir: str, source: str = REFERENCE)
     )
     depth_runs = coverage.base_coverage(coverage.aligned_steps(aligned, graph.nodes))
     return annotation.gene_coverage(genes, depth_runs, aligned.select("sample_id").distinct(), graph, source)
+
+
+def import_gaf_alignments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the best GAF record of each read under ``alignments``, ready for counting and calling, and return them."""
+    folder = output_folder(spark, "import_gaf_alignments", out_dir)
+    lines, graph = read_table(spark, tables_dir, "gaf_lines"), read_graph_tables(spark, tables_dir)
+    return resequencing.import_gaf(lines, graph, f"{folder}/alignments").select(
+        *READ, "read_name", steps_text("walk").alias("walk"), "walk_start", "walk_end", "edits", "score", "mapq"
+    )
+
+
+def call_novel_variants(spark: SparkSession, tables_dir: str, reference: str = REFERENCE) -> DataFrame:
+    """The substitutions, insertions and deletions by which each sample's GAF alignments differ from the graph."""
+    graph = read_graph_tables(spark, tables_dir).with_offsets()
+    kept = gaf.kept_records(gaf.check_records(read_table(spark, tables_dir, "gaf_lines"), graph))
+    return pileup.novel_variants(kept, graph, reference)

@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "alignments": schemas.TIMED_ALIGNMENTS,
     "stored_coverage": schemas.EDGE_COVERAGE,
     "vcf_records": schemas.VCF_RECORDS,
+    "gaf_lines": schemas.GAF_LINES,
 }
 
 

@@ -3,13 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from strandloom.operators import anchors, grids, index, intervals, matrices, ordered, population
+from strandloom.operators import anchors, consensus, contexts, grids, index, intervals, matrices, ordered, population
 from strandloom.session import build_session
 from tests.worlds import World, arrow_table, write_tables
 
 # Sizes at which a few hundred rows cross every border that real data crosses at scale.
 SMALL_LIMITS = [
     (index, "MAX_BROADCAST_BASES", 0),
+    (contexts, "STRETCH_BASES", 700),
+    (consensus, "DIGEST_TILE", 16),
     (ordered, "BUCKET_WIDTH", 8),
     (intervals, "BIN_WIDTH", 32),
     (intervals, "MERGE_WIDTH", 128),
@@ -50,6 +52,8 @@ def table(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,8 +8,8 @@ from itertools import combinations, pairwise, product
 import numpy as np
 from pytest import approx
 
-from tests.models.annotation import features, overlapping
-from tests.models.dataset import edges_of, genome_of, grouped, haplotype_of, ratio, walk_of
+from tests.models.annotation import attributes, features, overlapping, placed
+from tests.models.dataset import contig_of, edges_of, genome_of, grouped, haplotype_of, md5, ratio, revcomp, walk_of
 
 
 def _entries(record):
@@ -249,3 +249,71 @@ def check_call_filter_model(data, rows):
         share = np.mean([call.confirmed for call in calls if call.pos % 3 and call.confirmed is not None])
         assert _area_under_roc(predicted, labels) >= _area_under_roc([call.qual or 0 for call in tested], labels) - 0.05
         assert ((predicted - labels) ** 2).mean() < ((share - labels) ** 2).mean()
+
+
+def consensus_genomes(data):
+    contigs = {contig_of(path): seq for path, seq in data.spelled.items() if genome_of(path) == "ref"}
+    for (sample, records), hap, (contig, seq) in product(_cohort(data).items(), (1, 2), contigs.items()):
+        pieces, reached, n_skipped = [], 0, 0
+        for (chrom, pos, ref), record in sorted(records.items()):
+            entry = re.split("[/|]", record.gt)[hap - 1]
+            if chrom != contig or entry in (".", "0"):
+                continue
+            if pos > reached and seq[pos - 1 : pos - 1 + len(ref)] == ref:
+                pieces.append(seq[reached : pos - 1] + _alleles(record)[int(entry)])
+                reached = pos - 1 + len(ref)
+            else:
+                n_skipped += 1
+        edited = "".join(pieces) + seq[reached:]
+        yield sample, hap, contig, len(edited), md5(edited), len(pieces), n_skipped
+
+
+# The standard genetic code, as a pattern of codons for each residue.
+_CODONS = dict(
+    pair.split(":")
+    for pair in """A:GC. C:TG[CT] D:GA[CT] E:GA[AG] F:TT[CT] G:GG. H:CA[CT] I:AT[ACT] K:AA[AG] L:CT.|TT[AG] M:ATG
+        N:AA[CT] P:CC. Q:CA[AG] R:CG.|AG[AG] S:TC.|AG[CT] T:AC. V:GT. W:TGG Y:TA[CT] *:TA[AG]|TGA""".split()
+)
+
+
+def _residue(codon):
+    known = set(codon) <= set("ACGT")
+    return next((residue for residue, pattern in _CODONS.items() if known and re.fullmatch(pattern, codon)), "X")
+
+
+def _effect(before, after):
+    if not before or "X" in before + after:
+        return "unknown"
+    more_stops = after.count("*") - before.count("*")
+    if more_stops:
+        return "stop_gained" if more_stops > 0 else "stop_lost"
+    return "synonymous" if before == after else "missense"
+
+
+def variant_consequences(data):
+    transcripts = defaultdict(list)
+    for feature in placed(data):
+        for parent in attributes(feature.fields[8]).get("Parent", "").split(","):
+            if parent and feature.type == "CDS" and feature.strand in ("+", "-"):
+                transcripts[feature.seqid, parent, feature.strand].append(feature)
+    variants = {(*_locus(record), alt) for record in current(data) for alt in _alleles(record)[1:]}
+    by_contig = grouped(variants, lambda variant: variant[0])
+    for (contig, name, strand), parts in transcripts.items():
+        covered, seq = {at for part in parts for at in range(part.start, part.end)}, data.spelled[f"ref#0#{contig}"]
+        places = sorted(covered, reverse=strand == "-")
+        phase = {"1": 1, "2": 2}.get(min(part for part in parts if part.start <= places[0] < part.end).fields[7], 0)
+        codons = [places[at : at + 3] for at in range(phase, len(places) - 2, 3)]
+        on_strand = revcomp if strand == "-" else str
+        for chrom, pos, ref, alt in by_contig[contig]:
+            under = range(pos - 1, pos - 1 + len(ref))
+            if covered.isdisjoint(under):
+                continue
+            outcome = "frameshift" if (len(ref) - len(alt)) % 3 else "inframe", None, None
+            if len(ref) == len(alt):
+                touched = [codon for codon in codons if any(at in under for at in codon)]
+                proteins = [
+                    "".join(_residue("".join(on_strand(new.get(at, seq[at])) for at in codon)) for codon in touched)
+                    for new in ({}, dict(zip(under, alt)))
+                ]
+                outcome = _effect(*proteins), *proteins
+            yield chrom, pos, ref, alt, name, strand, *outcome

@@ -3,9 +3,12 @@
 from collections import Counter, defaultdict
 from functools import cache
 
+from tests.models import gaf
 from tests.models.annotation import genes, pieces
 from tests.models.dataset import contig_of, edges_of, genome_of, grouped, ratio
 
+import_gaf_alignments, call_novel_variants = gaf.import_gaf_alignments, gaf.call_novel_variants
+
 
 @cache
 def distinct(data):

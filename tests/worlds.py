@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strandloom.sources.tables import TABLE_SCHEMAS
-from tests.models.dataset import canonical, edges_of, mirror, revcomp
+from tests.models.dataset import canonical, edges_of, mirror, revcomp, walk_text
 
 START = datetime(2030, 3, 1, 22, 30, tzinfo=UTC)
 
@@ -418,3 +418,43 @@ class World:
                         yield from [
                             (sample, START + timedelta(days=day), *call, self.random.choice([True, False, None]))
                         ] * self.random.choice([1, 1, 2])
+            # Calls that fit the reference: close enough to overlap, and of equal or other lengths.
+            spelled = self._spell(self.paths["ref#0#chr1"])
+            for pos in sorted({*self.random.sample(range(1, len(spelled) - 30), 150)} - {pos for _, pos in loci}):
+                ref = spelled[pos - 1 :][: self.random.choice([1, 1, 1, 2, 5, 25])]
+                alt = self.dna(self.random.choice([len(ref)] * 4 + [1, 4]))
+                if alt != ref and no % 3 == 0:
+                    gt = self.random.choice(["0/1", "1|1", "./1", "1/0"])
+                    yield sample, START + timedelta(days=day), "chr1", pos, ref, alt, 50.0, gt, 9, [4, 5], 30, None
+
+    def _differences(self, length):
+        """A cs tag over so many target bases."""
+        operations = []
+        while length:
+            equal = min(self.random.choice([0, 1, 1, 30]), length - 1)
+            change = self.random.choice([":1", "*ac", "*aC", "*an", "-a", "+gt:1", "+n:1"])
+            operations.append(f":{equal}{change}")
+            length -= equal + 1
+        return "".join(operations) + self.random.choice(["", "", "", "+A", ":1", "x"])
+
+    def gaf_lines(self):
+        line_nos, names = iter(range(10**6)), ["ref#0#chr1", *self.random.sample(sorted(self.paths), 2)]
+        for no in range(500):
+            path = self.random.choice(names)
+            walk = self.paths[path][: self.random.randint(1, 5)]
+            walk = mirror(walk) if self._chance(0.4) else walk
+            room = len(self._spell(walk))
+            target, length = (path, len(self._spell(self.paths[path]))) if no % 4 == 0 else (walk_text(walk), room)
+            start = self.random.choice([0, 0, 0, self.random.randrange(room)])
+            end = self.random.choice([room, self.random.randint(start + 1, room)])
+            name = f"{self.random.choice(['r', 'R', 'r '])}{no // 9}{self.random.choice(['', '/1', '/2', '/2/1'])}"
+            mapq = self.random.choice([0, 30, 99, 255])
+            fields = [name, 9, 0, 9, self.random.choice("+-"), target, length, start, end, 9, 9, mapq]
+            if self._chance(0.25):
+                faults = [(0, ""), (4, "."), (5, "*"), (5, ">99999"), (5, "x"), (6, length + 1), (7, end), (11, "-1")]
+                place, fields[place] = self.random.choice(faults)
+            tags = ["NM:i:2", "NM:i:x", f"AS:i:{no % 5 - 2}", "AS:i:1234567890", "tp:A:S", "tp:A:P", "fp:Z:m"]
+            tags = [*self.random.sample(tags, self.random.randrange(4)), f"cs:Z:{self._differences(end - start)}"]
+            yield next(line_nos), self.random.choice(["G1", "G1", "g 2"]), "\t".join(map(str, fields + tags))
+        for line in ("", " ", "@HD\tVN:1.0", "short\t1"):
+            yield next(line_nos), "nothing", line

@@ -2,8 +2,9 @@
 
 Pages are read into blocks where they lie, so markup is never shuffled. The blocks of a host's pages then
 form one stream of tags and words, and a suffix array shows which of them lie in long runs that distinct
-pages share. Outside a page's article, any such block goes and unique ones stay. Inside it, a block goes only
-if nearly all of the host's pages have it, since articles do quote and copy each other.
+pages share. Those blocks go and unique ones stay. Within a page's article, a block goes only if nearly all
+of the host's pages have it, since articles do quote and copy each other. Last, the markup removes what no
+repetition can show: comments, changing adverts, and the frame of a host's only page.
 
 A large host is dealt into random shares of bounded size. Its template shows in each of them alike.
 """
@@ -47,12 +48,14 @@ class Boilerplate:
     """A block is repeated if ``min_cover`` of its words lie in shared runs of ``min_run`` tags and words.
 
     Within an article, the runs must be on ``template_share`` of the distinct pages, and on ``template_pages``.
+    Without ``trust_markup``, repetition alone decides and elements such as ``article`` or ``nav`` mean nothing.
     """
 
     min_run: int = 8
     min_cover: float = 0.8
     template_share: float = 0.9
     template_pages: int = 8
+    trust_markup: bool = True
 
 
 def host_of(url: Column | str) -> Column:
@@ -75,41 +78,46 @@ def _repeated_blocks(pages: pa.RecordBatch, rule: Boilerplate) -> tuple[np.ndarr
     return covered(2), covered(max(rule.template_pages, rule.template_share * len(pages)))
 
 
-def _article(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> list[int]:
-    """The numbers of the blocks that make a page's main text.
-
-    Where the markup declares no article, it is the family of blocks with the most unique text.
-    """
-    blocks, zone = range(len(page["texts"])), max(page["zones"], default=UNMARKED)
-    if zone != UNMARKED:
-        inside, unique = [no for no in blocks if page["zones"][no] == zone], []
-    else:
-        prose = [no for no in blocks if not page["links"][no]]
-        unique, weights = [no for no in prose if not repeated[no]], Counter()
-        for no in unique or [no for no in prose if not template[no]] or prose:
+def _article(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> set[int]:
+    """The blocks that the markup declares as a page's article, or else the family with the most unique text."""
+    zone = max([UNMARKED, *page["zones"]])
+    inside = [no for no, own in enumerate(page["zones"]) if own == zone]
+    if zone == UNMARKED:
+        prose, weights = [no for no in inside if not page["links"][no]], Counter()
+        for no in [no for no in prose if not repeated[no]] or [no for no in prose if not template[no]] or prose:
             weights[page["families"][no]] += len(page["texts"][no])
         best = max(weights, key=weights.get, default=None)
         inside = [no for no in prose if page["families"][no] == best]
-    return sorted({*unique, *([no for no in inside if not template[no]] or inside)})
+    return {no for no in inside if not template[no]} or set(inside)
+
+
+def _extracted(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> dict:
+    """A page's main text, and how many blocks went for being repeated and then for their markup."""
+    article, zones = _article(page, repeated, template), page["zones"]
+    uncovered = [no for no in range(len(zones)) if no in article or not repeated[no]]
+    undeclared = max(zones, default=UNMARKED) == UNMARKED
+    kept = [no for no in uncovered if no in article or undeclared and zones[no] == UNMARKED and not page["links"][no]]
+    text = "\n\n".join(page["texts"][no] for no in kept)
+    return {"text": text, "n_repeated": len(zones) - len(uncovered), "n_marked": len(uncovered) - len(kept)}
 
 
-def _main_texts(pages: pa.RecordBatch, rule: Boilerplate) -> pa.Array:
-    """The main text of each of a host's pages. Pages with the same blocks count as one."""
+def _main_texts(pages: pa.RecordBatch, rule: Boilerplate) -> Iterator[dict]:
+    """What is ``_extracted`` from each of a host's pages. Pages with the same blocks count as one."""
     contents = pc.binary_join(pages["texts"], "\n").dictionary_encode().indices.to_numpy()
     by_tags = pc.sort_indices(pc.binary_join(pages["tags"], "\n")).to_numpy()
     distinct = pages.take(by_tags[np.unique(contents[by_tags], return_index=True)[1]])
     verdicts = _repeated_blocks(distinct, rule)
     bounds = bounds_of(pc.list_value_length(distinct["texts"]).to_numpy())
-    texts = []
     for page, content in zip(pages.select(["texts", "zones", "families", "links"]).to_pylist(), contents):
-        repeated, template = (verdict[bounds[content] : bounds[content + 1]].tolist() for verdict in verdicts)
-        texts.append("\n\n".join(page["texts"][no] for no in _article(page, repeated, template)))
-    return pa.array(texts, pa.string())
+        if not rule.trust_markup:
+            page["zones"] = [UNMARKED] * len(page["texts"])
+        yield _extracted(page, *(verdict[bounds[content] : bounds[content + 1]].tolist() for verdict in verdicts))
 
 
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, the main ``text`` and its ``n_chars``.
 
+    ``n_repeated`` counts the blocks that went as repeats, and ``n_marked`` the others that went for their markup.
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an
     empty line. Pages are read whole, however long. Null or empty html gives an empty text, and pages without
     a host count as one host. Repeated rows and copies of a page are each extracted and do not make their
@@ -127,7 +135,8 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 
     def extract(share: pa.Table) -> pa.Table:
         (parsed,) = share.combine_chunks().to_batches()
-        return share.select(["page_id", "url"]).append_column("text", _main_texts(parsed, rule))
+        texts = pa.Table.from_pylist(list(_main_texts(parsed, rule)))
+        return texts.add_column(0, "url", share["url"]).add_column(0, "page_id", share["page_id"])
 
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", host_of("url").alias("host"), "html")
     n_shares = F.ceil(F.greatest(F.count("*") / SHARE_PAGES, F.sum(F.octet_length("html")) / SHARE_BYTES))
@@ -139,6 +148,6 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
         .select("page_id", "url", "host", share.alias("share"), "html")
         .mapInArrow(parse, _PARSED)
         .groupBy("host", "share")
-        .applyInArrow(extract, "page_id bigint, url string, text string")
-        .withColumn("n_chars", F.length("text").cast("bigint"))
+        .applyInArrow(extract, "page_id bigint, url string, text string, n_repeated bigint, n_marked bigint")
+        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_repeated", "n_marked")
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 # How firmly the markup declares a block to be the page's content.
-UNMARKED, MAIN, ARTICLE = range(3)
+FURNITURE, UNMARKED, MAIN, ARTICLE = range(-1, 3)
 
 
 def _names(names: str) -> frozenset[str]:
@@ -178,18 +178,20 @@ class _Reader:
                 self._found.append((text, self._lead, self._open[-1].block, 2 * self._link_chars > len(joined)))
             self._pieces, self._link_chars = [], 0
 
+    def _zone(self, element: _Element) -> int:
+        return FURNITURE if element.furniture and element.furniture.number not in self._wrappers else element.zone
+
     def blocks(self) -> list[Block]:
         self._end_block()
         families: dict[tuple[int, str], int] = {}
         return [
-            Block(text, tags, element.zone, families.setdefault(element.family, len(families)), mostly_links)
+            Block(text, tags, self._zone(element), families.setdefault(element.family, len(families)), mostly_links)
             for text, tags, element, mostly_links in self._found
-            if not element.furniture or element.furniture.number in self._wrappers
         ]
 
 
 def read_blocks(pages: list[str | None]) -> list[list[Block]]:
-    """Each page's blocks in order, without those that the markup hides or names as menus, adverts and the like."""
+    """Each page's blocks in order. Those that the markup hides or names as menus, adverts and such are furniture."""
     known_tags, result = {}, []
     for page in pages:
         reader = _Reader(known_tags)

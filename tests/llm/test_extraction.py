@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandloom.llm import extraction
-from strandloom.llm.extraction import extract_main_text
-from strandloom.llm.html_blocks import read_blocks
+from strandloom.llm.extraction import Boilerplate, extract_main_text
+from strandloom.llm.html_blocks import FURNITURE, read_blocks
 from strandloom.llm.suffix_arrays import pages_sharing, suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, prose
@@ -46,11 +46,11 @@ def test_shared_runs_agree_with_brute_force(pages, min_run):
     ],
 )
 def test_blocks_are_read_from_any_markup(html, texts):
-    assert [block.text for block in read_blocks([html])[0]] == texts
+    assert [block.text for block in read_blocks([html])[0] if block.zone != FURNITURE] == texts
 
 
 def expect_texts(spark, pages):
-    extracted = extract_main_text(frame(spark, [page[:3] for page in pages], PAGES))
+    extracted = extract_main_text(frame(spark, [page[:3] for page in pages], PAGES)).drop("n_repeated", "n_marked")
     assert_same_rows(extracted, [(page_id, url, text, len(text)) for page_id, url, _, text in pages])
 
 
@@ -64,15 +64,25 @@ def test_a_template_without_telling_markup_is_learned_from_the_host(spark, monke
         body = "".join(f"<p>{text}</p>" for text in [paragraphs[0], plea, *paragraphs[1:]])
         html = f"<div><div>{slogan}</div><div>Hi</div><div>{imprint}</div></div><div><h2>{title}</h2>{body}</div>"
         pages.append((no, f"https://user@Big.example:80/{no}", html, "\n\n".join([title, *paragraphs])))
-    elsewhere = (99, "http://other.example/", f"<div>{slogan}</div><p>{quote} {plea}</p>", f"{slogan}\n\n{quote} {plea}")
+    elsewhere = 99, "//other.example/", f"<div>{slogan}</div><p>{quote} {plea}</p>", f"{slogan}\n\n{quote} {plea}"
     expect_texts(spark, [*pages, elsewhere])
 
 
+def test_repetition_removes_the_frame_and_markup_what_is_unique_in_it(spark):
+    rng = random.Random(3)
+    footer, texts = prose(rng, 12), [(prose(rng, 30), prose(rng, 10)) for _ in range(3)]
+    layout = "<article><p>{}</p></article><div id=comments>{}</div><footer>{}</footer>"
+    pages = frame(spark, [(no, "a.example", layout.format(*own, footer)) for no, own in enumerate(texts)], PAGES)
+    trusting, doubting = (extract_main_text(pages, Boilerplate(trust_markup=trust)) for trust in (True, False))
+    assert_same_rows(trusting.select("text", "n_repeated", "n_marked"), [(text, 1, 1) for text, _ in texts])
+    assert_same_rows(doubting.select("text", "n_repeated", "n_marked"), [("\n\n".join(own), 1, 0) for own in texts])
+
+
 def test_copies_and_odd_rows_keep_their_text(spark):
     rng = random.Random(2)
     text, long = prose(rng, 40), [prose(rng, 50) for _ in range(2000)]
     copies = [(1, "http://a.example/x", f"<p>{text}</p><p>end</p>", f"{text}\n\nend")] * 12
-    alike = [(no, "//b.example", f"<nav>m</nav><article><p>{text}<p>{no}</article>z", f"{text}\n\n{no}") for no in (2, 3)]
+    alike = [(no, "b.example", f"<nav>m</nav><article><p>{text}<p>{no}</article>z", f"{text}\n\n{no}") for no in (2, 3)]
     odd = [(4, None, None, ""), (None, "", "", ""), (5, "::", "plain", "plain"), (6, "e.example", "<p> </p>", "")]
     expect_texts(spark, [*copies, *alike, *odd, (7, "c.example", "<p>".join(long), "\n\n".join(long))])
 

@@ -36,7 +36,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         ranked = prefix_sums(sources, F.lit(True), [F.asc_nulls_last("source")], {"rank": F.lit(1)})
-        return ranked.withColumn("weight", F.lit(list(map(float, cycle)))[((F.col("rank") - 1) % len(cycle)).cast("int")])
+        turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+        return ranked.withColumn("weight", F.lit(list(map(float, cycle)))[turn])
 
     return weigh
 
@@ -77,7 +78,9 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         level = raised
 
 
-def systematic_copies(rows: DataFrame, group: Column, order: Sequence[Column], expected: Column, seed: int) -> DataFrame:
+def systematic_copies(
+    rows: DataFrame, group: Column, order: Sequence[Column], expected: Column, seed: int
+) -> DataFrame:
     """Add ``copies``: how many integers a row's ``expected`` copies cover on its group's shifted line."""
     length = expected.cast(_COPIES)
     offset = (F.pmod(F.xxhash64(group, F.lit(seed)), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS).cast(_COPIES)

@@ -48,7 +48,8 @@ class Pieces:
             scores = np.log(shares / shares.sum())
         log_weights = np.full(len(ids), scores.min())
         log_weights[ordinary] = scores
-        return cls(pa.array([spellings.get(no, b"") for no in ids]), log_weights, np.array(ordinary), np.array(byte_ids))
+        by_id = pa.array([spellings.get(no, b"") for no in ids])
+        return cls(by_id, log_weights, np.array(ordinary), np.array(byte_ids))
 
     def spell(self, encodings: pa.ListArray) -> pa.Array:
         """The bytes that lists of ids stand for, less the leading space. Special, null and unknown ids give none."""

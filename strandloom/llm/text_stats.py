@@ -39,10 +39,11 @@ def _sorted_if_repeated(windows: Column) -> Column:
 
 def _repeated_places(ordered: Column) -> Column:
     """The rising places of the sorted windows that equal a neighbour."""
-    repeated = F.filter(
-        ordered, lambda window, no: (window.text == F.get(ordered, no - 1).text) | (window.text == F.get(ordered, no + 1).text)
-    )
-    return F.sort_array(repeated["at"])
+
+    def has_twin(window: Column, no: Column) -> Column:
+        return (window.text == F.get(ordered, no - 1).text) | (window.text == F.get(ordered, no + 1).text)
+
+    return F.sort_array(F.filter(ordered, has_twin)["at"])
 
 
 def _covered_words(places: Column) -> Column:

@@ -181,7 +181,7 @@ def save_graph(graph: Graph, folder: str) -> Graph:
         partial(write_table, graph.nodes, f"{folder}/nodes"),
         partial(write_table, graph.edges, f"{folder}/edges"),
         write_steps_and_paths,
-        lambda: graph.names and write_table(graph.names, f"{folder}/names"),
+        lambda: None if graph.names is None else write_table(graph.names, f"{folder}/names"),
     )
     Storage(graph.spark).create(f"{folder}/{FINISHED}")
     return Graph(*stored)

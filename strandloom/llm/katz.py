@@ -40,7 +40,7 @@ from strandloom.llm.sharding import (
 from strandloom.llm.vocabulary import START, Vocabulary, number_words, split_into_blocks, unpack_numbers
 from strandloom.storage import Storage, literal_path
 
-BLOCK_BYTES = 6 << 20
+MIN_BLOCK_BYTES = 6 << 20
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -152,20 +152,21 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 2, folder: str | None = None, block_bytes: int = BLOCK_BYTES
+        cls, docs: DataFrame, order: int = 2, folder: str | None = None, block_bytes: int | None = None
     ) -> "KatzModel":
         """Count every n-gram of every row's whole ``text`` into a new folder, by default a scratch one.
 
         A null text is an empty one, which still has its end mark. Repeated rows count each time, and other
         columns are ignored. After an empty table, every token has probability 1. A task holds one block of
-        ``block_bytes`` of text or one shard of like size, which takes some 30 times that in memory. Larger
-        blocks make fewer, fuller packets: choose about 10 * sqrt(corpus bytes) beyond a few hundred GB.
+        ``block_bytes`` of text or one shard of like size, which takes some 30 times that in memory. By default
+        blocks grow with the root of the corpus, to 100 MB at 100 TB, so that packets stay well filled.
         """
         if order < 1:
             raise InputError("a language model has an order of 1 or more")
         spark = docs.sparkSession
         folder = str(folder or scratch_path(spark))
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        block_bytes = block_bytes or max(MIN_BLOCK_BYTES, 10 * math.isqrt(n_bytes))
         model = cls(spark, folder, Summary(math.ceil(n_bytes / block_bytes), block_bytes))
 
         def numbered_blocks() -> DataFrame:

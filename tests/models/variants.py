@@ -1,7 +1,7 @@
 """Sites, alleles and genotypes."""
 
 import math
-from collections import Counter, defaultdict, namedtuple
+from collections import Counter, defaultdict, deque, namedtuple
 from functools import cache
 from itertools import pairwise
 
@@ -141,13 +141,13 @@ def _facing(data):
     return facing
 
 
-def enclosed(data, left, right, limit=math.inf):
-    """The nodes that two steps cut off, by a search between them; None if it gets round either or finds too many."""
+def enclosed(data, left, right):
+    """The nodes that two steps cut off, by a search between them; None if it gets round either."""
     inner_sides = {left, (right[0], not right[1])}
-    inside, pending = set(), list(inner_sides)
+    inside, pending = set(), deque(inner_sides)
     while pending:
-        for node, rev in _facing(data)[pending.pop()] - inner_sides:
-            if node in (left[0], right[0]) or len(inside) > limit:
+        for node, rev in _facing(data)[pending.popleft()] - inner_sides:
+            if node in (left[0], right[0]):
                 return None
             if node not in inside:
                 inside.add(node)
@@ -162,7 +162,7 @@ def _reference_bubbles(data):
     for steps in grouped((visits[0] for visits in data.ref_visits.values()), lambda step: step.path).values():
         for no, a in enumerate(steps):
             for far, b in enumerate(steps[no + 1 :], no + 1):
-                inside = enclosed(data, *walk_of([a, b]), limit=40 + 8 * (far - no))
+                inside = enclosed(data, *walk_of([a, b]))
                 if inside is not None and inside & data.ref_visits.keys() == {s.node for s in steps[no + 1 : far]}:
                     sides = [(node, rev) for node in inside for rev in (False, True)]
                     ends = [*sides, (a.node, a.rev), (b.node, not b.rev)]

@@ -26,6 +26,8 @@ TASK_EDGES = 1 << 19
 _THIN_DEGREE = 3
 _EDGES_PER_BYPASS = 64
 
+_STARS = "vertex bigint, root bigint"
+
 
 def local_components(u: np.ndarray, v: np.ndarray, seed: int = 0) -> pa.RecordBatch:
     """Each vertex of some edges with the root of its component.
@@ -59,15 +61,14 @@ def _shrink(edges: DataFrame, n_edges: int, min_tasks: int, level: int) -> DataF
             yield local_components(*np.hstack(held), level)
 
     n_tasks = max(math.ceil(2 * n_edges / TASK_EDGES), min_tasks)
+    if n_tasks == 1:
+        return edges.repartition(1).mapInArrow(merge_share, _STARS).withColumnRenamed("root", "label")
     both_ways = (
         edges.selectExpr("stack(2, u, v, v, u) AS (u, v)")
         .repartitionByRange(n_tasks, "u", "v")
         .sortWithinPartitions("u")
     )
-    stars = both_ways.mapInArrow(merge_share, "vertex bigint, root bigint")
-    if n_tasks == 1:
-        return stars.withColumnRenamed("root", "label")
-    stars = materialize(stars)
+    stars = materialize(both_ways.mapInArrow(merge_share, _STARS))
     labels = stars.groupBy("vertex").agg(F.min("root").alias("label"))
     links = materialize(
         stars.join(labels, "vertex").where("root != label").selectExpr("label AS u", "root AS v").distinct()

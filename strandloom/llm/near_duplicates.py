@@ -2,10 +2,11 @@
 
 1. Documents with the same set become one. Each set's registers are cut into bands, and sets that agree
    in a band share a bucket. With 32 bands of 4, a pair of similarity 0.8 shares none once in 20 million.
-2. Every member of a bucket is held against the bucket's leader: first by the likelihood of the two
-   sketches, then on the full sets. This is linear work, and it joins up even huge groups of near copies.
-3. Buckets whose other members still lie in several groups are settled exactly, in tiles of bounded size.
-   No bucket is capped.
+2. A bucket's least id is its leader, and the other members follow that leader. Each is held against it: first
+   by the likelihood of the two sketches, then on the full sets. This is linear work, and it joins up even huge
+   groups of near copies.
+3. Where a leader's followers still lie in several groups, they are settled exactly, in tiles of bounded size
+   and once for all of the leader's buckets. Nothing is capped.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
 from strandloom.execution import distil, materialize, prompt_shuffle_cleanup, spread
-from strandloom.functions.buffers import list_array
+from strandloom.functions.buffers import list_array, run_starts
 from strandloom.llm import setsketch
 from strandloom.llm.arrays import batch_slabs, row_numbers
 from strandloom.llm.bloom import split_by_mention
@@ -69,10 +70,11 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _followers(sets: DataFrame) -> DataFrame:
-    """Each ``bucket``'s members but its ``leader``, which is the one with the least id."""
+    """Each ``doc_id`` with the ``leader`` of each bucket that it is in and does not lead."""
     members = sets.select("doc_id", F.posexplode("bands")).select("doc_id", F.xxhash64("pos", "col").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return members.join(materialize(leaders.where("leader < last").drop("last")), "bucket").where("doc_id != leader")
+    shared = members.join(materialize(leaders.where("leader < last").drop("last")), "bucket")
+    return shared.where("doc_id != leader").select("leader", "doc_id").distinct()
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -113,45 +115,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     return paired.mapInArrow(confirm, "u bigint, v bigint")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one ``group``."""
-    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    return materialize(members.join(materialize(mixed), "bucket", "left_semi"))
+def _of_mixed_leaders(followers: DataFrame) -> DataFrame:
+    """The followers of the leaders that are followed by more than one ``group``."""
+    mixed = followers.groupBy("leader").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    return materialize(followers.join(materialize(mixed), "leader", "left_semi"))
 
 
 def _able_to_link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``doc_id`` and ``n_shingles`` of the candidates that share enough shingles with other groups.
+    """The ``doc_id`` and ``n_shingles`` of the candidates with few enough shingles that no other group has.
 
     Documents that only have a common passage crowd a bucket. This count rules them out without pairing them.
+    Each slab lists a shingle once with all its holders, so the shingles of a large group make no hot keys.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in batch_slabs(batches):
             sets = ShingleSets.of(slab["text"], likeness.width)
-            owners = pa.record_batch({"doc_id": slab["doc_id"], "group": slab["group"], "n_shingles": sets.sizes})
-            yield owners.take(row_numbers(sets.sizes)).append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+            order = np.argsort(sets.hashes)
+            hashes, holders = sets.hashes[order].view(np.int64), row_numbers(sets.sizes)[order]
+            starts, groups = run_starts(hashes), slab["group"].to_numpy()[holders]
+            yield pa.record_batch(
+                {
+                    "shingle": hashes[starts],
+                    "low": np.minimum.reduceat(groups, starts),
+                    "high": np.maximum.reduceat(groups, starts),
+                    "holders": list_array(np.diff(starts, append=len(hashes)), slab["doc_id"].take(holders)),
+                }
+            )
 
-    shingles = candidates.mapInArrow(list_shingles, "doc_id bigint, group bigint, n_shingles bigint, shingle bigint")
-    crossing = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crosses")).where("crosses")
-    return (
-        shingles.join(materialize(crossing), "shingle", "left_semi")
+    shingles = candidates.mapInArrow(list_shingles, "shingle bigint, low bigint, high bigint, holders array<bigint>")
+    private = shingles.groupBy("shingle").agg((F.min("low") == F.max("high")).alias("private")).where("private")
+    counts = (
+        shingles.join(materialize(private), "shingle", "left_semi")
+        .select(F.explode("holders").alias("doc_id"))
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_crossing"), F.min("n_shingles").alias("n_shingles"))
-        .where(100 * F.col("n_crossing") >= likeness.percent * F.col("n_shingles"))
-        .drop("n_crossing")
+        .agg(F.count("*").alias("n_private"))
     )
+    # An id with several texts has their counts added up, so it is never ruled out.
+    sizes = candidates.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_texts"))
+    few_enough = f"100 * coalesce(n_private, 0) <= {100 - likeness.percent} * n_shingles"
+    return sizes.join(counts, "doc_id", "left").where(f"n_texts > 1 OR {few_enough}").select("doc_id", "n_shingles")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Copy each member into the tiles ``(low, high)`` in which its ``block`` of the bucket meets another.
+    """Copy each follower into the tiles ``(low, high)`` in which its ``block`` meets another of the same leader.
 
-    The bucket's largest group fills blocks of its own, numbered after the others, which never meet each other.
+    A leader's largest group fills blocks of its own, numbered after the others, which never meet each other.
     """
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
     layouts = materialize(
-        members.groupBy("bucket", "group")
+        members.groupBy("leader", "group")
         .agg(F.sum(load).alias("load"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             F.max_by("group", "load").alias("largest"),
             F.ceil(F.max("load")).alias("n_inner"),
@@ -159,14 +174,14 @@ def _tiled(members: DataFrame) -> DataFrame:
         )
     )
     return (
-        members.join(layouts, "bucket")
+        members.join(layouts, "leader")
         .selectExpr(
-            "bucket",
+            "leader",
             "doc_id",
             "if(group = largest, n_outer + pmod(hash(doc_id), n_inner), pmod(hash(doc_id), n_outer)) AS block",
             "explode(sequence(0, n_outer + if(group = largest, 0, n_inner) - 1)) AS other",
         )
-        .selectExpr("bucket", "least(block, other) AS low", "greatest(block, other) AS high", "block", "doc_id")
+        .selectExpr("leader", "least(block, other) AS low", "greatest(block, other) AS high", "block", "doc_id")
     )
 
 
@@ -180,15 +195,16 @@ def _links_within_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         roots = local_components(low["group"].to_numpy()[rows], high["group"].to_numpy()[columns])
         return pa.table(roots).rename_columns(["u", "v"])
 
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "u bigint, v bigint").where("u != v")
+    return tiles.groupBy("leader", "low", "high").applyInArrow(compare, "u bigint, v bigint").where("u != v")
 
 
-def _links_among_followers(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links between groups that no leader showed, given each bucket's other members with their ``group``."""
-    unsettled = _in_mixed_buckets(members)
-    candidates = materialize(texts.join(materialize(unsettled.select("doc_id", "group").distinct()), "doc_id"))
+def _links_among_followers(members: DataFrame, sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links between groups that no leader showed, given the followers with their ``group``."""
+    unsettled = _of_mixed_leaders(members)
+    sized = unsettled.select("doc_id", "group").distinct().join(sets.select("doc_id", "n_shingles"), "doc_id")
+    candidates = materialize(texts.join(materialize(sized), "doc_id"))
     able = materialize(_able_to_link(candidates, likeness))
-    contested = _in_mixed_buckets(unsettled.join(able, "doc_id"))
+    contested = _of_mixed_leaders(unsettled.join(able, "doc_id"))
     return _links_within_tiles(_tiled(contested).join(candidates, "doc_id"), likeness).distinct()
 
 
@@ -197,10 +213,10 @@ def _linked_groups(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
     followers = materialize(_followers(sets))
     concerned = materialize(followers.selectExpr("explode(array(doc_id, leader)) AS doc_id").distinct())
     texts = materialize(split_by_mention(docs.dropna(), F.col("doc_id"), concerned)[0].distinct())
-    pairs = materialize(_plausible(materialize(followers.select("leader", "doc_id").distinct()), sets, likeness))
+    pairs = materialize(_plausible(followers, sets, likeness))
     stars = materialize(connected_components(_confirmed(pairs, texts, likeness)).toDF("doc_id", "group"))
-    members = followers.join(stars, "doc_id", "left").selectExpr("bucket", "doc_id", "coalesce(group, doc_id) AS group")
-    links = stars.toDF("u", "v").union(_links_among_followers(materialize(members), texts, likeness))
+    members = followers.join(stars, "doc_id", "left").selectExpr("leader", "doc_id", "coalesce(group, doc_id) AS group")
+    links = stars.toDF("u", "v").union(_links_among_followers(materialize(members), sets, texts, likeness))
     groups = materialize(connected_components(links).toDF("doc_id", "group"))
     return groups.join(materialize(groups.groupBy("group").agg(F.min("doc_id").alias("least"))), "group").drop("group")
 

@@ -28,6 +28,9 @@ SCAN_SPLIT_BYTES = 128 << 20
 # Repeats and pile-ups make hot join keys. Split them even if that costs a shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Only the job that wrote a scratch table reads it, so it needs no marker of success.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
 _cleanup_users: Counter[SparkSession] = Counter()
@@ -109,9 +112,9 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to a new Parquet table and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -122,7 +125,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     choice of join rests on a measurement instead of an estimate. Without it, Spark would shuffle a
     large table before finding out that the summary which it is joined to has only a few rows.
     """
-    return write_table(rows, scratch_path(rows.sparkSession))
+    return write_table(rows, scratch_path(rows.sparkSession), _UNMARKED)
 
 
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

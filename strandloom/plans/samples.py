@@ -49,7 +49,7 @@ def load_reads(spark: SparkSession, sheet_path: str, store_dir: str, require_nam
     wanted = samples.valid_samples(read_sample_sheet(spark, sheet_path))
     located = wanted.withColumns({cell: beside(spark, sheet_path, cell) for cell in ("r1", "r2")})
     with fastq_store(spark, store_dir).update() as update:
-        loaded = update.write("reads", read_fastq(located), "file_error")
+        loaded = update.written("reads", read_fastq(located), "file_error")
         errors = loaded.dropna(subset="file_error").groupBy("sample_id").agg(F.min("file_error").alias("file_error"))
         report = materialize(
             samples.check_reads(loaded.where("file_error IS NULL"), wanted, _FRAGMENT_NAME, require_names)

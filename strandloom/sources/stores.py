@@ -81,12 +81,17 @@ class Update:
     tables: Mapping[str, str]
     summary: str
 
-    def write(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
-        """Write a table by sample, and return it as written. ``extra`` columns are seen only through this result."""
+    def write(self, table: str, rows: DataFrame, *extra: str) -> StructType:
+        """Write a table by sample, with any ``extra`` columns that readers of the store will not see."""
         schema = StructType([*StructType.fromDDL(self.tables[table]), *(rows.schema[name] for name in extra)])
         named = rows.to(schema).withColumn("sample", safe_name("sample_id"))
         # Rebalancing gathers small samples into few files and still splits a large one.
         named.hint("rebalance", "sample").write.partitionBy("sample").parquet(f"{self.folder}/{table}")
+        return schema
+
+    def written(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
+        """``write`` a table and return its rows from there, so that a summary of them costs no second copy."""
+        schema = self.write(table, rows, *extra)
         return read_folders(rows.sparkSession, [f"{self.folder}/{table}"], schema, recursiveFileLookup=True)
 
     def publish(self, summary: DataFrame) -> None:

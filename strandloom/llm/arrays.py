@@ -1,5 +1,7 @@
 """The numpy steps that the text kernels share: hashing, ragged rows and slabs of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -72,15 +74,24 @@ def slab_rows(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
         first = last
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, which would otherwise stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slabs(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """A stream of text columns in slabs."""
+    """A task's stream of text columns in slabs."""
     for texts in columns:
         for rows in slab_rows(texts):
             yield texts[rows]
+    _release_memory()
 
 
-def batch_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream of batches in slabs, by the size of their ``text``."""
+def batch_slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's stream of batches in slabs, by the size of their ``text``."""
     for batch in batches:
-        for rows in slab_rows(batch["text"]):
+        for rows in slab_rows(batch["text"], size):
             yield batch[rows]
+    _release_memory()

@@ -25,6 +25,9 @@ from strandloom.llm.lattice import Lattice
 from strandloom.llm.pieces import Pieces, PieceTrie
 from strandloom.llm.words import or_empty
 
+# A lattice takes about a hundred times the memory of its text.
+LATTICE_BYTES = 1 << 19
+
 _SAMPLES = "doc_id bigint, sample_no int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
 _NO_EDGES = np.zeros(0, np.int64)
@@ -138,7 +141,7 @@ def sample_encodings(
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PieceTrie(vocabulary)
-        for slab in batch_slabs(batches):
+        for slab in batch_slabs(batches, LATTICE_BYTES):
             samples = sample_slab(slab["text"], slab["seed"].to_pylist(), vocabulary, trie, n_samples, alpha)
             sources = slab.take(samples["row"])
             exact = pc.equal(vocabulary.spell(samples["ids"]), sources["text"].cast(pa.binary()))

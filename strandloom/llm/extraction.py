@@ -6,25 +6,22 @@ pages share. Those blocks go and unique ones stay. Within a page's article, a bl
 of the host's pages have it, since articles do quote and copy each other. Last, the markup removes what no
 repetition can show: comments, changing adverts, and the frame of a host's only page.
 
-A large host is dealt into random shares of bounded size. Its template shows in each of them alike.
+A large host is dealt into shares of bounded size, which add up their counts, so its texts are those that
+one suffix array of the whole host would give.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, spread
 from strandloom.functions.buffers import list_array
-from strandloom.llm.arrays import bounds_of, row_sums, slab_rows
+from strandloom.llm.arrays import slab_rows
+from strandloom.llm.boilerplate import SHARE_KEY, Boilerplate, Share, host_wide_counts
 from strandloom.llm.html_blocks import UNMARKED, read_blocks
-from strandloom.llm.suffix_arrays import pages_sharing
-from strandloom.llm.words import Words
 
 SHARE_PAGES = 256
 SHARE_BYTES = 16 << 20
@@ -41,21 +38,7 @@ _PARSED = (
     "page_id bigint, url string, host string, share bigint, texts array<string>, tags array<string>,"
     " zones array<tinyint>, families array<int>, links array<boolean>"
 )
-
-
-@dataclass(frozen=True)
-class Boilerplate:
-    """A block is repeated if ``min_cover`` of its words lie in shared runs of ``min_run`` tags and words.
-
-    Within an article, the runs must be on ``template_share`` of the distinct pages, and on ``template_pages``.
-    Without ``trust_markup``, repetition alone decides and elements such as ``article`` or ``nav`` mean nothing.
-    """
-
-    min_run: int = 8
-    min_cover: float = 0.8
-    template_share: float = 0.9
-    template_pages: int = 8
-    trust_markup: bool = True
+_TEXTS = "page_id bigint, url string, text string, n_repeated bigint, n_marked bigint"
 
 
 def host_of(url: Column | str) -> Column:
@@ -63,19 +46,22 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def _repeated_blocks(pages: pa.RecordBatch, rule: Boilerplate) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each block of some distinct pages is repeated on another, and whether it belongs to their template."""
-    tags, texts = pages["tags"].flatten(), pages["texts"].flatten()
-    in_turn = np.arange(2 * len(texts)).reshape(2, len(texts)).T.ravel()
-    tokens = Words.of(pa.concat_arrays([tags, texts]).take(in_turn))
-    lengths = row_sums(tokens.counts, 2 * pc.list_value_length(pages["texts"]).to_numpy())
-    n_pages = pages_sharing(tokens.hashes(), lengths, rule.min_run)
+def _parsed(pages: DataFrame, rule: Boilerplate) -> DataFrame:
+    """The pages with their blocks instead of their ``html``. In an ``undeclared`` one, no markup names the article."""
 
-    def covered(min_pages: float) -> np.ndarray:
-        n_covered = row_sums((n_pages >= min_pages).astype(np.int64), tokens.counts)
-        return (n_covered >= rule.min_cover * tokens.counts)[1::2]
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in (batch[rows] for batch in batches for rows in slab_rows(batch["html"])):
+            found = read_blocks(slab["html"].to_pylist())
+            if not rule.trust_markup:
+                found = [[block._replace(zone=UNMARKED) for block in blocks] for blocks in found]
+            counts, parsed = list(map(len, found)), slab.drop_columns(["html"])
+            for field, (name, kind) in enumerate(_BLOCK_TYPES.items()):
+                values = pa.array([block[field] for blocks in found for block in blocks], kind)
+                parsed = parsed.append_column(name, list_array(counts, values))
+            yield parsed
 
-    return covered(2), covered(max(rule.template_pages, rule.template_share * len(pages)))
+    blocks = pages.select("page_id", "url", *SHARE_KEY, "html").mapInArrow(parse, _PARSED)
+    return blocks.withColumn("undeclared", F.array_max("zones").eqNullSafe(UNMARKED))
 
 
 def _article(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> set[int]:
@@ -93,61 +79,41 @@ def _article(page: dict, repeated: Sequence[bool], template: Sequence[bool]) ->
 
 def _extracted(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> dict:
     """A page's main text, and how many blocks went for being repeated and then for their markup."""
-    article, zones = _article(page, repeated, template), page["zones"]
+    article, zones, undeclared = _article(page, repeated, template), page["zones"], page["undeclared"]
     uncovered = [no for no in range(len(zones)) if no in article or not repeated[no]]
-    undeclared = max(zones, default=UNMARKED) == UNMARKED
     kept = [no for no in uncovered if no in article or undeclared and zones[no] == UNMARKED and not page["links"][no]]
     text = "\n\n".join(page["texts"][no] for no in kept)
     return {"text": text, "n_repeated": len(zones) - len(uncovered), "n_marked": len(uncovered) - len(kept)}
 
 
-def _main_texts(pages: pa.RecordBatch, rule: Boilerplate) -> Iterator[dict]:
-    """What is ``_extracted`` from each of a host's pages. Pages with the same blocks count as one."""
-    contents = pc.binary_join(pages["texts"], "\n").dictionary_encode().indices.to_numpy()
-    by_tags = pc.sort_indices(pc.binary_join(pages["tags"], "\n")).to_numpy()
-    distinct = pages.take(by_tags[np.unique(contents[by_tags], return_index=True)[1]])
-    verdicts = _repeated_blocks(distinct, rule)
-    bounds = bounds_of(pc.list_value_length(distinct["texts"]).to_numpy())
-    for page, content in zip(pages.select(["texts", "zones", "families", "links"]).to_pylist(), contents):
-        if not rule.trust_markup:
-            page["zones"] = [UNMARKED] * len(page["texts"])
-        yield _extracted(page, *(verdict[bounds[content] : bounds[content + 1]].tolist() for verdict in verdicts))
+def _main_texts(pages: pa.Table, news: pa.Table | None, rule: Boilerplate) -> pa.Table:
+    """What is ``_extracted`` from each page of a share."""
+    blocks = pages.select(["texts", "zones", "families", "links", "undeclared"]).to_pylist()
+    texts = [_extracted(page, *verdicts) for page, verdicts in zip(blocks, Share(pages, rule).verdicts(news))]
+    return pa.Table.from_pylist(texts).add_column(0, "url", pages["url"]).add_column(0, "page_id", pages["page_id"])
 
 
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, the main ``text`` and its ``n_chars``.
 
     ``n_repeated`` counts the blocks that went as repeats, and ``n_marked`` the others that went for their markup.
+    On a large host, a block that both would remove may count as either; nothing else depends on the shares.
+
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an
     empty line. Pages are read whole, however long. Null or empty html gives an empty text, and pages without
     a host count as one host. Repeated rows and copies of a page are each extracted and do not make their
     text boilerplate. Other columns are ignored, and an empty table gives an empty result.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in (batch[rows] for batch in batches for rows in slab_rows(batch["html"])):
-            found = read_blocks(slab["html"].to_pylist())
-            counts, parsed = list(map(len, found)), slab.drop_columns(["html"])
-            for field, (name, kind) in enumerate(_BLOCK_TYPES.items()):
-                values = pa.array([block[field] for blocks in found for block in blocks], kind)
-                parsed = parsed.append_column(name, list_array(counts, values))
-            yield parsed
-
-    def extract(share: pa.Table) -> pa.Table:
-        (parsed,) = share.combine_chunks().to_batches()
-        texts = pa.Table.from_pylist(list(_main_texts(parsed, rule)))
-        return texts.add_column(0, "url", share["url"]).add_column(0, "page_id", share["page_id"])
-
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", host_of("url").alias("host"), "html")
     n_shares = F.ceil(F.greatest(F.count("*") / SHARE_PAGES, F.sum(F.octet_length("html")) / SHARE_BYTES))
     large_hosts = materialize(hosted.groupBy("host").agg(n_shares.alias("n_shares")).where("n_shares > 1"))
-    share = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shares", F.lit(1)))
-    return (
-        spread(hosted)
-        .join(large_hosts, "host", "left")
-        .select("page_id", "url", "host", share.alias("share"), "html")
-        .mapInArrow(parse, _PARSED)
-        .groupBy("host", "share")
-        .applyInArrow(extract, "page_id bigint, url string, text string, n_repeated bigint, n_marked bigint")
-        .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_repeated", "n_marked")
-    )
+    hosted = spread(hosted)
+    small = hosted.join(large_hosts, "host", "left_anti").withColumn("share", F.lit(0).cast("bigint"))
+    texts = _parsed(small, rule).groupBy("host").applyInArrow(lambda host: _main_texts(host, None, rule), _TEXTS)
+    if not large_hosts.isEmpty():
+        share = F.pmod(F.xxhash64("page_id", "url", "html"), "n_shares")
+        large = hosted.join(large_hosts, "host").withColumn("share", share)
+        shares = _parsed(large, rule).repartition(*SHARE_KEY).groupBy(SHARE_KEY)
+        informed = shares.cogroup(host_wide_counts(shares, rule).groupBy(SHARE_KEY))
+        texts = texts.union(informed.applyInArrow(lambda own, news: _main_texts(own, news, rule), _TEXTS))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_repeated", "n_marked")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from strandloom.llm.arrays import bounds_of, row_numbers
+from strandloom.llm.arrays import GOLDEN, bounds_of, mixed, row_numbers
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,19 +26,38 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, ranks
 
 
-def pages_sharing(tokens: np.ndarray, lengths: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token of some pages, the most pages that share a run of ``min_run`` or more tokens around it.
+class Runs:
+    """The distinct runs of ``min_run`` tokens in some pages, in suffix order. ``whole`` ones end within their page.
 
-    Suffixes that share such a run are neighbours in the array. Every longer repeat consists of repeats of
-    that length, so the suffixes need no deeper sorting.
+    Suffixes that share a run are neighbours in the array. Every longer repeat consists of repeats of that
+    length, so the suffixes need no deeper sorting.
     """
-    ends = bounds_of(lengths)[1:]
-    separators = ~np.arange(len(lengths)).astype(tokens.dtype)
-    _, ranks = suffix_array(np.insert(tokens, ends, separators), min_run)
-    visits = np.sort(ranks * len(lengths) + row_numbers(lengths + 1))
-    first_visits = visits[np.diff(visits, prepend=-1) > 0]
-    starting = np.bincount(first_visits // len(lengths))[ranks]
-    covering = starting.copy()
-    for back in range(1, min_run):
-        np.maximum(covering[back:], starting[:-back], out=covering[back:])
-    return np.delete(covering, ends + np.arange(len(lengths)))
+
+    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, min_run: int):
+        ends, pages = bounds_of(lengths)[1:], row_numbers(lengths + 1)
+        self._min_run, self._separators = min_run, ends + np.arange(len(lengths))
+        self._stream = np.insert(tokens, ends, ~np.arange(len(lengths)).astype(tokens.dtype))
+        order, ranks = suffix_array(self._stream, min_run)
+        self._run_nos, self._starts = ranks - 1, order[np.diff(ranks[order], prepend=0) > 0]
+        visits = np.sort(self._run_nos * len(lengths) + pages)
+        self._visited, self._visitors = np.divmod(visits[np.diff(visits, prepend=-1) > 0], len(lengths))
+        self.whole = self._starts + min_run <= self._separators[pages[self._starts]]
+
+    def count(self, pages: np.ndarray) -> np.ndarray:
+        """For each run, how many of the marked pages have it."""
+        return np.bincount(self._visited[pages[self._visitors]], minlength=len(self._starts))
+
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Names for runs that hold in any other suffix array too."""
+        starts, hashes = self._starts[chosen], np.uint64(0)
+        for step in range(self._min_run):
+            hashes = mixed(self._stream.take(starts + step, mode="clip") + hashes + GOLDEN)
+        return hashes.view(np.int64)
+
+    def covering(self, counts: np.ndarray) -> np.ndarray:
+        """For each token, the highest of the counts of the runs that it lies in."""
+        starting = counts[self._run_nos]
+        highest = starting.copy()
+        for back in range(1, self._min_run):
+            np.maximum(highest[back:], starting[:-back], out=highest[back:])
+        return np.delete(highest, self._separators)

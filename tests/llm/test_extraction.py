@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandloom.llm import extraction
-from strandloom.llm.extraction import Boilerplate, extract_main_text
+from strandloom.llm.boilerplate import Boilerplate
+from strandloom.llm.extraction import extract_main_text
 from strandloom.llm.html_blocks import FURNITURE, read_blocks
-from strandloom.llm.suffix_arrays import pages_sharing, suffix_array
+from strandloom.llm.suffix_arrays import Runs, suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, prose
 
@@ -27,7 +28,9 @@ def test_shared_runs_agree_with_brute_force(pages, min_run):
         for at in range(len(page))
     ]
     tokens = [token for page in pages for token in page]
-    assert pages_sharing(np.array(tokens, np.uint64), np.array(list(map(len, pages))), min_run).tolist() == expected
+    found = Runs(np.array(tokens, np.uint64), np.array(list(map(len, pages))), min_run)
+    assert found.covering(found.count(np.ones(len(pages), bool))).tolist() == expected
+    assert len(set(found.hashes(found.whole))) == len({run for own in runs for run in own})
     order, _ = suffix_array(np.array(tokens), 100)
     assert order.tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
@@ -68,6 +71,38 @@ def test_a_template_without_telling_markup_is_learned_from_the_host(spark, monke
     expect_texts(spark, [*pages, elsewhere])
 
 
+def pages_with_rare_repeats(rng, host, n_pages):
+    """Pages without an article element. Each has a box that one other page has too, and a copy under another id."""
+    boxes = [prose(rng, 12) for _ in range(n_pages // 2)]
+    for no in range(n_pages):
+        title, text = prose(rng, 10), prose(rng, 40)
+        html = f"<h2>{title}</h2><p>{text}</p><div>{boxes[no // 2]}</div>"
+        yield from ((page_id, host, html, f"{title}\n\n{text}") for page_id in (1000 + no, 2000 + no))
+
+
+def pages_at_the_template_threshold(rng, host, n_pages, n_template):
+    """Articles, of which ``n_template`` have one paragraph and one fewer another. The first has many copies."""
+    plea, quote = prose(rng, 12), prose(rng, 12)
+    for no in range(n_pages):
+        kept = [prose(rng, 20), *[quote] * (no < n_template - 1), prose(rng, 20)]
+        html = "<article><p>" + "<p>".join([*kept, *[plea] * (no < n_template)])
+        yield from ((page_id, host, html, "\n\n".join(kept)) for page_id in ([no] if no else range(-30, 1)))
+
+
+@pytest.mark.parametrize("share_pages", [20, 10_000])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_dealt(spark, monkeypatch, share_pages):
+    monkeypatch.setattr(extraction, "SHARE_PAGES", share_pages)
+    rng = random.Random(4)
+    pages = [
+        *pages_with_rare_repeats(rng, "plain.example", 60),
+        *pages_with_rare_repeats(rng, "mixed.example", 6),
+        *pages_at_the_template_threshold(rng, "mixed.example", 94, 90),
+        *pages_at_the_template_threshold(rng, "copied.example", 10, 9),
+        *((no, "blank.example", None, "") for no in range(50)),
+    ]
+    expect_texts(spark, pages)
+
+
 def test_repetition_removes_the_frame_and_markup_what_is_unique_in_it(spark):
     rng = random.Random(3)
     footer, texts = prose(rng, 12), [(prose(rng, 30), prose(rng, 10)) for _ in range(3)]

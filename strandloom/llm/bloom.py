@@ -1,13 +1,15 @@
-"""Bloom filters of the hashes that a table holds once and twice, built in parallel and merged in segments.
+"""Bloom filters of the hashes that a table holds once and twice, built in segments that no machine holds all of.
 
-A filter never misses a hash that it holds. Its size follows the number of hashes up to ``MAX_FILTER_BYTES``,
-which bounds the broadcast. An overfull filter only suspects more rows, so results stay the same.
+The filters of a whole table grow with it. Scanning tasks send each segment only the bits that they hit, and
+the segment's task tells first hits from later ones. Sizes are powers of two, so the sparse filter of repeats
+can be folded onto itself until it is as small as its set bits allow. Only that is broadcast, and never
+more than ``MAX_FILTER_BYTES``. An overfull filter suspects more rows but misses none, so results stay the same.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +17,39 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandloom.execution import materialize, scratch_scope
+from strandloom.functions.buffers import list_array
 from strandloom.llm.arrays import GOLDEN, mixed
 
-BITS_PER_HASH = 12
 PROBES = 3
 SEGMENT_BYTES = 1 << 16
+MAX_SEGMENT_BYTES = 1 << 24
 MAX_FILTER_BYTES = 1 << 28
 
+# Bits of room for each probe in a filter that is broadcast, and in one that stays in its segments.
+BROADCAST_ROOM, SEGMENTED_ROOM = 4, 16
+
+_PROBES_AT_ONCE = 1 << 20
+_AIMED_SEGMENTS = 1 << 10
+
 Hashing = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
-def _bit_places(hashes: np.ndarray, n_bytes: int) -> np.ndarray:
-    """The bits that stand for each hash, one row for each probe."""
-    probes = np.arange(PROBES, dtype=np.uint64)[:, None] * GOLDEN
-    return (mixed(hashes.view(np.uint64) + probes) % np.uint64(8 * n_bytes)).view(np.int64)
+def _filter_bytes(n_bits: int) -> int:
+    return max(1 << (n_bits // 8).bit_length(), SEGMENT_BYTES)
+
+
+def _probes(hashes: np.ndarray) -> np.ndarray:
+    """Numbers whose low bits are the places of each hash in a filter of any size, one row for each probe."""
+    return mixed(hashes.view(np.uint64) + np.arange(PROBES, dtype=np.uint64)[:, None] * GOLDEN).view(np.int64)
+
+
+def _probing(hashing: Hashing) -> Hashing:
+    return lambda batches: (_probes(hashes).ravel() for hashes in hashing(batches))
+
+
+def _first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (batch[0].to_numpy() for batch in batches)
 
 
 def _test(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -39,36 +60,47 @@ def _set(bits: np.ndarray, places: np.ndarray) -> None:
     np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
 
 
-def _merged_segments(rows: DataFrame, hashing: Hashing, n_bytes: int) -> DataFrame:
-    """Each ``segment`` of the filters of bits that were hit at least ``once`` and at least ``twice``."""
-    size = min(SEGMENT_BYTES, n_bytes)
+def _pooled(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, n_held = [], 0
+    for array in arrays:
+        held.append(array)
+        n_held += len(array)
+        if n_held >= _PROBES_AT_ONCE:
+            yield np.concatenate(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.concatenate(held)
+
+
+def _each_segment(
+    rows: DataFrame, probing: Hashing, n_bytes: int, finish: Callable[[int, np.ndarray, np.ndarray], dict], schema: str
+) -> DataFrame:
+    """The columns that ``finish`` makes of each segment's first byte and its bits hit at least once and twice."""
+    size = min(max(n_bytes // _AIMED_SEGMENTS, SEGMENT_BYTES), MAX_SEGMENT_BYTES, n_bytes)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for probes in _pooled(probing(batches)):
+            places, hits = np.unique(probes & (8 * n_bytes - 1), return_counts=True)
+            segments, offsets = np.divmod(np.repeat(places, np.minimum(hits, 2)), 8 * size)
+            segments, counts = np.unique(segments, return_counts=True)
+            yield pa.record_batch({"segment": segments, "hit": list_array(counts, pa.array(offsets, pa.int32()))})
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for segment, start, count in zip(*np.unique(batch["segment"], return_index=True, return_counts=True)):
+                yield int(segment), batch["hit"].slice(start, count).flatten().to_numpy()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = filters = np.zeros((2, n_bytes), np.uint8)
-        for hashes in hashing(batches):
-            places, hits = np.unique(_bit_places(hashes, n_bytes), return_counts=True)
-            _set(twice, places[(hits > 1) | _test(once, places)])
-            _set(once, places)
-        for segment in np.flatnonzero(once.reshape(-1, size).any(axis=1)):
-            both = filters[:, segment * size : (segment + 1) * size].tobytes()
-            yield pa.record_batch({"segment": [segment], "bits": [pa.compress(both, "zstd", asbytes=True)]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = (share for batch in batches for share in batch.to_pylist())
-        for segment, alike in groupby(shares, lambda share: share["segment"]):
+        for segment, own in groupby(pieces(batches), itemgetter(0)):
             once, twice = np.zeros((2, size), np.uint8)
-            for share in alike:
-                other = np.frombuffer(pa.decompress(share["bits"], 2 * size, "zstd"), np.uint8).reshape(2, size)
-                twice |= other[1] | once & other[0]
-                once |= other[0]
-            yield pa.record_batch({"segment": [segment], "once": [once.tobytes()], "twice": [twice.tobytes()]})
+            for _, offsets in own:
+                places, hits = np.unique(offsets, return_counts=True)
+                _set(twice, places[(hits > 1) | _test(once, places)])
+                _set(once, places)
+            yield pa.record_batch(finish(segment * size, once, twice))
 
-    return (
-        rows.mapInArrow(fill, "segment bigint, bits binary")
-        .repartition("segment")
-        .sortWithinPartitions("segment")
-        .mapInArrow(merge, "segment bigint, once binary, twice binary")
-    )
+    hits = rows.mapInArrow(deal, "segment bigint, hit array<int>")
+    return hits.repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, schema)
 
 
 @dataclass(frozen=True)
@@ -77,19 +109,38 @@ class BloomFilter:
 
     bits: Broadcast
 
-    @classmethod
-    def of(cls, rows: DataFrame, hashing: Hashing, n_hashes: int, seen: str = "once") -> "BloomFilter":
-        """The filter of the hashes that ``hashing`` draws from the rows at least ``once`` or at least ``twice``."""
-        n_segments = max(math.ceil(n_hashes * BITS_PER_HASH / 8 / SEGMENT_BYTES), 1)
-        bits = np.zeros(min(n_segments * SEGMENT_BYTES, MAX_FILTER_BYTES), np.uint8)
-        for segment, part in _merged_segments(rows, hashing, len(bits)).select("segment", seen).collect():
-            bits[segment * len(part) : (segment + 1) * len(part)] = np.frombuffer(part, np.uint8)
-        return cls(rows.sparkSession.sparkContext.broadcast(bits))
-
     def suspects(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the filter."""
         bits = self.bits.value
-        return _test(bits, _bit_places(hashes, len(bits))).all(axis=0)
+        return _test(bits, _probes(hashes) & (8 * len(bits) - 1)).all(axis=0)
+
+
+def _gathered(rows: DataFrame, probing: Hashing, n_bytes: int) -> BloomFilter:
+    def hit_once(start: int, once: np.ndarray, twice: np.ndarray) -> dict:
+        return {"start": [start], "bits": [once.tobytes()]}
+
+    bits = np.zeros(min(n_bytes, MAX_FILTER_BYTES), np.uint8)
+    for start, part in _each_segment(rows, probing, len(bits), hit_once, "start bigint, bits binary").collect():
+        bits[start : start + len(part)] = np.frombuffer(part, np.uint8)
+    return BloomFilter(rows.sparkSession.sparkContext.broadcast(bits))
+
+
+def seen_once(rows: DataFrame, hashing: Hashing, n_hashes: int) -> BloomFilter:
+    """The filter of the hashes, ``n_hashes`` at most, that ``hashing`` draws from the rows."""
+    return _gathered(rows, _probing(hashing), _filter_bytes(n_hashes * PROBES * BROADCAST_ROOM))
+
+
+def seen_twice(rows: DataFrame, hashing: Hashing, n_hashes: int) -> BloomFilter:
+    """The filter of those hashes that are drawn at least twice."""
+
+    def hit_twice(start: int, once: np.ndarray, twice: np.ndarray) -> dict:
+        places = (8 * np.flatnonzero(twice)[:, None] + np.arange(8)).ravel()
+        return {"place": 8 * start + places[_test(twice, places)]}
+
+    n_bytes = _filter_bytes(n_hashes * PROBES * SEGMENTED_ROOM)
+    with scratch_scope(rows.sparkSession):
+        places = materialize(_each_segment(rows, _probing(hashing), n_bytes, hit_twice, "place bigint"))
+        return _gathered(places, _first_column, min(_filter_bytes(places.count() * BROADCAST_ROOM), n_bytes))
 
 
 def split_by_mention(rows: DataFrame, key: Column, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +149,7 @@ def split_by_mention(rows: DataFrame, key: Column, mentions: DataFrame) -> tuple
     Joining only the first part keeps the bulk of a corpus out of the shuffle when few documents are concerned.
     """
     hashes = mentions.select(F.xxhash64(*mentions.columns))
-    mentioned = BloomFilter.of(hashes, lambda batches: (batch[0].to_numpy() for batch in batches), mentions.count())
+    mentioned = seen_once(hashes, _first_column, mentions.count())
 
     @F.arrow_udf("boolean")
     def may_be_mentioned(hashes: pa.Array) -> pa.Array:

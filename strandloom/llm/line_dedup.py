@@ -18,7 +18,7 @@ from strandloom.errors import InputError
 from strandloom.execution import distil, materialize
 from strandloom.functions.columns import computed_once
 from strandloom.llm.arrays import batch_slabs, ranges, row_numbers
-from strandloom.llm.bloom import BloomFilter, split_by_mention
+from strandloom.llm.bloom import seen_twice, split_by_mention
 from strandloom.llm.words import WHITE_SPACE, or_empty, text_hashes
 
 _VERSION = "struct<doc_id: bigint, content: bigint>"
@@ -66,7 +66,7 @@ def suspected_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         return (text_hashes(_long_keys(slab["text"], min_chars)[2]) for slab in batch_slabs(batches))
 
     n_lines = docs.agg(F.sum(_line_count())).first()[0] or 0
-    repeated = BloomFilter.of(docs.select("text"), key_hashes, n_lines, seen="twice")
+    repeated = seen_twice(docs.select("text"), key_hashes, n_lines)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in batch_slabs(batches):

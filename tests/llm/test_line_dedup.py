@@ -55,5 +55,13 @@ def test_all_repeats_but_few_single_lines_are_suspected(spark, monkeypatch):
     assert suspects >= set(range(200)) and len(suspects) < 300
 
 
+def test_single_lines_do_not_fill_up_the_broadcast_filter(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "SEGMENT_BYTES", 256)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 1024)
+    rows = [(no, f"{no % 100 if no < 200 else no:040}") for no in range(20_000)]
+    suspects = {row.version.doc_id for row in suspected_lines(frame(spark, rows), 40).collect()}
+    assert suspects >= set(range(200)) and len(suspects) < 1000
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(frame(spark, [])).collect() == []

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -10,6 +11,7 @@ import pytest
 
 from strandloom.llm.good_turing import UNIT, kept_masses
 from strandloom.llm.katz import KatzModel
+from strandloom.llm.queries import language_model_scores
 from strandloom.llm.sharding import packed, unpacked
 from strandloom.llm.vocabulary import UNKNOWN
 from tests.comparing import assert_same_rows
@@ -88,6 +90,16 @@ def test_scores_agree_with_the_dictionary_model_and_beat_single_words(spark, mod
     assert sum(row.score for row in held_out) > 0.85 * sum(row.base_score for row in held_out)
 
 
+def test_a_corpus_is_scored_with_two_words_of_context(spark, tmp_path):
+    """The two held-out texts have equally common word pairs, but only the first has its three words in training."""
+    ids = {held_out: [no for no in range(80) if (zlib.crc32(b"%d" % no) % 7 == 2) == held_out] for held_out in (0, 1)}
+    training, unseen = list(zip(ids[0], ["a x b", "c x d"] * 20)), list(zip(ids[1], ["a x b", "a x d"]))
+    frame(spark, training + unseen).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = dict(language_model_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert scores == pytest.approx({row[0]: row[-1] for row in brute_force(training, training + unseen, 3)})
+    assert scores[unseen[0][0]] > scores[unseen[1][0]] + 1
+
+
 def by_score(rows):
     return sorted(brute_force(TRAINING, rows, 3), key=lambda row: row[-1])
 

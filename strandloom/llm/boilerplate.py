@@ -9,10 +9,14 @@ is one share. The shares of a large host add up their counts, so it does not mat
 3. Each share counts the nominated runs and is told their totals. Where the nominations would outweigh a
    share, all runs are counted instead.
 
+A host's pages with the same tag skeleton form a *layout*, which may have a template of its own. Its runs go
+through the same steps under names of their own, with the layout's threshold and quota.
+
 All steps read one shuffle of the pages. Between them, only hashes and counts move.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +32,8 @@ from strandloom.llm.words import Words, text_hashes
 
 SHARE_KEY = ["host", "share"]
 
+NO_LAYOUT = 0
+
 # Under a lower quota, too many runs would be nominated by chance.
 MIN_QUOTA = 8
 
@@ -40,7 +46,8 @@ Key = tuple[pa.Scalar, ...]
 class Boilerplate:
     """A block is repeated if ``min_cover`` of its words lie in shared runs of ``min_run`` tags and words.
 
-    Within an article, the runs must be on ``template_share`` of the distinct pages, and on ``template_pages``.
+    Within an article, the runs must be on ``template_share`` of the distinct pages, and on ``template_pages``,
+    of either the host or the page's layout.
     Without ``trust_markup``, repetition alone decides and elements such as ``article`` or ``nav`` mean nothing.
     """
 
@@ -50,20 +57,25 @@ class Boilerplate:
     template_pages: int = 8
     trust_markup: bool = True
 
+    def threshold(self, n_pages: int) -> float:
+        """On how many of some pages a run has to be to belong to their template."""
+        return max(self.template_pages, self.template_share * n_pages)
+
 
 class Share:
     """Some of a host's pages, each with the ``texts`` and ``tags`` of its blocks and whether it is ``undeclared``.
 
-    Pages with the same texts have one *content*. If their tags agree too, they are one *variant* of it.
+    Pages with the same texts have one *content*. If tags and ``layout`` agree too, they are one *variant* of it.
     """
 
     def __init__(self, pages: pa.Table, rule: Boilerplate):
         (batch,) = pages.select(["texts", "tags"]).combine_chunks().to_batches()
         texts, tags = (pc.binary_join(blocks, "\n") for blocks in batch.columns)
         contents = text_hashes(texts)
-        variants = (mixed(contents) + text_hashes(tags)).view(np.int64)
+        layouts = pages["layout"].to_numpy()
+        variants = (mixed(contents) + text_hashes(tags)).view(np.int64) ^ layouts
         self.variants, firsts, self._variant_nos = np.unique(variants, return_index=True, return_inverse=True)
-        self.contents = contents.view(np.int64)[firsts]
+        self.contents, self.layouts = contents.view(np.int64)[firsts], layouts[firsts]
         self.sizes = pc.add(pc.binary_length(texts), pc.binary_length(tags)).to_numpy().astype(np.int64)[firsts]
         self.undeclared = np.isin(self.variants, variants[pages["undeclared"].to_numpy()])
         self._distinct, self._rule = batch.take(firsts), rule
@@ -84,24 +96,46 @@ class Share:
         """For each run, how many of the given variants have it."""
         return self.runs.count(np.isin(self.variants, counted))
 
+    def layout_counts(self, layout: int, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which whole runs the pages of a layout have, and for each run how many of its given variants have it."""
+        own = self.layouts == layout
+        return (self.runs.count(own) > 0) & self.runs.whole, self.runs.count(own & np.isin(self.variants, counted))
+
+    def layout_hashes(self, layout: int, chosen: np.ndarray) -> np.ndarray:
+        """The names under which some runs are counted for a layout."""
+        return self.runs.hashes(chosen) ^ layout
+
     def verdicts(self, news: pa.Table | None) -> Iterator[list[list[bool]]]:
         """For each page, whether each of its blocks is repeated on another, and whether it is part of the template.
 
         ``news`` has this share's rows of ``host_wide_counts``, and is None if the share is the whole host.
         """
-        if news is None:
-            counted = self.variants[np.unique(self.contents, return_index=True)[1]]
-            counts, host_pages = self.count(counted), len(counted)
-        else:
-            counts, host_pages = self.count(_listed(news, "counted")), pc.max(news["host_pages"]).as_py()
-            totals = news["total"].take(pc.index_in(self.runs.hashes(), news["run"]))
-            counts = np.maximum(counts, totals.fill_null(0).to_numpy())
-        rule, n_pages, n_tokens = self._rule, self.runs.covering(counts), self._tokens.counts
+        rule, n_tokens = self._rule, self._tokens.counts
 
-        def covered(min_pages: float) -> np.ndarray:
+        def totals(hashes: np.ndarray) -> np.ndarray:
+            return news["total"].take(pc.index_in(hashes, news["run"])).fill_null(0).to_numpy()
+
+        def covered(n_pages: np.ndarray, min_pages: float) -> np.ndarray:
             return (row_sums((n_pages >= min_pages).astype(np.int64), n_tokens) >= rule.min_cover * n_tokens)[1::2]
 
-        both = np.stack([covered(2), covered(max(rule.template_pages, rule.template_share * host_pages))])
+        if news is None:
+            firsts = np.unique(self.contents, return_index=True)[1]
+            counted, host_pages = self.variants[firsts], len(firsts)
+            counts, sizes = self.count(counted), Counter(self.layouts[firsts].tolist())
+            layouts = _telling_layouts(sizes.items(), host_pages, rule)
+        else:
+            counted, host_pages = _listed(news, "counted"), pc.max(news["host_pages"]).as_py()
+            counts, layouts = np.maximum(self.count(counted), totals(self.runs.hashes())), _briefed_layouts(news, rule)
+        n_pages = self.runs.covering(counts)
+        template = covered(n_pages, rule.threshold(host_pages))
+        for layout, layout_pages in layouts.items():
+            present, counts = self.layout_counts(layout, counted)
+            if news is not None:
+                counts[present] = np.maximum(counts[present], totals(self.layout_hashes(layout, present)))
+            own = np.repeat(self.layouts == layout, self._n_blocks)
+            template |= own & covered(self.runs.covering(counts), rule.threshold(layout_pages))
+
+        both = np.stack([covered(n_pages, 2) | template, template])
         bounds = bounds_of(self._n_blocks)
         return (both[:, bounds[no] : bounds[no + 1]].tolist() for no in self._variant_nos)
 
@@ -110,6 +144,21 @@ def _listed(rows: pa.Table, column: str) -> np.ndarray:
     return rows[column].combine_chunks().flatten().to_numpy()
 
 
+def _telling_layouts(sizes: Iterable[tuple[int, int]], host_pages: int, rule: Boilerplate) -> dict[int, int]:
+    """The layouts, with their numbers of pages, that can have a template other than the host's."""
+    return {layout: size for layout, size in sizes if layout != NO_LAYOUT and rule.template_pages <= size < host_pages}
+
+
+def _briefed_layouts(brief: pa.Table, rule: Boilerplate) -> dict[int, int]:
+    sizes = ((row["layout"], row["layout_pages"]) for row in pc.list_flatten(brief["layouts"]).to_pylist())
+    return _telling_layouts(sizes, pc.max(brief["host_pages"]).as_py(), rule)
+
+
+def _layout_quotas(brief: pa.Table, rule: Boilerplate) -> dict[int, float]:
+    n_shares = brief["n_shares"][0].as_py()
+    return {layout: rule.threshold(size) // n_shares for layout, size in _briefed_layouts(brief, rule).items()}
+
+
 def _keyed(key: Key, **columns: np.ndarray) -> pa.Table:
     n_rows = len(next(iter(columns.values())))
     return pa.table({name: pa.repeat(value, n_rows) for name, value in zip(SHARE_KEY, key)} | columns)
@@ -121,30 +170,42 @@ def _unrelated(rows: DataFrame) -> DataFrame:
 
 
 def _briefs(shares: GroupedData, rule: Boilerplate) -> DataFrame:
-    """For each share: its ``counted`` variants, the ``host_pages``, its ``quota``, and whether to ``count_all``."""
+    """For each share: its ``counted`` variants, the ``host_pages``, its ``quota``, and whether to ``count_all``.
+
+    Its ``layouts`` come with the number of pages that each has in all the host's ``n_shares``.
+    """
 
     def take_census(key: Key, pages: pa.Table) -> pa.Table:
         share = Share(pages, rule)
-        return _keyed(key, content=share.contents, variant=share.variants, size=share.sizes, open=share.undeclared)
+        names = {"content": share.contents, "variant": share.variants, "layout": share.layouts}
+        return _keyed(key, **names, size=share.sizes, open=share.undeclared)
 
-    schema = f"{_KEY_SCHEMA}, content bigint, variant bigint, size bigint, open boolean"
+    schema = f"{_KEY_SCHEMA}, content bigint, variant bigint, layout bigint, size bigint, open boolean"
     census = _unrelated(shares.applyInArrow(take_census, schema))
     sized = (
-        census.withColumn("first", F.struct("variant", "share"))
-        .groupingSets([["host", "content"], SHARE_KEY], "host", "content", "share")
+        census.withColumn("first", F.struct("variant", "share", "layout"))
+        .groupingSets([["host", "content"], [*SHARE_KEY, "layout"]], "host", "content", "share", "layout")
         .agg(F.min("first").alias("first"), F.sum("size").alias("size"), F.expr("sum(if(open, size, 0)) AS open_size"))
-        .groupBy("host", F.col("first.share").alias("share"))
+        .groupBy("host", F.col("first.share").alias("share"), F.col("first.layout").alias("layout"))
         .agg(
             F.expr("collect_list(first.variant) FILTER (WHERE content IS NOT NULL) AS counted"),
             F.expr("sum(size) FILTER (WHERE content IS NULL) AS size"),
             F.expr("sum(open_size) FILTER (WHERE content IS NULL) AS open_size"),
         )
+        .withColumn("layout_pages", F.expr("sum(size(counted)) OVER (PARTITION BY host, layout)"))
+        .groupBy(SHARE_KEY)
+        .agg(
+            F.expr("flatten(collect_list(counted)) AS counted"),
+            F.expr("collect_list(struct(layout, layout_pages)) AS layouts"),
+            F.sum("size").alias("size"),
+            F.sum("open_size").alias("open_size"),
+        )
     )
     host_pages = F.sum(F.array_size("counted"))
     quota = F.floor(F.greatest(F.lit(rule.template_pages), rule.template_share * host_pages) / F.count("*"))
     count_all = (quota < MIN_QUOTA) | (F.sum("open_size") > F.avg("size"))
     figures = host_pages.alias("host_pages"), quota.alias("quota"), count_all.alias("count_all")
-    return sized.join(sized.groupBy("host").agg(*figures), "host")
+    return sized.join(sized.groupBy("host").agg(*figures, F.count("*").alias("n_shares")), "host")
 
 
 def _nominations(shares: GroupedData, briefs: DataFrame, rule: Boilerplate) -> DataFrame:
@@ -153,10 +214,15 @@ def _nominations(shares: GroupedData, briefs: DataFrame, rule: Boilerplate) -> D
     def nominate(key: Key, pages: pa.Table, brief: pa.Table) -> pa.Table:
         if brief["count_all"][0].as_py():
             return _keyed(key, run=np.zeros(0, np.int64))
-        share = Share(pages, rule)
-        frequent = share.count(_listed(brief, "counted")) >= brief["quota"][0].as_py()
+        share, counted = Share(pages, rule), _listed(brief, "counted")
+        frequent = share.count(counted) >= brief["quota"][0].as_py()
         deciding = frequent | (share.runs.count(share.undeclared) > 0)
-        return _keyed(key, run=share.runs.hashes(deciding & share.runs.whole))
+        nominated = [share.runs.hashes(deciding & share.runs.whole)]
+        for layout, quota in _layout_quotas(brief, rule).items():
+            if quota >= MIN_QUOTA:
+                present, counts = share.layout_counts(layout, counted)
+                nominated.append(share.layout_hashes(layout, present & (counts >= quota)))
+        return _keyed(key, run=np.concatenate(nominated))
 
     runs = shares.cogroup(briefs.groupBy(SHARE_KEY)).applyInArrow(nominate, f"{_KEY_SCHEMA}, run bigint")
     return runs.groupBy("host").agg(F.collect_set("run").alias("nominated"))
@@ -165,17 +231,23 @@ def _nominations(shares: GroupedData, briefs: DataFrame, rule: Boilerplate) -> D
 def host_wide_counts(shares: GroupedData, rule: Boilerplate) -> DataFrame:
     """What each share has to know of its host, for pages that are partitioned and grouped by ``SHARE_KEY``.
 
-    One row has its ``counted`` variants and the ``host_pages``. The others each have a ``run`` that other
-    shares count too, with the ``total`` of distinct pages that have it.
+    One row has its ``counted`` variants, its ``layouts`` and the ``host_pages``. The others each have a ``run``
+    that other shares count too, with the ``total`` of distinct pages that have it.
     """
 
     def report(key: Key, pages: pa.Table, brief: pa.Table) -> pa.Table:
-        share = Share(pages, rule)
+        share, counted, count_all = Share(pages, rule), _listed(brief, "counted"), brief["count_all"][0].as_py()
+
+        def wanted(hashes: np.ndarray, counts: np.ndarray, in_full: bool) -> pa.Table:
+            runs = _keyed(key, run=hashes, n_pages=counts)
+            return runs if in_full else runs.filter(pc.is_in(runs["run"], pa.array(_listed(brief, "nominated"))))
+
         whole = share.runs.whole
-        runs = _keyed(key, run=share.runs.hashes(whole), n_pages=share.count(_listed(brief, "counted"))[whole])
-        if brief["count_all"][0].as_py():
-            return runs
-        return runs.filter(pc.is_in(runs["run"], pa.array(_listed(brief, "nominated"))))
+        parts = [wanted(share.runs.hashes(whole), share.count(counted)[whole], count_all)]
+        for layout, quota in _layout_quotas(brief, rule).items():
+            present, counts = share.layout_counts(layout, counted)
+            parts.append(wanted(share.layout_hashes(layout, present), counts[present], count_all or quota < MIN_QUOTA))
+        return pa.concat_tables(parts)
 
     briefs = _briefs(shares, rule)
     orders = briefs.join(_nominations(shares, briefs, rule), "host", "left")

@@ -3,8 +3,9 @@
 Pages are read into blocks where they lie, so markup is never shuffled. The blocks of a host's pages then
 form one stream of tags and words, and a suffix array shows which of them lie in long runs that distinct
 pages share. Those blocks go and unique ones stay. Within a page's article, a block goes only if nearly all
-of the host's pages have it, since articles do quote and copy each other. Last, the markup removes what no
-repetition can show: comments, changing adverts, and the frame of a host's only page.
+pages of the host have it, or nearly all with the same layout, since articles do quote and copy each other.
+Last, the markup removes what no repetition can show: comments, changing adverts, and the frame of a host's
+only page.
 
 A large host is dealt into shares of bounded size, which add up their counts, so its texts are those that
 one suffix array of the whole host would give.
@@ -13,6 +14,7 @@ one suffix array of the whole host would give.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 from strandloom.execution import materialize, spread
 from strandloom.functions.buffers import list_array
 from strandloom.llm.arrays import slab_rows
-from strandloom.llm.boilerplate import SHARE_KEY, Boilerplate, Share, host_wide_counts
-from strandloom.llm.html_blocks import UNMARKED, read_blocks
+from strandloom.llm.boilerplate import NO_LAYOUT, SHARE_KEY, Boilerplate, Share, host_wide_counts
+from strandloom.llm.html_blocks import UNMARKED, read_pages
+from strandloom.llm.words import text_hashes
 
 SHARE_PAGES = 256
 SHARE_BYTES = 16 << 20
@@ -36,7 +39,7 @@ _BLOCK_TYPES = {
 }
 _PARSED = (
     "page_id bigint, url string, host string, share bigint, texts array<string>, tags array<string>,"
-    " zones array<tinyint>, families array<int>, links array<boolean>"
+    " zones array<tinyint>, families array<int>, links array<boolean>, layout bigint"
 )
 _TEXTS = "page_id bigint, url string, text string, n_repeated bigint, n_marked bigint"
 
@@ -47,18 +50,19 @@ def host_of(url: Column | str) -> Column:
 
 
 def _parsed(pages: DataFrame, rule: Boilerplate) -> DataFrame:
-    """The pages with their blocks instead of their ``html``. In an ``undeclared`` one, no markup names the article."""
+    """The pages with blocks and a ``layout`` for their ``html``. No markup names an ``undeclared`` one's article."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in (batch[rows] for batch in batches for rows in slab_rows(batch["html"])):
-            found = read_blocks(slab["html"].to_pylist())
+            found, skeletons = zip(*read_pages(slab["html"].to_pylist()))
             if not rule.trust_markup:
                 found = [[block._replace(zone=UNMARKED) for block in blocks] for blocks in found]
             counts, parsed = list(map(len, found)), slab.drop_columns(["html"])
             for field, (name, kind) in enumerate(_BLOCK_TYPES.items()):
                 values = pa.array([block[field] for blocks in found for block in blocks], kind)
                 parsed = parsed.append_column(name, list_array(counts, values))
-            yield parsed
+            layouts = text_hashes(pa.array(skeletons, pa.string())).view(np.int64)
+            yield parsed.append_column("layout", pa.array(np.where(list(map(bool, skeletons)), layouts, NO_LAYOUT)))
 
     blocks = pages.select("page_id", "url", *SHARE_KEY, "html").mapInArrow(parse, _PARSED)
     return blocks.withColumn("undeclared", F.array_max("zones").eqNullSafe(UNMARKED))

@@ -45,6 +45,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_PAGE_LABEL = re.compile(rf"[0-9]|(?<![a-z])(?:{'|'.join(sorted(_DESCRIPTIVE_WORDS))})(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -58,9 +59,20 @@ class Block(NamedTuple):
     mostly_links: bool
 
 
+class Page(NamedTuple):
+    """The ``skeleton`` lists the kinds of block element around the article, each under its parent's kind.
+
+    It leaves out how often they occur and what articles and furniture contain, which changes from page to page.
+    """
+
+    blocks: list[Block]
+    skeleton: str
+
+
 class _Tag(NamedTuple):
     name: str
     token: str
+    kind: str
     zone: int
     furniture: bool
     is_header: bool
@@ -77,7 +89,10 @@ def _read_tag(name: str, attributes: str) -> _Tag:
     if name == "article" or values.get("itemprop") == "articlebody":
         zone = ARTICLE
     furniture = name not in ("html", "body", "main") and (hidden or bool(marks))
-    return _Tag(name, ".".join([f"<{name}", *values.get("class", "").split()]), zone, furniture, marks == {"header"})
+    classes = values.get("class", "").split()
+    # Classes such as "post-17" or "tag-sport" would give each page a skeleton of its own.
+    kind = ".".join([name, *sorted(label for label in classes if not _PAGE_LABEL.search(label))])
+    return _Tag(name, ".".join([f"<{name}", *classes]), kind, zone, furniture, marks == {"header"})
 
 
 @dataclass
@@ -102,6 +117,7 @@ class _Reader:
         self._pieces, self._link_chars, self._tags, self._lead = [], 0, [], ""
         self._found: list[tuple[str, str, _Element, bool]] = []
         self._wrappers: set[int] = set()
+        self._frame: list[tuple[str, _Element | None]] = []
 
     def text(self, raw: str) -> None:
         here = self._open[-1]
@@ -148,6 +164,8 @@ class _Reader:
             element.furniture = around.outer_furniture
         if tag.name in _BLOCKS:
             element.block = element
+            if not parent.zone:
+                self._frame.append((f"{parent.block.tag.kind}>{tag.kind}", around))
         if tag.zone == MAIN or tag.name == "h1" and zone:
             self._excuse(element.furniture)
         self._open.append(element)
@@ -189,9 +207,14 @@ class _Reader:
             for text, tags, element, mostly_links in self._found
         ]
 
+    def skeleton(self) -> str:
+        kinds = {kind for kind, around in self._frame if not around or around.number in self._wrappers}
+        # A lone element has nothing around it by which to tell a layout.
+        return " ".join(sorted(kinds)) if len(kinds) > 1 else ""
 
-def read_blocks(pages: list[str | None]) -> list[list[Block]]:
-    """Each page's blocks in order. Those that the markup hides or names as menus, adverts and such are furniture."""
+
+def read_pages(pages: list[str | None]) -> list[Page]:
+    """Each page's blocks and skeleton."""
     known_tags, result = {}, []
     for page in pages:
         reader = _Reader(known_tags)
@@ -204,5 +227,10 @@ def read_blocks(pages: list[str | None]) -> list[list[Block]]:
                 reader.start(name.lower(), attributes)
             if text:
                 reader.text(text)
-        result.append(reader.blocks())
+        result.append(Page(reader.blocks(), reader.skeleton()))
     return result
+
+
+def read_blocks(pages: list[str | None]) -> list[list[Block]]:
+    """Each page's blocks in order. Those that the markup hides or names as menus, adverts and such are furniture."""
+    return [page.blocks for page in read_pages(pages)]

@@ -103,6 +103,28 @@ def test_repeats_are_counted_over_the_whole_host_however_it_is_dealt(spark, monk
     expect_texts(spark, pages)
 
 
+def pages_of_a_layout(rng, layout, n_pages, n_template, notice, quote):
+    """Articles, of which ``n_template`` have the notice and one fewer the quote. The first has many copies."""
+    for no in range(n_pages):
+        kept = [prose(rng, 20), *[quote] * (no < n_template - 1), prose(rng, 20)]
+        article = "<article><p>" + "<p>".join([*kept, *[notice] * (no < n_template)]) + "</article>"
+        html = f'<body class="post-{no}">{layout.format(article)}<aside>{"<p>Hi" * (no % 3)}</aside></body>'
+        yield from ((page_id, "a.example", html, "\n\n".join(kept)) for page_id in ([no] if no else range(-12, 1)))
+
+
+@pytest.mark.parametrize("share_pages", [5, 25, 10_000])
+def test_each_layout_of_a_host_has_its_own_template(spark, monkeypatch, share_pages):
+    monkeypatch.setattr(extraction, "SHARE_PAGES", share_pages)
+    rng = random.Random(5)
+    one, other = prose(rng, 12), prose(rng, 12)
+    pages = [
+        *pages_of_a_layout(rng, '<div class="news">{}</div>', 100, 90, notice=one, quote=other),
+        *pages_of_a_layout(rng, '<div class="blog">{}</div>', 20, 18, notice=other, quote=one),
+        *((no, "a.example", f"<hr><article><p>{no}<p>{one}</article>", f"{no}\n\n{one}") for no in range(7)),
+    ]
+    expect_texts(spark, pages)
+
+
 def test_repetition_removes_the_frame_and_markup_what_is_unique_in_it(spark):
     rng = random.Random(3)
     footer, texts = prose(rng, 12), [(prose(rng, 30), prose(rng, 10)) for _ in range(3)]

@@ -12,6 +12,7 @@ from strandloom.storage import literal_path
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }

@@ -1,18 +1,22 @@
 """Each operator over a whole corpus folder, with the settings that we run it with.
 
-The folder holds the Parquet tables ``documents``, ``labels`` and ``pages``; a query reads only those it needs.
+The folder holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``; a query reads only
+those it needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.execution import spread
+from strandloom.llm.byte_pairs import BytePairCodec
 from strandloom.llm.corpus import in_fold, read_corpus_table, tokenizer_file
 from strandloom.llm.extraction import extract_main_text
+from strandloom.llm.hard_negatives import Mining, mine_hard_negatives
 from strandloom.llm.katz import KatzModel
 from strandloom.llm.line_dedup import SharedLines, dedup_lines
 from strandloom.llm.mixing import Mixture, cyclic_weights, plan_mix
 from strandloom.llm.near_duplicates import Likeness, near_duplicate_groups
+from strandloom.llm.periodic_runs import RunRule, find_runs
 from strandloom.llm.quality import judge_quality
 from strandloom.llm.segmentation import sample_encodings
 from strandloom.llm.token_counts import LengthHistogram
@@ -20,11 +24,15 @@ from strandloom.llm.toxicity import ToxicityModel, train_toxicity
 from strandloom.llm.words import or_empty
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 MIXTURE = Mixture(cyclic_weights([3, 1, 2]), budget=1.5, max_repeats=2)
 SHARED_LINES = SharedLines(min_chars=40, min_docs=5)
 TOXIC_SCORE = 0.7
+LOOPS = RunRule(min_words=24, min_repeats=3)
+MINING = Mining(n_positives=5, n_negatives=5, min_percent=80, scale=256)
+ANCHOR_STRIDE = 100
 
 # The fold that each model is not trained on, and the number of folds.
 TOXICITY_HOLDOUT = 1, 3
@@ -98,3 +106,48 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many shared lines each document loses, and the SHA-256 of what remains."""
     remaining = dedup_lines(read_corpus_table(spark, folder, "documents"), SHARED_LINES)
     return remaining.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the run with the most repeats, and digests of all runs and the rest."""
+    steepest = "aggregate(runs, get(runs, 0), (a, b) -> if(b.length * a.period > a.length * b.period, b, a))"
+    listed = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    return (
+        find_runs(docs, LOOPS)
+        .withColumn("steepest", F.expr(steepest))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "steepest.*",
+            "1000 * steepest.length div steepest.period AS exponent_milli",
+            f"sha2({listed}, 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+            "n_words",
+        )
+    )
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``run_report`` of the documents."""
+    return run_report(read_corpus_table(spark, folder, "documents"))
+
+
+def byte_pair_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and the SHA-256 of its ids and of what they decode to."""
+    codec = BytePairCodec.from_file(tokenizer_file(MULTILINGUAL_RANK_FILE, tokenizer_dir))
+    return codec.encode(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_STRIDE == 0, MINING)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``training_triples`` of the embeddings."""
+    return training_triples(read_corpus_table(spark, folder, "embeddings"))

@@ -16,13 +16,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
-from strandloom.execution import distil, materialize, spread, task_slots
-from strandloom.llm.rank_files import SPLIT_PATTERN, for_the_jvm, parse_ranks
-from strandloom.llm.words import or_empty
+from strandloom.execution import materialize, scratch_scope, spread, task_slots
+from strandloom.functions.buffers import list_array
+from strandloom.functions.columns import computed_once
+from strandloom.llm.arrays import batch_slabs, bounds_of
+from strandloom.llm.rank_files import character_classes, parse_ranks, split_words
 
 # These two bound the broadcast. They decide where a word is folded, never how.
 MAX_COMMON_WORDS = 1 << 19
@@ -32,6 +35,7 @@ MAX_COMMON_BYTES = 64
 WINDOWS = [1 << 7, 1 << 11, 1 << 30]
 
 _N_BUCKETS = 1 << 14
+_SLAB_BYTES = 8 << 20
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -47,30 +51,32 @@ def _rank(ranks: Column, piece: Column) -> Column:
 def _merged(ranks: Column, word: Column) -> Column:
     """A word's pieces, after joining the leftmost pair of the lowest rank for as long as any pair has a rank.
 
-    Beside the ``pieces``, the fold keeps the rank of the pair around each of their ``seams``, both ends included.
+    The fold keeps the ``cuts`` between the pieces, both ends included, and the rank of the pair around each.
     """
 
-    def unmerged(pieces: Column) -> Column:
-        seams = F.transform(seam_nos, lambda no: _rank(ranks, F.concat(F.get(pieces, no - 1), F.get(pieces, no))))
-        return F.struct(pieces.alias("pieces"), seams.alias("seams"))
+    def between(cuts: Column, first: Column, last: Column) -> Column:
+        return F.substring(word, F.get(cuts, first), F.get(cuts, last) - F.get(cuts, first))
 
-    def close_seam(state: Column, no: Column) -> Column:
-        before, left, right, after = (F.get(state.pieces, no + shift) for shift in (-2, -1, 0, 1))
-        beside = F.array(_rank(ranks, F.concat(before, left, right)), _rank(ranks, F.concat(left, right, after)))
-
-        def spliced(items: Column, middle: Column, n_replaced: int) -> Column:
-            return F.concat(F.slice(items, 1, no - 1), middle, F.slice(items, no + n_replaced, F.size(items)))
-
-        pieces = spliced(state.pieces, F.array(F.concat(left, right)), 2)
-        return F.struct(pieces.alias("pieces"), spliced(state.seams, beside, 3).alias("seams"))
+    def without_cut(state: Column, no: Column) -> Column:
+        pairs = F.array(between(state.cuts, no - 2, no + 1), between(state.cuts, no - 1, no + 2))
+        beside = F.transform(pairs, lambda pair: _rank(ranks, pair))
+        seams = F.concat(F.slice(state.seams, 1, no - 1), beside, F.slice(state.seams, no + 3, WINDOWS[-1]))
+        return F.struct(F.array_remove(state.cuts, state.cuts[no]).alias("cuts"), seams.alias("seams"))
 
     def merge_once(state: Column, _: Column) -> Column:
-        lowest = (F.array_position(state.seams, F.array_min(state.seams)) - 1).cast("int")
-        return _let(lowest, lambda no: F.when(no.isNull(), state).otherwise(close_seam(state, no)))
+        lowest = F.array_min(state.seams)
+        merged = _let(F.array_position(state.seams, lowest).cast("int") - 1, lambda no: without_cut(state, no))
+        return F.when(lowest.isNull(), state).otherwise(merged)
 
-    seam_nos, byte_nos = (F.sequence(F.lit(first), F.length(word)) for first in (0, 1))
-    single_bytes = F.transform(byte_nos, lambda no: F.substring(word, no, 1))
-    return F.aggregate(byte_nos, _let(single_bytes, unmerged), merge_once).pieces
+    def pieces(state: Column) -> Column:
+        starts = F.array_remove(state.cuts, F.length(word) + 1)
+        return F.transform(starts, lambda start, no: F.substring(word, start, state.cuts[no + 1] - start))
+
+    every_cut = F.sequence(F.lit(1), F.length(word) + 1)
+    byte_pairs = F.transform(
+        every_cut, lambda cut, no: F.when(cut.between(2, F.length(word)), _rank(ranks, F.substring(word, no, 2)))
+    )
+    return F.aggregate(every_cut, F.struct(every_cut.alias("cuts"), byte_pairs.alias("seams")), merge_once, pieces)
 
 
 def _merged_in_windows(ranks: Column, word: Column, width: Column) -> Column:
@@ -105,12 +111,12 @@ def _merged_in_windows(ranks: Column, word: Column, width: Column) -> Column:
     )
 
 
-def _common_words(words: DataFrame) -> DataFrame:
+def _common_words(counts: DataFrame) -> DataFrame:
     """The most frequent of the words that occur more than once, ``MAX_COMMON_WORDS`` at most."""
     graded = materialize(
-        words.where(F.length("word") <= MAX_COMMON_BYTES)
+        counts.where(F.length("word") <= MAX_COMMON_BYTES)
         .groupBy("word")
-        .agg(F.floor(8 * F.log2(F.count("*"))).alias("grade"))
+        .agg(F.floor(8 * F.log2(F.sum("n"))).alias("grade"))
         .where("grade > 0")
     )
     sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
@@ -119,25 +125,17 @@ def _common_words(words: DataFrame) -> DataFrame:
     return graded.where(F.col("grade") > too_rare).select("word")
 
 
-def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``ids`` of a task's words, which arrive in order, from each that ``opens`` a document to the next."""
-
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        words = pa.concat_batches(parts)
-        openings = np.flatnonzero(words["opens"])
-        bounds = words["ids"].offsets.take(np.append(openings, len(words)))
-        ids = pa.ListArray.from_arrays(bounds, words["ids"].values)
-        return pa.record_batch({"doc_id": words["doc_id"].take(openings), "ids": ids})
-
-    held = []
-    for batch in batches:
-        openings = np.flatnonzero(batch["opens"])
-        if len(openings):
-            yield joined([*held, batch[: openings[-1]]])
-            held, batch = [], batch[openings[-1] :]
-        held.append(batch)
-    if held:
-        yield joined(held)
+def _parts(words: pa.Array, counts: np.ndarray, common: Mapping[str, pa.Array]) -> pa.ListArray:
+    """Each text as a list of parts: the ``ids`` of a run of common words, or one rare ``word``."""
+    places = pc.index_in(words, common["word"])
+    ids, rare, bounds = common["ids"].take(places), np.asarray(places.is_null()), bounds_of(counts)
+    cuts = np.append(rare, True) | np.append(True, rare)
+    cuts[bounds] = True
+    cuts = np.flatnonzero(cuts)
+    is_rare = rare[cuts[:-1]]
+    runs = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values, mask=pa.array(is_rare))
+    parts = pa.StructArray.from_arrays([runs, words.take(pa.array(cuts[:-1], mask=~is_rare))], ["ids", "word"])
+    return list_array(np.diff(np.searchsorted(cuts, bounds)), parts)
 
 
 @dataclass(frozen=True)
@@ -145,16 +143,15 @@ class BytePairCodec:
     """Encodes as tiktoken does without special tokens. ``ranks`` are both the order of merges and the token ids."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if not all(bytes([byte]) in self.ranks for byte in range(256)):
             raise InputError("a byte-level vocabulary has a token for each of the 256 bytes")
 
     @classmethod
-    def from_file(cls, path: Path | str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_file(cls, path: Path | str) -> "BytePairCodec":
         """Read a ``.tiktoken`` file where this is called. Its content travels with the plan."""
-        return cls(parse_ranks(Path(path).read_bytes()), pattern)
+        return cls(parse_ranks(Path(path).read_bytes()))
 
     @cached_property
     def _rank_map(self) -> Column:
@@ -188,23 +185,31 @@ class BytePairCodec:
 
         A null text is empty and has no ids. Repeated rows and rows without an id are each encoded, other columns
         are ignored, and an empty table gives an empty one. Words may have any length. A text is split whole,
-        which takes some 200 bytes of an executor's heap for each of its words.
+        which takes some 15 times its size in a task's memory.
         """
         spark, texts = docs.sparkSession, spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-        words = F.regexp_extract_all(or_empty("text"), F.lit(for_the_jvm(self.pattern)), 0)
-        placed = texts.select("doc_id", F.posexplode_outer(words).alias("no", "word")).select(
-            "doc_id", (F.zeroifnull("no") == 0).alias("opens"), F.col("word").cast("binary")
-        )
-        folded = self.word_ids(F.col("word"))
-        common = distil(spark, lambda: _common_words(placed).repartition(task_slots(spark)).withColumn("ids", folded))
-        return (
-            placed.join(F.broadcast(common), "word", "left")
-            .select("doc_id", "opens", F.coalesce("ids", folded).alias("ids"))
-            .mapInArrow(_by_document, "doc_id bigint, ids array<int>")
-        )
+        classes = character_classes()
+
+        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in batch_slabs(batches, _SLAB_BYTES):
+                yield pa.record_batch(split_words(slab["text"], classes)[0].value_counts().flatten(), ["word", "n"])
+
+        with scratch_scope(spark):
+            words = _common_words(texts.mapInArrow(count_words, "word binary, n bigint")).repartition(task_slots(spark))
+            folded = words.withColumn("ids", self.word_ids(F.col("word"))).toArrow()
+        common = spark.sparkContext.broadcast({name: folded[name].combine_chunks() for name in folded.column_names})
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in batch_slabs(batches, _SLAB_BYTES):
+                parts = _parts(*split_words(slab["text"], classes), common.value)
+                yield pa.record_batch({"doc_id": slab["doc_id"], "parts": parts})
+
+        ids = F.transform("parts", lambda part: F.coalesce(part.ids, self.word_ids(part.word)))
+        in_parts = texts.mapInArrow(look_up, "doc_id bigint, parts array<struct<ids: array<int>, word: binary>>")
+        return in_parts.select("doc_id", computed_once(F.flatten(ids)).alias("ids"))
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that an array of ids stands for. They are null if it is, or if it has an id without a token."""
+        """The bytes that an array of ids stands for, or null if it is null. An id without a token gives U+FFFD."""
         # Only strings can be joined in linear time. The casts keep the bytes, also those of half a character.
         pieces = F.transform(ids, lambda token: F.get(self._pieces.cast("array<string>"), token))
-        return _let(pieces, lambda found: F.when(~F.exists(found, F.isnull), F.array_join(found, "").cast("binary")))
+        return F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")

@@ -138,7 +138,7 @@ def byte_pair_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | N
     return codec.encode(read_corpus_table(spark, folder, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids").cast("binary"), F.lit(b"[]")), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
 

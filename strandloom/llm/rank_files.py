@@ -1,16 +1,23 @@
 """Byte-level vocabularies in tiktoken's format, and the pattern that splits a text before its bytes are merged."""
 
 import base64
-import re
 import sys
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from strandloom.functions.buffers import flat_bytes
+
 # How the GPT-2 family splits a text. Rank files do not hold their pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# What that pattern keeps together after an apostrophe, and the classes of characters that it tells from all others.
+_CONTRACTIONS = b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"
+_CLASSES = r"\s", r"\p{L}", r"\p{N}"
+
+_WHITE = 1
 _SURROGATES = slice(0xD800, 0xE000)
 
 
@@ -21,25 +28,51 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 @cache
-def _members(character_class: str) -> str:
-    """The characters that tiktoken finds in a class, as ranges for another class."""
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
-    probe = tiktoken.Encoding("probe", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
-    everything = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES).tobytes().decode("utf-32-le")
-    points = np.frombuffer(bytes(probe.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
-    stretches = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "".join(rf"\x{{{stretch[0]:x}}}-\x{{{stretch[-1]:x}}}" for stretch in stretches)
+def character_classes() -> np.ndarray:
+    """The class of each code point, counted from 1, or 0. tiktoken is asked, since Unicode versions differ."""
+    classes, single_bytes = np.zeros(sys.maxunicode + 1, np.uint8), {bytes([byte]): byte for byte in range(256)}
+    everything = np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES).tobytes().decode("utf-32-le")
+    for no, pattern in enumerate(_CLASSES, 1):
+        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        classes[np.frombuffer(bytes(probe.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")] = no
+    return classes
+
+
+def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The class of the character that each byte of UTF-8 belongs to."""
+    kinds, wide = np.frombuffer(bytearray(data).translate(classes[:256].tobytes()), np.uint8), np.flatnonzero(data > 127)
+    characters = data[wide].tobytes().decode(errors="surrogateescape")
+    points = np.frombuffer(characters.encode("utf-32-le", "surrogatepass"), "<u4")
+    stray = (_SURROGATES.start <= points) & (points < _SURROGATES.stop)
+    kinds[wide] = np.repeat(classes[points], np.where(stray, 1, 2 + (points > 0x7FF) + (points > 0xFFFF)))
+    return kinds
 
 
-def for_the_jvm(pattern: str) -> str:
-    """A split pattern that matches in Spark's regular expressions what it matches in tiktoken's.
+def split_words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The matches of ``SPLIT_PATTERN`` in some texts, end to end, and how many each text has.
 
-    Java's white space is only that of ASCII, and a JVM may take recent letters and digits for unassigned.
+    The pattern cuts where the class changes, with two exceptions, so all cuts of a batch are found at once.
     """
+    data, bounds = flat_bytes(texts)
+    kinds, between_texts = _byte_classes(data, classes), np.zeros(len(data) + 1, bool)
+    between_texts[bounds] = True
+    cuts = between_texts.copy()
+    cuts[1:-1] |= kinds[1:] != kinds[:-1]
 
-    def translate(escape: re.Match) -> str:
-        if escape[0].startswith(r"\p"):
-            return rf"[{escape[0]}[\p{{Cn}}&&[{_members(escape[0])}]]]"
-        return {r"\s": r"\p{IsWhite_Space}", r"\S": r"\P{IsWhite_Space}"}.get(escape[0], escape[0])
+    # Before a word, the last white character stands apart from the others. If it is a space, the word takes it.
+    after_white = np.flatnonzero((cuts[1:] > between_texts[1:]) & (kinds == _WHITE)) + 1
+    last = after_white - 1
+    cuts[after_white] = data[last] != ord(" ")
+    for _ in range(2):
+        last -= data[last] >> 6 == 0b10
+    cuts[last] = True
 
-    return re.sub(r"\\p\{\w+\}|\\.", translate, pattern)
+    apostrophes = np.flatnonzero((data == ord("'")) & cuts[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for no, byte in enumerate(ending, 1):
+            found = found[~between_texts[found + no] & (data.take(found + no, mode="clip") == byte)]
+        cuts[found + 1], cuts[found + 1 + len(ending)] = False, True
+    offsets = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers), np.diff(np.searchsorted(offsets, bounds))

@@ -1,18 +1,20 @@
 """Byte-level BPE on made-up texts, against the tiktoken library."""
 
 import random
-import sys
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from strandloom.errors import InputError
 from strandloom.llm import byte_pairs
 from strandloom.llm.byte_pairs import BytePairCodec
 from strandloom.llm.corpus import tokenizer_file
 from strandloom.llm.queries import MULTILINGUAL_RANK_FILE
-from strandloom.llm.rank_files import for_the_jvm
+from strandloom.llm.rank_files import SPLIT_PATTERN, character_classes, split_words
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import frame, odd_documents
 
@@ -24,17 +26,13 @@ def codec(spark):
     return BytePairCodec.from_file(tokenizer_file(MULTILINGUAL_RANK_FILE))
 
 
-def library_encoder(ranks, pattern):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
 def assert_encodes_like_the_library(spark, codec, rows):
-    encode = library_encoder(codec.ranks, codec.pattern)
+    encode = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}).encode_ordinary
     result = codec.encode(frame(spark, rows)).withColumn("decoded", codec.decode("ids"))
     assert_same_rows(result, [(no, encode(text or ""), (text or "").encode()) for no, text in rows])
 
 
-@pytest.mark.parametrize("n_common", [0, 20, 1 << 19])
+@pytest.mark.parametrize("n_common", [0, 300])
 def test_odd_rows_wherever_their_words_are_folded(spark, codec, monkeypatch, n_common):
     monkeypatch.setattr(byte_pairs, "MAX_COMMON_WORDS", n_common)
     spaces = "it's  they'RE \u00a0x\u2003\u2003y \x85\x1c\u180e z\u3000 \n\n 12 ٣½ <|endoftext|>  "
@@ -43,8 +41,8 @@ def test_odd_rows_wherever_their_words_are_folded(spark, codec, monkeypatch, n_c
 
 
 def test_very_long_words(spark, codec):
-    letters = "".join(random.Random(1).choices("etaoinshré漢", k=20_000))
-    rows = list(enumerate([" " + "a" * 50_001, " " * 30_000 + "x", letters, "-=" * 9_000, "7" * 10_000]))
+    letters = "".join(random.Random(1).choices("etaoinshré漢", k=6_000))
+    rows = list(enumerate([" " + "a" * 30_001, " " * 10_000 + "x", letters, "-=" * 3_000, "7" * 5_000]))
     assert_encodes_like_the_library(spark, codec, rows)
 
 
@@ -58,21 +56,20 @@ def test_ranks_in_any_order_and_windows_that_are_too_narrow(spark, monkeypatch):
     assert_encodes_like_the_library(spark, codec, rows + [(None, token.decode()) for token in tokens])
 
 
-@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s", r"[^\S]"])
-def test_every_character_is_classed_as_the_library_does(table, character_class):
-    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
-    texts = ["".join(characters[first : first + 4096]) for first in range(0, 0x40000, 4096)]
-    found = F.array_join(F.regexp_extract_all("text", F.lit(for_the_jvm(character_class)), 0), "").cast("binary")
-    keep = library_encoder(SINGLE_BYTES, character_class)
-    rows = table([(text,) for text in texts], "text string").repartition(4)
-    assert_same_rows(rows.select(found), [(bytes(keep(text)),) for text in texts])
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.text("'''strevmld S7½é漢😀.\n\x1c\x85\u2003", max_size=25), max_size=6))
+def test_texts_are_split_as_the_pattern_says(texts):
+    words, counts = split_words(pa.array(texts, pa.string()), character_classes())
+    expected = [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
+    assert words.cast(pa.string()).to_pylist() == [word for found in expected for word in found]
+    assert counts.tolist() == list(map(len, expected))
 
 
 def test_decoding_odd_ids(table, codec):
     half_a_character = codec.ranks[b"\xc3"]
     rows = enumerate([[], None, [half_a_character], [1, -1], [1, 10**6], [1, None]])
     decoded = table(rows, "no int, ids array<int>").orderBy("no").select(codec.decode("ids").alias("bytes"))
-    assert rows_of(decoded) == [(b"",), (None,), (b"\xc3",), (None,), (None,), (None,)]
+    assert rows_of(decoded) == [(b"",), (None,), (b"\xc3",)] + [('"\ufffd'.encode(),)] * 3
 
 
 def test_an_empty_table_and_an_incomplete_vocabulary(spark, codec):

@@ -4,6 +4,7 @@ Everything lies under ``spark.checkpoint.dir``, which all executors share, so lo
 never loses a finished step.
 """
 
+import json
 import tempfile
 import threading
 import uuid
@@ -18,7 +19,8 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
 from strandloom.storage import Storage, literal_path
@@ -128,6 +130,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession), _UNMARKED)
 
 
+def measure(rows: DataFrame, *aggregates: str, write: Callable[[DataFrame], Any] = materialize) -> tuple:
+    """What ``write`` returns for some rows, followed by SQL aggregates of them that are taken on the way.
+
+    This spares the further job that asking the written table would take. Values come as they would from JSON.
+    """
+    observation = Observation()
+    figures = F.to_json(F.struct(*(F.expr(aggregate).alias(str(no)) for no, aggregate in enumerate(aggregates))))
+    written = write(rows.observe(observation, figures.alias("figures")))
+    values = json.loads(observation.get["figures"])
+    return written, *(values.get(str(no)) for no in range(len(aggregates)))
+
+
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the rows that ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark)

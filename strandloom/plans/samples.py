@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize
+from strandloom.execution import materialize, measure
 from strandloom.operators import samples
 from strandloom.sources.fastq import read_fastq
 from strandloom.sources.listing import list_files
+from strandloom.sources.locations import beside
 from strandloom.sources.sheets import read_sample_sheet, write_sample_sheet
 from strandloom.sources.stores import fastq_store
-from strandloom.sources.task_files import beside
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +22,7 @@ _FRAGMENT_NAME = r"regexp_replace(read_name, r'(?s)(/[12])?(\s.*)?\z', '')"
 def discover_samples(spark: SparkSession, archive: DataFrame | str, sheet_path: str) -> DataFrame:
     """Write the sample sheet for a folder of FASTQ files, or for a listing of one. No samples, no file."""
     files = archive if isinstance(archive, DataFrame) else list_files(spark, archive)
-    found = materialize(samples.discover_samples(files))
-    n_samples = found.count()
+    found, n_samples = measure(samples.discover_samples(files), "count(*)")
     if n_samples:
         write_sample_sheet(found, sheet_path)
         log.info("found %d samples and wrote %s", n_samples, sheet_path)

@@ -1,184 +1,151 @@
-"""Four-line FASTQ files, plain or gzipped.
+"""Four-line FASTQ files: plain, gzipped or block-gzipped.
 
-A quality line may start with ``@``, so records can only be found by counting lines. Tasks read the
-files themselves, which lets a missing or damaged file become a row instead of failing the job for
-all samples. Plain files are split among tasks; a gzip stream cannot be, and is read block by block.
+A quality line may start with ``@``, so records can only be found by counting lines. A file that has several
+splits is therefore read twice: once to count each split's lines, and once to parse it, starting from the record
+that the split before left unfinished. A missing or damaged file becomes a row instead of failing the job.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from strandloom.execution import materialize, task_slots
-from strandloom.sources.task_files import open_file_system
+from strandloom.execution import measure
+from strandloom.operators.grids import literal_table
+from strandloom.sources import raw
 from strandloom.sources.text import write_files
 
-SPLIT_BYTES = 256 << 20
-BLOCK_BYTES = 4 << 20
-
-_OWNER = [("sample_id", pa.string()), ("mate", pa.int32())]
-_SPLIT = pa.schema(
-    [
-        *_OWNER,
-        ("split_no", pa.int32()),
-        ("path", pa.string()),
-        ("start", pa.int64()),
-        ("end", pa.int64()),
-        ("last", pa.bool_()),
-    ]
-)
 _READ = pa.schema(
-    [*_OWNER, ("read_id", pa.int64()), *((name, pa.string()) for name in ("read_name", "seq", "qual", "file_error"))]
+    {"sample_id": pa.string(), "read_id": pa.int64(), "mate": pa.int32()}
+    | dict.fromkeys(("read_name", "seq", "qual", "file_error"), pa.string())
 )
-_DAMAGE = (OSError, pa.ArrowException)
+_SPLIT = {"file_no": pa.int32(), "part_no": pa.int32(), "split": pa.int64(), "error": pa.string()}
+_COUNTED = pa.schema(_SPLIT | {"n_bytes": pa.int64(), "n_lines": pa.int64(), "tail": pa.binary()})
+_PLACED = pa.schema(_SPLIT | {"n_before": pa.int64(), "unfinished": pa.binary(), "last": pa.bool_()})
+_UNREADABLE = "the file cannot be read to its end"
 
 
-def _splits(path: str) -> list[tuple[str, int, int]]:
-    """The byte ranges of a file, or of a folder's parts, that tasks can read on their own."""
-    try:
-        system, prefix, inner = open_file_system(path)
-        entry = system.get_file_info(inner)
-        entries = system.get_file_info(fs.FileSelector(inner)) if entry.type == fs.FileType.Directory else []
-    except _DAMAGE:
-        return [(path, 0, 0)]
-    parts = sorted(
-        (part for part in entries if not part.base_name.startswith(("_", "."))),
-        key=lambda part: (len(part.path), part.path),
-    )
-    ranges = []
-    for part in parts or [entry]:
-        size = part.size or 0
-        starts = [0] if part.path.endswith(".gz") else range(0, max(size, 1), SPLIT_BYTES)
-        ranges += [(prefix + part.path, start, end) for start, end in zip(starts, [*starts[1:], size])]
-    return ranges
-
-
-def _blocks(path: str, start: int) -> Iterator[bytes]:
-    """A file's bytes from the one before ``start``, taking a line end to precede the file."""
-    system, _, inner = open_file_system(path)
-    with system.open_input_file(inner) if start else system.open_input_stream(inner) as stream:
-        if start:
-            stream.seek(start - 1)
-        else:
-            yield b"\n"
-        while block := stream.read(BLOCK_BYTES):
-            yield block
-
-
-def _count_lines(path: str, start: int, end: int) -> int:
-    """How many lines start within a split."""
-    left, n_lines, last_byte = math.inf if path.endswith(".gz") else end - start + 1, 0, b""
-    for block in _blocks(path, start):
-        block = block[: min(left, len(block))]
-        n_lines, left, last_byte = n_lines + block.count(b"\n"), left - len(block), block[-1:]
-        if not left:
-            break
-    return n_lines - (last_byte == b"\n")
-
-
-def _lines_before_next(split: dict) -> int | None:
-    """The lines of a split that another follows. Damage is reported later, when the split is parsed."""
-    try:
-        return None if split["last"] else _count_lines(split["path"], split["start"], split["end"])
-    except _DAMAGE:
-        return None
+def _last_lines(text: bytes, count: int) -> bytes:
+    """The last ``count`` finished lines of a text, and whatever follows them."""
+    return b"\n".join(text.rsplit(b"\n", count + 1)[-count - 1 :])
 
 
-def _lines(path: str, start: int) -> Iterator[pa.Array]:
-    """Runs of lines. The very first is the tail of whatever line was under way before ``start``."""
+def _records(texts: Iterable[bytes], n_before: int, last: bool) -> Iterator[dict]:
+    """Columns of the finished records in a text that starts with one. A broken frame gives a null ``qual``."""
     rest = b""
-    for block in _blocks(path, start):
-        complete, line_end, rest = (rest + block).rpartition(b"\n")
-        if line_end:
-            yield pc.split_pattern(pa.array([complete.replace(b"\r", b"")]), b"\n").flatten()
-    if rest:
-        yield pa.array([rest.replace(b"\r", b"")])
-
-
-def _records(path: str, start: int, first_line: int, n_lines: int | None) -> Iterator[dict]:
-    """Columns of the records whose first line starts in a split. A broken frame gives a null ``qual``."""
-    done = math.ceil(first_line / 4)
-    stop = math.inf if n_lines is None else math.ceil((first_line + n_lines) / 4)
-    skip, held = 1 + 4 * done - first_line, pa.array([], pa.binary())
-    for lines in _lines(path, start):
-        held, skip = pa.concat_arrays([held, lines[skip:]]), max(skip - len(lines), 0)
-        count = min(len(held) // 4, stop - done)
-        name, seq, plus, qual = (held.take(np.arange(line, 4 * count, 4)).cast(pa.string()) for line in range(4))
+    for text in chain(texts, [None] if last else []):
+        if text is None:
+            text = b"\n" if rest and not rest.endswith(b"\n") else b""
+        lines = pc.split_pattern(pa.array([(rest + text).replace(b"\r", b"")]), b"\n").flatten()
+        count = (len(lines) - 1) // 4
+        name, seq, plus, qual = (lines.take(np.arange(line, 4 * count, 4)).cast(pa.string()) for line in range(4))
         framed = pc.and_(pc.starts_with(name, "@"), pc.starts_with(plus, "+"))
-        ids = np.arange(done + 1, done + count + 1)
         yield {
-            "read_id": ids,
+            "read_id": np.arange(n_before + 1, n_before + count + 1),
             "read_name": pc.utf8_slice_codeunits(name, 1),
             "seq": seq,
             "qual": pc.if_else(framed, qual, None),
         }
-        held, done = held[4 * count :], done + count
-        if done == stop:
-            return
-    if any(held.to_pylist()):
+        rest, n_before = b"\n".join(lines[4 * count :].to_pylist()), n_before + count
+    if last and rest.strip():
         raise OSError("the last record is cut short")
 
 
-def _read_split(split: dict) -> Iterator[pa.RecordBatch]:
+def _reads(file: Row, texts: Iterable[bytes], n_before: int = 0, last: bool = True) -> Iterator[pa.RecordBatch]:
     def batch(values: dict, count: int) -> pa.RecordBatch:
-        constant = {
-            field.name: pa.repeat(pa.scalar(split.get(field.name), field.type), count)
-            for field in _READ
-            if field.name not in values
-        }
-        return pa.RecordBatch.from_pydict(values | constant, _READ)
+        owner = {"sample_id": file.sample_id, "mate": file.mate}
+        constant = {field.name: pa.repeat(pa.scalar(owner.get(field.name), field.type), count) for field in _READ}
+        return pa.RecordBatch.from_pydict(constant | values, _READ)
 
     try:
-        for records in _records(split["path"], split["start"], split["first_line"], split["n_lines"]):
+        for records in _records(texts, n_before, last):
             yield batch(records, len(records["read_id"]))
-    except _DAMAGE as error:
-        yield batch({"file_error": [f"{split['path']}: {error}"]}, 1)
+    except (OSError, pa.ArrowInvalid) as error:
+        yield batch({"file_error": [f"{file.path}: {error}"]}, 1)
 
 
-def read_fastq(samples: DataFrame) -> DataFrame:
-    """The reads in the files ``r1`` and ``r2`` of some samples. ``read_id`` numbers a file's records from 1.
+def _count_lines(split: raw.Split) -> Iterator[pa.RecordBatch]:
+    row = {"file_no": split.part.file_no, "part_no": split.part_no, "split": split.start, "n_lines": 0, "tail": b""}
+    try:
+        for text in split.texts():
+            row |= {"n_lines": row["n_lines"] + text.count(b"\n"), "tail": _last_lines(row["tail"] + text, 4)}
+    except OSError as error:
+        row["error"] = str(error)
+    yield pa.RecordBatch.from_pylist([row | {"n_bytes": split.n_bytes}], _COUNTED)
+
+
+def _place_splits(sizes: Mapping[int, Mapping[int, int]], counted: pa.Table) -> pa.Table:
+    """Give each split of a file the number of records before it and the unfinished one, or else the file's error."""
+    splits = counted.sort_by([("part_no", "ascending"), ("split", "ascending")]).to_pylist()
+    unread, n_lines, unfinished = dict(sizes[splits[0]["file_no"]]), 0, b""
+    for split in splits:
+        split |= {"n_before": n_lines // 4, "unfinished": unfinished, "last": split is splits[-1]}
+        unread[split["part_no"]] -= split["n_bytes"]
+        n_lines += split["n_lines"]
+        unfinished = _last_lines(unfinished + split["tail"], n_lines % 4)
+    cut_short = _UNREADABLE if max(unread.values()) > 0 else None
+    error = next((split["error"] for split in splits if split["error"]), cut_short)
+    return pa.Table.from_pylist([split | {"error": error} for split in splits], _PLACED)
+
+
+def _read_in_splits(
+    spark: SparkSession, files: Sequence[Row], parts: Mapping[int, raw.Part]
+) -> tuple[DataFrame, dict[int, str]]:
+    """The reads of the sound files that some parts belong to, and the errors of the others."""
+    by_file = groupby(parts, lambda no: parts[no].file_no)
+    sizes = {file_no: {no: parts[no].size for no in own} for file_no, own in by_file}
+    placed, verdicts = measure(
+        raw.scan(spark, parts, _count_lines, from_arrow_schema(_COUNTED), tolerant=True)
+        .groupBy("file_no")
+        .applyInArrow(lambda counted: _place_splits(sizes, counted), from_arrow_schema(_PLACED)),
+        "collect_set(struct(file_no, error))",
+    )
+    outcomes = dict.fromkeys(sizes, _UNREADABLE) | {verdict["file_no"]: verdict.get("error") for verdict in verdicts}
+    errors = {file_no: error for file_no, error in outcomes.items() if error}
 
-    A file that cannot be read to its end adds one row that holds only the ``file_error``.
-    """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (batch[no : no + 1].to_pylist()[0] for batch in batches for no in range(len(batch)))
+        for _, own in groupby(blocks, lambda block: (block["part_no"], block["split"])):
+            first = next(own)
+            texts = chain([first["unfinished"] + first["text"]], (block["text"] for block in own))
+            yield from _reads(files[first["file_no"]], texts, first["n_before"], first["last"])
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            ranges = _splits(file["path"])
-            rows = [
-                dict(zip(_SPLIT.names, (file["sample_id"], file["mate"], no, *bounds, no == len(ranges))))
-                for no, bounds in enumerate(ranges, 1)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _SPLIT)
+    sound = {no: part for no, part in parts.items() if part.file_no not in errors}
+    blocks = raw.scan(spark, sound, raw.text_blocks, raw.BLOCKS).join(placed, ["part_no", "split"], "left")
+    in_order = blocks.sortWithinPartitions("part_no", "split", "block_no")
+    return in_order.mapInArrow(parse, from_arrow_schema(_READ)), errors
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("n_lines", pa.array(map(_lines_before_next, batch.to_pylist()), pa.int64()))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            yield from _read_split(split)
-
-    files = samples.selectExpr("sample_id", "stack(2, 1, r1, 2, r2) AS (mate, path)").where("path IS NOT NULL")
-    splits = materialize(files.mapInArrow(plan, from_arrow_schema(_SPLIT)))
-    n_splits, n_inner, size = splits.selectExpr(
-        "count(*)", "count_if(NOT last)", "coalesce(sum(end - start), 0)"
-    ).first()
-    n_tasks = max(min(n_splits, math.ceil(4 * size / SPLIT_BYTES)), task_slots(samples.sparkSession))
-    if n_inner:
-        earlier = Window.partitionBy("sample_id", "mate").orderBy("split_no").rowsBetween(Window.unboundedPreceding, -1)
-        counted = splits.repartition(n_tasks).mapInArrow(count, from_arrow_schema(_SPLIT).add("n_lines", "long"))
-        splits = counted.withColumn("first_line", F.zeroifnull(F.sum("n_lines").over(earlier)))
-    else:
-        splits = splits.selectExpr("*", "bigint(NULL) AS n_lines", "0L AS first_line")
-    reads = splits.repartition(n_tasks).mapInArrow(parse, from_arrow_schema(_READ))
-    return reads.select("sample_id", "read_id", "mate", "read_name", "seq", "qual", "file_error")
+def _read_stream(files: Sequence[Row], split: raw.Split) -> Iterator[pa.RecordBatch]:
+    return _reads(files[split.part.file_no], split.texts())
+
+
+def read_fastq(samples: DataFrame) -> DataFrame:
+    """The reads in the files ``r1`` and ``r2`` of some samples. ``read_id`` numbers a file's records from 1.
+
+    Plain and block-gzipped files are split by ``spark.sql.files.maxPartitionBytes``. An ordinary gzip stream cannot
+    be, and is read once by one task. A file that cannot be read to its end adds a row with only the ``file_error``.
+    """
+    spark, schema = samples.sparkSession, from_arrow_schema(_READ)
+    # Spark's readers take their paths as a list.
+    files = samples.selectExpr("sample_id", "stack(2, 1, r1, 2, r2) AS (mate, path)").dropna(subset="path").collect()
+    parts, errors = raw.find_parts(spark, [file.path for file in files])
+    n_parts = np.bincount([part.file_no for part in parts.values()])
+    streams = {no: part for no, part in parts.items() if part.packing == raw.GZIP and n_parts[part.file_no] == 1}
+    reads = [raw.scan(spark, streams, partial(_read_stream, files), schema, tolerant=True)]
+    if others := {no: part for no, part in parts.items() if no not in streams}:
+        found, damaged = _read_in_splits(spark, files, others)
+        reads, errors = [*reads, found], errors | damaged
+    failed = (
+        (files[no].sample_id, None, files[no].mate, None, None, None, f"{files[no].path}: {error}")
+        for no, error in errors.items()
+    )
+    return reduce(DataFrame.union, [*reads, literal_table(spark, failed, schema)])
 
 
 def write_fastq_files(reads: DataFrame, folder: str) -> None:

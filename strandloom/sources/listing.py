@@ -1,11 +1,14 @@
-"""A recursive listing of a folder, made by the executors.
+"""A recursive listing of a folder.
 
-Spark's own file sources skip hidden and empty files and list into one process, so they would lose
-samples from an archive and could not list a very large one.
+Spark's own file sources skip hidden and empty files and keep a whole listing in memory, so they would lose
+samples from an archive and could not list a very large one. Mounted folders are listed by the executors. Other
+storage is asked through the session, many folders at a time, and the entries go to a table as they come.
 """
 
 from collections import deque
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import schemas
 from strandloom.errors import InputError
-from strandloom.execution import materialize, task_slots
+from strandloom.execution import materialize, measure, task_slots
 from strandloom.operators.grids import literal_table
-from strandloom.sources.task_files import open_file_system
-from strandloom.storage import Storage
+from strandloom.storage import PARALLEL_CALLS, Storage, side_by_side
 
 # A task goes on into subfolders until it has listed this many folders for each that it was given.
 FOLDERS_PER_VISIT = 64
 
+ENTRIES_PER_TABLE = 1 << 19
+
 _ENTRY = pa.schema(
     [
         ("path", pa.string()),
@@ -34,8 +38,7 @@ _ENTRY = pa.schema(
 
 def _visit(start: str) -> Iterator[pa.RecordBatch]:
     """The entries under a folder, and a ``pending`` row for each subfolder that is left for the next pass."""
-    system, prefix, inner = open_file_system(start)
-    folders = deque([inner])
+    system, folders = fs.LocalFileSystem(), deque([start])
     for _ in range(FOLDERS_PER_VISIT):
         if not folders:
             return
@@ -44,7 +47,7 @@ def _visit(start: str) -> Iterator[pa.RecordBatch]:
             is_dir = entry.type == fs.FileType.Directory
             rows.append(
                 {
-                    "path": prefix + entry.path,
+                    "path": entry.path,
                     "is_dir": is_dir,
                     "size_bytes": entry.size,
                     "modified_at": entry.mtime,
@@ -54,30 +57,41 @@ def _visit(start: str) -> Iterator[pa.RecordBatch]:
             if is_dir:
                 folders.append(entry.path)
         yield pa.RecordBatch.from_pylist(rows, _ENTRY)
-    yield pa.RecordBatch.from_pylist([{"path": prefix + folder, "pending": True} for folder in folders], _ENTRY)
-
+    yield pa.RecordBatch.from_pylist([{"path": folder, "pending": True} for folder in folders], _ENTRY)
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, is_dir, size_bytes, modified_at)`` of everything below a folder."""
-    storage = Storage(spark)
-    if not storage.exists(root):
-        raise InputError(f"the folder {root} does not exist")
 
+def _listed_by_tasks(spark: SparkSession, root: str) -> Iterator[DataFrame]:
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 yield from _visit(folder)
 
-    listing, pending = (
-        literal_table(spark, [], schemas.FILES),
-        literal_table(spark, [(storage.qualified(root),)], "path string"),
-    )
-    while not pending.isEmpty():
-        found = materialize(
-            pending.repartition(task_slots(spark)).mapInArrow(visit_all, f"{schemas.FILES}, pending boolean")
-        )
-        listing, pending = (
-            listing.unionByName(found.where("NOT pending").drop("pending")),
-            found.where("pending").select("path"),
-        )
-    return listing
+    pending, n_pending = literal_table(spark, [(root,)], "path string"), 1
+    while n_pending:
+        visits = pending.repartition(task_slots(spark)).mapInArrow(visit_all, f"{schemas.FILES}, pending boolean")
+        found, n_pending = measure(visits, "count(nullif(pending, false))")
+        yield found.where("NOT pending").drop("pending")
+        pending = found.where("pending").select("path")
+
+
+def _listed_by_the_session(spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    storage, pending, held = Storage(spark), [root], []
+    while pending:
+        due = [pending.pop() for _ in range(min(len(pending), PARALLEL_CALLS * FOLDERS_PER_VISIT))]
+        entries = list(chain.from_iterable(side_by_side(storage.entries, due)))
+        pending += (path for path, is_dir, *_ in entries if is_dir)
+        held += entries
+        if len(held) >= (ENTRIES_PER_TABLE if pending else 1):
+            table = pa.table(list(map(pa.array, zip(*held), _ENTRY.types)), _ENTRY.names[:4])
+            yield materialize(spark.createDataFrame(table, schemas.FILES))
+            held = []
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, is_dir, size_bytes, modified_at)`` of everything below a folder."""
+    storage = Storage(spark)
+    if not storage.exists(root):
+        raise InputError(f"the folder {root} does not exist")
+    scheme, _, mounted = (qualified := storage.qualified(root)).partition(":")
+    tables = _listed_by_tasks(spark, mounted) if scheme == "file" else _listed_by_the_session(spark, qualified)
+    return reduce(DataFrame.unionByName, tables, literal_table(spark, [], schemas.FILES))

@@ -7,7 +7,7 @@ from strandloom.errors import InputError
 from strandloom.functions.columns import tab_line
 from strandloom.operators.assemblies import manifest_entries
 from strandloom.operators.ordered import number_rows
-from strandloom.sources.task_files import beside
+from strandloom.sources.locations import beside
 from strandloom.sources.text import fixed_lines, in_sections, read_lines, write_file
 from strandloom.storage import Storage, literal_path
 

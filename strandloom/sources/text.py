@@ -2,20 +2,20 @@
 
 Text is written as one file, whatever its size, unless the caller asks for parts. The name is then a folder
 of numbered parts which, joined in order, are the file, gzipped or not. All readers here accept either form.
+Gzipped text is written in blocks, which other jobs can read in many splits.
 """
 
-import gzip
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, task_slots
 from strandloom.functions.columns import columns, tab_line
 from strandloom.operators.grids import literal_table
-from strandloom.sources.text_parts import publish_file, write_parts
+from strandloom.sources import bgzf
+from strandloom.sources.text_parts import export
 from strandloom.storage import Storage, literal_path
 
 # The session setting that makes every job write parts, which spares very large files their copy by one task.
@@ -64,48 +64,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_many(spark, {"": plain_or_gzipped(spark, path)}).drop("source")
 
 
-def _write_sorted(lines: DataFrame, folder: str, as_parts: bool | None, n_joiners: int) -> None:
-    spark, storage = lines.sparkSession, Storage(lines.sparkSession)
-    if as_parts is None:
-        as_parts = spark.conf.get(AS_PARTS, "false").lower() == "true"
-    line_end = r"if(continued, '', '\n')" if "continued" in lines.columns else r"'\n'"
-    with storage.staging_folder(storage.qualified(folder)) as staging:
-
-        def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                if not publish_file(staging, row["file"], row["parts"], as_parts):
-                    yield pa.record_batch({"file": [row["file"]]})
-
-        taken = (
-            lines.selectExpr("file", f"concat_ws('', line, {line_end}) AS text")
-            .mapInArrow(partial(write_parts, staging=staging), "file string, part_no bigint, part string")
-            .repartition(n_joiners, "file")
-            .groupBy("file")
-            .agg(F.expr("sort_array(collect_list(struct(part_no, part))).part AS parts"))
-            .mapInArrow(publish, "file string")
-            .collect()
-        )
-    if taken:
-        raise FileExistsError(f"{folder}/{taken[0].file} exists already; choose a new output folder")
+def _in_parts(spark: SparkSession, as_parts: bool | None) -> bool:
+    return spark.conf.get(AS_PARTS, "false").lower() == "true" if as_parts is None else as_parts
 
 
 def write_files(lines: DataFrame, folder: str, order: Sequence[str | Column], as_parts: bool | None = None) -> None:
     """Write each ``line`` to its ``file``, a new path within ``folder`` that is gzipped if it ends in ``.gz``.
 
-    Lines are sorted by range over the whole cluster and written by many tasks. Other tasks then join each
-    file's bytes, or leave it ``as_parts``. A long line may come in several rows, all but the last of which
-    have a column ``continued`` set to true.
+    Lines are sorted by range over the whole cluster. One task for each file then writes its bytes, unless it is
+    left ``as_parts``. A long line may come in several rows, all but the last of which have a column ``continued``
+    set to true. In a plain file, such a line is put together only in the task that writes it.
     """
-    _write_sorted(lines.orderBy("file", *order), folder, as_parts, task_slots(lines.sparkSession))
+    spark = lines.sparkSession
+    export(lines.orderBy("file", *order), folder, None if _in_parts(spark, as_parts) else task_slots(spark))
 
 
 def _write_one(in_order: DataFrame, path: str, as_parts: bool | None) -> None:
     storage = Storage(in_order.sparkSession)
     folder, _, name = storage.qualified(path).rpartition("/")
     storage.require_free(path)
-    _write_sorted(in_order.withColumn("file", F.lit(name)), folder, as_parts, 1)
+    n_joiners = None if _in_parts(in_order.sparkSession, as_parts) else 1
+    export(in_order.withColumn("file", F.lit(name)), folder, n_joiners, name.endswith(".gz"))
     if not storage.exists(path):
-        storage.create(path, gzip.compress(b"") if name.endswith(".gz") else b"")
+        storage.create(path, bgzf.compress(b"") if name.endswith(".gz") else b"")
 
 
 def write_file(lines: DataFrame, path: str, order: Sequence[str | Column], as_parts: bool | None = None) -> None:

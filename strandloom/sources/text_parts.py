@@ -1,75 +1,101 @@
-"""What the tasks of a text export do: write their range of the text as parts, and put each file together.
+"""How sorted text becomes named files, on any storage that the session can reach.
 
-A task that runs again must do no harm. So every attempt writes under a name of its own in the export's
-staging folder, and a file gets its real name only once it is whole.
+Many tasks format and compress their range of the text into chunks. Spark's own text writer then writes each
+file's chunks into a staging folder, so a task that runs again does no harm, and a whole file is given its name.
 """
 
-import gzip
-import hashlib
-import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from functools import partial
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from strandloom.execution import measure
 from strandloom.functions.buffers import flat_bytes
-from strandloom.sources.task_files import open_file_system
+from strandloom.sources import bgzf
+from strandloom.storage import Storage, side_by_side
 
-COPY_BYTES = 4 << 20
+# Spark's writer ends every row with a separator. So a chunk is given to it without its last byte, which
+# is a line end in plain text and, being the top byte of a block's length, zero in gzip.
+_LAST_BYTES = {False: "\n", True: "\0"}
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+def _chunks(batches: Iterator[pa.RecordBatch], gzipped: bool) -> Iterator[pa.RecordBatch]:
+    """A task's ``text`` as the bytes of each ``file``, by ``rank``. Files of the other kind are only named."""
+    ranks = count(TaskContext.get().partitionId() << 32)
+
+    def chunk(file: str, data: bytes) -> pa.RecordBatch:
+        return pa.record_batch({"file": [file], "rank": [next(ranks)], "data": [data]})
+
     for batch in batches:
         runs = pc.run_end_encode(batch["file"])
         ends = runs.run_ends.to_pylist()
         for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield file, batch["text"][start:end]
-
-
-def write_parts(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
-    """Write a task's ``text`` of each ``file`` as one part, and report its ``part_no`` and the name of the ``part``."""
-    system, _, folder = open_file_system(staging)
-    for file, runs in groupby(_runs(batches), lambda run: run[0]):
-        part = uuid.uuid4().hex
-        with system.open_output_stream(f"{folder}/{part}", compression=None) as stream:
-            for _, texts in runs:
-                data = flat_bytes(texts)[0]
-                # On DNA, the default gzip level is several times slower and gains little.
-                stream.write(gzip.compress(data, 1, mtime=0) if file.endswith(".gz") else data)
-        yield pa.record_batch({"file": [file], "part_no": [TaskContext.get().partitionId()], "part": [part]})
-
-
-def _copy(system: fs.FileSystem, sources: list[str], target: str) -> None:
-    with system.open_output_stream(target, compression=None) as output:
-        for source in sources:
-            with system.open_input_stream(source, compression=None) as stream:
-                while block := stream.read(COPY_BYTES):
-                    output.write(block)
-
-
-def publish_file(staging: str, file: str, parts: list[str], as_parts: bool) -> bool:
-    """Make a file, or a folder of its parts, beside the staging folder. False if its name was taken before."""
-    system, _, folder = open_file_system(staging)
-    target = f"{folder.rpartition('/')[0]}/{file}"
-    draft = f"{folder}/draft-{hashlib.sha256(file.encode()).hexdigest()}"
-
-    def exists(path: str) -> bool:
-        return system.get_file_info(path).type != fs.FileType.NotFound
-
-    if exists(target):
-        return exists(draft)
-    system.create_dir(f"{draft}/parts")
-    if as_parts:
-        whole, ending = f"{draft}/parts", ".gz" if file.endswith(".gz") else ""
-        for no, part in enumerate(parts):
-            if not exists(placed := f"{whole}/part-{no:06}{ending}"):
-                system.move(f"{folder}/{part}", placed)
-    else:
-        whole = f"{draft}/{uuid.uuid4().hex}"
-        _copy(system, [f"{folder}/{part}" for part in parts], whole)
-    system.create_dir(target.rpartition("/")[0])
-    system.move(whole, target)
-    return True
+            data = flat_bytes(batch["text"][start:end])[0].tobytes() if file.endswith(".gz") == gzipped else b""
+            yield chunk(file, bgzf.compress(data) if gzipped and data else data)
+
+
+def _up_to_line_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the unfinished line at the end of each chunk of plain text on to the next."""
+    held = []
+    for row in (batch[no : no + 1] for batch in batches for no in range(len(batch))):
+        lines, line_end, rest = row["data"][0].as_py().rpartition(b"\n")
+        if line_end:
+            yield row.drop_columns("data").append_column("data", pa.array([b"".join([*held, lines, line_end])]))
+            held = []
+        held.append(rest)
+
+
+def _stage(lines: DataFrame, staging: str, gzipped: bool, n_joiners: int | None) -> dict[str, str]:
+    """Write the plain or the gzipped files of an export, and tell the folder that holds the parts of every file."""
+    continued = "continued" in lines.columns
+    line_end = r"if(continued, '', '\n')" if continued else r"'\n'"
+
+    def write(chunks: DataFrame) -> None:
+        chunks = chunks.select("key", "rank", "data")
+        if continued and not gzipped:
+            whole = chunks.repartition(n_joiners or 1, "key").sortWithinPartitions("key", "rank")
+            chunks = whole.mapInArrow(_up_to_line_ends, chunks.schema)
+        elif n_joiners:
+            chunks = chunks.repartition(n_joiners, "key")
+        # Unlike a filter, a generator stays where it is, so empty chunks still go through the shuffle.
+        filled = "explode(if(length(data) > 0, array(string(substr(data, 1, length(data) - 1))), NULL)) AS text"
+        rows = chunks.selectExpr("key", "rank", filled).sortWithinPartitions("key", "rank").drop("rank")
+        writer = rows.write.partitionBy("key").option("maxRecordsPerFile", 0)
+        writer.text(f"{staging}/{gzipped}", compression="none", lineSep=_LAST_BYTES[gzipped])
+
+    _, files = measure(
+        lines.selectExpr("file", f"concat_ws('', line, {line_end}) AS text")
+        # Spark drops the parts of a plan that turn out to have no rows, and with them what was to be measured.
+        .union(lines.sparkSession.sql("SELECT '', ''"))
+        .mapInArrow(partial(_chunks, gzipped=gzipped), "file string, rank bigint, data binary")
+        .withColumn("key", F.xxhash64("file")),
+        "collect_set(struct(file, key))",
+        write=write,
+    )
+    return {row["file"]: f"{staging}/{row['file'].endswith('.gz')}/key={row['key']}" for row in files if row["file"]}
+
+
+def export(lines: DataFrame, folder: str, n_joiners: int | None, gzipped: bool = False) -> None:
+    """Write sorted lines to their new files in a folder: each as one file by ``n_joiners`` tasks, or else as parts.
+
+    Plain and gzipped files take a pass each. The kind that is named is looked for first.
+    """
+    storage = Storage(lines.sparkSession)
+
+    def publish(file: str) -> None:
+        parts, ending = storage.parts(staged[file]), ".gz" if file.endswith(".gz") else ""
+        if not n_joiners:
+            side_by_side(lambda no: storage.move(parts[no], f"{staged[file]}/part-{no:06}{ending}"), range(len(parts)))
+        storage.move(parts[0] if n_joiners else staged[file], f"{folder}/{file}")
+
+    with storage.staging_folder(storage.qualified(folder)) as staging:
+        staged = _stage(lines, staging, gzipped, n_joiners)
+        if any(file.endswith(".gz") != gzipped for file in staged):
+            _stage(lines, staging, not gzipped, n_joiners)
+        side_by_side(lambda file: storage.require_free(f"{folder}/{file}"), staged)
+        side_by_side(publish, staged)

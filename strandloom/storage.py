@@ -2,18 +2,33 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+PARALLEL_CALLS = 16
+
 _own_scratch_folders: set[str] = set()
 
 
+def side_by_side(call: Callable[[Any], Any], items: Collection) -> list:
+    """The results of a call for each item. Calls to remote storage mostly wait, so many are made at once."""
+    if len(items) < 2:
+        return list(map(call, items))
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
 class Storage:
     """The Hadoop file system calls that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark._jvm
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
@@ -22,6 +37,11 @@ class Storage:
         location = self._path(str(path))
         return location.getFileSystem(self._conf), location
 
+    def _paths(self, statuses: JavaArray) -> list[str]:
+        """The paths in a listing, fetched from the JVM at once instead of one by one."""
+        paths = self._jvm.scala.collection.mutable.ArraySeq.make(self._hadoop.fs.FileUtil.stat2Paths(statuses))
+        return list(filter(None, paths.mkString("\0").split("\0")))
+
     def exists(self, path: str) -> bool:
         fs, location = self._resolve(path)
         return fs.exists(location)
@@ -31,6 +51,11 @@ class Storage:
         fs, location = self._resolve(path)
         return fs.makeQualified(location).toString()
 
+    def uri(self, path: str) -> str:
+        """The qualified path with its special characters escaped."""
+        fs, location = self._resolve(path)
+        return fs.makeQualified(location).toUri().toString()
+
     def size(self, path: str) -> int:
         fs, location = self._resolve(path)
         return fs.getFileStatus(location).getLen()
@@ -40,7 +65,7 @@ class Storage:
         fs, location = self._resolve(folder)
         if not fs.exists(location):
             return []
-        names = (status.getPath().getName() for status in fs.listStatus(location))
+        names = (path.rpartition("/")[2] for path in self._paths(fs.listStatus(location)))
         return sorted((name for name in names if not name.startswith(("_", "."))), key=lambda name: (len(name), name))
 
     def parts(self, path: str) -> list[str]:
@@ -51,15 +76,29 @@ class Storage:
             [f"{whole}/{name}" for name in self.children(path)] if fs.getFileStatus(location).isDirectory() else [whole]
         )
 
-    def read_small(self, path: str) -> str:
-        """The text of a small file, such as stored settings."""
+    def entries(self, folder: str) -> list[tuple[str, bool, int | None, int]]:
+        """The path, whether it is a folder, the size and the time in microseconds of all that a folder holds."""
+        fs, location = self._resolve(folder)
+        statuses, entries = fs.listStatus(location), []
+        for no, path in enumerate(self._paths(statuses)):
+            is_dir = (status := statuses[no]).isDirectory()
+            entries.append((path, is_dir, None if is_dir else status.getLen(), 1000 * status.getModificationTime()))
+        return entries
+
+    def read_range(self, path: str, start: int, length: int) -> bytes:
+        """A few bytes of a file, or fewer if it ends before."""
         fs, location = self._resolve(path)
         stream = fs.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 
+    def read_small(self, path: str) -> str:
+        """The text of a small file, such as stored settings."""
+        return self.read_range(path, 0, 2**31 - 1).decode()
+
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a small new file. An existing file is never replaced."""
         fs, location = self._resolve(path)
@@ -75,6 +114,9 @@ class Storage:
         fs, location = self._resolve(target)
         self.require_free(target)
         fs.mkdirs(location.getParent())
+        if is_instance_of(self._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # A checksum file that moved along would make the output unreadable once its owner edits it.
+            fs = fs.getRawFileSystem()
         if not fs.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 

@@ -7,7 +7,7 @@ import pytest
 
 from strandloom.errors import InputError
 from strandloom.plans import graphs, samples
-from strandloom.sources import fasta, fastq, listing, sheets, text, text_parts
+from strandloom.sources import fasta, fastq, listing, raw, sheets, text
 from strandloom.sources.stores import fastq_store
 from tests.comparing import assert_same_rows, rows_of
 from tests.models.dataset import md5
@@ -52,14 +52,6 @@ def test_every_file_of_an_export_has_the_chosen_form_and_long_lines_come_in_piec
     assert (tmp_path / "whole/d").read_text() == "x\n"
 
 
-@pytest.mark.parametrize("as_parts", [False, True])
-def test_a_task_that_publishes_a_file_may_run_again(tmp_path, as_parts):
-    (tmp_path / "staging").mkdir()
-    (tmp_path / "staging/one").write_text("1")
-    assert all(text_parts.publish_file(f"{tmp_path}/staging", "out", ["one"], as_parts) for _ in range(2))
-    assert (tmp_path / ("out/part-000000" if as_parts else "out")).read_text() == "1"
-
-
 def test_an_existing_file_is_never_replaced_and_no_lines_give_an_empty_file(table, tmp_path):
     (tmp_path / "kept").write_text("mine")
     with pytest.raises(FileExistsError):
@@ -101,9 +93,9 @@ def test_a_repeated_contig_name_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 50, 10**6])
-def test_fastq_records_are_found_in_any_split(table, tmp_path, monkeypatch, split_bytes):
-    monkeypatch.setattr(fastq, "SPLIT_BYTES", split_bytes)
-    monkeypatch.setattr(fastq, "BLOCK_BYTES", 13)
+def test_fastq_records_are_found_in_any_split(spark, table, many_splits, tmp_path, monkeypatch, split_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(raw, "BLOCK_BYTES", 13)
     reads = [(f"r{no} x", "ACGT"[: no % 5], "@+@I"[: no % 5]) for no in range(1, 9)]
     (tmp_path / "plain.fq").write_bytes(fastq_text(reads, "\r\n").rstrip())
     (tmp_path / "parts.fq.gz").mkdir()

@@ -14,7 +14,7 @@ from strandloom.operators import ordered, sites
 from strandloom.operators.nesting import nested_sites
 from strandloom.operators.topology import compact_graph
 from strandloom.plans import graphs
-from strandloom.sources import gfa
+from strandloom.sources import gfa, path_lines
 from strandloom.sources.stores import load_graph, load_index
 from strandloom.sources.tables import read_assembly_tables, read_graph_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -184,7 +184,7 @@ def test_jobs_fail_clearly_without_their_reference_or_stored_input(spark, table,
 
 
 def test_gfa_import_takes_any_line_order_and_both_kinds_of_path_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(gfa, "WALK_PIECE", 2)
+    monkeypatch.setattr(path_lines, "WALK_PIECE", 2)
     lines = [
         "W\tg\t1\tc\t0\t7\t>100<2>100",
         "L\t2\t+\t100\t-\t0M",

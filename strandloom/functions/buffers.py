@@ -29,6 +29,11 @@ def list_array(counts: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), values)
 
 
+def ragged_range(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """Runs of consecutive integers with the given starts and lengths, end to end."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers, for putting them in an order that looks random."""
     mixed = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -93,6 +93,16 @@ def batch_kmers(seqs: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(kmers), np.concatenate(rev)
 
 
+def batch_minimizers(seqs: pa.Array, k: int, w: int) -> pa.ListArray:
+    """``minimizers`` of a batch of sequences. For use inside a task."""
+    parts = []
+    for data, bounds in slabs(seqs, SLAB_BASES):
+        kmers, rev = _canonical(data, bounds, k)
+        chosen = _minimizer_positions(kmers, w)
+        parts.append((*_by_row(chosen, bounds), kmers[chosen], rev[chosen]))
+    return _struct_lists(parts, ["offset", "kmer", "rev"])
+
+
 def stranded_kmers(seq: Expression, k: int) -> Column:
     """One number per base: twice the canonical k-mer that starts there, plus 1 if it is reversed.
 
@@ -121,12 +131,7 @@ def minimizers(seq: Expression, k: int, w: int) -> Column:
 
     @F.arrow_udf("array<struct<offset: int, kmer: bigint, rev: boolean>>")
     def find_minimizers(seqs: pa.Array) -> pa.Array:
-        parts = []
-        for data, bounds in slabs(seqs, SLAB_BASES):
-            kmers, rev = _canonical(data, bounds, k)
-            chosen = _minimizer_positions(kmers, w)
-            parts.append((*_by_row(chosen, bounds), kmers[chosen], rev[chosen]))
-        return _struct_lists(parts, ["offset", "kmer", "rev"])
+        return batch_minimizers(seqs, k, w)
 
     return find_minimizers(column(seq))
 

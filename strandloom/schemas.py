@@ -16,6 +16,7 @@ SEGMENT_NAMES = "node_id bigint, segment string"
 HAPLOTYPE_TILES = "path string, path_no int, start_pos bigint, seq string, nodes array<bigint>, bounds array<bigint>"
 MINIMIZERS = "path string, path_no int, pos bigint, kmer bigint, rev boolean"
 POSTINGS = "kmer bigint, repetitive boolean, n_hits bigint, paths array<int>, places array<bigint>"
+CONTEXTS = "path_no int, tile bigint, walks map<bigint, array<bigint>>"
 
 FILES = "path string, is_dir boolean, size_bytes bigint, modified_at timestamp"
 SAMPLE_SHEET = "line_no bigint, sample_id string, r1 string, r2 string"

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,9 @@ from strandloom.storage import Storage, literal_path
 
 FINISHED = "_FINISHED"
 
+# Beside a snapshot: the earlier versions that it lacks, because they were unfinished when it was taken.
+_LACKING = "lacking.json"
+
 
 def read_folders(spark: SparkSession, folders: list[str], schema: str | StructType, **options: bool) -> DataFrame:
     """The Parquet rows in any number of folders."""
@@ -47,27 +50,28 @@ class Versions:
         self.folder = str(folder)
         self._storage = Storage(spark)
 
-    def _numbers(self) -> list[int]:
+    def numbers(self) -> list[int]:
+        """The numbers that were claimed, in rising order."""
         return sorted(
             int(name[1:]) for name in self._storage.children(self.folder) if name[0] == "v" and name[1:].isdigit()
         )
 
-    def finished(self) -> list[str]:
-        """The finished folders, oldest first."""
-        folders = (f"{self.folder}/v{number}" for number in self._numbers())
-        return [folder for folder in folders if self._storage.exists(f"{folder}/{FINISHED}")]
+    def path(self, number: int) -> str:
+        return f"{self.folder}/v{number}"
+
+    def is_finished(self, number: int) -> bool:
+        return self._storage.exists(f"{self.path(number)}/{FINISHED}")
 
     def latest(self) -> str:
         """The newest finished folder."""
-        finished = self.finished()
-        if not finished:
-            raise MissingOutputError(f"there is no finished output in {self.folder}; run the job that writes it first")
-        return finished[-1]
+        for number in filter(self.is_finished, reversed(self.numbers())):
+            return self.path(number)
+        raise MissingOutputError(f"there is no finished output in {self.folder}; run the job that writes it first")
 
     @contextmanager
     def new(self) -> Iterator[str]:
         """Claim the next folder. It counts as finished only if the block ends without an error."""
-        folder = f"{self.folder}/v{max(self._numbers(), default=0) + 1}"
+        folder = self.path(max(self.numbers(), default=0) + 1)
         self._storage.create(f"{folder}/_STARTED")
         yield folder
         self._storage.create(f"{folder}/{FINISHED}")
@@ -99,12 +103,20 @@ class Update:
         summary.to(StructType.fromDDL(self.summary)).write.parquet(f"{self.folder}/summary")
 
 
+def _newest(summaries: list[DataFrame]) -> DataFrame:
+    if len(summaries) == 1:
+        return summaries[0]
+    rows = reduce(DataFrame.union, summaries)
+    return rows.groupBy("sample_id").agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+
+
 class SampleStore:
     """Tables partitioned by sample, in which storing a sample replaces all its earlier rows at once.
 
     Beside the tables, each version has one ``summary`` row per sample, and the newest of these says where
-    the sample's rows lie. Sample ids are kept in the rows as well as in folder names, so they always read
-    back as the same text.
+    the sample's rows lie. Every update but the first also stores a ``snapshot`` of all samples' newest rows, so
+    readers never look at the history. Sample ids are kept in the rows as well as in folder names, so they always
+    read back as the same text.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, str], summary: str):
@@ -117,6 +129,12 @@ class SampleStore:
         """Start a new version, which takes effect if the block ends without an error."""
         with self._versions.new() as folder:
             yield Update(folder, self._tables, self._summary)
+            number = int(folder.rpartition("/v")[2])
+            if number > 1:
+                tables, unfinished = self._history()
+                _newest([*tables, self._summary_of(number)]).write.parquet(f"{folder}/snapshot")
+                lacking = json.dumps([other for other in unfinished if other < number])
+                Storage(self.spark).create(f"{folder}/{_LACKING}", lacking.encode())
 
     def put(self, summary: DataFrame, **tables: DataFrame) -> None:
         """Replace the samples of ``summary`` by their rows in some tables, which may be none."""
@@ -124,23 +142,40 @@ class SampleStore:
             writes = (partial(update.write, name, rows) for name, rows in tables.items())
             together(self.spark, *writes, partial(update.publish, summary))
 
+    def compact(self) -> None:
+        """Copy all current rows into one new version, after which no earlier one is read again.
+
+        This replaces every sample, so no other update should be under way.
+        """
+        self.put(self.samples(), **{table: self.read(table) for table in self._tables})
+
+    def _summary_of(self, number: int) -> DataFrame:
+        folders = [f"{self._versions.path(number)}/summary"] if number else []
+        return read_folders(self.spark, folders, self._summary).withColumn("version", F.lit(number))
+
+    def _history(self) -> tuple[list[DataFrame], list[int]]:
+        """The few tables that hold every sample's newest summary row, and the versions that are still unfinished."""
+        storage, left, tables, unfinished = Storage(self.spark), self._versions.numbers(), [], []
+        while left:
+            folder = self._versions.path(number := left.pop())
+            if not self._versions.is_finished(number):
+                unfinished.append(number)
+            elif not tables and storage.exists(f"{folder}/{_LACKING}"):
+                tables.append(read_folders(self.spark, [f"{folder}/snapshot"], f"{self._summary}, version int"))
+                left = json.loads(storage.read_small(f"{folder}/{_LACKING}"))
+            else:
+                tables.append(self._summary_of(number))
+        return tables, unfinished
+
     def _current(self) -> DataFrame:
         """Each sample's newest summary row, and its ``version``."""
-        versions = self._versions.finished()
-        rows = read_folders(self.spark, [f"{version}/summary" for version in versions], self._summary)
-        if not versions:
-            return rows.withColumn("version", F.lit(0))
-        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/summary/[^/]+$", 1).cast("int")
-        numbered = rows.withColumn("version", version)
-        if len(versions) == 1:
-            return numbered
-        return numbered.groupBy("sample_id").agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+        return _newest(self._history()[0] or [self._summary_of(0)])
 
     def read(self, table: str, skip_damaged: bool = False) -> DataFrame:
         """The current rows of a table. Replaced rows are neither listed nor scanned."""
         storage, folders, current = Storage(self.spark), [], defaultdict(set)
         for version, sample in self._current().select("version", safe_name("sample_id")).collect():
-            current[f"{self._versions.folder}/v{version}/{table}"].add(f"sample={sample}")
+            current[f"{self._versions.path(version)}/{table}"].add(f"sample={sample}")
         for folder, samples in current.items():
             folders += [f"{folder}/{name}" for name in storage.children(folder) if unquote(name) in samples]
         return read_folders(self.spark, folders, self._tables[table], ignoreCorruptFiles=skip_damaged)
@@ -169,8 +204,10 @@ def coverage_store(spark: SparkSession, folder: str) -> SampleStore:
 
 
 def call_store(spark: SparkSession, folder: str) -> SampleStore:
-    """A cohort's VCF records, by sample, with the time of the file that each sample's come from."""
-    return SampleStore(spark, folder, {"records": schemas.VCF_RECORDS}, "sample_id string, written_at timestamp")
+    """A cohort's VCF records by sample, with the time of its newest file and, if known, the file for each contig."""
+    covers = "sample_id string, chrom string, written_at timestamp, file string"
+    tables = {"records": schemas.VCF_RECORDS, "covers": covers}
+    return SampleStore(spark, folder, tables, "sample_id string, written_at timestamp")
 
 
 def save_graph(graph: Graph, folder: str) -> Graph:
@@ -206,7 +243,7 @@ def save_index(graph: Graph, settings: IndexSettings, folder: str) -> GraphIndex
     located = Graph(graph.nodes, graph.edges, write_table(step_offsets(graph), f"{folder}/step_offsets"))
     index = index_graph(located, settings, lambda rows, name: write_table(rows, f"{folder}/{name}"))
     storage = Storage(graph.spark)
-    storage.create(f"{folder}/settings.json", json.dumps(asdict(settings)).encode())
+    storage.create(f"{folder}/settings.json", json.dumps(asdict(settings) | {"n_tiles": index.n_tiles}).encode())
     storage.create(f"{folder}/{FINISHED}")
     return index
 
@@ -214,7 +251,10 @@ def save_index(graph: Graph, settings: IndexSettings, folder: str) -> GraphIndex
 def load_index(spark: SparkSession, folder: str) -> GraphIndex:
     """An index that ``save_index`` stored, with the settings it was built with."""
     _require_finished(spark, folder, "index")
-    settings = IndexSettings(**json.loads(Storage(spark).read_small(f"{folder}/settings.json")))
+    stored = json.loads(Storage(spark).read_small(f"{folder}/settings.json"))
+    n_tiles, settings = stored.pop("n_tiles"), IndexSettings(**stored)
     layouts = {"haplotypes": schemas.HAPLOTYPE_TILES, "minimizers": schemas.MINIMIZERS, "postings": schemas.POSTINGS}
+    if settings.share_walks:
+        layouts["contexts"] = schemas.CONTEXTS
     tables = (read_folders(spark, [f"{folder}/{name}"], schema) for name, schema in layouts.items())
-    return GraphIndex(settings, *tables)
+    return GraphIndex(settings, n_tiles, *tables)

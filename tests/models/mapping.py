@@ -5,6 +5,7 @@ from functools import cache
 
 import numpy as np
 
+from tests.models.alignment import best_scores, replayed, written
 from tests.models.annotation import overlapping
 from tests.models.dataset import edges_of, grouped, haplotype_of, kmers, mirror, parse_walk, revcomp, walk_of, walk_text
 
@@ -244,3 +245,25 @@ def check_map_reads(data, rows):
     assert (
         shares.get("found", 1) >= 0.9 and shares.get("confident", 1) >= 0.85 and shares.get("doubtful", 1) >= 0.85
     ), shares
+
+
+def check_align_reads_to_gaf(data, rows):
+    reads = {read[:3]: read.seq for read in data.fastq_reads}
+    assert sorted(row[:3] for row in rows) == sorted(reads)
+    for *key, first, last, text, start, end, cs, score, mapq in rows:
+        if text is None:
+            assert (first, last, start, end, cs, score, mapq) == (None,) * 6 + (0,)
+            continue
+        seq, walk = reads[tuple(key)], parse_walk(text)
+        assert all(edge in data.edges or edge in data.crossed_edges for edge in edges_of(walk))
+        assert 0 <= start < len(data.spell(walk[:1])) and len(data.spell(walk[:-1])) < end <= len(data.spell(walk))
+        spelled, points = replayed(cs, written(data.spell(walk)[start:end]))
+        assert spelled == written(seq[first:last]) and score == points + 5 * (first == 0) + 5 * (last == len(seq)) >= 30
+    shares = mapping_accuracy(data, [(*row[:3], 0, row[-1]) for row in rows])
+    assert shares.get("confident", 1) >= 0.85 and shares.get("doubtful", 1) >= 0.85, shares
+
+    # Full tables are slow, so only the reads that lost more than a substitution's worth are held against them.
+    doubtful = [row for row in rows if (row[-2] or 0) < len(reads[row[:3]] or "") + 5][:150]
+    goals = best_scores(data.spelled.values(), (reads[row[:3]] or "" for row in doubtful))
+    reached = [(row[-2] or 0) >= 0.98 * goal for row, goal in zip(doubtful, goals) if goal]
+    assert sum(reached) >= 0.95 * len(reached)

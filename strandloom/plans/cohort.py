@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.execution import distil, materialize
+from strandloom.execution import distil, materialize, measure
 from strandloom.functions.filenames import safe_name
 from strandloom.operators import cohort, consensus
 from strandloom.operators.call_filter import CallModel, call_features, fit_call_model, held_out_quality
@@ -19,6 +19,8 @@ from strandloom.storage import Storage
 
 log = logging.getLogger(__name__)
 
+_DELIVERY = "struct(written_at, file)"
+
 
 def merge_delivery(records: DataFrame, store: SampleStore) -> None:
     """Replace the stored records of the samples for which a delivery has a newer file.
@@ -51,33 +53,41 @@ def _covered_contigs(files: VcfFiles) -> DataFrame:
     return covered.select("file", *cohort.FILE, "chrom").distinct()
 
 
+def _with_newest(rows: DataFrame, covers: DataFrame, name: str) -> DataFrame:
+    """Add the time and name of the newest file that covers each row's sample and contig, if any does."""
+    newest = covers.groupBy("sample_id", "chrom").agg(F.max(F.expr(_DELIVERY)).alias("of_contig"))
+    return (
+        rows.join(newest, ["sample_id", "chrom"], "left")
+        .join(newest.where("chrom IS NULL").selectExpr("sample_id", "of_contig AS of_all"), "sample_id", "left")
+        .select(*rows.columns, F.greatest("of_contig", "of_all").alias(name))
+    )
+
+
 def load_vcf_files(folder: str, store: SampleStore) -> DataFrame:
     """Merge the VCF files below a folder, such as a calling job's, into a cohort's store, and return its records.
 
     On each contig, a sample has the records of its newest file that covers the contig, even if these are none.
     A file covers the contigs that it declares or uses, or all if it names none. One that is named after the
-    only contig it uses, like ``T.chr1.vcf``, covers just that. Files no newer than a sample's last load are skipped.
+    only contig it uses, like ``T.chr1.vcf``, covers just that. Folders may be loaded in any order, and again.
     """
-    files = read_vcfs(store.spark, folder)
-    stored = store.samples().withColumnRenamed("written_at", "stored_at")
-    covers = materialize(
-        _covered_contigs(files).join(stored, "sample_id", "left").where("stored_at IS NULL OR written_at > stored_at")
-    )
-    if covers.isEmpty():
+    files, known = read_vcfs(store.spark, folder), store.read("covers")
+    whole = store.samples().join(known, "sample_id", "left_anti").withColumn("file", F.lit(""))
+    known = known.unionByName(whole, allowMissingColumns=True)
+    offered = _with_newest(_covered_contigs(files), known, "known")
+    newer, n_newer = measure(offered.where(f"({_DELIVERY} <= known) IS NOT TRUE").drop("known"), "count(*)")
+    if not n_newer:
         log.warning("%s holds no VCF file that is newer than what is stored for its samples", folder)
         return store.read("records")
+    covers = materialize(known.join(newer, "sample_id", "left_semi").unionByName(newer))
+    earlier = _with_newest(store.read("records").join(newer, "sample_id", "left_semi"), known, "source")
+    fresh = files.records.join(newer, ["file", "sample_id"], "left_semi").withColumn("source", F.expr(_DELIVERY))
+    current = _with_newest(fresh.drop("file").unionByName(earlier), covers, "newest").where("source >= newest")
     delivered = cohort.latest_files(covers)
-    newest = covers.groupBy("sample_id", "chrom").agg(F.max(F.struct("written_at", "file")).alias("newest"))
-    earlier = store.read("records").join(delivered, "sample_id", "left_semi").withColumn("file", F.lit(""))
-    current = (
-        files.records.join(covers, ["file", "sample_id"], "left_semi")
-        .unionByName(earlier)
-        .join(newest, ["sample_id", "chrom"], "left")
-        .join(newest.where("chrom IS NULL").selectExpr("sample_id", "newest AS newest_of_all"), "sample_id", "left")
-        .where("(struct(written_at, file) < greatest(newest, newest_of_all)) IS NOT TRUE")
-        .drop("file", "written_at", "newest", "newest_of_all")
+    store.put(
+        delivered,
+        records=current.drop("written_at", "source", "newest").distinct().join(delivered, "sample_id"),
+        covers=_with_newest(covers, covers, "newest").where(f"{_DELIVERY} = newest"),
     )
-    store.put(delivered, records=current.distinct().join(delivered, "sample_id"))
     return store.read("records")
 
 

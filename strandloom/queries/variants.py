@@ -71,3 +71,12 @@ def call_nested_variants(
     coverage, graph = read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir)
     folder = output_folder(spark, "call_nested_variants", out_dir)
     return calling.call_variants(coverage, graph, reference, folder, nested=True).records
+
+
+def impute_genotypes(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, reference: str = REFERENCE
+) -> DataFrame:
+    """Fill in and phase every stored sample's genotypes from the graph's haplotypes, and write one VCF each."""
+    coverage, graph = read_table(spark, tables_dir, "stored_coverage"), read_graph_tables(spark, tables_dir)
+    imputed = calling.impute_samples(coverage, graph, reference, output_folder(spark, "impute_genotypes", out_dir))
+    return imputed.select("sample_id", *SITE, "dp", "donor_1", "donor_2", "gt", "site_cost", "total_cost")

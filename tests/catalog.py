@@ -7,12 +7,24 @@ from importlib import import_module
 
 import duckdb
 
-from strandloom.queries import annotation, assemblies, cohort, coverage, graph, mapping, runs, samples, sql, variants
+from strandloom.queries import (
+    annotation,
+    assemblies,
+    cohort,
+    coverage,
+    graph,
+    mapping,
+    runs,
+    samples,
+    sql,
+    transcripts,
+    variants,
+)
 from strandloom.sources.tables import TABLE_SCHEMAS
 
 QUERIES = {
     name: function
-    for module in (runs, assemblies, mapping, variants, annotation, graph, coverage, cohort, samples)
+    for module in (runs, assemblies, mapping, variants, transcripts, annotation, graph, coverage, cohort, samples)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

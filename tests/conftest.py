@@ -3,14 +3,29 @@ from pathlib import Path
 
 import pytest
 
-from strandloom.operators import anchors, consensus, contexts, grids, index, intervals, matrices, ordered, population
+from strandloom.operators import (
+    anchors,
+    consensus,
+    contexts,
+    grids,
+    imputation,
+    index,
+    intervals,
+    matrices,
+    ordered,
+    population,
+    repeats,
+)
 from strandloom.session import build_session
 from tests.worlds import World, arrow_table, write_tables
 
 # Sizes at which a few hundred rows cross every border that real data crosses at scale.
 SMALL_LIMITS = [
     (index, "MAX_BROADCAST_BASES", 0),
-    (contexts, "STRETCH_BASES", 700),
+    (contexts, "PLACES_PER_SET", 3),
+    (repeats, "STRETCH_BASES", 512),
+    (repeats, "SHARD_BASES", 12_000),
+    (imputation, "BLOCK_CELLS", 7 * 16**2),
     (consensus, "DIGEST_TILE", 16),
     (ordered, "BUCKET_WIDTH", 8),
     (intervals, "BIN_WIDTH", 32),
@@ -37,9 +52,12 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+        ),
     }
-    session = build_session("local[*]", settings)
+    # A task may run twice, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -273,3 +273,35 @@ def call_nested_variants(data):
         if gt not in ("0", "0/0") and (past[0] < 2 or 2 * sum(ad) >= past[1]):
             call = gt, sum(ad), ad, gq, pl[0]
             yield sample, *vcf_fields(data, site, _nested_on_backbone), *call, left, (*around, None)[0], len(around)
+
+
+def check_impute_genotypes(data, rows):
+    def carried(site):
+        takers = [{"#".join(path.split("#")[:2]) for path in allele.paths} for allele in catalog(data)[site]]
+        return {name: no for no, own in enumerate(takers) for name in own if sum(name in some for some in takers) == 1}
+
+    def cost(pl, a, b):
+        return pl[max(a, b) * (max(a, b) + 1) // 2 + min(a, b)] if pl else 0
+
+    def switches(one, other):
+        return 20 * sum(a != b for a, b in zip(one, other))
+
+    found = {row[:3]: row[3:] for row in rows}
+    calls = grouped(site_depths(data, data.stored_coverage), lambda call: (call[0], call[1].contig))
+    assert len(rows) == len(found) == sum(map(len, calls.values()))
+    for (sample, contig), own in calls.items():
+        least, spent, previous, totals = {(): 0}, 0, (), set()
+        for _, site, ad in sorted(own, key=lambda call: call[1].start):
+            alleles, pl = carried(site), genotype(ad)[0]
+            dp, first, second, gt, site_cost, total = found[sample, contig, site.start]
+            assert (dp, gt) == (sum(ad), f"{alleles[first]}|{alleles[second]}")
+            assert site_cost == cost(pl, alleles[first], alleles[second])
+            spent, previous = spent + site_cost + switches(previous, (first, second)), (first, second)
+            near = [item for floor in [min(least.values())] for item in least.items() if item[1] < floor + 40]
+            least = {
+                (a, b): cost(pl, alleles[a], alleles[b]) + min(so_far + switches(pair, (a, b)) for pair, so_far in near)
+                for a in alleles
+                for b in alleles
+            }
+            totals.add(total)
+        assert totals == {spent} == {min(least.values())}

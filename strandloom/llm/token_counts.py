@@ -4,7 +4,6 @@ A corpus of N tokens has fewer than sqrt(2N) + 1 distinct lengths, so its histog
 nothing. The texts are encoded once. Totals, quantiles and truncation follow from the histogram's suffix sums.
 """
 
-import base64
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -12,7 +11,6 @@ from fractions import Fraction
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -23,32 +21,20 @@ from strandloom.errors import InputError
 from strandloom.execution import distil, materialize, spread
 from strandloom.llm.arrays import text_slabs
 from strandloom.llm.prefix_sums import prefix_sums
+from strandloom.llm.rank_files import SPLIT_PATTERN, parse_ranks
 from strandloom.llm.words import or_empty
 
-# How the GPT-2 family splits a text before merging bytes. Rank files do not hold their pattern.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# tiktoken's own splitter overflows its stack on a run of a million spaces, so longer texts are split for it.
-_MAX_SPLITTER_CHARS = 500_000
+# tiktoken keeps a way back for every character of a run of white space, and overflows at a million.
+# Taking the run in strides gives the same matches.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s{1,4096}(?!\S)")
 
 TokenCounter = Callable[[str], int]
 
 
 def _rank_counter(vocabulary: bytes) -> TokenCounter:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    encodings: dict[str, tiktoken.Encoding] = {}
-
-    def length(text: str, pattern: str) -> int:
-        if pattern not in encodings:
-            encodings[pattern] = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        return len(encodings[pattern].encode_ordinary(text))
-
-    def count(text: str) -> int:
-        if len(text) <= _MAX_SPLITTER_CHARS:
-            return length(text, SPLIT_PATTERN)
-        return sum(length(piece[0], "(?s).+") for piece in regex.finditer(SPLIT_PATTERN, text))
-
-    return count
+    ranks = parse_ranks(vocabulary)
+    encoding = tiktoken.Encoding("ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
 
 
 def _json_counter(vocabulary: bytes) -> TokenCounter:

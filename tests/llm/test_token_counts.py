@@ -64,6 +64,13 @@ def test_a_run_of_a_million_spaces_is_counted(spark):
     assert frame(spark, [(1, " " * 1_200_000 + "a")]).select(length).first()[0] == 1_200_000
 
 
+def test_a_count_does_not_depend_on_the_length_of_the_text(spark):
+    """Unicode versions disagree on whether this character is a letter."""
+    unit, length = "a\U000323b0's.\n", encoded_length("text", tokenizer_file("byte_bpe_50k.tiktoken"))
+    counts = dict(frame(spark, [(n, unit * n) for n in (1, 100_000)]).select("doc_id", length).collect())
+    assert counts[100_000] == 100_000 * counts[1]
+
+
 def test_an_empty_table_has_no_lengths(spark):
     histogram = LengthHistogram.of(frame(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"))
     assert histogram.table.isEmpty() and histogram.total_tokens == 0

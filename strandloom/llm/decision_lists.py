@@ -1,6 +1,7 @@
 """Ordered threshold rules, learned by sequential covering with reduced-error pruning.
 
-A rule is grown on two thirds of the labelled rows, one condition at a time, by FOIL's information gain.
+A rule is grown on two thirds of the labelled rows, one condition at a time, by FOIL's information gain,
+for as long as a condition saves more bits than it takes to name.
 It is cut back to the prefix that does best on the other third, and the rows that it covers are set
 aside before the next rule is grown (Fürnkranz and Widmer 1994; Cohen 1995). Every count is a Spark
 aggregate over all labelled rows. Only histograms of a few hundred thresholds per feature are collected.
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from strandloom.execution import materialize, scratch_scope
 
-MAX_RULES = 16
-MAX_CONDITIONS = 4
 MIN_COVERED = 3
 
 
@@ -92,33 +91,36 @@ def _gain(before: Counter, after: Counter) -> float:
 
 def _grow(rows: DataFrame, features: Sequence[str]) -> Rule:
     rule: Rule = ()
-    while len(rule) < MAX_CONDITIONS:
+    while True:
         histograms = _histograms(rows.where(_sql(rule)), features)
         before = sum(histograms[features[0]].values(), Counter())
-        splits = (split for feature in features for split in _splits(feature, histograms[feature]))
+        splits = [split for feature in features for split in _splits(feature, histograms[feature])]
         condition, after, _ = max(
             splits, key=lambda split: (_gain(before, split[1]), split[2]), default=(None, Counter(), 0)
         )
-        if _gain(before, after) <= 0:
-            break
+        if _gain(before, after) <= math.log2(len(splits) + 1):
+            return rule
         rule += (condition,)
         if not after[True]:
-            break
-    return rule
+            return rule
 
 
 def _prune(rows: DataFrame, rule: Rule) -> Rule:
-    """The shortest prefix of a rule that mends most verdicts on the pruning rows; empty if none helps."""
+    """The shortest prefix of a rule that mends most verdicts on the pruning rows; empty if none helps.
+
+    A single condition need only do no harm there. Several can be fitted to noise, and have to prove themselves.
+    """
     prefixes = [rule[:length] for length in range(1, len(rule) + 1)]
     mended = (F.expr(f"sum(if({_sql(prefix)}, if(good, -1, 1), 0))") for prefix in prefixes)
     gains = {growing: counts for growing, *counts in rows.groupBy("growing").agg(*mended).collect()}
     on_pruning = gains.get(False, [0] * len(prefixes))
-    useful = [(gain, prefix) for prefix, gain, seen in zip(prefixes, on_pruning, gains[True]) if gain >= 0 and seen > 0]
+    judged = zip(prefixes, on_pruning, gains[True])
+    useful = [(gain, prefix) for prefix, gain, seen in judged if gain >= (len(prefix) > 1) and seen > 0]
     return max(useful, key=lambda option: option[0], default=(0, ()))[1]
 
 
 def learn_decision_list(examples: DataFrame, features: Sequence[str], seed: int = 0) -> DecisionList:
-    """Learn up to ``MAX_RULES`` rules that reject the ``examples`` whose ``good`` is false.
+    """Learn rules that reject the ``examples`` whose ``good`` is false, until no further one helps.
 
     ``features`` name columns of whole numbers from 0 up. ``doc_id`` decides whether a row serves for
     growing or pruning. Rows with a null label or feature are left out, and repeated rows count each
@@ -129,11 +131,7 @@ def learn_decision_list(examples: DataFrame, features: Sequence[str], seed: int
     growing = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(3)) > 0
     with scratch_scope(examples.sparkSession):
         uncovered = materialize(examples.select(*features, "good", growing.alias("growing")).dropna())
-        while len(rules) < MAX_RULES:
-            grown = _grow(uncovered.where("growing"), features)
-            rule = grown and _prune(uncovered, grown)
-            if not rule:
-                break
+        while (grown := _grow(uncovered.where("growing"), features)) and (rule := _prune(uncovered, grown)):
             rules.append(rule)
             uncovered = uncovered.where(f"NOT ({_sql(rule)})")
     return DecisionList(tuple(rules))

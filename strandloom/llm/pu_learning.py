@@ -6,13 +6,16 @@ below zero by memorising the positives, so the non-negative estimator steps back
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-STEPS = 400
 STEP_SIZE = 0.3
 RIDGE = 0.03
 
+# The fit has converged when so many steps together have lowered the risk by less than this share of its first value.
+PATIENCE, TOLERANCE = 100, 1e-3
+
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
 _BIAS_PACE = 0.1
 
@@ -37,6 +40,13 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def risk(margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
+    """The non-negative estimate of the logistic risk."""
+    as_negative = np.logaddexp(0, margins)
+    on_negatives = as_negative[unlabelled].mean() - prior * as_negative[positive].mean()
+    return prior * np.logaddexp(0, -margins[positive]).mean() + max(on_negatives, 0)
+
+
 def risk_slopes(margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
     """The derivative by each example's margin of the logistic risk, or of its correction where that is due."""
     as_positive = prior * positive / positive.sum()
@@ -53,12 +63,18 @@ def fit_non_negative_pu(
     """Weights of 0 or more, and a bias. An example may be marked both ``positive`` and ``unlabelled``.
 
     All weights share one adaptive step size, so that a feature of many positives outruns one of a few.
+    The risk cannot fall below 0, so the fit always comes to an end.
     """
     parameters = np.append(np.zeros(examples.shape[1]), np.log(prior / (1 - prior)))
     weights, momentum, scale = parameters[:-1], np.zeros_like(parameters), 0.0
     pace = np.append(np.full(len(weights), STEP_SIZE), STEP_SIZE * _BIAS_PACE)
-    for step in range(1, STEPS + 1 if len(weights) else 0):
-        slopes = risk_slopes(examples.times(weights) + parameters[-1], positive, unlabelled, prior)
+    lowest: list[float] = []
+    for step in count(1) if len(weights) else ():
+        margins = examples.times(weights) + parameters[-1]
+        lowest.append(min([*lowest[-1:], risk(margins, positive, unlabelled, prior)]))
+        if step > PATIENCE and lowest[-PATIENCE - 1] - lowest[-1] < TOLERANCE * lowest[0]:
+            break
+        slopes = risk_slopes(margins, positive, unlabelled, prior)
         gradient = examples.transposed_times(slopes) + RIDGE / unlabelled.sum() * weights
         momentum += (1 - _MOMENTUM) * (np.append(gradient, slopes.sum()) - momentum)
         scale += (1 - _SCALE_MEMORY) * (np.max(gradient**2, initial=1e-12) - scale)

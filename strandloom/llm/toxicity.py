@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.errors import InputError
 from strandloom.execution import materialize, scratch_scope, task_slots
 from strandloom.llm.arrays import GOLDEN, batch_slabs, row_numbers, text_slabs
 from strandloom.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
@@ -35,14 +34,14 @@ _SIEVE_BITS = 20
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on what is fitted: the texts of each kind, drawn by a seeded hash of their ids, and the terms.
+    """Bounds on the texts of each kind that are fitted. They are drawn by a seeded hash of their ids.
 
-    ``prior`` is the share of toxic documents in the corpus. If it is None, the share among the labels is taken.
+    ``prior`` is the share of toxic documents in the corpus. If it is None, the share among the labelled documents
+    is taken, or, where all these are toxic, an estimate from the texts.
     """
 
     max_confirmed: int = 4_000
     max_unlabelled: int = 24_000
-    max_terms: int = 2_048
     prior: float | None = None
     seed: int = 0
 
@@ -120,8 +119,8 @@ def _examples(docs: DataFrame, confirmed: DataFrame, training: Training) -> Data
     )
 
 
-def _telling_terms(examples: DataFrame, positive_share: float, limit: int) -> np.ndarray:
-    """The terms whose use in confirmed texts is least likely at their rate in the unlabelled ones."""
+def _telling_terms(examples: DataFrame, positive_share: float) -> pa.Table:
+    """Every ``term`` whose use in confirmed texts is unlikely at its rate in the unlabelled ones, the surest first."""
 
     def count_usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in batch_slabs(batches):
@@ -134,17 +133,15 @@ def _telling_terms(examples: DataFrame, positive_share: float, limit: int) -> np
             yield pa.record_batch([terms, *(part.astype(np.int64) for part in sums)], ["term", "texts", "seen", "base"])
 
     seen, expected = F.sum("seen") / _USAGE_UNIT, (F.sum("base") / _USAGE_UNIT + 1) * positive_share
-    best = (
+    telling = (
         examples.mapInArrow(count_usage, "term bigint, texts bigint, seen bigint, base bigint")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), seen.alias("seen"), expected.alias("expected"))
         .where(f"texts >= {_MIN_TEXTS} AND seen > {_MIN_LIFT} * expected")
         .withColumn("nats", F.expr("seen * ln(seen / expected) - seen + expected"))
         .where(F.col("nats") > _MIN_NATS)
-        .orderBy(F.desc("nats"), "term")
-        .limit(limit)
     )
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+    return telling.toArrow().sort_by([("nats", "descending"), ("term", "ascending")])
 
 
 def _feature_matrix(examples: DataFrame, ids: np.ndarray, terms: np.ndarray) -> SparseRows:
@@ -161,18 +158,25 @@ def _feature_matrix(examples: DataFrame, ids: np.ndarray, terms: np.ndarray) ->
     return SparseRows(*(column.to_numpy() for column in ordered.columns), (len(ids), len(terms)))
 
 
-def _labelled_share(labels: DataFrame) -> float:
-    n_toxic, n_labels = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    if n_toxic == n_labels > 1:
-        raise InputError("all labels are toxic, so they do not tell the corpus's share; give Training(prior=...)")
-    return (n_toxic + 0.5) / (n_labels + 2)
+def _prior(labels: DataFrame, telling: pa.Table) -> float:
+    """The share of toxic documents: among the labelled ones, or else by how often the corpus uses the surest term.
+
+    The corpus uses any term at least ``prior`` times as much as toxic texts do, and exactly so if no others use it
+    (Blanchard, Lee and Scott 2010).
+    """
+    verdicts = labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    n_toxic, n_labelled = verdicts.agg(F.count_if("toxic"), F.count("toxic")).first()
+    if n_toxic < n_labelled:
+        return (n_toxic + 0.5) / (n_labelled + 2)
+    return telling["expected"][0].as_py() / telling["seen"][0].as_py() if len(telling) else 1 / _MIN_LIFT
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that some label marks ``toxic`` = 1, and from documents drawn regardless of labels.
 
-    Other labels serve only to estimate the prior, and null ones for nothing. Rows without an id are never
-    drawn, and rows that share one count once, with the greatest of their texts. Other columns are ignored.
+    Other labels serve only to estimate the prior, and may be missing altogether; null ones serve for nothing.
+    Rows without an id are never drawn, and documents or labels that share one count once, with the greatest of
+    their texts. Other columns are ignored.
     Without a confirmed document, as in an empty table, the model scores every text 0.
     """
     with scratch_scope(docs.sparkSession):
@@ -181,8 +185,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         ids, positive, unlabelled = (column.to_numpy() for column in kinds.columns)
         if not positive.any():
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        prior = training.prior or _labelled_share(labels)
-        terms = _telling_terms(examples, float(positive.sum() / unlabelled.sum()), training.max_terms)
+        telling = _telling_terms(examples, float(positive.sum() / unlabelled.sum()))
+        terms, prior = np.sort(telling["term"]), training.prior or _prior(labels, telling)
         weights, bias = fit_non_negative_pu(_feature_matrix(examples, ids, terms), positive, unlabelled, prior)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
 

@@ -1,13 +1,18 @@
 """Positive-unlabelled learning on made-up texts, in which invented stems stand for abuse."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strandloom.errors import InputError
+from strandloom.llm.arrays import GOLDEN
 from strandloom.llm.pu_learning import risk_slopes
 from strandloom.llm.toxicity import Training, drop_toxic, train_toxicity
+from strandloom.llm.words import text_hashes
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import CLASHING, frame, odd_documents, prose
 
@@ -55,9 +60,26 @@ def test_slopes_follow_the_corrected_risk_and_turn_back_when_it_is_negative():
         assert risk_slopes(margins, positive, unlabelled, 0.3) == pytest.approx(numeric, abs=1e-5)
 
 
-def test_confirmed_examples_alone_do_not_tell_the_prior(spark):
-    with pytest.raises(InputError, match="prior"):
-        train_toxicity(frame(spark, corpus(range(20), ["a"])), frame(spark, [(0, 1), (5, 1)], LABELS))
+def test_the_prior_is_estimated_from_the_texts_where_all_labels_are_toxic(spark):
+    labels = frame(spark, [*((no, 1) for no in range(0, 600, 15)), (1, None)], LABELS)
+    learned = train_toxicity(frame(spark, corpus(range(600), ["a", "er"])), labels)
+    rows = corpus(range(1000, 1200), ["a"])
+    assert_same_rows(drop_toxic(frame(spark, rows), learned, 0.7).select("doc_id"), [(no,) for no, _ in rows if no % 5])
+
+
+def test_scores_agree_with_counting_terms_one_by_one(spark, model):
+    weights = dict(zip(model.terms.view(np.uint64).tolist(), model.weights))
+
+    def score(text):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").lower().encode())
+        stems = [word[:length] for word in words for length in (4, 5, 6, 7) if len(word) >= length]
+        whole, cut = (text_hashes(pa.array(terms, pa.binary())) for terms in (words, stems))
+        counts = Counter([*(whole + GOLDEN).tolist(), *cut.tolist()])
+        margin = sum(weights.get(term, 0) * min(200 * count / (len(words) + 100), 3) for term, count in counts.items())
+        return 1 / (1 + math.exp(-margin - model.bias))
+
+    rows = corpus(range(1000, 1030), ["ish"]) + odd_documents()
+    assert_same_rows(frame(spark, rows).select("text", model.score("text")), [(text, score(text)) for _, text in rows])
 
 
 def test_without_examples_nothing_is_toxic(spark):

@@ -2,11 +2,11 @@
 
 No piece spans two bytes that are adjacent in none, so a text falls into *units*, mostly words, which are
 cut independently. The graph is built once for each distinct unit of a slab, for all of them at a time.
+A very long text is cut between units into *passages*, each with a graph of its own.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from strandloom.functions.buffers import flat_bytes
 from strandloom.llm.arrays import GOLDEN, bounds_of, mixed, ranges, stable_order, uniform
@@ -37,6 +37,20 @@ def _matches(letters: np.ndarray, left: np.ndarray, vocabulary: Pieces, trie: Pi
     return [(1, np.flatnonzero(uncovered), vocabulary.byte_ids[letters[uncovered]]), *found]
 
 
+def _unit_borders(data: np.ndarray, trie: PieceTrie) -> np.ndarray:
+    """Whether a new unit starts at each byte but the first."""
+    return ~trie.adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]] & (data[1:] >> 6 != 2)
+
+
+def passages(text: pa.Array, trie: PieceTrie, size: int) -> pa.Array:
+    """One text in runs of whole units, each about ``size`` bytes long unless a unit is longer."""
+    data, cuts = flat_bytes(text)[0], [0]
+    for start in range(size, len(data), size):
+        cuts += (start + np.flatnonzero(_unit_borders(data[start - 1 : start + size], trie))[:1]).tolist()
+    buffers = [None, pa.py_buffer(np.array([*cuts, len(data)])), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts), buffers)
+
+
 class Lattice:
     """Nodes are places in distinct units, and edges are pieces.
 
@@ -46,10 +60,9 @@ class Lattice:
     """
 
     def __init__(self, texts: pa.Array, vocabulary: Pieces, trie: PieceTrie, alpha: float):
-        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        data, self.text_bounds = flat_bytes(spaced)
+        data, self.text_bounds = flat_bytes(texts)
         opens = np.ones(len(data) + 1, bool)
-        opens[1:-1] = ~trie.adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]] & (data[1:] >> 6 != 2)
+        opens[1:-1] = _unit_borders(data, trie)
         opens[self.text_bounds] = True
         cuts = np.flatnonzero(opens)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

@@ -9,13 +9,16 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from strandloom.errors import InputError
-from strandloom.functions.buffers import flat_bytes, list_array
+from strandloom.functions.buffers import flat_bytes
+from strandloom.llm.arrays import bounds_of
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Holds what the usual normalisers change: runs of white space, a full-width letter and a ligature.
 _PROBE = " a  \N{FULLWIDTH LATIN CAPITAL LETTER A}\t\N{LATIN SMALL LIGATURE FI}\n"
 
+_SLAB_IDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -53,9 +56,15 @@ class Pieces:
 
     def spell(self, encodings: pa.ListArray) -> pa.Array:
         """The bytes that lists of ids stand for, less the leading space. Special, null and unknown ids give none."""
-        ids = encodings.flatten().fill_null(-1).to_numpy()
-        spellings = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))).fill_null(b"")
-        joined = pc.binary_join(list_array(pc.list_value_length(encodings).fill_null(0).to_numpy(), spellings), b"")
+        flat, bounds = encodings.flatten(), bounds_of(pc.list_value_length(encodings).fill_null(0).to_numpy())
+        data, ends = bytearray(), np.zeros(len(bounds), np.int32)
+        for first in range(0, len(flat), _SLAB_IDS):
+            ids = flat[first : first + _SLAB_IDS].fill_null(-1).to_numpy()
+            known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))
+            letters, offsets = flat_bytes(self.spellings.take(known))
+            ends += offsets[(bounds - first).clip(0, len(ids))]
+            data += letters.tobytes()
+        joined = pa.Array.from_buffers(pa.binary(), len(encodings), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         texts = pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
         return pc.if_else(encodings.is_valid(), texts, None)
 

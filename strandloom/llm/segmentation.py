@@ -7,8 +7,9 @@ always opens the set with the highest. The winner within a set is a plain random
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,16 +22,29 @@ from strandloom.errors import InputError
 from strandloom.execution import spread
 from strandloom.functions.buffers import list_array
 from strandloom.llm.arrays import batch_slabs
-from strandloom.llm.lattice import Lattice
+from strandloom.llm.lattice import END, Lattice, passages
 from strandloom.llm.pieces import Pieces, PieceTrie
 from strandloom.llm.words import or_empty
 
-# A lattice takes about a hundred times the memory of its text.
+# A lattice takes about a hundred times the memory of its text, so none is built for much more than this.
 LATTICE_BYTES = 1 << 19
 
 _SAMPLES = "doc_id bigint, sample_no int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
-_NO_EDGES = np.zeros(0, np.int64)
+_NO_IDS = np.zeros(0, np.int32)
+
+# A request for a random path: the passage, the bytes of it that are behind, the node reached and a key.
+_Draw = tuple[int, int, int, int]
+
+
+@dataclass(frozen=True)
+class _Prefix:
+    """The beginning of a path: its ``ids`` in some runs, up to ``n_bytes`` into a ``passage``."""
+
+    ids: tuple[np.ndarray, ...] = (_NO_IDS,)
+    log_p: float = 0.0
+    passage: int = 0
+    n_bytes: int = 0
 
 
 @dataclass(order=True, frozen=True)
@@ -41,53 +55,59 @@ class _Branch:
     """
 
     cost: float
-    prefix: np.ndarray = field(compare=False)
+    prefix: _Prefix = field(compare=False)
     node: int = field(compare=False)
     closed: tuple[int, ...] = field(compare=False)
 
 
 class _Search:
-    """The search for one text. It pauses between ``open`` and ``close``, so all texts draw their paths together."""
+    """The search for one text. It pauses for each random path that it needs, so all texts draw theirs together."""
 
-    def __init__(self, lattice: Lattice, text: int, seed: int, n_samples: int):
-        self._lattice, self._text, self._n_samples = lattice, text, n_samples
-        self._random = np.random.default_rng(seed % 2**64)
-        self.found: list[tuple[np.ndarray, float]] = []
+    def __init__(self, lattice_of: Callable[[int], Lattice], n_passages: int, text: int, seed: int, n_samples: int):
+        self._lattice_of, self._n_passages, self._n_samples = lattice_of, n_passages, n_samples
+        self._random, lattice = np.random.default_rng(seed % 2**64), lattice_of(0)
+        self.found: list[_Prefix] = []
         self.branches: list[_Branch] = []
         if lattice.text_bounds[text] == lattice.text_bounds[text + 1]:
-            self.found.append((_NO_EDGES, 0.0))
+            self.found.append(_Prefix())
         else:
-            self.branches.append(_Branch(-self._random.gumbel(), _NO_EDGES, lattice.first_node(text), ()))
-
-    def open(self) -> tuple[int, int, int, int]:
-        """Enter the best branch. Gives the text, the bytes behind, the node reached and a key for drawing the rest."""
-        lattice, branch = self._lattice, heapq.heappop(self.branches)
-        exits = range(*lattice.first_edge[branch.node : branch.node + 2])
-        edges = [edge for edge in exits if edge not in branch.closed]
-        edge = edges.pop((lattice.log_p[edges] + self._random.gumbel(size=len(edges))).argmax())
-        self._opened = branch, edge, np.logaddexp.reduce(lattice.log_p[edges])
-        done = lattice.length[branch.prefix].sum() + lattice.length[edge]
-        return self._text, done, lattice.target[edge], self._random.integers(2**63)
-
-    def close(self, rest: np.ndarray) -> None:
-        """Record the opened branch's winner, and split what remains of the branch by where it leaves that path."""
-        lattice, (branch, edge, log_others) = self._lattice, self._opened
-        path, fork = np.concatenate((branch.prefix, [edge], rest)), len(branch.prefix)
-        steps = lattice.log_p[path]
-        reached = np.cumsum(steps)
-        self.found.append((path, reached[-1]))
+            self.branches.append(_Branch(-self._random.gumbel(), _Prefix(), lattice.first_node(text), ()))
+
+    def draws(self) -> Generator[_Draw, np.ndarray, None]:
+        """Follow the winner of the best branch to the end of the text, once for each sample."""
+        while self.branches and len(self.found) < self._n_samples:
+            branch = heapq.heappop(self.branches)
+            prefix, lattice = branch.prefix, self._lattice_of(branch.prefix.passage)
+            exits = range(*lattice.first_edge[branch.node : branch.node + 2])
+            edges = [edge for edge in exits if edge not in branch.closed]
+            edge = edges.pop((lattice.log_p[edges] + self._random.gumbel(size=len(edges))).argmax())
+            n_bytes, log_others = prefix.n_bytes + lattice.length[edge], np.logaddexp.reduce(lattice.log_p[edges])
+            rest = yield prefix.passage, n_bytes, lattice.target[edge], self._random.integers(2**63)
+            prefix = self._follow(branch, prefix, np.append(edge, rest), log_others)
+            while prefix.passage < self._n_passages:
+                prefix = self._follow(branch, prefix, (yield prefix.passage, 0, END, self._random.integers(2**63)))
+            self.found.append(prefix)
+
+    def _follow(self, branch: _Branch, prefix: _Prefix, path: np.ndarray, log_others: float | None = None) -> _Prefix:
+        """Take a branch's winner to the end of a passage, and split the rest of the branch by where it leaves that."""
+        lattice, forks = self._lattice_of(prefix.passage), log_others is not None
+        steps, ids = lattice.log_p[path], lattice.piece[path]
+        reached = prefix.log_p + np.cumulative_sum(steps, include_initial=True)
         with np.errstate(divide="ignore"):
-            leaving = np.log(np.abs(np.expm1(steps[fork:])))
-        leaving[0] = log_others
-        values = (reached - steps)[fork:] + leaving - np.log(self._random.standard_exponential(len(leaving)))
-        n_wanted = min(self._n_samples + 1 - len(self.found), len(values))
+            leaving = np.log(np.abs(np.expm1(steps)))
+        if forks:
+            leaving[0] = log_others
+        values = reached[:-1] + leaving - np.log(self._random.standard_exponential(len(leaving)))
+        n_wanted = min(self._n_samples - len(self.found), len(values))
         for step in np.argpartition(values, -n_wanted)[-n_wanted:].tolist():
             if values[step] > -np.inf:
-                taken = int(path[fork + step])
-                closed = (taken,) if step else (*branch.closed, taken)
+                taken, n_bytes = int(path[step]), prefix.n_bytes + lattice.length[path[:step]].sum()
+                closed = (*branch.closed, taken) if forks and not step else (taken,)
+                shared = _Prefix((*prefix.ids, ids[:step]), reached[step], prefix.passage, n_bytes)
                 # No value in the new branch may exceed the winner's, which this truncation of the Gumbel ensures.
                 cost = np.logaddexp(branch.cost, -values[step])
-                heapq.heappush(self.branches, _Branch(cost, path[: fork + step], lattice.source[taken], closed))
+                heapq.heappush(self.branches, _Branch(cost, shared, lattice.source[taken], closed))
+        return _Prefix((*prefix.ids, ids), reached[-1], prefix.passage + 1)
 
 
 def _log_inclusion(margins: np.ndarray) -> np.ndarray:
@@ -95,27 +115,37 @@ def _log_inclusion(margins: np.ndarray) -> np.ndarray:
     return np.where(margins < -30, margins, np.log(-np.expm1(-np.exp(margins.clip(-30, 30)))))
 
 
+def _resumed(draws: Generator[_Draw, np.ndarray, None], path: np.ndarray | None) -> _Draw | None:
+    try:
+        return draws.send(path)
+    except StopIteration:
+        return None
+
+
 def sample_slab(
     texts: pa.Array, seeds: list[int], vocabulary: Pieces, trie: PieceTrie, n_samples: int, alpha: float
 ) -> pa.RecordBatch:
     """The ``row`` of the text, ``sample_no``, ``ids``, ``log_prob`` and ``log_inclusion`` of each sample."""
-    lattice = Lattice(texts, vocabulary, trie, alpha)
-    searches = [_Search(lattice, text, seed, n_samples) for text, seed in enumerate(seeds)]
-    for _ in range(n_samples):
-        if active := [search for search in searches if search.branches]:
-            entries = np.array([search.open() for search in active], np.int64).T.copy()
-            for search, rest in zip(active, lattice.draw_rests(*entries)):
-                search.close(rest)
-    rows, numbers, paths, log_probs = zip(
-        *((row, no, *sample) for row, search in enumerate(searches) for no, sample in enumerate(search.found))
+    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+    parts = passages(spaced, trie, LATTICE_BYTES) if len(texts) == 1 else spaced
+    lattice_of = lru_cache(1)(lambda passage: Lattice(parts[passage : passage + len(texts)], vocabulary, trie, alpha))
+    searches = [_Search(lattice_of, len(parts) // len(texts), text, seed, n_samples) for text, seed in enumerate(seeds)]
+    running = {text: (search.draws(), None) for text, search in enumerate(searches)}
+    while wanted := {text: draw for text, paused in running.items() if (draw := _resumed(*paused))}:
+        (passage, *_), *entries = np.array(list(wanted.values()), np.int64).T.copy()
+        paths = lattice_of(int(passage)).draw_rests(np.array(list(wanted)), *entries)
+        running = {text: (running[text][0], path) for text, path in zip(wanted, paths)}
+    rows, numbers, samples = zip(
+        *((row, no, sample) for row, search in enumerate(searches) for no, sample in enumerate(search.found))
     )
+    log_probs, ids = np.array([sample.log_p for sample in samples]), [run for sample in samples for run in sample.ids]
     next_costs = np.array([search.branches[0].cost if search.branches else np.inf for search in searches])
     return pa.record_batch(
         {
             "row": np.array(rows),
             "sample_no": np.array(numbers, np.int32),
-            "ids": list_array(list(map(len, paths)), pa.array(lattice.piece[np.concatenate(paths)])),
-            "log_prob": np.array(log_probs),
+            "ids": list_array([sum(map(len, sample.ids)) for sample in samples], pa.array(np.concatenate(ids))),
+            "log_prob": log_probs,
             "log_inclusion": _log_inclusion(log_probs + next_costs[list(rows)]),
         }
     )
@@ -133,7 +163,8 @@ def sample_encodings(
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so reruns and repeated rows agree, and a null
     id is one more key. A text with fewer segmentations gives them all, each with inclusion 1. Null and empty
-    texts have one, without ids. Other columns are ignored, and an empty table gives an empty result.
+    texts have one, without ids. Other columns are ignored, and an empty table gives an empty result. A long text
+    is searched a passage at a time, and takes some 15 times its size in memory, mostly for the results.
     """
     if n_samples < 1:
         raise InputError("draw at least one sample")

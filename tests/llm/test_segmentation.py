@@ -1,6 +1,7 @@
 """Sampled encodings against the list of all segmentations, and against SentencePiece's own decoder."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
+from strandloom.llm import segmentation
 from strandloom.llm.corpus import tokenizer_file
 from strandloom.llm.pieces import Pieces, PieceTrie
 from strandloom.llm.segmentation import decoded, sample_encodings, sample_slab
@@ -47,7 +49,9 @@ def chances(vocabulary):
     return {cut: weight / sum(weights.values()) for cut, weight in weights.items()}
 
 
-def test_asking_for_more_than_there_are_lists_every_segmentation_once(draw, chances):
+@pytest.mark.parametrize("lattice_bytes", [2, 1 << 19])
+def test_asking_for_more_than_there_are_lists_every_segmentation_once(draw, chances, monkeypatch, lattice_bytes):
+    monkeypatch.setattr(segmentation, "LATTICE_BYTES", lattice_bytes)
     samples = draw([TEXT], [1], len(chances) + 5)
     assert len(samples) == len(chances) > 30
     assert {tuple(sample["ids"]): math.exp(sample["log_prob"]) for sample in samples} == pytest.approx(chances)
@@ -66,6 +70,16 @@ def test_samples_are_drawn_without_replacement_and_inclusions_unbias_them(draw,
             assert count == pytest.approx(expected * n_texts, abs=4 * math.sqrt(expected * n_texts) + 3)
 
 
+def test_a_long_text_takes_little_more_memory_than_its_encodings(vocabulary, monkeypatch):
+    monkeypatch.setattr(segmentation, "LATTICE_BYTES", 1 << 15)
+    text, trie = " ".join(f"thé{no}th" for no in range(150_000)), PieceTrie(vocabulary)
+    tracemalloc.start()
+    samples = sample_slab(pa.array([text]), [1], vocabulary, trie, 2, ALPHA)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vocabulary.spell(samples["ids"]).to_pylist() == [text.encode()] * 2 and peak < 3 * samples.nbytes
+
+
 def test_a_row_draws_the_same_whatever_its_neighbours(draw):
     text = "kalo minerusa towi " * 20
     alone = [sample["ids"] for sample in draw([text], [7], 3)]

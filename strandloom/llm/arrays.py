@@ -16,6 +16,9 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _ROW_BYTES = 64
 
+# The numbers of two options of the GNU C library's allocator.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers in which every bit depends on all others."""
@@ -81,6 +84,17 @@ def _release_memory() -> None:
         trim(0)
 
 
+def reuse_memory() -> None:
+    """Have the C allocator keep freed arrays for the next ones.
+
+    On virtual machines, fresh pages cost more than most work done on them, and huge pages most of all.
+    """
+    np._core.multiarray._set_madvise_hugepage(False)
+    if sys.platform == "linux" and (tune := getattr(ctypes.CDLL(None), "mallopt", None)):
+        tune(_M_MMAP_THRESHOLD, 32 << 20)
+        tune(_M_TRIM_THRESHOLD, 256 << 20)
+
+
 def text_slabs(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """A task's stream of text columns in slabs."""
     for texts in columns:

@@ -10,44 +10,58 @@ to the words not seen in that context, in proportion to their probability after
 ``shadow(h)`` is the mass that the words seen after h have after h'. The tables hold these terms as whole
 numbers, so every context's probabilities add up to 1 however the sums were partitioned. Nothing is pruned.
 The mass that single words lose is shared evenly by the unseen words, of which Chao's (1984) number is assumed.
+
+Blocks of documents go through three exchanges with the shards: for word numbers, for n-gram counts and for the
+terms of contexts. The same exchanges build the tables, so a corpus is learned from and scored in one reading.
 """
 
 import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandloom.errors import InputError
-from strandloom.execution import distil, prompt_shuffle_cleanup, scratch_path, scratch_scope, spread, write_table
-from strandloom.llm.arrays import ranges, row_sums
+from strandloom.execution import prompt_shuffle_cleanup, scratch_path, scratch_scope, spread
+from strandloom.llm.arrays import GOLDEN, bounds_of, row_sums
 from strandloom.llm.good_turing import MAX_DISCOUNTED, UNIT, discounted, kept_masses, whole_and_spare
 from strandloom.llm.sharding import (
-    SHARDS,
-    Dealt,
+    Distinct,
+    Exchange,
+    Route,
     ShardedTable,
     each_row,
-    look_up,
-    partial_sums,
-    sum_packets,
+    packed,
+    stored_shards,
+    sums_by,
     unpacked,
-    with_replies,
 )
-from strandloom.llm.vocabulary import START, Vocabulary, number_words, split_into_blocks, unpack_numbers
-from strandloom.storage import Storage, literal_path
+from strandloom.llm.vocabulary import (
+    BLOCK,
+    START,
+    counted_tokens,
+    numbering,
+    split_into_blocks,
+    tokens_and_words,
+    with_fields,
+)
+from strandloom.storage import Storage
 
 MIN_BLOCK_BYTES = 6 << 20
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_SLAB_GRAMS = 1 << 15
 
 
 @dataclass(frozen=True)
 class Summary:
-    """What every task knows of a model. ``masses`` has the discounts of each order that is counted so far."""
+    """What every task knows of a model. ``masses`` has the discounts of each order, once they are known."""
 
     n_shards: int
     block_bytes: int
@@ -61,15 +75,11 @@ class Summary:
     def order(self) -> int:
         return len(self.masses)
 
-    def questions(self, grams: np.ndarray) -> Iterator[Dealt]:
-        """The keys that n-grams need from each of the model's tables. ``grams`` has a row for each position."""
-        yield Dealt(grams[-1:], self.n_shards)
-        for order in range(2, self.order + 1):
-            yield Dealt(grams[-order:], self.n_shards)
-            yield Dealt(grams[-order:-1], self.n_shards)
-
     def log10_probabilities(self, found: list[np.ndarray]) -> np.ndarray:
-        """The probability of each n-gram's last word, given what each table holds for it."""
+        """The probability of each n-gram's last word, given what each table holds for it.
+
+        The tables are those of single words and then, for each higher order, of its n-grams and its contexts.
+        """
         return np.log10(self._backed_off(found, self.order)[0])
 
     def _backed_off(self, found: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray | int]:
@@ -85,61 +95,119 @@ class Summary:
         return np.where(counts > 0, discounted(counts, self.masses[order - 1]) / whole, weights * shorter), whole
 
 
-def _grams(block: dict, order: int) -> np.ndarray:
-    """Each token of a block under the tokens before it, with start marks before a text's first."""
-    tokens, places = unpack_numbers(block["tokens"]), ranges(0, np.array(block["lengths"]))
-    return np.stack([np.where(places >= back, np.roll(tokens, back), START) for back in reversed(range(order))])
-
-
-def _counted(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (partial_sums(_grams(block, order), [1], n_shards) for block in each_row(batches))
-
-    return sum_packets(blocks.select("lengths", "tokens").mapInArrow(count, SHARDS), order)
-
-
-def _with_next_order(summary: Summary, counted: DataFrame) -> Summary:
-    """Add the discounts of the next order, from how many of its n-grams have each small count."""
-    n_classes = MAX_DISCOUNTED + 3
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in each_row(batches):
-            counts = unpacked([shard["packet"]])[0][-1]
-            figures = np.append(np.bincount(np.minimum(counts, n_classes - 1), minlength=n_classes), counts.sum())
-            yield pa.record_batch({"place": np.arange(len(figures)), "figure": figures})
-
-    sums = dict(counted.mapInArrow(tally, "place bigint, figure bigint").groupBy("place").sum("figure").collect())
-    *n_with_count, n_tokens = (sums.get(place, 0) for place in range(n_classes + 1))
-    masses = kept_masses(n_with_count)
-    if summary.order:
-        return replace(summary, masses=(*summary.masses, masses))
-    singles, doubles = n_with_count[1:3]
-    return replace(
-        summary,
-        n_tokens=n_tokens,
-        n_words=sum(n_with_count),
-        n_unseen_words=max(singles * (singles - 1) // (2 * doubles + 2), 1),
-        lost_by_words=sum(n_with_count[count] * (count * UNIT - mass) for count, mass in enumerate(masses)),
-        masses=(masses,),
-    )
-
-
-def _context_sums(counted: DataFrame, shorter: ShardedTable, summary: Summary) -> DataFrame:
-    """The terms of each context's back-off weight, for the highest order of a summary."""
-    blocks = counted.withColumnRenamed("shard", "block")
-
-    def endings(records: np.ndarray) -> Dealt:
-        return Dealt(records[1:-1], summary.n_shards)
-
-    def sum_by_context(block: dict, replies: list[np.ndarray]) -> pa.RecordBatch:
-        (records,) = unpacked([block["packet"]])
-        counts = records[-1]
-        lost = counts * UNIT - discounted(counts, summary.masses[-1])
-        shadow = discounted(replies[0][0], summary.masses[-2])[endings(records).slots]
-        return partial_sums(records[:-2], [counts, lost, shadow], summary.n_shards)
-
-    replies = look_up(blocks, [shorter], lambda block: map(endings, unpacked([block["packet"]])))
-    return sum_packets(with_replies(blocks, replies, sum_by_context, SHARDS), summary.order - 1)
+@dataclass(frozen=True)
+class _Level:
+    """A block's distinct n-grams of one order. ``contexts`` and ``endings`` are places in the level below."""
+
+    words: np.ndarray
+    route: Route
+    contexts: np.ndarray | None = None
+    endings: np.ndarray | None = None
+
+
+class _Grams:
+    """The ``levels`` of a block from single words up, and the place of each of its ``tokens`` in the highest.
+
+    Start marks stand before each text, so every token has a full context.
+    """
+
+    def __init__(self, block: dict, order: int, n_shards: int):
+        tokens, self._numbers = tokens_and_words(block)
+        openings = np.repeat(bounds_of(block["lengths"])[:-1], order - 1)
+        slots = tokens = np.insert(tokens, openings, np.searchsorted(self._numbers, START))
+        hashes = self._numbers.view(np.uint64) * GOLDEN
+        self.levels = [_Level(np.arange(len(hashes)), Route(hashes, n_shards))]
+        for _ in range(1, order):
+            before = np.roll(slots, 1)
+            grams = Distinct([before, tokens])
+            words, contexts, endings = (values.take(grams.examples) for values in (tokens, before, slots))
+            slots, hashes = grams.slots, (hashes.take(contexts) ^ self._numbers.view(np.uint64).take(words)) * GOLDEN
+            self.levels.append(_Level(words, Route(hashes, n_shards), contexts, endings))
+        self.tokens = np.delete(slots, openings + np.arange(len(openings)))
+
+    def packets(self, order: int, values: list[np.ndarray]) -> pa.RecordBatch:
+        """The word numbers of the n-grams of an order with some values of theirs, for the shards."""
+        route, keys = self.levels[order - 1].route, []
+        places = route.order
+        for level in self.levels[order - 1 : 0 : -1]:
+            keys, places = [level.words.take(places), *keys], level.contexts.take(places)
+        return route.packets([*map(self._numbers.take, [places, *keys]), *(own.take(route.order) for own in values)])
+
+    def restored(self, answers: list[np.ndarray]) -> list[np.ndarray]:
+        """What the shards answered for each level, in the order of its n-grams."""
+        return [level.route.restored(own) for level, own in zip(self.levels, answers)]
+
+
+def _counting(order: int, n_shards: int) -> Exchange:
+    """The exchange that tells blocks the count of each of their n-grams, and marks each n-gram in one block."""
+
+    def ask(block: dict) -> Iterator[pa.RecordBatch]:
+        grams = _Grams(block, order, n_shards)
+        slots, counts = grams.tokens, counted_tokens(block)
+        for n, level in reversed(list(enumerate(grams.levels, 1))):
+            slots, counts = level.endings, sums_by(slots, counts, len(level.words))
+            yield grams.packets(n, [counts])
+
+    def reply(sent: np.ndarray, counts: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
+        adding, marked, marks = np.flatnonzero(sent), np.zeros(len(slots), np.int32), np.zeros(len(slots), np.int64)
+        marked[slots[adding]] = adding
+        marks[adding] = marked[slots[adding]] == adding
+        return [*counts, marks]
+
+    def keep(block: dict, answers: list[np.ndarray]) -> pa.RecordBatch:
+        return with_fields(block, block["fields"] + [packed(counts)[0] for counts in reversed(answers)])
+
+    return Exchange({f"grams{n}": (n, 1) for n in range(order, 0, -1)}, ask, keep, from_arrow_schema(BLOCK), reply)
+
+
+def _scoring(summary: Summary) -> Exchange:
+    """The exchange that sums the terms of contexts over the marked n-grams, and ends in each document's scores."""
+    orders = range(2, summary.order + 1)
+
+    def counted_grams(block: dict) -> tuple[_Grams, list[np.ndarray]]:
+        grams = _Grams(block, summary.order, summary.n_shards)
+        return grams, grams.restored(unpacked(block["fields"][2:]))
+
+    def ask(block: dict) -> Iterator[pa.RecordBatch]:
+        grams, known = counted_grams(block)
+        for n in orders:
+            (counts, marks), level, n_contexts = known[n - 1], grams.levels[n - 1], known[n - 2].shape[1]
+            marked = np.flatnonzero(marks)
+            contexts, own = level.contexts.take(marked), counts.take(marked)
+            lost = own * UNIT - discounted(own, summary.masses[n - 1])
+            shadow = discounted(known[n - 2][0].take(level.endings.take(marked)), summary.masses[n - 2])
+            backs_off = np.bincount(level.contexts[counts == 0], minlength=n_contexts) > 0
+            terms = [sums_by(contexts, term, n_contexts) for term in (own, lost, shadow)]
+            yield grams.packets(n - 1, [*terms, backs_off])
+
+    def reply(sent: np.ndarray, terms: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+        # A block that backs off nowhere from a context needs only its total, and whether it lost anything.
+        (total, lost, shadow), backs_off = terms, sent[-1]
+        return [total, np.where(backs_off, lost, np.sign(lost)), backs_off * shadow]
+
+    def add_up(block: dict, answers: list[np.ndarray]) -> pa.RecordBatch:
+        grams, known = counted_grams(block)
+        terms, scores = grams.restored(answers), np.empty(known[-1].shape[1])
+        for own in np.split(np.arange(len(scores)), range(_SLAB_GRAMS, len(scores), _SLAB_GRAMS)):
+            places, found = own, []
+            for n in reversed(orders):
+                level = grams.levels[n - 1]
+                found[:0] = known[n - 1][:1].take(places, axis=1), terms[n - 2].take(level.contexts[places], axis=1)
+                places = level.endings[places]
+            scores[own] = summary.log10_probabilities([known[0][:1].take(places, axis=1), *found])
+        lengths, tokens, counts = np.array(block["lengths"]), tokens_and_words(block)[0], known[0][0]
+        base = np.log10((counts + 1) / (summary.n_tokens + summary.n_words + 1))
+        return pa.record_batch(
+            {
+                "doc_id": pa.array(block["doc_ids"], pa.int64()),
+                "n_tokens": lengths,
+                "n_known": row_sums(np.sign(counts).take(tokens), lengths),
+                "base_score": row_sums(base.take(tokens), lengths),
+                "score": row_sums(scores.take(grams.tokens), lengths),
+            }
+        )
+
+    return Exchange({f"contexts{n}": (n - 1, 3) for n in orders}, ask, add_up, _SCORES, reply)
 
 
 @dataclass(frozen=True)
@@ -151,62 +219,53 @@ class KatzModel:
     summary: Summary
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, order: int = 2, folder: str | None = None, block_bytes: int | None = None
-    ) -> "KatzModel":
-        """Count every n-gram of every row's whole ``text`` into a new folder, by default a scratch one.
-
-        A null text is an empty one, which still has its end mark. Repeated rows count each time, and other
-        columns are ignored. After an empty table, every token has probability 1. A task holds one block of
-        ``block_bytes`` of text or one shard of like size, which takes some 30 times that in memory. By default
-        blocks grow with the root of the corpus, to 100 MB at 100 TB, so that packets stay well filled.
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        training: Column,
+        order: int = 2,
+        folder: str | None = None,
+        block_bytes: int | None = None,
+    ) -> tuple["KatzModel", DataFrame]:
+        """Count every n-gram in the whole ``text`` of the rows that meet ``training``, and ``score`` all rows.
+
+        The model goes into a new folder, by default a scratch one. A null text is an empty one, which still has its
+        end mark. Repeated rows count each time, and other columns are ignored. After an empty table, every token has
+        probability 1. A task holds one block of ``block_bytes`` of text or one shard of like size, which takes some
+        40 times that in memory. By default blocks grow with the root of the corpus, to 100 MB at 100 TB, so that
+        packets stay well filled.
         """
         if order < 1:
             raise InputError("a language model has an order of 1 or more")
         spark = docs.sparkSession
-        folder = str(folder or scratch_path(spark))
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         block_bytes = block_bytes or max(MIN_BLOCK_BYTES, 10 * math.isqrt(n_bytes))
-        model = cls(spark, folder, Summary(math.ceil(n_bytes / block_bytes), block_bytes))
-
-        def numbered_blocks() -> DataFrame:
-            blocks = model._split(docs)
-            write_table(number_words(blocks, model.summary.n_shards), f"{folder}/vocabulary")
-            return model.vocabulary.encode(blocks)
-
-        with prompt_shuffle_cleanup(spark), scratch_scope(spark):
-            encoded = distil(spark, numbered_blocks)
-            for n in range(1, order + 1):
-                counted = write_table(_counted(encoded, n, model.summary.n_shards), f"{folder}/grams{n}")
-                model = replace(model, summary=_with_next_order(model.summary, counted))
-                if n > 1:
-                    write_table(_context_sums(counted, model.grams(n - 1), model.summary), f"{folder}/contexts{n}")
-        Storage(spark).create(f"{folder}/summary.json", json.dumps(asdict(model.summary)).encode())
-        return model
+        blank = cls(spark, str(folder or scratch_path(spark)), Summary(math.ceil(n_bytes / block_bytes), block_bytes))
+        model, scores = blank._pass(docs, order, training)
+        Storage(spark).create(f"{model.folder}/summary.json", json.dumps(asdict(model.summary)).encode())
+        return model, scores
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, order: int = 2, folder: str | None = None, block_bytes: int | None = None
+    ) -> "KatzModel":
+        """The model that ``fit_and_score`` learns from all rows."""
+        return cls.fit_and_score(docs, F.lit(True), order, folder, block_bytes)[0]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         """The model that ``fit`` finished writing into a folder."""
         return cls(spark, str(folder), Summary(**json.loads(Storage(spark).read_small(f"{folder}/summary.json"))))
 
-    def _shards(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SHARDS).parquet(literal_path(f"{self.folder}/{name}"))
-
-    def _split(self, docs: DataFrame) -> DataFrame:
-        return split_into_blocks(spread(docs.select("doc_id", "text")), self.summary.n_shards, self.summary.block_bytes)
-
-    @property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary.stored(self._shards("vocabulary"), self.summary.n_shards)
-
     def grams(self, order: int) -> ShardedTable:
         """The ``count`` of each n-gram of word numbers."""
-        return ShardedTable(self._shards(f"grams{order}"), tuple(f"word{no}" for no in range(order)), ("count",))
+        shards = stored_shards(self.spark, self.folder, f"grams{order}")
+        return ShardedTable(shards, tuple(f"word{no}" for no in range(order)), ("count",))
 
     def contexts(self, order: int) -> ShardedTable:
         """The terms of the back-off weight of each context of the n-grams of an order."""
-        words = tuple(f"word{no}" for no in range(order - 1))
-        return ShardedTable(self._shards(f"contexts{order}"), words, ("total", "lost", "shadow"))
+        shards = stored_shards(self.spark, self.folder, f"contexts{order}")
+        return ShardedTable(shards, tuple(f"word{no}" for no in range(order - 1)), ("total", "lost", "shadow"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, the ``n_known`` of them, and two log10 probabilities of its text.
@@ -215,30 +274,50 @@ class KatzModel:
         Texts are scored whole, null as empty, and scores are always finite. Repeated rows and rows without
         an id are each scored, other columns are ignored, and an empty table gives an empty result.
         """
-        summary, tables = self.summary, [self.grams(1)]
-        for order in range(2, summary.order + 1):
-            tables += [self.grams(order), self.contexts(order)]
-
-        def questions(block: dict) -> Iterator[Dealt]:
-            return summary.questions(_grams(block, summary.order))
-
-        def add_up(block: dict, replies: list[np.ndarray]) -> pa.RecordBatch:
-            found = [values.take(dealt.slots, axis=1) for values, dealt in zip(replies, questions(block))]
-            counts, lengths = found[0][0], np.array(block["lengths"])
-            base = np.log10((counts + 1) / (summary.n_tokens + summary.n_words + 1))
-            return pa.record_batch(
-                {
-                    "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                    "n_tokens": lengths,
-                    "n_known": row_sums(np.sign(counts), lengths),
-                    "base_score": row_sums(base, lengths),
-                    "score": row_sums(summary.log10_probabilities(found), lengths),
-                }
-            )
-
-        def scores() -> DataFrame:
-            blocks = distil(self.spark, lambda: self.vocabulary.encode(self._split(docs)))
-            return with_replies(blocks, look_up(blocks.drop("doc_ids"), tables, questions), add_up, _SCORES)
-
-        with prompt_shuffle_cleanup(self.spark):
-            return distil(self.spark, scores)
+        return self._pass(docs, self.summary.order, None)[1]
+
+    def _pass(self, docs: DataFrame, order: int, training: Column | None) -> tuple["KatzModel", DataFrame]:
+        """Take rows through the three exchanges, which build the tables if some rows are for ``training``."""
+        model, n_shards, learns = self, self.summary.n_shards, training is not None
+        run, counted = (Exchange.build, training.eqNullSafe(True)) if learns else (Exchange.consult, F.lit(False))
+        rows = spread(docs.select(F.col("doc_id").cast("bigint"), counted.alias("training"), "text"))
+
+        # Each form of the blocks is freed as soon as the next one is stored.
+        scores_path = scratch_path(self.spark)
+        with prompt_shuffle_cleanup(self.spark), scratch_scope(self.spark):
+            counted_path = scratch_path(self.spark)
+            with scratch_scope(self.spark):
+                numbered_path = scratch_path(self.spark)
+                with scratch_scope(self.spark):
+                    blocks = split_into_blocks(rows, self.summary.block_bytes)
+                    blocks = run(numbering(n_shards), blocks, self.folder, numbered_path)
+                blocks = run(_counting(order, n_shards), blocks, self.folder, counted_path)
+            if learns:
+                model = replace(self, summary=self._with_discounts(order))
+            return model, run(_scoring(model.summary), blocks, self.folder, scores_path)
+
+    def _with_discounts(self, order: int) -> Summary:
+        """The summary of counted tables, from how many n-grams of each order have each small count."""
+        n_classes = MAX_DISCOUNTED + 3
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in each_row(batches):
+                *words, counts = unpacked([shard["packet"]])[0]
+                figures = np.append(np.bincount(np.minimum(counts, n_classes - 1), minlength=n_classes), counts.sum())
+                places = (len(words) - 1) * len(figures) + np.arange(len(figures))
+                yield pa.record_batch({"place": places, "n": figures})
+
+        shards = reduce(DataFrame.union, (self.grams(n).shards for n in range(1, order + 1)))
+        sums = np.zeros((order, n_classes + 1), np.int64)
+        for place, figure in shards.mapInArrow(tally, "place bigint, n bigint").groupBy("place").sum("n").collect():
+            sums.flat[place] = figure
+        (*n_with_count, n_tokens), masses = sums[0].tolist(), tuple(map(kept_masses, sums.tolist()))
+        singles, doubles = n_with_count[1:3]
+        return replace(
+            self.summary,
+            n_tokens=n_tokens,
+            n_words=sum(n_with_count),
+            n_unseen_words=max(singles * (singles - 1) // (2 * doubles + 2), 1),
+            lost_by_words=sum(n_with_count[count] * (count * UNIT - mass) for count, mass in enumerate(masses[0])),
+            masses=masses,
+        )

@@ -85,9 +85,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a Katz trigram model of the documents outside the held-out fold."""
     docs = read_corpus_table(spark, folder, "documents")
     held_out = in_fold(*LANGUAGE_HOLDOUT)
-    model = KatzModel.fit(docs.where(~held_out), order=3)
+    model, scores = KatzModel.fit_and_score(docs, ~held_out, order=3)
     train_tokens = F.lit(model.summary.n_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

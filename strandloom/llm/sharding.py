@@ -3,119 +3,155 @@
 A corpus has about as many distinct n-grams as tokens, and a Spark row for each would outweigh the text
 several times. So a block of documents sends each shard its distinct keys as one sorted, compressed packet.
 Keys go to shards by their hash and are counted within the block first, so no word or phrase is hot.
+The shard adds up what it is sent and replies with the totals, so one exchange both builds a table and reads it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import struct
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strandloom.llm.arrays import GOLDEN, bounds_of, mixed, stable_order
+from strandloom.execution import write_table
+from strandloom.functions.buffers import run_starts
+from strandloom.llm.arrays import bounds_of, reuse_memory
+from strandloom.sources.stores import read_folders
+from strandloom.storage import Storage
 
 SHARDS = "shard bigint, packet binary"
 
-_REQUESTS = "table_no bigint, shard bigint, block bigint, packet binary"
+_PACKETS = "table string, shard bigint, block bigint, packet binary"
+_REPLIES = "replies"
 
+# A packet opens with its numbers of fields and records, and whether its first field holds differences.
+_HEADER = "<qq?"
 
-def packed(records: np.ndarray, bounds: Sequence[int] | None = None) -> list[bytes]:
+
+def packed(records: Sequence[np.ndarray], bounds: Sequence[int] | None = None) -> list[bytes]:
     """Compress a matrix that has a row for each field, as one packet or as one between each two ``bounds``.
 
-    The first field is stored as differences. Bytes of equal significance are coded together, and those
-    that are 0 throughout are left out.
+    Bytes of equal significance are coded together, and those that are 0 throughout are left out. If the first field
+    rises within every packet, it is stored as differences.
     """
-    compressor, packets = zstandard.ZstdCompressor(level=1), []
-    for part in np.split(records, [] if bounds is None else bounds[1:-1], axis=1):
-        fields = np.array(part, "<i8", order="C")
-        fields[0, 1:] = np.diff(part[0])
-        used = np.bitwise_or.reduce(fields, axis=1).view(np.uint8) > 0
-        planes, stream = fields.view(np.uint8), compressor.compressobj()
-        chunks = [stream.compress(np.array(fields.shape, "<i8").tobytes() + used.tobytes())]
-        for plane in np.flatnonzero(used).tolist():
-            chunks.append(stream.compress(planes[plane // 8, plane % 8 :: 8].copy()))
-            chunks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    bounds = np.array([0, len(records[0])] if bounds is None else bounds)
+    fields, openings = [np.ascontiguousarray(field, "<i8") for field in records], bounds[bounds < bounds[-1]]
+    steps = np.diff(fields[0], prepend=0)
+    steps[openings] = fields[0][openings]
+    if rising := bool(steps.min(initial=0) >= 0):
+        fields[0] = steps
+    used = np.array([np.bitwise_or.reduce(field) for field in fields]).view(np.uint8) > 0
+    planes = [fields[plane // 8].view(np.uint8)[plane % 8 :: 8].copy() for plane in np.flatnonzero(used)]
+    # The gain is in the frequencies of the bytes, so little is spent on looking for repeats.
+    effort = zstandard.ZstdCompressionParameters.from_level(1, hash_log=8, min_match=7, window_log=17)
+    compressor, packets = zstandard.ZstdCompressor(compression_params=effort), []
+    for start, end in pairwise(bounds.tolist()):
+        stream = compressor.compressobj()
+        chunks = [struct.pack(_HEADER, len(fields), end - start, rising), used.tobytes()]
+        for plane in planes:
+            chunks += stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         packets.append(b"".join([*chunks, stream.flush()]))
     return packets
 
 
+def joined(packets: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices of some packets side by side, and their bounds. Fields that a packet lacks are 0."""
+    headers, decompressor = [struct.unpack_from(_HEADER, packet) for packet in packets], zstandard.ZstdDecompressor()
+    bounds = bounds_of([length for _, length, _ in headers])
+    records = np.zeros((max(headers)[0], bounds[-1]), "<i8")
+    digits = records.view(np.uint8).reshape(*records.shape, 8)
+    for packet, (n_fields, length, rising), start in zip(packets, headers, bounds.tolist()):
+        body = memoryview(packet)[struct.calcsize(_HEADER) :]
+        used, own = [plane for plane in range(8 * n_fields) if body[plane]], slice(start, start + length)
+        content = np.frombuffer(decompressor.decompress(body[8 * n_fields :], len(used) * length + 1), np.uint8)
+        for plane, values in zip(used, content.reshape(len(used), length)):
+            digits[plane // 8, own, plane % 8] = values
+        if rising:
+            np.cumsum(records[0, own], out=records[0, own])
+    return records, bounds
+
+
 def unpacked(packets: Iterable[bytes]) -> list[np.ndarray]:
     """The matrix in each packet."""
-    decompressor, matrices = zstandard.ZstdDecompressor(), []
-    for packet in packets:
-        content = np.frombuffer(decompressor.decompressobj().decompress(packet), np.uint8)
-        fields = np.zeros(content[:16].view("<i8"), "<i8")
-        start = 16 + 8 * len(fields)
-        used = np.flatnonzero(content[16:start]).tolist()
-        for plane, values in zip(used, content[start:].reshape(len(used), fields.shape[1])):
-            fields.view(np.uint8)[plane // 8, plane % 8 :: 8] = values
-        np.cumsum(fields[0], out=fields[0])
-        matrices.append(fields)
-    return matrices
-
-
-def _key_hashes(keys: np.ndarray) -> np.ndarray:
-    return reduce(lambda hashes, field: mixed(hashes + field.view(np.uint64) + GOLDEN), keys, np.uint64(0))
-
-
-class Dealt:
-    """The distinct ``keys`` of a matrix, ordered by shard and first field, and the ``slots`` of its columns in them."""
-
-    def __init__(self, keys: np.ndarray, n_shards: int):
-        numbered = pa.array(_key_hashes(keys)).dictionary_encode()
-        numbers = numbered.indices.to_numpy()
-        shards = (mixed(numbered.dictionary.to_numpy()) % np.uint64(n_shards)).view(np.int64)
-        examples = np.empty(len(shards), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        order = stable_order(keys[0][examples] & 0xFFFFFFFF)
-        order = order[stable_order(shards[order])]
-        ranks = np.empty(len(order), np.int32)
-        ranks[order] = np.arange(len(order))
-        self.keys, self.slots = keys.take(examples[order], axis=1), ranks[numbers]
-        self._shards, self._sizes = np.unique(shards, return_counts=True)
-
-    def with_sums(self, amounts: Iterable[np.ndarray | int]) -> np.ndarray:
-        """The keys, and under them each amount summed over the columns that had the key."""
-        records = [*self.keys]
-        for amount in amounts:
-            records.append(np.zeros(self.keys.shape[1], np.int64))
-            np.add.at(records[-1], self.slots, amount)
-        return np.stack(records)
-
-    def packets(self, records: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``SHARDS`` for records that are in the order of the keys."""
-        packets = packed(records, bounds_of(self._sizes)) if len(self._sizes) else []
-        return pa.record_batch({"shard": self._shards, "packet": pa.array(packets, pa.binary())})
-
-
-def partial_sums(keys: np.ndarray, amounts: Iterable[np.ndarray | int], n_shards: int) -> pa.RecordBatch:
-    """One block's contribution to ``sum_packets``."""
-    dealt = Dealt(keys, n_shards)
-    return dealt.packets(dealt.with_sums(amounts))
+    return [joined([packet])[0] for packet in packets]
+
+
+def _digits(fields: Sequence[np.ndarray], n_spare: int) -> list[np.ndarray]:
+    """The significant bits of some fields, the last field's first, in 64-bit words whose lowest bits stay free."""
+    digits, n_used = [np.zeros(len(fields[0]), np.uint64)], n_spare
+    for rest in (field.view(np.uint64) for field in reversed(fields)):
+        digits[-1] |= rest << np.uint64(n_used)
+        n_used, n_taken = n_used + int(rest.max(initial=0)).bit_length(), 64 - n_used
+        while n_used > 64:
+            rest = rest >> np.uint64(n_taken)
+            digits.append(rest << np.uint64(n_spare))
+            n_used, n_taken = n_used - 64 + n_spare, 64 - n_spare
+    return digits
+
+
+class Distinct:
+    """The distinct keys of some fields, in rising order: one of the ``examples`` of each, and every key's slot."""
+
+    def __init__(self, fields: Sequence[np.ndarray]):
+        # Sorting digits that carry their places is several times faster than an indirect sort.
+        places, n_spare = np.arange(len(fields[0]), dtype=np.uint64), len(fields[0]).bit_length()
+        digits, order = _digits(fields, n_spare), None
+        for digit in digits:
+            tagged = (digit if order is None else digit.take(order)) | places
+            tagged.sort()
+            moved = (tagged & np.uint64((1 << n_spare) - 1)).view(np.int64)
+            order = moved if order is None else order.take(moved)
+        tagged >>= np.uint64(n_spare)
+        opens = np.append(True, tagged[1:] != tagged[:-1])
+        for in_order in (digit.take(order) for digit in digits[:-1]):
+            opens[1:] |= in_order[1:] != in_order[:-1]
+        self.examples, slots = order.compress(opens), np.empty(len(order), np.int32)
+        slots[order] = np.cumsum(opens, dtype=np.int32)
+        self.slots = np.subtract(slots, 1, dtype=np.int64)
+
+
+def sums_by(slots: np.ndarray, amounts: np.ndarray, n_slots: int) -> np.ndarray:
+    """The exact sum of the amounts in each slot."""
+    sums = np.zeros(n_slots, np.int64)
+    np.add.at(sums, slots, amounts.astype(np.int64, copy=False))
+    return sums
+
+
+class Route:
+    """The ``order`` in which a block sends its distinct keys to the shards that their hashes name."""
+
+    def __init__(self, hashes: np.ndarray, n_shards: int):
+        shards = (hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+        self._shards = shards.astype(np.min_scalar_type(n_shards))
+        self.order = np.argsort(self._shards, kind="stable")
+
+    def packets(self, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Rows of ``SHARDS`` for fields that are in that order."""
+        shards = self._shards.take(self.order)
+        firsts = run_starts(shards)
+        packets = packed(fields, [*firsts, len(shards)])
+        return pa.record_batch({"shard": shards[firsts].astype(np.int64), "packet": packets})
+
+    def restored(self, answers: np.ndarray) -> np.ndarray:
+        """Answers that came in that order, in the order of the keys."""
+        places = np.empty(len(self.order), np.int64)
+        places[self.order] = np.arange(len(places))
+        return answers.take(places, axis=1)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of some batches, of which only one at a time becomes Python values."""
+    reuse_memory()
     return (batch[no : no + 1].to_pylist()[0] for batch in batches for no in range(len(batch)))
 
 
-def sum_packets(
-    packets: DataFrame, n_keys: int, finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, records: records
-) -> DataFrame:
-    """One packet for each shard, in which the fields after the first ``n_keys`` are summed by key."""
-
-    def add_up(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-        shard, records = key[0].as_py(), np.hstack(unpacked(parts["packet"].to_pylist()))
-        sums = Dealt(records[:n_keys], 1).with_sums(records[n_keys:])
-        return pa.table({"shard": [shard], "packet": packed(finish(shard, sums))})
-
-    return packets.groupBy("shard").applyInArrow(add_up, SHARDS)
-
-
 @dataclass(frozen=True)
 class ShardedTable:
     """``shards`` has one packet for each shard, with records of the named ``keys`` and ``values``."""
@@ -134,49 +170,85 @@ class ShardedTable:
         return self.shards.mapInArrow(unpack, ", ".join(f"{name} bigint" for name in names))
 
 
-def look_up(
-    blocks: DataFrame, tables: Sequence[ShardedTable], questions: Callable[[dict], Iterable[Dealt]]
-) -> DataFrame:
-    """Ask each table for the keys that ``questions`` gives for a row of ``blocks``, which has a unique ``block``.
+@dataclass(frozen=True)
+class Exchange:
+    """How blocks and the shards of some tables talk. ``tables`` gives each one's numbers of keys and of values.
 
-    The replies are for ``with_replies``. A key that a table lacks has 0 for every value.
+    ``ask`` gives a block's packets for each table: its keys, what it adds to their values, and any further fields.
+    ``finish`` turns a shard's sums into the values to be stored. ``reply`` makes the answers from the fields that
+    were sent with the keys, the keys' totals, and their slots in the shard. ``use`` gets a block and the answers of
+    each table, and gives rows of ``schema``.
     """
-    widths = [len(table.keys) + len(table.values) for table in tables]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            for table_no, dealt in enumerate(questions(row)):
-                shards, packets = dealt.packets(dealt.keys).columns
-                table_nos, senders = (np.full(len(shards), number) for number in (table_no, row["block"]))
-                yield pa.record_batch([table_nos, shards, senders, packets], ["table_no", "shard", "block", "packet"])
+    tables: Mapping[str, tuple[int, int]]
+    ask: Callable[[dict], Iterable[pa.RecordBatch]]
+    use: Callable[[dict, list[np.ndarray]], pa.RecordBatch]
+    schema: str | StructType
+    reply: Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]] = lambda sent, totals, slots: totals
+    finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, sums: sums
+
+    def _requests(self, blocks: DataFrame) -> GroupedData:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in each_row(batches):
+                for table, sent in zip(self.tables, self.ask(block)):
+                    names, senders = pa.repeat(table, len(sent)), np.full(len(sent), block["block"])
+                    yield sent.add_column(0, "table", names).add_column(2, "block", pa.array(senders))
+
+        return blocks.mapInArrow(ask, _PACKETS).groupBy("table", "shard")
 
-    def answer(key: tuple[pa.Scalar, ...], requests: pa.Table, stored: pa.Table) -> pa.Table:
+    def _answer(self, requests: pa.Table, stored: pa.Table | None) -> pa.Table:
+        """A shard's reply to each of its requests and, unless it is ``stored`` already, a row of its records."""
         if not len(requests):
             return requests
-        asked = unpacked(requests["packet"].to_pylist())
-        nothing = np.zeros((widths[key[0].as_py()], 1), np.int64)
-        records, n_keys = np.hstack([*unpacked(stored["packet"].to_pylist()), nothing]), len(asked[0])
-        places = pc.index_in(_key_hashes(np.hstack(asked)), pa.array(_key_hashes(records[:n_keys, :-1])))
-        values = records[n_keys:].take(places.fill_null(-1).to_numpy(), axis=1)
-        # A first field of zeros keeps the values, which are in no order, from being stored as differences.
-        replies = packed(np.pad(values, ((1, 0), (0, 0))), bounds_of([keys.shape[1] for keys in asked]))
-        return requests.set_column(3, "packet", pa.array(replies, pa.binary()))
-
-    numbered = (table.shards.withColumn("table_no", F.lit(no).cast("bigint")) for no, table in enumerate(tables))
-    requests = blocks.mapInArrow(ask, _REQUESTS).groupBy("table_no", "shard")
-    stored = reduce(lambda some, more: some.union(more), numbered).groupBy("table_no", "shard")
-    return requests.cogroup(stored).applyInArrow(answer, _REQUESTS)
-
-
-def with_replies(
-    blocks: DataFrame, replies: DataFrame, finish: Callable[[dict, list[np.ndarray]], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Call ``finish`` with each block and, for each table, the values of the keys that the block asked for."""
-
-    def conclude(block: pa.Table, own: pa.Table) -> pa.Table:
-        own = own.sort_by("shard")
-        table_nos = own["table_no"].to_numpy()
-        by_table = (own["packet"].filter(table_nos == no).to_pylist() for no in np.unique(table_nos))
-        return pa.table(finish(block.to_pylist()[0], [np.hstack(unpacked(packets))[1:] for packets in by_table]))
-
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+        reuse_memory()
+        requests, (n_keys, n_values) = requests.sort_by("block"), self.tables[requests["table"][0].as_py()]
+        records, bounds = joined([*requests["packet"].to_pylist(), *(stored["packet"].to_pylist() if stored else ())])
+        keys, bounds = Distinct(records[:n_keys]), bounds[: len(requests) + 1]
+        values = np.stack([sums_by(keys.slots, field, len(keys.examples)) for field in records[n_keys:][:n_values]])
+        if stored is None:
+            values = self.finish(requests["shard"][0].as_py(), values)
+        slots = keys.slots[: bounds[-1]]
+        answers = self.reply(records[n_keys:, : len(slots)], values.take(slots, axis=1), slots)
+        replies = requests.set_column(3, "packet", pa.array(packed(answers, bounds)))
+        if stored is not None:
+            return replies
+        filled = np.flatnonzero(values[0])
+        (shard,) = packed([*records[:n_keys].take(keys.examples[filled], axis=1), *values.take(filled, axis=1)])
+        own = replies[:1].set_column(2, "block", pa.nulls(1, pa.int64())).set_column(3, "packet", pa.array([shard]))
+        return pa.concat_tables([replies, own])
+
+    def _used(self, blocks: DataFrame, replies: DataFrame) -> DataFrame:
+        def use(block: pa.Table, own: pa.Table) -> pa.Table:
+            reuse_memory()
+            by_table = (own.filter(pc.field("table") == table).sort_by("shard") for table in self.tables)
+            answers = [joined(rows["packet"].to_pylist())[0] for rows in by_table]
+            return pa.table(self.use(block.to_pylist()[0], answers))
+
+        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(use, self.schema)
+
+    def build(self, blocks: DataFrame, folder: str, result_path: str) -> DataFrame:
+        """Sum what blocks send into new tables in a folder, and store what the blocks make of the replies."""
+        spark, storage = blocks.sparkSession, Storage(blocks.sparkSession)
+        answered = self._requests(blocks).applyInArrow(lambda requests: self._answer(requests, None), _PACKETS)
+        with storage.staging_folder(folder) as staging:
+            kinds = answered.withColumn("kind", F.expr(f"if(block IS NULL, `table`, '{_REPLIES}')"))
+            kinds.write.partitionBy("kind").parquet(f"{staging}/sent")
+            written = storage.children(f"{staging}/sent")
+            for table in self.tables if written else ():
+                storage.move(f"{staging}/sent/kind={table}", f"{folder}/{table}")
+            replies = read_folders(spark, [f"{staging}/sent/kind={_REPLIES}"] if written else [], _PACKETS)
+            return write_table(self._used(blocks, replies), result_path)
+
+    def consult(self, blocks: DataFrame, folder: str, result_path: str) -> DataFrame:
+        """``build`` for tables that are in the folder already, and blocks that add nothing to them."""
+        spark = blocks.sparkSession
+        shards = (stored_shards(spark, folder, table).withColumn("table", F.lit(table)) for table in self.tables)
+        everything = reduce(DataFrame.union, shards, read_folders(spark, [], f"{SHARDS}, table string"))
+        paired = self._requests(blocks).cogroup(everything.groupBy("table", "shard"))
+        replies = paired.applyInArrow(lambda requests, stored: self._answer(requests, stored), _PACKETS)
+        return write_table(self._used(blocks, replies), result_path)
+
+
+def stored_shards(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The shards of a table that an exchange has built. One that no block sent anything to has none."""
+    return read_folders(spark, list(filter(Storage(spark).exists, [f"{folder}/{table}"])), SHARDS)

@@ -4,42 +4,41 @@ A text's tokens are its words, with A-Z lower-cased, and then one end mark. Word
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandloom.execution import materialize
 from strandloom.llm.arrays import batch_slabs, bounds_of
-from strandloom.llm.sharding import (
-    SHARDS,
-    Dealt,
-    ShardedTable,
-    each_row,
-    look_up,
-    packed,
-    partial_sums,
-    sum_packets,
-    unpacked,
-    with_replies,
-)
+from strandloom.llm.sharding import Exchange, Route, packed, sums_by, unpacked
 from strandloom.llm.words import Words
 
 UNKNOWN, START = 0, 1
 
+# A block of whole documents. ``fields`` are packets: of its tokens, of the distinct words that these are places in,
+# and of whatever else is known of it.
+BLOCK = pa.schema(
+    dict.fromkeys(("doc_ids", "lengths"), pa.list_(pa.int64()))
+    | {"training": pa.list_(pa.bool_()), "fields": pa.list_(pa.binary()), "block": pa.int64()}
+)
+
 _END_HASH = 0
-_BLOCK = "doc_ids array<bigint>, lengths array<bigint>, tokens binary"
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """A packet of numbers that are in no order."""
-    return packed(np.stack([np.zeros_like(numbers), numbers]))[0]
+def with_fields(block: dict, fields: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([block | {"fields": fields}], BLOCK)
+
 
+def tokens_and_words(block: dict) -> list[np.ndarray]:
+    return [field[0] for field in unpacked(block["fields"][:2])]
 
-def unpack_numbers(packet: bytes) -> np.ndarray:
-    return unpacked([packet])[0][1]
+
+def counted_tokens(block: dict) -> np.ndarray:
+    """Whether each token of a block is to be learned from."""
+    return np.repeat(block["training"], block["lengths"])
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
@@ -53,11 +52,8 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[
         yield held
 
 
-def split_into_blocks(docs: DataFrame, n_shards: int, block_bytes: int) -> DataFrame:
-    """Stored blocks of whole documents: their ``doc_ids``, ``lengths``, distinct ``words`` and ``tokens``.
-
-    Tokens are places among the words, which are in the order in which a vocabulary answers for them.
-    """
+def split_into_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Stored blocks of rows of ``doc_id``, ``training`` and ``text``. Their words are hashes."""
 
     def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
@@ -66,58 +62,33 @@ def split_into_blocks(docs: DataFrame, n_shards: int, block_bytes: int) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slabs in _in_blocks(batches, block_bytes):
             hashes, lengths = map(np.concatenate, zip(*(token_hashes(slab["text"]) for slab in slabs)))
-            words = Dealt(hashes[None], n_shards)
-            doc_ids = pa.concat_arrays([slab["doc_id"] for slab in slabs])
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-                    "lengths": [lengths],
-                    "tokens": [pack_numbers(words.slots)],
-                    "words": [words.keys.astype("<i8").tobytes()],
-                }
-            )
-
-    blocks = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(split, f"{_BLOCK}, words binary")
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+            tokens, rows = pa.array(hashes).dictionary_encode(), pa.Table.from_batches(slabs)
+            doc_ids, training = (rows[name].to_pylist() for name in ("doc_id", "training"))
+            block = {"doc_ids": doc_ids, "training": training, "lengths": lengths}
+            yield with_fields(block, [packed(part.to_numpy()[None])[0] for part in (tokens.indices, tokens.dictionary)])
 
+    blocks = docs.mapInArrow(split, from_arrow_schema(BLOCK))
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-def _words(block: dict) -> np.ndarray:
-    return np.frombuffer(block["words"], "<i8")[None]
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The ``number`` of each ``word`` hash. Frequent words have small numbers, which keeps packets short."""
-
-    table: ShardedTable
-    n_shards: int
-
-    @classmethod
-    def stored(cls, shards: DataFrame, n_shards: int) -> "Vocabulary":
-        return cls(ShardedTable(shards, ("word",), ("number",)), n_shards)
-
-    def encode(self, blocks: DataFrame) -> DataFrame:
-        """Blocks from ``split_into_blocks`` with word numbers as their ``tokens``, and ``UNKNOWN`` for other words."""
-        n_shards = self.n_shards
-
-        def renumber(block: dict, replies: list[np.ndarray]) -> pa.RecordBatch:
-            lists = {name: pa.array([block[name]], pa.list_(pa.int64())) for name in ("doc_ids", "lengths")}
-            tokens = pack_numbers(replies[0][0][unpack_numbers(block["tokens"])])
-            return pa.record_batch(lists | {"tokens": [tokens], "block": [block["block"]]})
 
-        replies = look_up(blocks.select("block", "words"), [self.table], lambda block: [Dealt(_words(block), n_shards)])
-        return with_replies(blocks.drop("words"), replies, renumber, f"{_BLOCK}, block bigint")
+def numbering(n_shards: int) -> Exchange:
+    """The exchange that turns the words of fresh blocks into rising numbers, ``UNKNOWN`` if never learned from.
 
+    Frequent words get small numbers, which keeps packets short: each shard ranks its words, and the ranks interleave.
+    """
 
-def number_words(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """The shards of a vocabulary of the words in some blocks. Each ranks its own words, and the ranks interleave."""
+    def ask(block: dict) -> Iterator[pa.RecordBatch]:
+        tokens, hashes = tokens_and_words(block)
+        route, counts = Route(hashes, n_shards), sums_by(tokens, counted_tokens(block), len(hashes))
+        yield route.packets([hashes[route.order], counts[route.order]])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            yield partial_sums(_words(block), [np.bincount(unpack_numbers(block["tokens"]))], n_shards)
+    def number(shard: int, counts: np.ndarray) -> np.ndarray:
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        return np.where(counts > 0, START + 1 + shard + n_shards * ranks, UNKNOWN)
 
-    def number(shard: int, records: np.ndarray) -> np.ndarray:
-        words, counts = records
-        return np.stack([words[np.lexsort((words, -counts))], START + 1 + shard + n_shards * np.arange(len(words))])
+    def renumber(block: dict, answers: list[np.ndarray]) -> pa.RecordBatch:
+        tokens, hashes = tokens_and_words(block)
+        numbers, places = np.unique(np.append(Route(hashes, n_shards).restored(*answers), START), return_inverse=True)
+        return with_fields(block, packed([places.take(tokens)]) + packed([numbers]))
 
-    return sum_packets(blocks.select("tokens", "words").mapInArrow(count, SHARDS), 1, number)
+    return Exchange({"vocabulary": (1, 1)}, ask, renumber, from_arrow_schema(BLOCK), finish=number)

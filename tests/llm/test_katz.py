@@ -8,13 +8,14 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strandloom.llm.good_turing import UNIT, kept_masses
 from strandloom.llm.katz import KatzModel
 from strandloom.llm.queries import language_model_scores
 from strandloom.llm.sharding import packed, unpacked
 from strandloom.llm.vocabulary import UNKNOWN
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import frame, lowered, odd_documents, words
 
 START, END = ("start",), ("end",)
@@ -100,6 +101,13 @@ def test_a_corpus_is_scored_with_two_words_of_context(spark, tmp_path):
     assert scores[unseen[0][0]] > scores[unseen[1][0]] + 1
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_fitting_and_scoring_in_one_reading_agrees_with_the_dictionary_model(spark, order):
+    _, scores = KatzModel.fit_and_score(frame(spark, TRAINING), F.col("doc_id") % 3 > 0, order, block_bytes=9000)
+    expected = brute_force([row for row in TRAINING if row[0] and row[0] > 0 and row[0] % 3], TRAINING, order)
+    assert_same_rows(sorted(rows_of(scores), key=lambda row: row[3]), sorted(expected, key=lambda row: row[3]))
+
+
 def by_score(rows):
     return sorted(brute_force(TRAINING, rows, 3), key=lambda row: row[-1])
 

@@ -89,7 +89,7 @@ def index_transcripts(
 def fragment_classes(reads: DataFrame, index: TranscriptIndex) -> DataFrame:
     """For each sample and set of transcripts, its ``members``, how many fragments fit exactly those.
 
-    K-mers that no transcript holds are ignored. A fragment's k-mers shrink to its few colours before any shuffle.
+    K-mers that no transcript holds are ignored. A fragment's k-mers shrink to its few colours before they are gathered.
     """
     common = "aggregate(colours, colours[0], (common, members) -> array_intersect(common, members))"
     return (

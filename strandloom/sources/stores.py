@@ -252,6 +252,8 @@ def load_index(spark: SparkSession, folder: str) -> GraphIndex:
     """An index that ``save_index`` stored, with the settings it was built with."""
     _require_finished(spark, folder, "index")
     stored = json.loads(Storage(spark).read_small(f"{folder}/settings.json"))
+    if "n_tiles" not in stored:
+        raise MissingOutputError(f"the index in {folder} has an older layout; build it again")
     n_tiles, settings = stored.pop("n_tiles"), IndexSettings(**stored)
     layouts = {"haplotypes": schemas.HAPLOTYPE_TILES, "minimizers": schemas.MINIMIZERS, "postings": schemas.POSTINGS}
     if settings.share_walks:

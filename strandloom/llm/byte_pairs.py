@@ -24,7 +24,7 @@ from strandloom.errors import InputError
 from strandloom.execution import materialize, scratch_scope, spread, task_slots
 from strandloom.functions.buffers import list_array
 from strandloom.functions.columns import computed_once
-from strandloom.llm.arrays import batch_slabs, bounds_of
+from strandloom.llm.arrays import batch_slabs, bounds_of, reuse_memory
 from strandloom.llm.rank_files import character_classes, parse_ranks, split_words
 
 # These two bound the broadcast. They decide where a word is folded, never how.
@@ -79,12 +79,17 @@ def _merged(ranks: Column, word: Column) -> Column:
     return F.aggregate(every_cut, F.struct(every_cut.alias("cuts"), byte_pairs.alias("seams")), merge_once, pieces)
 
 
-def _merged_in_windows(ranks: Column, word: Column, width: Column) -> Column:
-    """``_merged`` in time linear in the word, or null if windows of this width do not settle it.
+def _ids(ranks: Column, pieces: Column) -> Column:
+    return F.transform(pieces, lambda piece: _rank(ranks, piece))
+
+
+def _ids_by_windows(ranks: Column, word: Column, width: Column) -> Column:
+    """The ids of ``_merged`` from a series of short folds, or null if windows of this width do not settle them.
 
     The first half of each window's pieces is kept, and the next window starts after them. Pieces are a word's
     encoding exactly if every two neighbours are that of their own bytes. Neighbours within one window are, so
     it is enough that each window opens with the piece that the one before ``expected`` there.
+    Spark copies a fold's arrays at every step, so the ids that are ``kept`` are one value, of decimal digits.
     """
 
     def state_of(kept: Column, n_bytes: Column, expected: Column) -> Column:
@@ -96,19 +101,20 @@ def _merged_in_windows(ranks: Column, word: Column, width: Column) -> Column:
         kept = F.slice(pieces, 1, n_kept)
         n_bytes = F.aggregate(kept, state.n_bytes, lambda total, piece: total + F.length(piece))
         continues = state.expected.isNull() | (pieces[0] == state.expected)
-        return F.when(continues, state_of(F.concat(state.kept, F.array(kept)), n_bytes, F.get(pieces, n_kept)))
+        digits = F.concat_ws(",", F.lit(""), _ids(ranks, kept).cast("array<string>")).cast("binary")
+        return F.when(continues, state_of(F.concat(state.kept, digits), n_bytes, F.get(pieces, n_kept)))
 
     def advance(state: Column, _: Column) -> Column:
         pieces = _let(F.substring(word, state.n_bytes + 1, width), lambda window: _merged(ranks, window))
         advanced = _let(pieces, lambda found: keep_half(state, found))
         return F.when(state.n_bytes < F.length(word), advanced).otherwise(state)
 
-    return F.aggregate(
-        F.sequence(F.lit(0), F.greatest(F.length(word) - width, F.lit(0))),
-        state_of(F.array().cast("array<array<binary>>"), F.lit(0), F.lit(None).cast("binary")),
-        advance,
-        lambda state: F.when(state.n_bytes == F.length(word), F.flatten(state.kept)),
-    )
+    def all_ids(state: Column) -> Column:
+        ids = F.regexp_extract_all(state.kept.cast("string"), F.lit("[0-9]+"), 0).cast("array<int>")
+        return F.when(state.n_bytes == F.length(word), ids)
+
+    nothing = state_of(F.lit(b""), F.lit(0), F.lit(None).cast("binary"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(word)), nothing, advance, all_ids)
 
 
 def _common_words(counts: DataFrame) -> DataFrame:
@@ -127,7 +133,8 @@ def _common_words(counts: DataFrame) -> DataFrame:
 
 def _parts(words: pa.Array, counts: np.ndarray, common: Mapping[str, pa.Array]) -> pa.ListArray:
     """Each text as a list of parts: the ``ids`` of a run of common words, or one rare ``word``."""
-    places = pc.index_in(words, common["word"])
+    distinct = words.dictionary_encode()
+    places = pc.index_in(distinct.dictionary, common["word"]).take(distinct.indices)
     ids, rare, bounds = common["ids"].take(places), np.asarray(places.is_null()), bounds_of(counts)
     cuts = np.append(rare, True) | np.append(True, rare)
     cuts[bounds] = True
@@ -170,13 +177,16 @@ class BytePairCodec:
         """The ids of one word, given as some bytes. A word that is a token is not taken apart."""
 
         def encoded(ranks: Column) -> Column:
-            pieces = F.aggregate(
+            by_windows = F.aggregate(
                 F.lit(WINDOWS),
-                F.lit(None).cast("array<binary>"),
-                lambda settled, width: F.coalesce(settled, _merged_in_windows(ranks, word, width)),
+                F.lit(None).cast("array<int>"),
+                lambda settled, width: F.coalesce(settled, _ids_by_windows(ranks, word, width)),
+            )
+            return (
+                F.when(_rank(ranks, word).isNotNull(), F.array(_rank(ranks, word)))
+                .when(F.length(word) <= WINDOWS[0], _ids(ranks, _merged(ranks, word)))
+                .otherwise(by_windows)
             )
-            whole_or_merged = F.when(_rank(ranks, word).isNotNull(), F.array(word)).otherwise(pieces)
-            return F.transform(whole_or_merged, lambda piece: _rank(ranks, piece))
 
         return F.when(F.length(word) > 0, _let(self._rank_map, encoded)).otherwise(F.array().cast("array<int>"))
 
@@ -191,6 +201,7 @@ class BytePairCodec:
         classes = character_classes()
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for slab in batch_slabs(batches, _SLAB_BYTES):
                 yield pa.record_batch(split_words(slab["text"], classes)[0].value_counts().flatten(), ["word", "n"])
 
@@ -200,6 +211,7 @@ class BytePairCodec:
         common = spark.sparkContext.broadcast({name: folded[name].combine_chunks() for name in folded.column_names})
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for slab in batch_slabs(batches, _SLAB_BYTES):
                 parts = _parts(*split_words(slab["text"], classes), common.value)
                 yield pa.record_batch({"doc_id": slab["doc_id"], "parts": parts})

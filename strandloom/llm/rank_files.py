@@ -40,7 +40,8 @@ def character_classes() -> np.ndarray:
 
 def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The class of the character that each byte of UTF-8 belongs to."""
-    kinds, wide = np.frombuffer(bytearray(data).translate(classes[:256].tobytes()), np.uint8), np.flatnonzero(data > 127)
+    kinds = np.frombuffer(bytearray(data).translate(classes[:256].tobytes()), np.uint8)
+    wide = np.flatnonzero(data > 127)
     characters = data[wide].tobytes().decode(errors="surrogateescape")
     points = np.frombuffer(characters.encode("utf-32-le", "surrogatepass"), "<u4")
     stray = (_SURROGATES.start <= points) & (points < _SURROGATES.stop)

@@ -27,9 +27,9 @@ def codec(spark):
 
 
 def assert_encodes_like_the_library(spark, codec, rows):
-    encode = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}).encode_ordinary
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
     result = codec.encode(frame(spark, rows)).withColumn("decoded", codec.decode("ids"))
-    assert_same_rows(result, [(no, encode(text or ""), (text or "").encode()) for no, text in rows])
+    assert_same_rows(result, [(no, library.encode_ordinary(text or ""), (text or "").encode()) for no, text in rows])
 
 
 @pytest.mark.parametrize("n_common", [0, 300])

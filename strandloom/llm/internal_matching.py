@@ -73,6 +73,6 @@ class TextIndex:
         return blocks[stops - starts > 1]
 
     def next_occurrences(self, blocks: np.ndarray, level: int, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-        """Where the ``2 ** level`` words of each block first stand from ``lo`` to before ``hi``, or ``NO_SUCCESSOR``."""
+        """Where each block of ``2 ** level`` words first starts from ``lo`` to before ``hi``, or ``NO_SUCCESSOR``."""
         found = self._wavelets.successors(*self._suffix_ranges(blocks, level), lo)
         return np.where(found < hi, found, NO_SUCCESSOR)

@@ -77,7 +77,7 @@ def test_fibonacci_words_and_periodic_blocks():
     shorter, longer = "a", "ab"
     while len(longer) < 3000:
         shorter, longer = longer, longer + shorter
-    padded = [list("a" * lead + ("b" + "a" * n) * 2 + "b" + "a" * (n - lead)) for n in (15, 40, 99) for lead in range(n)]
+    padded = [list(("a" * lead + "b" + "a" * (n - lead)) * 3) for n in (15, 40, 99) for lead in range(n)]
     assert_kernel_is_right([list(longer), [], list("a" * 23), list("a" * 24), list("a" * 24), *padded], queries.LOOPS)
 
 

@@ -1,15 +1,23 @@
 """The queries on the sample corpus."""
 
+import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 
 from strandloom.llm import queries, sql
+from strandloom.llm.corpus import tokenizer_file
+from strandloom.llm.rank_files import SPLIT_PATTERN, parse_ranks
 from tests.comparing import assert_same_rows
+from tests.llm.corpora import lowered, words
+from tests.llm.test_hard_negatives import by_sorting
+from tests.llm.test_periodic_runs import report_row
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +25,16 @@ def folder(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def texts(folder):
+    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+
+
+def library_encoder(name):
+    ranks = parse_ranks(tokenizer_file(name).read_bytes())
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def labels_of(folder, kind):
     return {row["doc_id"]: row[kind] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
 
@@ -44,3 +62,55 @@ def test_main_texts_are_the_declared_articles(spark, folder):
 
     expected = [(row["page_id"], article(row["html"])) for row in pq.read_table(f"{folder}/pages.parquet").to_pylist()]
     assert_same_rows(queries.main_texts(spark, folder).select("page_id", "text"), expected)
+
+
+def test_quality_verdicts_count_words_and_mostly_agree_with_the_labels(spark, folder, texts):
+    verdicts, labels = queries.quality_verdicts(spark, folder).collect(), labels_of(folder, "quality")
+    assert {row.doc_id: row.n_words for row in verdicts} == {no: len(words(text)) for no, text in texts.items()}
+    right = [row.kept == labels[row.doc_id] for row in verdicts if row.doc_id in labels and not row.base_failed]
+    assert sum(right) >= 0.9 * len(right) > 0
+
+
+def test_the_token_histogram_agrees_with_the_library(spark, folder, texts):
+    lengths = Counter(map(len, map(library_encoder(queries.RANK_FILE), texts.values())))
+    assert {row[0]: row[1] for row in queries.token_length_histogram(spark, folder).collect()} == lengths
+
+
+def test_the_source_mix_takes_half_as_much_again_and_no_document_thrice(spark, folder, texts):
+    mix = queries.source_mix(spark, folder).collect()
+    assert {row.doc_id: row.size for row in mix} == {no: len(words(text)) for no, text in texts.items()}
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in mix)
+    assert sum(row.taken for row in mix) == pytest.approx(1.5 * sum(row.size for row in mix), rel=0.05)
+
+
+def test_near_duplicates_use_four_words_and_join_equal_texts(spark, folder, texts):
+    groups, seen = queries.near_duplicates(spark, folder).collect(), {}
+    assert len(groups) == len(texts)
+    for row in groups:
+        tokens = tuple(words(lowered(texts[row.doc_id])))
+        assert row.n_shingles == len({tokens[at : at + 4] for at in range(max(len(tokens) - 3, 1))} - {()})
+        assert seen.setdefault(tokens or row.doc_id, row.component_id) == row.component_id
+
+
+def test_sampled_encodings_decode_to_their_texts(spark, folder, texts):
+    assert_same_rows(
+        queries.sampled_encodings(spark, folder).select("doc_id", "round_trip").distinct(), [(no, True) for no in texts]
+    )
+
+
+def test_periodic_runs_agree_with_trying_every_period(spark, folder, texts):
+    assert_same_rows(queries.periodic_runs(spark, folder), [report_row(no, words(text)) for no, text in texts.items()])
+
+
+def test_byte_pair_encodings_agree_with_the_library(spark, folder, texts):
+    encodings = map(library_encoder(queries.MULTILINGUAL_RANK_FILE), texts.values())
+    expected = [
+        (no, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)))
+        for (no, text), ids in zip(texts.items(), encodings)
+    ]
+    assert_same_rows(queries.byte_pair_encodings(spark, folder), expected)
+
+
+def test_hard_negatives_agree_with_sorting(spark, folder):
+    rows = [tuple(row.values()) for row in pq.read_table(f"{folder}/embeddings.parquet").to_pylist()]
+    assert_same_rows(queries.hard_negatives(spark, folder), by_sorting(rows, 100, queries.MINING))

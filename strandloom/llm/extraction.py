@@ -2,8 +2,9 @@
 
 Pages are read into blocks where they lie, so markup is never shuffled. The blocks of a host's pages then
 form one stream of tags and words, and a suffix array shows which of them lie in long runs that distinct
-pages share. Those blocks go and unique ones stay. Within a page's article, a block goes only if nearly all
-pages of the host have it, or nearly all with the same layout, since articles do quote and copy each other.
+pages share. Those blocks go and unique ones stay, and a declared article gives way to far more unique text
+beside it. Within a page's article, a block goes only if nearly all pages of the host have it, or nearly all
+with the same layout, since articles do quote and copy each other. Under a doubtful name, two pages are enough.
 Last, the markup removes what no repetition can show: comments, changing adverts, and the frame of a host's
 only page.
 
@@ -19,15 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandloom.execution import materialize, spread
+from strandloom.execution import measure, spread, task_slots
 from strandloom.functions.buffers import list_array
 from strandloom.llm.arrays import slab_rows
 from strandloom.llm.boilerplate import NO_LAYOUT, SHARE_KEY, Boilerplate, Share, host_wide_counts
-from strandloom.llm.html_blocks import UNMARKED, read_pages
+from strandloom.llm.html_blocks import ARTICLE, MAIN, UNMARKED, read_pages
 from strandloom.llm.words import text_hashes
 
 SHARE_PAGES = 256
 SHARE_BYTES = 16 << 20
+SHARES_PER_TASK = 4
+
+# What the markup declares as content is taken for a teaser if so many times its text is unique and lies outside it.
+TEASER_RATIO = 3
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCK_TYPES = {
@@ -36,12 +41,13 @@ _BLOCK_TYPES = {
     "zones": pa.int8(),
     "families": pa.int32(),
     "links": pa.bool_(),
+    "hinted": pa.bool_(),
 }
 _PARSED = (
     "page_id bigint, url string, host string, share bigint, texts array<string>, tags array<string>,"
-    " zones array<tinyint>, families array<int>, links array<boolean>, layout bigint"
+    " zones array<tinyint>, families array<int>, links array<boolean>, hinted array<boolean>, layout bigint"
 )
-_TEXTS = "page_id bigint, url string, text string, n_repeated bigint, n_marked bigint"
+_TEXTS = "page_id bigint, url string, text string"
 
 
 def host_of(url: Column | str) -> Column:
@@ -50,7 +56,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def _parsed(pages: DataFrame, rule: Boilerplate) -> DataFrame:
-    """The pages with blocks and a ``layout`` for their ``html``. No markup names an ``undeclared`` one's article."""
+    """The pages with blocks and a ``layout`` for their ``html``. Any repeat can matter to an ``undeclared`` one."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in (batch[rows] for batch in batches for rows in slab_rows(batch["html"])):
@@ -65,59 +71,62 @@ def _parsed(pages: DataFrame, rule: Boilerplate) -> DataFrame:
             yield parsed.append_column("layout", pa.array(np.where(list(map(bool, skeletons)), layouts, NO_LAYOUT)))
 
     blocks = pages.select("page_id", "url", *SHARE_KEY, "html").mapInArrow(parse, _PARSED)
-    return blocks.withColumn("undeclared", F.array_max("zones").eqNullSafe(UNMARKED))
+    one_zone = f"array_intersect(zones, array({UNMARKED}, {MAIN}, {ARTICLE})) IN (array({MAIN}), array({ARTICLE}))"
+    return blocks.withColumn("undeclared", F.expr(f"array_contains(hinted, true) OR NOT {one_zone}"))
 
 
-def _article(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> set[int]:
-    """The blocks that the markup declares as a page's article, or else the family with the most unique text."""
-    zone = max([UNMARKED, *page["zones"]])
-    inside = [no for no, own in enumerate(page["zones"]) if own == zone]
-    if zone == UNMARKED:
-        prose, weights = [no for no in inside if not page["links"][no]], Counter()
-        for no in [no for no in prose if not repeated[no]] or [no for no in prose if not template[no]] or prose:
-            weights[page["families"][no]] += len(page["texts"][no])
-        best = max(weights, key=weights.get, default=None)
-        inside = [no for no in prose if page["families"][no] == best]
-    return {no for no in inside if not template[no]} or set(inside)
+def _main_text(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> str:
+    """What is left of the zone, or of the unmarked blocks around the family, that has a page's own text."""
+    texts, families, hinted = page["texts"], page["families"], page["hinted"]
+    zones = {zone: [no for no, own in enumerate(page["zones"]) if own == zone] for zone in (UNMARKED, MAIN, ARTICLE)}
 
+    def size(blocks: list[int], left_out: Sequence[bool]) -> int:
+        return sum(len(texts[no]) for no in blocks if not left_out[no])
 
-def _extracted(page: dict, repeated: Sequence[bool], template: Sequence[bool]) -> dict:
-    """A page's main text, and how many blocks went for being repeated and then for their markup."""
-    article, zones, undeclared = _article(page, repeated, template), page["zones"], page["undeclared"]
-    uncovered = [no for no in range(len(zones)) if no in article or not repeated[no]]
-    kept = [no for no in uncovered if no in article or undeclared and zones[no] == UNMARKED and not page["links"][no]]
-    text = "\n\n".join(page["texts"][no] for no in kept)
-    return {"text": text, "n_repeated": len(zones) - len(uncovered), "n_marked": len(uncovered) - len(kept)}
+    prose, weights = [no for no in zones[UNMARKED] if not page["links"][no]], Counter()
+    for no in [no for no in prose if not repeated[no]] or [no for no in prose if not template[no]] or prose:
+        weights[families[no]] += len(texts[no])
+    best = max(weights, key=weights.get, default=None)
+    article = [no for no in prose if families[no] == best]
+    beside = [no for no in prose if not repeated[no] and hinted[no] <= hinted[article[0]]]
+    for declared in (zones[MAIN], zones[ARTICLE]):
+        unlinked = [no for no in article if not page["links"][no]]
+        if declared and size(unlinked, repeated) <= TEASER_RATIO * size(declared, template):
+            article, beside = declared, []
+    doubted = not all(hinted[no] for no in article)
+    own = [no for no in article if not (template[no] or doubted and hinted[no] and repeated[no])] or article
+    return "\n\n".join(texts[no] for no in sorted({*own, *beside}))
 
 
 def _main_texts(pages: pa.Table, news: pa.Table | None, rule: Boilerplate) -> pa.Table:
-    """What is ``_extracted`` from each page of a share."""
-    blocks = pages.select(["texts", "zones", "families", "links", "undeclared"]).to_pylist()
-    texts = [_extracted(page, *verdicts) for page, verdicts in zip(blocks, Share(pages, rule).verdicts(news))]
-    return pa.Table.from_pylist(texts).add_column(0, "url", pages["url"]).add_column(0, "page_id", pages["page_id"])
+    """The ``_main_text`` of each page of a share."""
+    blocks = pages.select(["texts", "zones", "families", "links", "hinted"]).to_pylist()
+    texts = [_main_text(page, *verdicts) for page, verdicts in zip(blocks, Share(pages, rule).verdicts(news))]
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, the main ``text`` and its ``n_chars``.
 
-    ``n_repeated`` counts the blocks that went as repeats, and ``n_marked`` the others that went for their markup.
-    On a large host, a block that both would remove may count as either; nothing else depends on the shares.
-
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an
     empty line. Pages are read whole, however long. Null or empty html gives an empty text, and pages without
     a host count as one host. Repeated rows and copies of a page are each extracted and do not make their
-    text boilerplate. Other columns are ignored, and an empty table gives an empty result.
+    text boilerplate. Of two families with equally much unique text, the one that comes first is the article. Other
+    columns are ignored, and an empty table gives an empty result. Nothing depends on how hosts are dealt into shares.
     """
     hosted = pages.select(F.col("page_id").cast("bigint"), "url", host_of("url").alias("host"), "html")
     n_shares = F.ceil(F.greatest(F.count("*") / SHARE_PAGES, F.sum(F.octet_length("html")) / SHARE_BYTES))
-    large_hosts = materialize(hosted.groupBy("host").agg(n_shares.alias("n_shares")).where("n_shares > 1"))
+    large_hosts, all_shares = measure(
+        hosted.groupBy("host").agg(n_shares.alias("n_shares")).where("n_shares > 1"), "sum(n_shares)"
+    )
     hosted = spread(hosted)
     small = hosted.join(large_hosts, "host", "left_anti").withColumn("share", F.lit(0).cast("bigint"))
     texts = _parsed(small, rule).groupBy("host").applyInArrow(lambda host: _main_texts(host, None, rule), _TEXTS)
-    if not large_hosts.isEmpty():
+    if all_shares:
+        n_tasks = max(all_shares // SHARES_PER_TASK, task_slots(pages.sparkSession))
         share = F.pmod(F.xxhash64("page_id", "url", "html"), "n_shares")
         large = hosted.join(large_hosts, "host").withColumn("share", share)
-        shares = _parsed(large, rule).repartition(*SHARE_KEY).groupBy(SHARE_KEY)
+        shares = _parsed(large, rule).repartition(n_tasks, *SHARE_KEY).groupBy(SHARE_KEY)
         informed = shares.cogroup(host_wide_counts(shares, rule).groupBy(SHARE_KEY))
         texts = texts.union(informed.applyInArrow(lambda own, news: _main_texts(own, news, rule), _TEXTS))
-    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_repeated", "n_marked")
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

@@ -32,6 +32,12 @@ _FURNITURE_WORDS = _names(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget"""
 )
 
+# Words for a box and its position. With any other word, as in "comments-open", a furniture word is only a hint.
+_BOX_WORDS = _names(
+    """area bar block body bottom box buttons container inner item left links list main outer page posts primary right
+    section site slot top unit wrap wrapper"""
+)
+
 # Class names such as "has-sidebar" or "tag-social" describe an element's surroundings or subject, not the element.
 _DESCRIPTIVE_WORDS = _names("category has no tag with without")
 
@@ -50,13 +56,17 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """``tags`` are those since the text before it. Like elements under one parent have the same ``family`` number."""
+    """``tags`` are those since the text before it. Like elements under one parent have the same ``family`` number.
+
+    A block is ``hinted`` at if a name around it, within its zone, suggests furniture without proving it.
+    """
 
     text: str
     tags: str
     zone: int
     family: int
     mostly_links: bool
+    hinted: bool
 
 
 class Page(NamedTuple):
@@ -76,13 +86,16 @@ class _Tag(NamedTuple):
     zone: int
     furniture: bool
     is_header: bool
+    by_name_only: bool
+    hinted: bool
 
 
 def _read_tag(name: str, attributes: str) -> _Tag:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    parts = (set(re.split(r"[^a-z]+", label)) for label in labels)
-    marks = {word for words in parts if not words & _DESCRIPTIVE_WORDS for word in words & _FURNITURE_WORDS}
+    parts = (set(re.findall("[a-z]+", label)) for label in labels)
+    telling = [words for words in parts if words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS]
+    marks = {word for words in telling if words <= _FURNITURE_WORDS | _BOX_WORDS for word in words & _FURNITURE_WORDS}
     marks |= {name} & _FURNITURE_TAGS
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     zone = MAIN if "main" in (name, values.get("role")) else UNMARKED
@@ -92,7 +105,8 @@ def _read_tag(name: str, attributes: str) -> _Tag:
     classes = values.get("class", "").split()
     # Classes such as "post-17" or "tag-sport" would give each page a skeleton of its own.
     kind = ".".join([name, *sorted(label for label in classes if not _PAGE_LABEL.search(label))])
-    return _Tag(name, ".".join([f"<{name}", *classes]), kind, zone, furniture, marks == {"header"})
+    token, by_name_only = ".".join([f"<{name}", *classes]), not (hidden or name in _FURNITURE_TAGS)
+    return _Tag(name, token, kind, zone, furniture, marks == {"header"}, by_name_only, bool(telling) and not marks)
 
 
 @dataclass
@@ -106,6 +120,7 @@ class _Element:
     outer_furniture: "_Element | None"
     block: "_Element | None"
     family: tuple[int, str]
+    hinted: bool = False
 
 
 class _Reader:
@@ -158,6 +173,7 @@ class _Reader:
         self._n_elements += 1
         zone, around = max(parent.zone, tag.zone), parent.furniture
         element = _Element(tag, self._n_elements, zone, around, around, parent.block, (parent.number, tag.token))
+        element.hinted = not tag.zone and tag.name != "body" and (parent.hinted or tag.hinted)
         if tag.furniture:
             element.furniture = element
         elif tag.name in _HEADINGS and around and around.tag.is_header and around.zone:
@@ -199,12 +215,25 @@ class _Reader:
     def _zone(self, element: _Element) -> int:
         return FURNITURE if element.furniture and element.furniture.number not in self._wrappers else element.zone
 
+    def _spare_the_only_text(self) -> None:
+        """If nothing else is left of a page, no class name or id may take away what the markup declares as content."""
+        if any(self._zone(box) != FURNITURE for _, _, box, _ in self._found):
+            return
+        for _, _, box, mostly_links in sorted(self._found, key=lambda found: -len(found[0])):
+            around = [box.furniture]
+            while around[-1].tag.by_name_only and around[-1].outer_furniture:
+                around.append(around[-1].outer_furniture)
+            if around[-1].tag.by_name_only and box.zone and not mostly_links:
+                self._wrappers.update(furniture.number for furniture in around)
+                return
+
     def blocks(self) -> list[Block]:
         self._end_block()
+        self._spare_the_only_text()
         families: dict[tuple[int, str], int] = {}
         return [
-            Block(text, tags, self._zone(element), families.setdefault(element.family, len(families)), mostly_links)
-            for text, tags, element, mostly_links in self._found
+            Block(text, tags, self._zone(box), families.setdefault(box.family, len(families)), mostly_links, box.hinted)
+            for text, tags, box, mostly_links in self._found
         ]
 
     def skeleton(self) -> str:

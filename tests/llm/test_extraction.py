@@ -1,6 +1,7 @@
 """Main text of made-up pages, with and without help from their markup."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,7 +54,7 @@ def test_blocks_are_read_from_any_markup(html, texts):
 
 
 def expect_texts(spark, pages):
-    extracted = extract_main_text(frame(spark, [page[:3] for page in pages], PAGES)).drop("n_repeated", "n_marked")
+    extracted = extract_main_text(frame(spark, [page[:3] for page in pages], PAGES))
     assert_same_rows(extracted, [(page_id, url, text, len(text)) for page_id, url, _, text in pages])
 
 
@@ -131,8 +132,53 @@ def test_repetition_removes_the_frame_and_markup_what_is_unique_in_it(spark):
     layout = "<article><p>{}</p></article><div id=comments>{}</div><footer>{}</footer>"
     pages = frame(spark, [(no, "a.example", layout.format(*own, footer)) for no, own in enumerate(texts)], PAGES)
     trusting, doubting = (extract_main_text(pages, Boilerplate(trust_markup=trust)) for trust in (True, False))
-    assert_same_rows(trusting.select("text", "n_repeated", "n_marked"), [(text, 1, 1) for text, _ in texts])
-    assert_same_rows(doubting.select("text", "n_repeated", "n_marked"), [("\n\n".join(own), 1, 0) for own in texts])
+    assert_same_rows(trusting.select("text"), [(text,) for text, _ in texts])
+    assert_same_rows(doubting.select("text"), [("\n\n".join(own),) for own in texts])
+
+
+def test_no_class_name_or_teaser_takes_a_pages_own_text_away(spark):
+    rng = random.Random(6)
+    advert = prose(rng, 12)
+    layouts = [
+        '<article class="post comments-open"><p>{0}<p>{1}</article>',
+        '<div class="content-sidebar-wrap"><article><p>{0}<p>{1}</article><div class="sidebar">{2}</div></div>',
+        '<div class="sidebar"><article><p>{0}<p>{1}</article></div><footer>{2}</footer>',
+        '<article><p>{0}<section id="related-work"><p>{1}</section><ol class="comment-list"><li>{2}</ol></article>',
+        "<main><p>{0}<p>{1}<article><p>{2}</article></main>",
+        '<div class="content-sidebar-wrap"><p>{0}<p>{1}</div>',
+    ]
+    pages = []
+    for no in range(30 * len(layouts)):
+        texts = prose(rng, 40), prose(rng, 40), prose(rng, 10)
+        html = layouts[no % len(layouts)].format(*texts)
+        if no in (60, 66):
+            html = html.replace("</article>", f'<div class="acme-promo">{advert}</div></article>')
+        pages.append((no, f"{min(no, 2 * len(layouts))}.example", html, "\n\n".join(texts[:2])))
+    expect_texts(spark, pages)
+
+
+def test_repetition_alone_agrees_with_counting_runs_in_dictionaries(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "SHARE_PAGES", 7)
+    rng = random.Random(7)
+    stock = [prose(rng, rng.randint(6, 14)) for _ in range(30)]
+
+    def box():
+        return " ".join([rng.choice(stock), prose(rng, rng.choice([0, 0, 1, 4]))]).strip()
+
+    pages = [[("p", prose(rng, 90)), *(("div", box()) for _ in range(rng.randint(0, 3)))] for _ in range(30)]
+    streams = [
+        [(no, token) for no, (tag, text) in enumerate(page) for token in (f"<{tag}", *text.split(), f"</{tag}")][:-1]
+        for page in pages
+    ]
+    runs = [[tuple(token for _, token in stream[at : at + 8]) for at in range(len(stream) - 7)] for stream in streams]
+    n_pages, cases = Counter(run for own in runs for run in set(own)), []
+    for page_id, (page, stream, own) in enumerate(zip(pages, streams, runs)):
+        shared = {at + step for at, run in enumerate(own) if n_pages[run] > 1 for step in range(8)}
+        covered = Counter(stream[at][0] for at in shared if not stream[at][1].startswith("<"))
+        kept = [text for no, (_, text) in enumerate(page) if covered[no] < 0.8 * len(text.split())]
+        cases.append((page_id, "a.example", "".join(f"<{tag}>{text}</{tag}>" for tag, text in page), "\n\n".join(kept)))
+    assert 5 < sum(text.count("\n\n") for *_, text in cases) < sum(len(page) - 1 for page in pages) - 5
+    expect_texts(spark, cases)
 
 
 def test_copies_and_odd_rows_keep_their_text(spark):

@@ -262,8 +262,12 @@ def check_align_reads_to_gaf(data, rows):
     shares = mapping_accuracy(data, [(*row[:3], 0, row[-1]) for row in rows])
     assert shares.get("confident", 1) >= 0.85 and shares.get("doubtful", 1) >= 0.85, shares
 
-    # Full tables are slow, so only the reads that lost more than a substitution's worth are held against them.
-    doubtful = [row for row in rows if (row[-2] or 0) < len(reads[row[:3]] or "") + 5][:150]
+    # Full tables are slow, so only the reads that lost more than a substitution's worth are held against them,
+    # and none of the long ones in tandem repeats, which would need thousands of tables each.
+    def is_doubtful(seq, score):
+        return score < len(seq) + 5 and (len(seq) <= 150 or 2 * len({kmer for _, kmer, _ in kmers(seq, K)}) > len(seq))
+
+    doubtful = [row for row in rows if is_doubtful(reads[row[:3]] or "", row[-2] or 0)][:150]
     goals = best_scores(data.spelled.values(), (reads[row[:3]] or "" for row in doubtful))
     reached = [(row[-2] or 0) >= 0.98 * goal for row, goal in zip(doubtful, goals) if goal]
     assert sum(reached) >= 0.95 * len(reached)

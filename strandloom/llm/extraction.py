@@ -29,7 +29,7 @@ from strandloom.llm.words import text_hashes
 
 SHARE_PAGES = 256
 SHARE_BYTES = 16 << 20
-SHARES_PER_TASK = 4
+SHARES_PER_TASK = 8
 
 # What the markup declares as content is taken for a teaser if so many times its text is unique and lies outside it.
 TEASER_RATIO = 3

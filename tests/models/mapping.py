@@ -265,7 +265,8 @@ def check_align_reads_to_gaf(data, rows):
     # Full tables are slow, so only the reads that lost more than a substitution's worth are held against them,
     # and none of the long ones in tandem repeats, which would need thousands of tables each.
     def is_doubtful(seq, score):
-        return score < len(seq) + 5 and (len(seq) <= 150 or 2 * len({kmer for _, kmer, _ in kmers(seq, K)}) > len(seq))
+        most_copies = max(Counter(kmer for _, kmer, _ in kmers(seq, K)).values(), default=0)
+        return score < len(seq) + 5 and (len(seq) <= 150 or most_copies < 40)
 
     doubtful = [row for row in rows if is_doubtful(reads[row[:3]] or "", row[-2] or 0)][:150]
     goals = best_scores(data.spelled.values(), (reads[row[:3]] or "" for row in doubtful))

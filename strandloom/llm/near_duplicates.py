@@ -7,6 +7,8 @@
    groups of near copies.
 3. Where a leader's followers still lie in several groups, they are settled exactly, in tiles of bounded size
    and once for all of the leader's buckets. Nothing is capped.
+4. A crowd of followers, such as the pages of one template, would need too many tiles. It is first broken up
+   by an exact prefix filter, after which only documents that share one of their rarest shingles meet.
 """
 
 from collections.abc import Iterator
@@ -14,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
-from strandloom.execution import distil, materialize, prompt_shuffle_cleanup, spread
+from strandloom.execution import distil, materialize, measure, prompt_shuffle_cleanup, spread
 from strandloom.functions.buffers import list_array, run_starts
+from strandloom.functions.columns import columns
 from strandloom.llm import setsketch
 from strandloom.llm.arrays import batch_slabs, row_numbers
 from strandloom.llm.bloom import split_by_mention
@@ -34,6 +37,9 @@ LIKELIHOOD_MARGIN = 16.0
 BLOCK_SHINGLES = 1 << 18
 BLOCK_SETS = 1 << 10
 
+# Ranking a text's shingles shuffles about as much as copying it to this many tiles. The links are the same either way.
+CROWD_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -157,30 +163,94 @@ def _able_to_link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     return sizes.join(counts, "doc_id", "left").where(f"n_texts > 1 OR {few_enough}").select("doc_id", "n_shingles")
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Copy each follower into the tiles ``(low, high)`` in which its ``block`` meets another of the same leader.
+def _prefixes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each set's rarest shingles: one more than it can have to itself and still link (Xiao et al. 2008).
 
-    A leader's largest group fills blocks of its own, numbered after the others, which never meet each other.
+    The rarest shingle that two linked sets share is in both prefixes. The smaller set of the two can spare
+    fewer shingles, and ``may_be_smaller`` marks the shorter prefix in which it must have that one.
     """
-    load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    layouts = materialize(
+
+    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in batch_slabs(batches):
+            sets = ShingleSets.of(slab["text"], likeness.width)
+            hashes = list_array(sets.sizes, pa.array(sets.hashes.view(np.int64)))
+            yield slab.select(["doc_id", "group"]).append_column("hashes", hashes)
+
+    held = candidates.mapInArrow(hash_sets, "doc_id bigint, group bigint, hashes array<bigint>").selectExpr(
+        "*", "bigint(size(hashes)) AS n_shingles", "xxhash64(hashes) AS set_key"
+    )
+    held = held.withColumn("shingle", F.explode("hashes")).drop("hashes")
+    counts = materialize(held.groupBy("shingle").count().where("count > 1"))
+    rarest_first = Window.partitionBy("doc_id", "set_key").orderBy(F.asc_nulls_first("count"), "shingle")
+    spare = f"{100 - likeness.percent} * n_shingles"
+    return (
+        held.join(counts, "shingle", "left")
+        .withColumn("n_rarer", F.dense_rank().over(rarest_first).cast("bigint") - 1)
+        .where(f"count IS NOT NULL AND 100 * n_rarer <= {spare}")
+        .withColumn("may_be_smaller", F.expr(f"{100 + likeness.percent} * n_rarer <= {spare}"))
+        .select("shingle", "doc_id", "group", "n_shingles", "may_be_smaller")
+    )
+
+
+def _prefix_followers(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Give the candidates new leaders: for each shingle of a prefix, the least id with it in the shorter prefix."""
+    prefixes = materialize(_prefixes(candidates, likeness))
+    leaders = (
+        prefixes.groupBy("shingle")
+        .agg(F.expr("min(if(may_be_smaller, doc_id, NULL)) AS leader"), F.expr("min(group) < max(group) AS mixed"))
+        .where("leader IS NOT NULL AND mixed")
+    )
+    return (
+        prefixes.join(materialize(leaders), "shingle")
+        .groupBy("leader", "doc_id", "group")
+        .agg(F.max("n_shingles").alias("n_shingles"), F.bool_or("may_be_smaller").alias("may_be_smaller"))
+    )
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each leader's ``largest`` group, and how many blocks its followers fill.
+
+    That group fills the *inner* blocks. Of the others, those that may be the smaller set of a link fill
+    the *outer* blocks, and the rest the *passive* ones.
+    """
+    load = f"greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_SETS})"
+    return (
         members.groupBy("leader", "group")
-        .agg(F.sum(load).alias("load"))
+        .agg(F.expr(f"sum({load}) AS load"), F.expr(f"sum(if(may_be_smaller, 0, {load})) AS passive"))
         .groupBy("leader")
-        .agg(
-            F.max_by("group", "load").alias("largest"),
-            F.ceil(F.max("load")).alias("n_inner"),
-            F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
+        .agg(*columns("max(struct(load, group, passive)) AS top", "sum(load) AS load", "sum(passive) AS passive"))
+        .selectExpr(
+            "leader",
+            "top.group AS largest",
+            f"ceil(top.load / {BLOCK_SHINGLES}) AS n_inner",
+            f"ceil((load - top.load - passive + top.passive) / {BLOCK_SHINGLES}) AS n_outer",
+            f"ceil((passive - top.passive) / {BLOCK_SHINGLES}) AS n_passive",
         )
     )
+
+
+def _tiled(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Copy each follower into the tiles ``(low, high)`` in which its ``block`` meets another of the same leader.
+
+    Two inner blocks never meet, nor do two passive ones. The members of crowds follow the leaders of their prefixes.
+    """
+    members = members.withColumn("may_be_smaller", F.lit(True))
+    crowded = f"n_outer > {CROWD_BLOCKS}"
+    layouts, n_crowds = measure(_layouts(members), f"count_if({crowded})")
+    if n_crowds:
+        crowds = layouts.where(crowded)
+        in_crowds = materialize(candidates.join(members.join(crowds, "leader", "left_semi"), "doc_id", "left_semi"))
+        others = members.join(crowds, "leader", "left_anti")
+        members = materialize(others.unionByName(_prefix_followers(spread(in_crowds), likeness)))
+        layouts = materialize(_layouts(members))
+    block = """CASE WHEN group = largest THEN pmod(hash(doc_id), n_inner)
+                    WHEN may_be_smaller THEN n_inner + pmod(hash(doc_id), n_outer)
+                    ELSE n_inner + n_outer + pmod(hash(doc_id), n_passive) END"""
+    first = "if(group = largest, n_inner, 0)"
+    last = "n_inner + n_outer + if(group = largest OR may_be_smaller, n_passive, 0) - 1"
     return (
         members.join(layouts, "leader")
-        .selectExpr(
-            "leader",
-            "doc_id",
-            "if(group = largest, n_outer + pmod(hash(doc_id), n_inner), pmod(hash(doc_id), n_outer)) AS block",
-            "explode(sequence(0, n_outer + if(group = largest, 0, n_inner) - 1)) AS other",
-        )
+        .selectExpr("leader", "doc_id", f"{block} AS block", f"explode(sequence({first}, {last})) AS other")
         .selectExpr("leader", "least(block, other) AS low", "greatest(block, other) AS high", "block", "doc_id")
     )
 
@@ -191,8 +261,8 @@ def _links_within_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         low, high = (tile.filter(tile["block"].to_numpy() == block.as_py()) for block in key[1:])
         a, b = (ShingleSets.of(side["text"].combine_chunks(), likeness.width) for side in (low, high))
-        rows, columns = np.nonzero(likeness.holds(a.overlaps(b), a.sizes[:, None], b.sizes))
-        roots = local_components(low["group"].to_numpy()[rows], high["group"].to_numpy()[columns])
+        in_low, in_high = np.nonzero(likeness.holds(a.overlaps(b), a.sizes[:, None], b.sizes))
+        roots = local_components(low["group"].to_numpy()[in_low], high["group"].to_numpy()[in_high])
         return pa.table(roots).rename_columns(["u", "v"])
 
     return tiles.groupBy("leader", "low", "high").applyInArrow(compare, "u bigint, v bigint").where("u != v")
@@ -205,7 +275,8 @@ def _links_among_followers(members: DataFrame, sets: DataFrame, texts: DataFrame
     candidates = materialize(texts.join(materialize(sized), "doc_id"))
     able = materialize(_able_to_link(candidates, likeness))
     contested = _of_mixed_leaders(unsettled.join(able, "doc_id"))
-    return _links_within_tiles(_tiled(contested).join(candidates, "doc_id"), likeness).distinct()
+    tiles = _tiled(contested, candidates, likeness)
+    return _links_within_tiles(tiles.join(candidates, "doc_id"), likeness).distinct()
 
 
 def _linked_groups(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:

@@ -74,8 +74,42 @@ def hard_texts():
     ]
 
 
-def test_groups_agree_with_the_comparison_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_blocks", [0, 2, near_duplicates.CROWD_BLOCKS])
+def test_groups_agree_with_the_comparison_of_all_pairs(spark, monkeypatch, crowd_blocks):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    monkeypatch.setattr(near_duplicates, "CROWD_BLOCKS", crowd_blocks)
     texts = hard_texts()
     rows = [*zip(random.Random(6).sample(range(900), len(texts)), texts), *odd_documents()]
     assert_same_rows(near_duplicate_groups(frame(spark, rows), Likeness(width=4)), brute_force(rows, 4))
+
+
+def template_pages(n_pages):
+    """Pages of one template that are about 75 % alike. Each has the start of its own text in common with one other page.
+
+    That brings every fourth such pair to 80 % exactly and leaves the others just below. The last page has
+    little but the template, so even its rarest shingles are everyone's, and it links with none.
+    """
+    template = [f"t{at}" for at in range(99)]
+
+    def page(no):
+        n_shared = 3 if no // 2 % 4 else 4
+        own = [f"pair{no // 2}.{at}" if at < n_shared else f"page{no}.{at}" for at in range(16 + no % 2)]
+        return " ".join(template + own)
+
+    return list(enumerate([*map(page, range(n_pages)), " ".join(template + [f"last{at}" for at in range(9)])]))
+
+
+def test_tiles_grow_in_proportion_to_a_crowd_just_below_the_threshold(spark, monkeypatch):
+    compare, copies = near_duplicates._links_within_tiles, []
+
+    def counting(tiles, likeness):
+        copies.append(tiles.count())
+        return compare(tiles, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_links_within_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    for n_pages in (200, 1600):
+        groups = near_duplicate_groups(frame(spark, template_pages(n_pages)), Likeness(width=4))
+        expected = [(no, no - (no % 8 == 1)) for no in range(n_pages + 1)]
+        assert_same_rows(groups.select("doc_id", "component_id"), expected)
+        assert copies[-1] <= 4 * n_pages

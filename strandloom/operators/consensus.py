@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.execution import materialize
@@ -30,11 +30,26 @@ def _skip_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.drop_columns("applied").append_column("applied", pa.array(applied, pa.bool_()))
 
 
+def _joined_tiles(edits: DataFrame) -> DataFrame:
+    """Each ``tile`` of a sequence that an edit reaches into from the left, with the ``first_tile`` of its stretch.
+
+    A *stretch* is a run of tiles that edits join up in this way. Any other tile is a stretch of its own.
+    """
+    entered = with_bins(edits.where("start_pos >= 0"), ("start_pos", "end_pos"), DIGEST_TILE, "tile")
+    return (
+        entered.where(f"tile > start_pos div {DIGEST_TILE}")
+        .select(*SEQUENCE, "tile")
+        .distinct()
+        .withColumn("run", F.col("tile") - F.row_number().over(Window.partitionBy(*SEQUENCE).orderBy("tile")))
+        .select(*SEQUENCE, "tile", (F.min("tile").over(Window.partitionBy(*SEQUENCE, "run")) - 1).alias("first_tile"))
+    )
+
+
 def choose_edits(records: DataFrame, tiles: DataFrame) -> DataFrame:
     """Each alternative ``allele`` of a sample's ``hap`` 1 or 2, with its range and whether it is ``applied``.
 
     An edit is skipped if the reference ``tiles`` do not spell its reference allele, or if it overlaps an applied
-    edit at a lower position. As each choice rests on the one before, a sequence's edits stream through one task.
+    edit at a lower position. No edit reaches out of its stretch of tiles, so the stretches are settled apart.
     """
     edits = materialize(
         current_records(records)
@@ -55,7 +70,13 @@ def choose_edits(records: DataFrame, tiles: DataFrame) -> DataFrame:
     checked = edits.join(spelled, place, "left").selectExpr(
         *SEQUENCE, "start_pos", "end_pos", "allele", "spelled <=> ref_allele AND allele IS NOT NULL AS applied"
     )
-    in_order = checked.repartition(*SEQUENCE).sortWithinPartitions(*SEQUENCE, "start_pos", "end_pos", "allele")
+    in_order = (
+        checked.withColumn("tile", F.expr(f"start_pos div {DIGEST_TILE}"))
+        .join(materialize(_joined_tiles(edits)), [*SEQUENCE, "tile"], "left")
+        .repartition(F.coalesce("first_tile", "tile"), *SEQUENCE)
+        .select(checked.columns)
+        .sortWithinPartitions(*SEQUENCE, "start_pos", "end_pos", "allele")
+    )
     return in_order.mapInArrow(_skip_overlaps, checked.schema.toNullable())
 
 

@@ -4,6 +4,7 @@ The *backbone* is the set of nodes that the reference visits exactly once, so ea
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,19 @@ from pyspark.sql import functions as F
 from strandloom.execution import materialize, splittable
 from strandloom.functions.columns import columns
 from strandloom.functions.dna import oriented
-from strandloom.functions.walks import canonical_edge, on_genome, path_contig, path_genome, path_hap, step_text
+from strandloom.functions.walks import (
+    canonical_edge,
+    on_genome,
+    path_contig,
+    path_genome,
+    path_hap,
+    step_text,
+    walk_steps,
+)
 from strandloom.operators import ordered
 from strandloom.operators.graph import Graph, haplotypes, step_offsets
 from strandloom.operators.grids import fill_grid
-from strandloom.operators.intervals import merge_overlaps, overlap_join
+from strandloom.operators.intervals import merge_overlaps, overlap_join, with_bins
 from strandloom.schemas import NESTING, SITE
 
 _STEPS_PER_BIN = 16
@@ -29,14 +38,17 @@ class Catalog:
     """The alleles of all sites that have more than one. A site is named by ``(contig, start_pos)``.
 
     ``alleles`` has one row per allele with its walk, its sequence and one crossing that takes it; allele 0
-    is the reference's. ``edges`` has the edges along each allele. ``crossings`` has one row for each time
-    that a path passes through a site, with its allele.
+    is the reference's. ``crossings`` has one row for each time that a path passes through a site, with its allele.
     """
 
     alleles: DataFrame
-    edges: DataFrame
     crossings: DataFrame
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The edges along each allele, stored on first use."""
+        return allele_edges(self.alleles)
+
 
 def backbone(graph: Graph, reference: str) -> DataFrame:
     """Each backbone node with its reference ``contig``, range and orientation."""
@@ -139,11 +151,16 @@ def walk_key() -> Column:
     return F.expr("struct(bit_xor(xxhash64(place, node_id, rev)), bit_xor(xxhash64(rev, node_id, place))) AS walk_key")
 
 
-def _spelled(alleles: DataFrame, steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the ``walk`` of each row's crossing, and what it spells ``padded`` with the base before the site."""
+def _spelled(alleles: DataFrame, crossed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``walk`` of each row's crossing, and what it spells ``padded`` with the base before the site.
+
+    The steps are looked up in ``crossed`` a bucket at a time, so that a long crossing makes no hot key.
+    """
     bases = "CASE WHEN place > 0 THEN seq WHEN rev THEN left(seq, 1) ELSE right(seq, 1) END"
+    bucketed = crossed.withColumn("bucket", F.expr(f"place div {ordered.BUCKET_WIDTH}"))
     pieces = (
-        crossing_steps(alleles, steps)
+        with_bins(alleles, ("0L", "before_step - after_step"), ordered.BUCKET_WIDTH, "bucket")
+        .join(bucketed, ["bucket", *SITE, *_CROSSING])
         .join(nodes, "node_id", "left")
         .withColumn("walk", F.when(F.col("place") > 0, step_text("node_id", "rev")))
         .withColumn("padded", oriented(bases, "rev"))
@@ -164,9 +181,8 @@ def catalog_of(sites: DataFrame, graph: Graph, reference: str) -> Catalog:
     grouped by fingerprint and only one of each allele is spelled, so no walk is ever a key.
     """
     steps = graph.steps.select("path", "step_no", "node_id", "rev")
-    walks = materialize(
-        crossing_steps(site_crossings(sites, steps), steps).groupBy(*reversed(SITE), *_CROSSING).agg(walk_key())
-    )
+    crossed = materialize(crossing_steps(site_crossings(sites, steps), steps).drop("step_no"))
+    walks = materialize(crossed.groupBy(*reversed(SITE), *_CROSSING).agg(walk_key()))
     distinct = (
         walks.groupBy(*reversed(SITE), "walk_key")
         .agg(
@@ -182,7 +198,7 @@ def catalog_of(sites: DataFrame, graph: Graph, reference: str) -> Catalog:
     numbering = site.orderBy(F.desc("is_reference"), F.octet_length("seq"), "seq", "walk")
     whole_site = numbering.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     alleles = materialize(
-        _spelled(distinct, steps, graph.nodes)
+        _spelled(distinct, crossed, graph.nodes)
         .withColumns({"base_before": F.expr("left(padded, 1)"), "seq": F.expr("substr(padded, 2)")})
         .withColumns(
             {
@@ -196,7 +212,7 @@ def catalog_of(sites: DataFrame, graph: Graph, reference: str) -> Catalog:
         .drop("padded", "is_reference", "has_reference")
     )
     crossings = walks.join(alleles.select(*SITE, "walk_key", "allele"), [*SITE, "walk_key"])
-    return Catalog(alleles, allele_edges(alleles, steps), crossings.select(*SITE, "path", "allele"))
+    return Catalog(alleles, crossings.select(*SITE, "path", "allele"))
 
 
 def site_alleles(catalog: Catalog) -> DataFrame:
@@ -204,25 +220,19 @@ def site_alleles(catalog: Catalog) -> DataFrame:
     return catalog.alleles.select(*SITE, "allele", "walk", "seq", "n_crossings", "n_haplotypes")
 
 
-def allele_edges(alleles: DataFrame, steps: DataFrame) -> DataFrame:
+def allele_edges(alleles: DataFrame) -> DataFrame:
     """The canonical edges along each allele, those to both boundary nodes included, and their number.
 
-    Each step of the allele's crossing is the start of the edge at its place and the end of the one before.
+    They are read off the allele's own walk, so this needs neither the graph's paths nor a shuffle. The result
+    is stored: Spark's size estimates ignore the rows made from a walk, and might have it broadcast.
     """
-    owner = [*reversed(SITE), "allele", "right_node", "right_rev"]
-    return (
-        crossing_steps(alleles.select(*owner, *_CROSSING), steps.select("path", "step_no", "node_id", "rev"))
-        .selectExpr(
-            *owner,
-            "int(before_step - after_step) AS n_edges",
-            "if(rev, -node_id, node_id) AS node",
-            "stack(2, place, true, place - 1, false) AS (edge_no, leaving)",
-        )
-        .where("edge_no >= 0")
-        .groupBy(*owner, "n_edges", "edge_no")
-        .agg(*columns("max(if(leaving, node, NULL)) AS a", "max(if(leaving, NULL, node)) AS b"))
-        .withColumn("b", F.expr("coalesce(b, if(right_rev, -right_node, right_node))"))
-        .select(*canonical_edge("abs(a)", "(a < 0)", "abs(b)", "(b < 0)"), *SITE, "allele", "n_edges")
+    sources = "array_prepend(inner, struct(left_node AS node_id, left_rev AS rev))"
+    targets = "array_append(inner, struct(right_node AS node_id, right_rev AS rev))"
+    return materialize(
+        alleles.withColumn("inner", walk_steps("walk"))
+        .selectExpr(*SITE, "allele", "size(inner) + 1 AS n_edges", f"arrays_zip({sources}, {targets}) AS edges")
+        .selectExpr(*SITE, "allele", "n_edges", "inline(edges) AS (a, b)")
+        .select(*canonical_edge("a.node_id", "a.rev", "b.node_id", "b.rev"), *SITE, "allele", "n_edges")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strandloom import schemas
-from strandloom.execution import materialize, together, write_table
+from strandloom.execution import together, write_table
 from strandloom.functions.columns import columns
 from strandloom.operators.alignments import CONFIDENT_MAPQ
 from strandloom.operators.coverage import aligned_steps, edge_coverage
@@ -112,7 +112,7 @@ class LiveGenotypes:
     def start(self, alignments: DataFrame, graph: Graph, reference: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Add each batch of a stream to the coverage, and call again only the sites whose edges it crosses."""
         catalog = allele_catalog(graph, reference)
-        edges = materialize(catalog.edges)
+        edges = catalog.edges
         sites = catalog.alleles.where("allele = 0").select(*SITE, "n_alleles")
 
         def update(batch: DataFrame, batch_id: int) -> None:

@@ -21,6 +21,7 @@ MAX_LOCAL_SAMPLES = 2048
 
 _LINKAGE_BLOCK = 512
 _LINK = ("pos_a", "pos_b", "n_samples", "covariance", "variance_a", "variance_b")
+_BASIS_BLOCKS = 8
 _RESTARTS = 64
 _MAX_ITERATIONS = 1000
 _NEGLIGIBLE = 1e-10
@@ -167,7 +168,11 @@ class SampleProducts:
 
 
 def _leading_axes(products: SampleProducts, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues and their vectors, from a block Krylov space that grows until they are exact enough."""
+    """The largest eigenvalues and their vectors, from a block Krylov space that grows until they are exact enough.
+
+    At ``_BASIS_BLOCKS`` blocks the space is cut back to its better half (Wu and Simon 2000), so the memory
+    that it takes does not depend on the number of passes.
+    """
     if not products.size:
         return np.empty(0), np.empty((0, 0))
     basis = images = np.empty((products.size, 0))
@@ -176,11 +181,14 @@ def _leading_axes(products: SampleProducts, n_axes: int) -> tuple[np.ndarray, np
         added = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
         fresh = products.times(added)
         basis, images = np.hstack([basis, added]), np.hstack([images, fresh])
-        values, mixes = np.linalg.eigh(basis.T @ images)
-        values, mixes = values[::-1][:n_axes], mixes[:, ::-1][:, :n_axes]
+        spectrum, rotation = np.linalg.eigh(basis.T @ images)
+        values, mixes = spectrum[::-1][:n_axes], rotation[:, ::-1][:, :n_axes]
         residual = np.abs(images @ mixes - basis @ mixes * values).max()
         if residual <= _NEGLIGIBLE * values[0] or basis.shape[1] == products.size:
             return values, basis @ mixes
+        if basis.shape[1] >= _BASIS_BLOCKS * fresh.shape[1]:
+            better = rotation[:, basis.shape[1] // 2 :]
+            basis, images, fresh = basis @ better, images @ better, fresh - basis @ (basis.T @ fresh)
     raise ConvergenceError(f"the principal axes did not settle in {_MAX_ITERATIONS} passes")
 
 

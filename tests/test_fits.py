@@ -20,6 +20,18 @@ def test_a_fit_that_runs_out_of_passes_is_refused(fit, monkeypatch):
         fit(products, 3)
 
 
+def test_axes_that_take_many_passes_are_exact_within_a_basis_of_fixed_width(monkeypatch):
+    points = np.random.default_rng(2).standard_normal((400, 4000))
+    gram = points @ points.T
+    exact_values, exact_axes = np.linalg.eigh(gram)
+    widths, eigh = [], np.linalg.eigh
+    monkeypatch.setattr(np.linalg, "eigh", lambda matrix: widths.append(len(matrix)) or eigh(matrix))
+    values, axes = population._leading_axes(SimpleNamespace(size=400, times=gram.dot), 2)
+    assert values == pytest.approx(exact_values[:-3:-1])
+    assert np.abs(axes.T @ exact_axes[:, :-3:-1]) == pytest.approx(np.eye(2), abs=1e-6)
+    assert len(widths) > 2 * population._BASIS_BLOCKS and max(widths) == population._BASIS_BLOCKS * widths[0]
+
+
 def test_a_mixture_that_runs_out_of_steps_is_refused(monkeypatch):
     monkeypatch.setattr(mixture, "_MAX_STEPS_PER_WEIGHT", 0)
     with pytest.raises(ConvergenceError):

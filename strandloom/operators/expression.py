@@ -9,19 +9,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandloom.errors import ConvergenceError
-from strandloom.execution import materialize, splittable, spread, together
-from strandloom.functions.buffers import run_starts, whole_groups
+from strandloom.execution import COMPACT, materialize, measure, splittable, together
+from strandloom.functions.buffers import list_array, run_starts, whole_groups
 from strandloom.functions.columns import columns
-from strandloom.functions.kmers import stranded_kmers
+from strandloom.functions.kmers import batch_kmers, kmer_cores, numbered_kmers
 from strandloom.operators import ordered
 from strandloom.operators.annotation import SPAN
 from strandloom.operators.graph import Graph, spell_paths
+from strandloom.operators.packets import by_shard, look_up, read_blocks, shard_count
 from strandloom.operators.sequences import fetch_pieces, retile
 from strandloom.operators.splicing import TRANSCRIPT, transcript_blocks
 from strandloom.operators.transfer import DEFAULT_RULES, TransferRules, filter_transfers, span_copies
@@ -33,6 +35,9 @@ K = 31
 TOLERANCE = 1e-9
 MAX_ROUNDS = 200_000
 
+# K-mers are looked up by a core that about six neighbours share, and that is too long to recur by chance.
+_CORE_BASES = 21
+
 _FRAGMENT = ["read_id", "sample_id"]
 _ESTIMATES = """sample_id string, transcript_no bigint, length bigint, n_fitting bigint, n_unique bigint,
     est_count double, gain double"""
@@ -47,10 +52,30 @@ class TranscriptIndex:
     colours: DataFrame
 
 
-def _canonical(rows: DataFrame, *kept: str) -> DataFrame:
-    """A row for each ``kmer`` of each ``seq``."""
-    stranded = rows.select(*kept, F.explode(stranded_kmers("seq", K)).alias("stranded"))
-    return stranded.where("stranded >= 0").selectExpr(*kept, "shiftright(stranded, 1) AS kmer")
+def _transcript_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in batches:
+        for rows, kmers in numbered_kmers(texts["seq"], K):
+            yield pa.record_batch({"kmer": kmers, "transcript_no": texts["transcript_no"].take(rows)})
+
+
+def _members(held: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each k-mer of a shard with its distinct transcripts, in rising order."""
+    kmers, numbers = (held[name].to_numpy() for name in ("kmer", "transcript_no"))
+    numbers = numbers[np.lexsort((numbers, kmers))]
+    distinct = run_starts(kmers, numbers)
+    firsts = run_starts(kmers[distinct])
+    members = list_array(np.diff(firsts, append=len(distinct)), pa.array(numbers[distinct]))
+    yield pa.record_batch({"kmer": kmers[distinct[firsts]], "members": members})
+
+
+def _read_colours(reads: pa.RecordBatch, known: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The ``colour`` of each run of a read's known k-mers."""
+    positions, colours = pd.Index(known["kmer"].to_numpy()), known["colour"].to_numpy()
+    for rows, kmers in numbered_kmers(reads["seq"], K):
+        at = positions.get_indexer(kmers)
+        rows, found = rows[at >= 0], colours[at[at >= 0]]
+        runs = run_starts(rows, found)
+        yield reads.select(_FRAGMENT).take(rows[runs]).append_column("colour", pa.array(found[runs]))
 
 
 def index_transcripts(
@@ -60,7 +85,7 @@ def index_transcripts(
     blocks, tiles, copies = together(
         graph.spark,
         lambda: materialize(transcript_blocks(exons)),
-        lambda: materialize(spell_paths(graph)),
+        lambda: materialize(spell_paths(graph), COMPACT),
         lambda: materialize(filter_transfers(span_copies(exons, graph, source, rules))),
     )
     lengths = blocks.groupBy(*TRANSCRIPT).agg(F.expr("sum(span_end - span_start) AS length"))
@@ -76,13 +101,13 @@ def index_transcripts(
     ranges = spliced.union(alleles).distinct().join(transcripts, TRANSCRIPT).select(*text, "offset", "path", "lo", "hi")
     pieces = fetch_pieces(ranges, tiles, ["path"], "lo", "hi", "false")
     texts = retile(pieces.withColumn("start_pos", F.expr("offset + start_pos")), text, overlap=K - 1)
-    coloured = materialize(
-        _canonical(texts.select("transcript_no", "seq").distinct(), "transcript_no")
-        .repartition("kmer")
-        .groupBy("kmer")
-        .agg(F.sort_array(F.collect_set("transcript_no")).alias("members"))
-        .withColumn("colour", F.xxhash64("members"))
+    distinct, n_bases = measure(
+        texts.select("transcript_no", "seq").distinct().orderBy("transcript_no", F.hash("seq")),
+        "coalesce(sum(octet_length(seq)), 0)",
     )
+    held = distinct.mapInArrow(_transcript_kmers, "kmer bigint, transcript_no bigint")
+    members = by_shard(held, "kmer", shard_count(held, n_bases), _members, "kmer bigint, members array<bigint>")
+    coloured = materialize(members.withColumn("colour", F.xxhash64("members")), COMPACT)
     return TranscriptIndex(transcripts, coloured.drop("members"), coloured.drop("kmer").distinct())
 
 
@@ -92,12 +117,17 @@ def fragment_classes(reads: DataFrame, index: TranscriptIndex) -> DataFrame:
     K-mers that no transcript holds are ignored. A fragment's k-mers shrink to its few colours before they are gathered.
     """
     common = "aggregate(colours, colours[0], (common, members) -> array_intersect(common, members))"
+    coloured = look_up(
+        read_blocks(reads.select(*_FRAGMENT, "seq")),
+        index.kmers,
+        shard_count(index.kmers, index.kmers.count()),
+        lambda seqs: batch_kmers(seqs, K)[0],
+        _read_colours,
+        f"{reads.select(_FRAGMENT).schema.toNullable().toDDL()}, colour bigint",
+        lambda kmers: kmer_cores(kmers, K, _CORE_BASES),
+    )
     return (
-        _canonical(spread(reads.select(*_FRAGMENT, "seq")), *_FRAGMENT)
-        # An outer join keeps Spark from broadcasting the reads' k-mers, whose number it underestimates.
-        .join(index.kmers, "kmer", "left")
-        .selectExpr(*_FRAGMENT, "explode(array(colour)) AS colour")
-        .distinct()
+        coloured.distinct()
         .join(index.colours, "colour")
         .groupBy(*_FRAGMENT)
         .agg(F.collect_list("members").alias("colours"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.errors import InputError
-from strandloom.execution import materialize, scratch_scope, together, write_table
+from strandloom.execution import COMPACT, materialize, scratch_scope, together, write_table
 from strandloom.functions.columns import tab_line
 from strandloom.functions.filenames import safe_name
 from strandloom.functions.walks import on_genome
@@ -71,7 +71,7 @@ def save_transcript_index(graph: Graph, features: DataFrame, source: str, folder
     with scratch_scope(graph.spark):
         graph, exons = _located_exons(graph, features, source)
         index = expression.index_transcripts(exons, graph, source)
-        writes = (partial(write_table, getattr(index, name), f"{folder}/{name}") for name in _INDEX_TABLES)
+        writes = (partial(write_table, getattr(index, name), f"{folder}/{name}", COMPACT) for name in _INDEX_TABLES)
         return TranscriptIndex(*together(graph.spark, *writes))
 
 

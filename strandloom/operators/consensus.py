@@ -81,16 +81,23 @@ def choose_edits(records: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def apply_edits(edits: DataFrame, tiles: DataFrame, records: DataFrame) -> DataFrame:
-    """Pieces ``(sample_id, hap, contig, start_pos, seq)`` of both sequences of every sample. Tiles are edited apart."""
+    """Pieces ``(sample_id, hap, contig, start_pos, seq)`` of both sequences of every sample. Tiles are edited apart.
+
+    A piece's start follows from the lengths of the edits before it, so the bases join last and are never shuffled.
+    """
     change = f"""struct(int(greatest(start_pos - tile * {DIGEST_TILE}, 0)) AS lo,
                         int(least(end_pos - tile * {DIGEST_TILE}, {DIGEST_TILE})) AS hi,
                         if(start_pos div {DIGEST_TILE} = tile, allele, '') AS allele)"""
     changes = (
         with_bins(edits.where("applied"), ("start_pos", "end_pos"), DIGEST_TILE, "tile")
+        .selectExpr("tile", *SEQUENCE, f"{change} AS change")
         .groupBy("tile", *SEQUENCE)
-        .agg(F.expr(f"sort_array(collect_list({change})) AS changes"))
+        .agg(
+            F.sort_array(F.collect_list("change")).alias("changes"),
+            F.expr("sum(octet_length(change.allele) - change.hi + change.lo) AS growth"),
+        )
     )
-    large_tiles = retile(tiles, ["contig"], DIGEST_TILE).selectExpr(
+    large_tiles = materialize(retile(tiles, ["contig"], DIGEST_TILE)).selectExpr(
         "contig", f"start_pos div {DIGEST_TILE} AS tile", "binary(seq) AS bases"
     )
     haplotypes = cohort_samples(records).withColumn("hap", F.explode(F.lit([1, 2])))
@@ -100,8 +107,14 @@ def apply_edits(edits: DataFrame, tiles: DataFrame, records: DataFrame) -> DataF
 
     edited = f"transform(changes, (edit, no) -> concat(edit.allele, {unchanged('edit.hi', 'no + 1')}))"
     seq = f"concat_ws('', {unchanged('0', '0')}, {edited})"
-    pieces = materialize(fill_grid(large_tiles, haplotypes, changes).selectExpr(*SEQUENCE, "tile", f"{seq} AS seq"))
-    return running_totals(pieces.where("seq != ''"), SEQUENCE, "tile", {"start_pos": "octet_length(seq)"}).drop("tile")
+    grid = fill_grid(large_tiles.selectExpr("contig", "tile", "length(bases) AS n_bases"), haplotypes, changes)
+    sized = materialize(grid.withColumn("n_bases", F.expr("n_bases + coalesce(growth, 0)")).where("n_bases > 0"))
+    return (
+        running_totals(sized, SEQUENCE, "tile", {"start_pos": "n_bases"})
+        # Sorting puts all samples' versions of a tile side by side, where a stored table keeps only what differs.
+        .join(large_tiles.hint("merge"), ["tile", "contig"])
+        .selectExpr(*SEQUENCE, f"{seq} AS seq", "start_pos")
+    )
 
 
 def describe_consensus(pieces: DataFrame, edits: DataFrame) -> DataFrame:

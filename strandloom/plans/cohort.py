@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.execution import distil, materialize, measure
+from strandloom.execution import COMPACT, distil, materialize, measure
 from strandloom.functions.filenames import safe_name
 from strandloom.operators import cohort, consensus
 from strandloom.operators.call_filter import CallModel, call_features, fit_call_model, held_out_quality
@@ -105,7 +105,7 @@ def write_consensus_genomes(records: DataFrame, graph: Graph, reference: str, fo
     def written() -> DataFrame:
         tiles = spell_genome(graph, reference)
         edits = materialize(consensus.choose_edits(records, tiles))
-        pieces = materialize(consensus.apply_edits(edits, tiles, records))
+        pieces = materialize(consensus.apply_edits(edits, tiles, records), COMPACT)
         file = F.concat_ws(".", safe_name("sample_id"), F.col("hap").cast("string"), F.lit("fa"))
         write_fasta_files(pieces.withColumns({"file": file, "name": F.col("contig")}), folder)
         return consensus.describe_consensus(pieces, edits)

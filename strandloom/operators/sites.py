@@ -129,9 +129,10 @@ def site_crossings(sites: DataFrame, steps: DataFrame, keys: tuple[str, ...] = S
         .selectExpr(*keys, "path", "step_no", "is_left", "rev != site_rev AS mirrored")
     )
     enters_and_leaves = "is_left != mirrored AND next.is_left = mirrored AND next.mirrored = mirrored"
-    entries = ordered.with_neighbours(
-        visits, [*reversed(keys), "path"], "step_no", ["step_no", "is_left", "mirrored"], enters_and_leaves
-    )
+    # A group is one path's visits to two nodes, which needs no buckets and so no second shuffle for their borders.
+    along = Window.partitionBy(*reversed(keys), "path").orderBy("step_no")
+    following = F.lead(F.struct("step_no", "is_left", "mirrored")).over(along)
+    entries = visits.withColumn("next", following).where(enters_and_leaves)
     return entries.selectExpr(*keys, "path", "step_no AS after_step", "next.step_no AS before_step", "mirrored")
 
 

@@ -121,7 +121,7 @@ class LiveGenotypes:
                 batch.write.parquet(f"{scratch}/alignments")
                 landed = read_folders(self._spark, [f"{scratch}/alignments"], schemas.ALIGNMENTS)
                 added = write_table(edge_coverage(aligned_steps(landed, graph.nodes)), f"{scratch}/edges")
-                self._add(added, edges, sites, batch_id)
+                self._add(added, edges, sites, batch_id, scratch)
 
         fresh = alignments.select(*READ, "walk", "walk_start", "walk_end").dropDuplicates(list(READ))
         return start(self._spark, fresh.writeStream.foreachBatch(update), self._work_dir, pace)
@@ -134,14 +134,17 @@ class LiveGenotypes:
         """The stored edge coverage."""
         return self._coverage.read()
 
-    def _add(self, added: DataFrame, edges: DataFrame, sites: DataFrame, batch_id: int) -> None:
+    def _add(self, added: DataFrame, edges: DataFrame, sites: DataFrame, batch_id: int, scratch: str) -> None:
         def totals(wanted: DataFrame) -> DataFrame:
             """Starting from the table as it was before this batch makes a replay give the same sums."""
             earlier = self._coverage.read(before=batch_id, matching=wanted.select("sample_id", *EDGE))
             return earlier.unionByName(added).groupBy("sample_id", *EDGE).agg(F.sum("n_reads").alias("n_reads"))
 
         touched = added.join(edges, list(EDGE)).select("sample_id", *SITE).distinct()
-        support = allele_support(totals(touched.join(edges, list(SITE))), edges)
+        # Both are read several times, and would repeat their joins with all edges each time.
+        touched = write_table(touched, f"{scratch}/sites")
+        along = write_table(touched.join(edges, list(SITE)).select("sample_id", *EDGE), f"{scratch}/site_edges")
+        support = allele_support(totals(along), edges)
         calls = genotype(support.join(touched, touched.columns, "left_semi").join(sites, list(SITE)))
         together(
             self._spark,
